@@ -1,0 +1,22 @@
+"""Every query that SQL can state, against that SQL."""
+
+from importlib import import_module
+
+import pytest
+
+from tests.comparing import assert_matches_sql
+
+
+def stated_queries():
+    """Pair each query with the constant of the same name in the SQL module beside it."""
+    for area in ("bronze", "silver", "gold", "versions", "audits", "reports", "models"):
+        queries = import_module(f"smeltery.queries.{area}")
+        statements = import_module(f"smeltery.queries.{area}_sql")
+        for name, query in vars(queries).items():
+            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
+                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+
+
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
