@@ -3,11 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.rows import all_of
 from smeltery.operators.dedup import drop_null_keys
+from smeltery.operators.joins import lookup
 from smeltery.schemas import LANDED_AT
+from smeltery.sources.inline import typed_rows
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -15,42 +18,48 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Text columns also get their greatest length, and how many values start or end with a space.
     """
-    value, rows, is_text = F.col("value"), F.col("rows"), F.col("is_text")
-    padded = value.startswith(" ") | value.endswith(" ")
-    column = ["table_name", "column_name", "is_text"]
-    cells = reduce(DataFrame.unionByName, (_cells(name, table) for name, table in tables.items()))
-    return (
-        cells.groupBy(*column, "value")
-        .agg(F.sum("weight").alias("rows"))
-        .groupBy(*column)
+    named = [(table, name, kind) for table, rows in tables.items() for name, kind in rows.dtypes]
+    columns = [(number, *column) for number, column in enumerate(named)]
+    kinds = sorted({"string", *(kind for _, _, kind in named)})
+    slots = {kind: f"value_{place}" for place, kind in enumerate(kinds)}
+
+    cells = []
+    for table, rows in tables.items():
+        of_row = [_cell(number, name, kind, slots) for number, owner, name, kind in columns if owner == table]
+        cells.append(rows.select(F.inline(F.array(*of_row))))
+
+    text, copies = F.col(slots["string"]), F.col("count")
+    is_null = all_of(map(F.isnull, slots.values()))
+    findings = (
+        reduce(DataFrame.union, cells)
+        .groupBy("number", *slots.values())
+        .count()
+        .groupBy("number")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
-            F.when(is_text, F.sum(F.when(padded, rows).otherwise(0))).alias("padded_count"),
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.length(text)).alias("max_length"),
+            F.sum(F.when(text.startswith(" ") | text.endswith(" "), copies)).alias("padded_count"),
         )
-        .drop("is_text")
     )
 
-
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """One row per cell, with its value as text, and a weightless null per column so that none is missing."""
-    texts = [column for column, kind in table.dtypes if kind == "string"]
-    # Adding zero turns -0.0, which equals 0.0 but is spelled differently, into 0.0.
-    as_text = [
-        (F.col(column) + 0.0 if kind in ("float", "double") else F.col(column)).cast("string").alias(column)
-        for column, kind in table.dtypes
-    ]
-    placeholder = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
+    schema = "number int, table_name string, column_name string, kind string"
     return (
-        table.select(*as_text, F.lit(1).alias("weight"))
-        .unionByName(placeholder, allowMissingColumns=True)
-        .unpivot("weight", table.columns, "column_name", "value")
-        .withColumns({"table_name": F.lit(name), "is_text": F.col("column_name").isin(*texts)})
+        typed_rows(findings.sparkSession, columns, schema)
+        .join(findings, "number", "left")
+        .fillna(0, ["row_count", "null_count", "distinct_count", "padded_count"])
+        .withColumn("padded_count", F.when(F.col("kind") == "string", F.col("padded_count")))
+        .drop("number", "kind")
     )
 
 
+def _cell(number: int, name: str, kind: str, slots: Mapping[str, str]) -> Column:
+    """A column's value in the slot for its type, so that all columns share a shuffle without conversion."""
+    values = [(F.col(name) if of == kind else F.lit(None).cast(of)).alias(slot) for of, slot in slots.items()]
+    return F.struct(F.lit(number).alias("number"), *values)
+
+
 def key_conflicts(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that repeat within a delivery, and the columns in which their rows disagree.
 
@@ -63,8 +72,10 @@ def key_conflicts(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
         for name in landed.columns
         if name not in group
     ]
+    # Few keys repeat, and finding them takes only the key columns.
+    repeated = drop_null_keys(landed, keys).groupBy(*group).count().where(F.col("count") > 1)
     return (
-        drop_null_keys(landed, keys)
+        lookup(landed, repeated, group, "left_semi")
         .groupBy(*landed.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*group)
@@ -73,7 +84,6 @@ def key_conflicts(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.count("*").alias("distinct_rows"),
             F.concat_ws(",", *disagreements).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -4,11 +4,15 @@ Gold is only ever upserted. New values overwrite old ones (type 1), and rows tha
 deleted stay.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.rows import all_of
+from smeltery.errors import EmptyInputError
 from smeltery.jobs.result import SKIPPED, JobResult
+from smeltery.operators.diff import new_or_changed
 from smeltery.operators.joins import lookup
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS
 from smeltery.sources.deliveries import landed_after
@@ -25,7 +29,6 @@ from smeltery.star import (
 )
 from smeltery.tables.lake import Lake
 from smeltery.tables.scratch import pinned
-from smeltery.tables.versioned import Progress
 
 
 def refresh_fact(lake: Lake) -> JobResult:
@@ -34,9 +37,18 @@ def refresh_fact(lake: Lake) -> JobResult:
 
 
 def upsert_facts(lake: Lake, orders: DataFrame, items: DataFrame) -> JobResult:
-    """Like ``refresh_fact``, for cleansed orders and items that the caller has read."""
-    facts = sales_facts(orders, items)
-    return JobResult.of(lake.gold(FACT_SALES).upsert(facts, FACT_KEYS, allow_empty=False))
+    """Like ``refresh_fact``, for cleansed orders and items that the caller has read.
+
+    Only new and changed facts are written, so the days in which nothing changed are not rewritten.
+    """
+    facts, table = sales_facts(orders, items), lake.gold(FACT_SALES)
+    news = new_or_changed(facts, table.read(), FACT_KEYS) if table.exists() else facts
+    try:
+        return JobResult.of(table.upsert(news, FACT_KEYS, allow_empty=False))
+    except EmptyInputError:
+        if facts.isEmpty():
+            raise
+    return JobResult.of(table.upsert(facts.limit(0), FACT_KEYS))
 
 
 def refresh_dimension(lake: Lake, dimension: Dimension) -> JobResult:
@@ -82,23 +94,21 @@ def advance_fact(lake: Lake, landed_orders: DataFrame, landed_items: DataFrame)
     progress = {name: str(moment) for name, moment in newest.items() if moment is not None}
 
     if not fact.exists():
-        return upsert_changed_facts(lake, facts_from_landed(landed_orders, landed_items), progress)
+        return JobResult.of(fact.overwrite(facts_from_landed(landed_orders, landed_items), progress=progress))
     if not progress:
         return JobResult(SKIPPED)
-    with pinned(mentioned_orders(*arrivals.values()), "order-ids") as (order_ids, _):
-        orders, items = (lookup(rows, order_ids, "order_id", "left_semi") for rows in inputs.values())
-        return upsert_changed_facts(lake, facts_from_landed(orders, items), progress)
+    with mentioned_orders(*arrivals.values()) as only_mentioned:
+        facts = facts_from_landed(only_mentioned(landed_orders), only_mentioned(landed_items))
+        news = new_or_changed(facts, only_mentioned(fact.read()), FACT_KEYS)
+        return JobResult.of(fact.upsert(news, FACT_KEYS, progress=progress))
 
 
-def mentioned_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct order ids of some order rows and item rows."""
-    return orders.select("order_id").union(items.select("order_id")).distinct()
+@contextmanager
+def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A filter that keeps, of any rows, those of the orders that some new orders and items mention.
 
-
-def upsert_changed_facts(lake: Lake, facts: DataFrame, progress: Progress | None = None) -> JobResult:
-    """Upsert only the facts that are new or differ, so that files without a change are not rewritten."""
-    fact = lake.gold(FACT_SALES)
-    if fact.exists():
-        same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in facts.columns)
-        facts = facts.alias("new").join(fact.read().alias("old"), same, "left_anti")
-    return JobResult.of(fact.upsert(facts, FACT_KEYS, progress=progress))
+    The ids are written out first. Spark thus knows when they are few, and then doesn't shuffle the rows.
+    """
+    ids = orders.select("order_id").union(items.select("order_id")).distinct()
+    with pinned(ids, "order-ids") as (ids, _):
+        yield lambda rows: lookup(rows, ids, "order_id", "left_semi")

@@ -1,6 +1,10 @@
 """A product's category, learned from its listing figures and measures."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MEASURES = (
@@ -22,9 +26,9 @@ _LEAST_VARIANCE = 1e-3
 def suggest_categories(products: DataFrame, training: Column) -> DataFrame:
     """Add a ``predicted_category``, learned from the ``training`` rows, to every product.
 
-    The model is Gaussian naive Bayes on the logarithms of the measures. All categories share their
-    variances, which keeps rare ones stable, and a missing measure is simply left out of a product's
-    score. The prediction is null only if no training row has a category.
+    The model is Gaussian naive Bayes on the logarithms of the measures, and one aggregation trains it.
+    All categories share their variances, which keeps rare ones stable, and a missing measure is left
+    out of a product's score. The prediction is null only if no training row has a category.
     """
     logs = [F.log1p(name) for name in MEASURES]
     categories = (
@@ -37,34 +41,28 @@ def suggest_categories(products: DataFrame, training: Column) -> DataFrame:
             F.array(*map(F.count, logs)).alias("counts"),
         )
         .orderBy(F.desc("products"), "name")
-        .limit(_MODEL_CATEGORIES)
-    )
-    model = categories.agg(
-        F.struct(
-            F.collect_list(F.struct("name", "products", "means")).alias("categories"),
-            _pooled("means").alias("means"),
-            _pooled("variances").alias("variances"),
-        )
+        .take(_MODEL_CATEGORIES)
     )
+    predicted = _classifier(categories)(F.struct(*logs)) if categories else F.lit(None).cast("string")
+    return products.withColumn("predicted_category", predicted)
 
-    def scored(category: Column) -> Column:
-        score = F.log(category["products"])
-        for place in range(len(MEASURES)):
-            mean = F.coalesce(category["means"][place], F.col("_model.means")[place])
-            variance = F.col("_model.variances")[place] + _LEAST_VARIANCE
-            score -= F.coalesce(F.pow(F.col("_logs")[place] - mean, 2) / (2 * variance), F.lit(0.0))
-        return F.struct(score.alias("score"), category["name"].alias("name"))
 
-    best = F.array_max(F.transform("_model.categories", scored))
-    return (
-        products.withColumns({"_model": model.scalar(), "_logs": F.array(*logs)})
-        .withColumn("predicted_category", best["name"])
-        .drop("_model", "_logs")
+def _classifier(categories: Sequence[Row]) -> Callable[[Column], Column]:
+    """A function that scores a batch of products against all categories with two matrix products."""
+    means, variances, counts = (
+        np.array([category[name] for category in categories], dtype=float)
+        for name in ("means", "variances", "counts")
     )
+    weights = counts / np.maximum(counts.sum(axis=0), 1)
+    means = np.where(counts > 0, means, np.nansum(means * weights, axis=0))
+    slopes = means / (np.nansum(variances * weights, axis=0) + _LEAST_VARIANCE)
+    names = np.array([category.name for category in categories], dtype=object)
+    priors = np.log([category.products for category in categories])
 
+    @F.pandas_udf("string")
+    def classify(logs: pd.DataFrame) -> pd.Series:
+        values, known = logs.fillna(0).to_numpy(float), logs.notna().to_numpy(float)
+        scores = priors + values @ slopes.T - known @ (slopes * means / 2).T
+        return pd.Series(names[scores.argmax(axis=1)])
 
-def _pooled(name: str) -> Column:
-    """For each measure, the mean of a per-category statistic, weighted by the values behind it."""
-    statistic, counts = F.col(name), F.col("counts")
-    places = range(len(MEASURES))
-    return F.array(*(F.try_divide(F.sum(statistic[i] * counts[i]), F.sum(counts[i])) for i in places))
+    return classify

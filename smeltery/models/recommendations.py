@@ -1,20 +1,29 @@
-"""Products for each buyer, learned from what the buyers of their products also bought.
+"""Products for each buyer, learned from what others bought around the same products.
 
-A rule says which share of those who bought one product, its trigger, also bought another. Overall
-popularity is the same kind of rule with no trigger, and applies to everybody. A product's score for a
-buyer is that of the strongest rule that applies to them.
+A rule says which share of those who bought one product, its trigger, bought another shortly before or
+after. It applies to a buyer if the trigger is among their recent purchases. Overall popularity is the
+same kind of rule without a trigger, and applies to everybody. A product's score for a buyer is that of
+the strongest rule that applies to them.
+
+Nearness in a buyer's history is what links two products. Someone who buys half the catalogue therefore
+doesn't tie all of it together, and the work is linear in the number of purchases.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.operators.pairs import repeated_pairs
 from smeltery.operators.ranking import rank_within
 from smeltery.reports.buyers import BUYER, with_buyer
+from smeltery.schemas import PURCHASE_DATE
+from smeltery.star import FACT_KEYS
 from smeltery.tables.scratch import materialize
 
-# Added to a trigger's buyers, so that a rule that few buyers support counts for less.
+# Purchases are near each other, or recent, within this many places of a buyer's history.
+_NEARNESS = 8
+
+# Taken from a rule's supporters and added to its trigger's buyers, so that thin evidence counts less.
+_DISCOUNT = 0.5
 _DOUBT = 10
 
 _FIRST_TIER_RANKS = 16
@@ -27,22 +36,23 @@ def recommend_products(facts: DataFrame, customers: DataFrame, top: int = 10) ->
     kept in tiers of doubling length and a buyer joins only the tiers within that depth, so the long
     list of a best seller is not repeated for each of its many buyers.
     """
-    owned = materialize(with_buyer(facts, customers).select(BUYER, "product_id").dropna().distinct(), "owned")
-    rules = rank_within(_rules(owned), "trigger", [F.desc("score"), "product_id"])
+    history = _purchase_history(facts, customers)
+    rules = rank_within(_rules(history), "trigger", [F.desc("score"), "product_id"])
     rules = rules.select("trigger", _tier(F.col("rank")).alias("tier"), "product_id", "score")
 
-    depths = owned.groupBy(BUYER).agg(_tier(F.count("*") + top).alias("last_tier"))
+    recent_products = F.collect_list(F.when(F.col("rank") <= _NEARNESS, F.col("product_id")))
     requests = (
-        lookup(owned, depths, BUYER)
-        .unionByName(depths, allowMissingColumns=True)
-        .select(BUYER, _trigger("product_id"), F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"))
+        history.groupBy(BUYER)
+        .agg(recent_products.alias("recent"), _tier(F.count("*") + top).alias("last_tier"))
+        .withColumn("product", F.explode(F.array_append("recent", F.lit(None).cast("string"))))
+        .select(BUYER, _trigger("product"), F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"))
     )
     offers = lookup(requests, rules, ["trigger", "tier"], "inner").select(BUYER, "product_id", "score")
 
     # An owned product is the only kind of row without a score.
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        offers.unionByName(owned, allowMissingColumns=True)
+        offers.unionByName(history.drop("rank"), allowMissingColumns=True)
         .groupBy(BUYER, "product_id")
         .agg(F.bool_or(F.isnull("score")).alias("is_owned"), F.max("score").alias("score"))
         .where(~F.col("is_owned"))
@@ -51,19 +61,41 @@ def recommend_products(facts: DataFrame, customers: DataFrame, top: int = 10) ->
     )
 
 
-def _rules(owned: DataFrame) -> DataFrame:
-    def rule(trigger: str, product: str) -> Column:
-        score = F.col("shared") / (F.col(f"groups_{trigger}") + _DOUBT)
-        return F.struct(_trigger(trigger), F.col(product).alias("product_id"), score.alias("score"))
+def _purchase_history(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The distinct products of each buyer, with ``rank`` 1 for the one bought last."""
+    purchases = (
+        with_buyer(facts, customers)
+        .dropna(subset=[BUYER, "product_id"])
+        .groupBy(BUYER, "product_id")
+        .agg(F.max(F.struct(PURCHASE_DATE, *FACT_KEYS)).alias("last_bought"))
+    )
+    return materialize(rank_within(purchases, BUYER, [F.desc("last_bought")]).drop("last_bought"), "history")
+
 
-    pairs = repeated_pairs(owned, BUYER, "product_id")
-    buyer_count = owned.agg(F.count_distinct(BUYER)).scalar()
-    popularity = (
-        owned.groupBy("product_id")
-        .count()
-        .select(_trigger(None), "product_id", (F.col("count") / buyer_count).alias("score"))
+def _rules(history: DataFrame) -> DataFrame:
+    rank = F.col("rank")
+    later_ranks = F.sequence(F.greatest(rank - _NEARNESS, F.lit(1)), rank - 1)
+    both_ways = F.array(
+        F.struct(_trigger("earlier"), "product_id"),
+        F.struct(_trigger("product_id"), F.col("earlier").alias("product_id")),
+    )
+    supported = (
+        history.where(rank > 1)
+        .select(BUYER, F.col("product_id").alias("earlier"), F.explode(later_ranks).alias("rank"))
+        .join(history, [BUYER, "rank"])
+        .select(F.inline(both_ways))
+        .groupBy("trigger", "product_id")
+        .agg(F.count("*").alias("supporters"))
+    )
+
+    products = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    confidence = (F.col("supporters") - _DISCOUNT) / (F.col("buyers") + _DOUBT)
+    popularity = F.col("buyers") / history.agg(F.count_if(rank == 1)).scalar()
+    return (
+        lookup(supported, products.select(_trigger("product_id"), "buyers"), "trigger")
+        .select("trigger", "product_id", confidence.alias("score"))
+        .union(products.select(_trigger(None), "product_id", popularity))
     )
-    return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a")))).unionByName(popularity)
 
 
 def _trigger(product: str | None) -> Column:
@@ -73,4 +105,4 @@ def _trigger(product: str | None) -> Column:
 
 
 def _tier(rank: Column) -> Column:
-    return F.floor(F.log2(F.ceil(rank / _FIRST_TIER_RANKS))).cast("int")
+    return F.ceil(F.log2(F.ceil(rank / _FIRST_TIER_RANKS))).cast("int")

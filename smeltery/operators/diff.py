@@ -25,3 +25,10 @@ def compare_by_key(
         .join(new.select(*keys, compared.alias("new")), list(keys), "full_outer")
         .withColumn("change_type", change_type)
     )
+
+
+def new_or_changed(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` that are not among the ``stored`` ones. Both have one row per key."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    compared = rows.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
+    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*rows.columns)

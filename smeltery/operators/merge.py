@@ -58,11 +58,13 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     return (
         lookup(rows, matches, keys)
         .select(
+            *keys,
             F.when(offers == 1, offer).otherwise(row).alias("_row"),
             F.when(offered, source_action).otherwise(target_action).alias(ACTION),
         )
         .where(F.isnotnull(ACTION))
-        .select("_row.*", ACTION)
+        .select(*keys, "_row.*", ACTION)
+        .select(*target.columns, ACTION)
     )
 
 
@@ -99,12 +101,14 @@ def merge_unique_rows(
         .join(offers, list(keys), "full_outer")
         .withColumn(ACTION, action)
         .withColumn("_row", F.when(F.col(ACTION).isin(KEPT, UNCHANGED), old).otherwise(new))
-        .select("_row.*", ACTION)
+        .select(*keys, "_row.*", ACTION)
+        .select(*target.columns, ACTION)
     )
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.select(*keys, F.struct("*").alias(name))
+    """The keys, and the other columns as one struct that is null only where a join finds no row."""
+    return rows.select(*keys, F.struct(*(other for other in rows.columns if other not in keys)).alias(name))
 
 
 def _fields(struct_name: str, names: Sequence[str]) -> Column:

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.errors import EmptyInputError
 from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp
-from smeltery.jobs.gold import mentioned_orders, upsert_changed_facts
+from smeltery.jobs.gold import mentioned_orders
 from smeltery.jobs.silver import upsert_landed_orders
-from smeltery.operators.joins import lookup
+from smeltery.operators.diff import new_or_changed
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, PURCHASE_TIME, Source
 from smeltery.session import run_side_by_side
-from smeltery.star import FACT_SALES, current_orders, current_rows, sales_facts
+from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
 from smeltery.tables.scratch import pinned
@@ -66,20 +66,22 @@ def stream_fact_sales(
         return table.read()
 
     def write(batch: MicroBatch) -> None:
-        if not batch.is_new_to(lake.gold(FACT_SALES)):
+        fact = lake.gold(FACT_SALES)
+        if not batch.is_new_to(fact):
             return
         new_orders = batch.rows.where(F.isnotnull("order")).select("order.*")
         new_items = batch.rows.where(F.isnotnull("item")).select("item.*")
-        sides = run_side_by_side(
+        all_orders, all_items = run_side_by_side(
             lake.spark,
             [
                 lambda: remember(ORDERS, current_orders(new_orders)),
                 lambda: remember(ORDER_ITEMS, current_rows(new_items, ORDER_ITEMS)),
             ],
         )
-        with pinned(mentioned_orders(new_orders, new_items), "order-ids") as (order_ids, _):
-            facts = sales_facts(*(lookup(side, order_ids, "order_id", "left_semi") for side in sides))
-            upsert_changed_facts(lake, facts, batch.progress)
+        with mentioned_orders(new_orders, new_items) as only_mentioned:
+            facts = sales_facts(only_mentioned(all_orders), only_mentioned(all_items))
+            news = new_or_changed(facts, only_mentioned(fact.read_or_empty(facts.schema)), FACT_KEYS)
+            fact.upsert(news, FACT_KEYS, progress=batch.progress)
 
     both = orders.select(F.struct("*").alias("order")).unionByName(
         items.select(F.struct("*").alias("item")), allowMissingColumns=True
