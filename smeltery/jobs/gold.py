@@ -1,18 +1,16 @@
 """Silver to gold: the sales fact and its dimensions.
 
-Gold is only ever upserted. New values overwrite old ones (type 1), and rows that the source has
-deleted stay.
+Refreshes only ever upsert. New values overwrite old ones (type 1), and rows that the source has
+deleted stay, unless ``remove_deleted_facts`` is run.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.errors import EmptyInputError
 from smeltery.jobs.result import SKIPPED, JobResult
-from smeltery.operators.diff import new_or_changed
 from smeltery.operators.joins import lookup
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS
 from smeltery.sources.deliveries import landed_after
@@ -41,14 +39,15 @@ def upsert_facts(lake: Lake, orders: DataFrame, items: DataFrame) -> JobResult:
 
     Only new and changed facts are written, so the days in which nothing changed are not rewritten.
     """
-    facts, table = sales_facts(orders, items), lake.gold(FACT_SALES)
-    news = new_or_changed(facts, table.read(), FACT_KEYS) if table.exists() else facts
-    try:
-        return JobResult.of(table.upsert(news, FACT_KEYS, allow_empty=False))
-    except EmptyInputError:
-        if facts.isEmpty():
-            raise
-    return JobResult.of(table.upsert(facts.limit(0), FACT_KEYS))
+    commit = lake.gold(FACT_SALES).upsert_changes(sales_facts(orders, items), FACT_KEYS, allow_empty=False)
+    return JobResult.of(commit)
+
+
+def remove_deleted_facts(lake: Lake) -> JobResult:
+    """Delete the facts of items that silver no longer has, which would otherwise count as revenue for ever."""
+    fact = lake.gold(FACT_SALES)
+    items = lake.silver(ORDER_ITEMS.name).read()
+    return JobResult.of(fact.delete(fact.read().select(*FACT_KEYS).join(items, list(FACT_KEYS), "left_anti")))
 
 
 def refresh_dimension(lake: Lake, dimension: Dimension) -> JobResult:
@@ -97,18 +96,21 @@ def advance_fact(lake: Lake, landed_orders: DataFrame, landed_items: DataFrame)
         return JobResult.of(fact.overwrite(facts_from_landed(landed_orders, landed_items), progress=progress))
     if not progress:
         return JobResult(SKIPPED)
-    with mentioned_orders(*arrivals.values()) as only_mentioned:
-        facts = facts_from_landed(only_mentioned(landed_orders), only_mentioned(landed_items))
-        news = new_or_changed(facts, only_mentioned(fact.read()), FACT_KEYS)
-        return JobResult.of(fact.upsert(news, FACT_KEYS, progress=progress))
+    with mentioned_orders(*arrivals.values()) as ids:
+        facts = facts_from_landed(of_orders(landed_orders, ids), of_orders(landed_items, ids))
+        return JobResult.of(fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=progress))
 
 
 @contextmanager
-def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A filter that keeps, of any rows, those of the orders that some new orders and items mention.
+def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
+    """The distinct order ids of some new orders and items.
 
-    The ids are written out first. Spark thus knows when they are few, and then doesn't shuffle the rows.
+    They are written out first. Spark thus knows when they are few, and then joins them without a shuffle.
     """
-    ids = orders.select("order_id").union(items.select("order_id")).distinct()
-    with pinned(ids, "order-ids") as (ids, _):
-        yield lambda rows: lookup(rows, ids, "order_id", "left_semi")
+    with pinned(orders.select("order_id").union(items.select("order_id")).distinct(), "order-ids") as (ids, _):
+        yield ids
+
+
+def of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that belong to one of some orders."""
+    return lookup(rows, ids, "order_id", "left_semi")

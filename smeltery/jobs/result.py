@@ -6,13 +6,16 @@ from smeltery.tables.commits import Commit
 
 WRITTEN = "written"
 MERGED = "merged"
+DELETED = "deleted"
 SKIPPED = "skipped"
 FAILED = "failed"
 
+_OUTCOMES = {"WRITE": WRITTEN, "MERGE": MERGED, "DELETE": DELETED}
+
 
 @dataclass(frozen=True)
 class JobResult:
-    """``rows`` were written or merged as ``version``, and ``quarantined_rows`` newly set aside."""
+    """``rows`` were written, merged or deleted as ``version``, and ``quarantined_rows`` newly set aside."""
 
     outcome: str
     rows: int = 0
@@ -21,5 +24,5 @@ class JobResult:
 
     @classmethod
     def of(cls, commit: Commit) -> "JobResult":
-        outcome = MERGED if commit.operation == "MERGE" else WRITTEN
-        return cls(outcome, commit.source_rows, commit.version, commit.metrics.get("rejected_rows", 0))
+        rejected_rows = commit.metrics.get("rejected_rows", 0)
+        return cls(_OUTCOMES[commit.operation], commit.source_rows, commit.version, rejected_rows)

@@ -1,6 +1,6 @@
 """Merging a source into a target by key: update all columns on a match, insert otherwise.
 
-Both functions take frames with the same columns and follow SQL's ``MERGE``:
+All functions take frames with the same columns and follow SQL's ``MERGE``:
 
 * a match replaces every column, also by null;
 * a null key matches nothing;
@@ -11,7 +11,7 @@ Both functions take frames with the same columns and follow SQL's ``MERGE``:
 They return the resulting rows together with the rejected ones, told apart by the ``ACTION`` column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ REJECTED = "rejected"  # an ambiguous source row, which is no part of the result
 
 ACTIONS = (KEPT, CHANGED, UNCHANGED, INSERTED, REJECTED)
 
+# A function of the target, the source and the keys.
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge any source into any target. Keys may be null or repeat any number of times on both sides.
@@ -106,6 +109,17 @@ def merge_unique_rows(
     )
 
 
+def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
+    """Apply one of the merges above to the matched target rows only. The others are never shuffled.
+
+    The source's keys are broadcast, so the caller must have checked them with ``fits_broadcast``.
+    """
+    offered = F.broadcast(source.select(*keys))
+    matched = target.join(offered, list(keys), "left_semi").select(*target.columns)
+    others = target.join(offered, list(keys), "left_anti").withColumn(ACTION, F.lit(KEPT))
+    return merge(matched, source, keys).unionByName(others)
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the other columns as one struct that is null only where a join finds no row."""
     return rows.select(*keys, F.struct(*(other for other in rows.columns if other not in keys)).alias(name))

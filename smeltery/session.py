@@ -3,8 +3,10 @@
 The library runs in any session that has adaptive execution on, which is Spark's default.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,12 +16,16 @@ T = TypeVar("T")
 
 _SIDE_BY_SIDE = 4
 
+_SETTING_LOCK = RLock()
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow runs the same few plans many times, and they outnumber Spark's default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -30,6 +36,8 @@ _LOCAL_SETTINGS = {
     # Keeps every core busy when a small table is written to many day folders.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.showConsoleProgress": "false",
+    # With one session in one JVM, all threads can share the code that Spark generates.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -43,6 +51,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a block. Threads take turns, so each restores the true value."""
+    with _SETTING_LOCK:
+        previous = spark.conf.get(name, None)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            if previous is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous)
+
+
 def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent pieces of Spark work at the same time and return their results in order.
 

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.errors import EmptyInputError
 from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp
-from smeltery.jobs.gold import mentioned_orders
+from smeltery.jobs.gold import mentioned_orders, of_orders
 from smeltery.jobs.silver import upsert_landed_orders
-from smeltery.operators.diff import new_or_changed
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, PURCHASE_TIME, Source
 from smeltery.session import run_side_by_side
 from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts
@@ -78,10 +77,9 @@ def stream_fact_sales(
                 lambda: remember(ORDER_ITEMS, current_rows(new_items, ORDER_ITEMS)),
             ],
         )
-        with mentioned_orders(new_orders, new_items) as only_mentioned:
-            facts = sales_facts(only_mentioned(all_orders), only_mentioned(all_items))
-            news = new_or_changed(facts, only_mentioned(fact.read_or_empty(facts.schema)), FACT_KEYS)
-            fact.upsert(news, FACT_KEYS, progress=batch.progress)
+        with mentioned_orders(new_orders, new_items) as ids:
+            facts = sales_facts(of_orders(all_orders, ids), of_orders(all_items, ids))
+            fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=batch.progress)
 
     both = orders.select(F.struct("*").alias("order")).unionByName(
         items.select(F.struct("*").alias("item")), allowMissingColumns=True

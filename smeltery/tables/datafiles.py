@@ -1,5 +1,6 @@
 """The Parquet files of a table. Each write goes to a folder of its own and is never changed."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -7,21 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.joins import lookup
 from smeltery.sources.inline import no_rows
 from smeltery.tables.folders import Folder
 
+# The column in which ``scan_located`` tells where a row is stored.
+FILE_URI = "_file_uri"
+
 # Named like a partition column, so that one scan can read the files of many writes.
 _WRITE = "_write="
-_FILE_URI = "_metadata.file_path"
 
 
-def file_of_row(uri: str = _FILE_URI) -> Column:
+def file_of_row(uri: str = "_metadata.file_path") -> Column:
     """The file that a scanned row is stored in, named as in a version's record."""
     path = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
     return F.concat(F.lit(_WRITE), F.substring_index(path, f"/{_WRITE}", -1))
 
 
+def files_named_in(located: DataFrame) -> list[str]:
+    """The files that some rows from ``scan_located`` are stored in."""
+    uris = located.select(FILE_URI).dropna().distinct()
+    return [file for (file,) in uris.select(file_of_row(FILE_URI)).collect()]
+
+
 def partition_of(file: str) -> str:
     """The partition value of a partitioned table's file, as text."""
     return unquote(file.split("/")[1].partition("=")[2])
@@ -32,6 +40,11 @@ def version_of(file: str) -> int:
     return int(file.removeprefix(_WRITE).partition("_")[0])
 
 
+def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together into few files. Spark splits a partition that is large."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 class DataFiles:
     """Writes and reads data files, which go by their path below the data folder."""
 
@@ -59,18 +72,15 @@ class DataFiles:
             return no_rows(self._spark, schema)
         request, scan = (frozenset(files), schema), self._last_scan
         if scan is None or scan[:2] != request:
-            reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-            rows = reader.parquet(*map(self.path_of, files)).select(*schema.names)
+            reader = self._spark.read.format("parquet").schema(schema).option("basePath", self._folder.path)
+            rows = self._folder.load(reader, _patterns_by_folder(files)).select(*schema.names)
             scan = self._last_scan = (*request, rows)
         return scan[2]
 
-    def holding(self, files: Collection[str], schema: StructType, keys: DataFrame) -> list[str]:
-        """Those of ``files`` that hold one of the distinct ``keys``. Only the key columns are read."""
-        if not files:
-            return []
-        located = self.scan(files, schema).select(*keys.columns, F.col(_FILE_URI).alias("_uri"))
-        uris = lookup(located, keys, keys.columns, "left_semi").select("_uri").distinct()
-        return [file for (file,) in uris.select(file_of_row("_uri")).collect()]
+    def scan_located(self, files: Collection[str], schema: StructType) -> DataFrame:
+        """Like ``scan``, with the column ``FILE_URI``."""
+        uri = F.col("_metadata.file_path") if files else F.lit(None).cast("string")
+        return self.scan(files, schema).withColumn(FILE_URI, uri)
 
     def remove_own(self, file: str) -> bool:
         """Remove a file if this object wrote it, and return whether it did."""
@@ -84,3 +94,12 @@ class DataFiles:
 
 def _file_pattern(write: str, partition_by: str | None) -> str:
     return f"{write}/*=*/*.parquet" if partition_by else f"{write}/*.parquet"
+
+
+def _patterns_by_folder(files: Collection[str]) -> list[str]:
+    """One glob pattern for the files of each folder, so Spark lists folders instead of probing files."""
+    names = defaultdict(list)
+    for file in files:
+        folder, _, name = file.rpartition("/")
+        names[folder].append(name)
+    return [f"{folder}/{{{','.join(in_folder)}}}" for folder, in_folder in names.items()]

@@ -1,15 +1,24 @@
 """Listing and small text files on whatever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterable
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from smeltery.session import setting
+
+# The sizes of more files than this are fetched by a Spark job instead of one by one.
+LISTED_DIRECTLY = 1000
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Folder:
     """A folder that need not exist yet. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,11 +37,21 @@ class Folder:
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The size in bytes of each file that matches a glob pattern."""
-        prefix = self.path_of("")
-        return {
-            status.getPath().toString().removeprefix(prefix): status.getLen()
-            for status in self._glob(pattern)
-        }
+        found = self._glob(pattern)
+        if len(found) <= LISTED_DIRECTLY:
+            files = [(status.getPath().toString(), status.getLen()) for status in found]
+        else:
+            listing = self.load(self._spark.read.format("binaryFile"), [pattern])
+            files = listing.select("path", "length").collect()
+        return {path.removeprefix(self.path_of("")): size for path, size in files}
+
+    def load(self, reader: DataFrameReader, patterns: Iterable[str]) -> DataFrame:
+        """Open the files that match some glob patterns, listing them in one wave of tasks.
+
+        Left to itself, Spark starts a task for each file, which takes longer than the listing.
+        """
+        with setting(self._spark, _LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
+            return reader.load([self.path_of(pattern) for pattern in patterns])
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._resolve(name))) as stream:
@@ -53,6 +72,13 @@ class Folder:
         self._made.add(name)
         return name
 
+    def temporary_subfolder(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = self.new_subfolder(prefix)
+        self._fs.mkdirs(self._resolve(name))
+        self._fs.deleteOnExit(self._resolve(name))
+        return self.path_of(name)
+
     def remove_own(self, name: str) -> bool:
         """Remove a file or folder, provided that it lies in one of this object's new subfolders.
 

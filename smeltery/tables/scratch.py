@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table outlives the executors that computed it, cuts the lineage behind it, and tells the
-planner its true size.
+planner its true size. Each application makes a subfolder of its own, which is removed when it ends.
 """
 
 import tempfile
@@ -16,6 +16,9 @@ from smeltery.tables.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 
+# The subfolder that an application has made, by application id and shared folder.
+_own_subfolders: dict[tuple[str, str], str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -25,7 +28,10 @@ def _shared_folder(spark: SparkSession) -> Folder:
             raise SmelteryError(f"set {_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
         path = context.getCheckpointDir()
-    return Folder(spark, f"{path}/smeltery-{context.applicationId}")
+    place = (context.applicationId, path)
+    if place not in _own_subfolders:
+        _own_subfolders[place] = Folder(spark, path).temporary_subfolder("smeltery-")
+    return Folder(spark, _own_subfolders[place])
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -11,37 +11,23 @@ one writer at a time; a writer that finds its version number taken fails instead
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.errors import AmbiguousMergeError, EmptyInputError, TableNotFoundError
-from smeltery.operators import merge as merging
+from smeltery.errors import EmptyInputError, TableNotFoundError
 from smeltery.operators.conform import conform
+from smeltery.operators.merge import CHANGED, INSERTED, KEPT, REJECTED, UNCHANGED
 from smeltery.sources.inline import no_rows
 from smeltery.tables.commits import Commit, CommitLog
-from smeltery.tables.datafiles import DataFiles, partition_of
-from smeltery.tables.scratch import pinned
+from smeltery.tables.datafiles import DataFiles, clustered, partition_of
+from smeltery.tables.rewrites import DELETED, Rewrite, Rewriter
 
 Progress = Mapping[str, str | int]
 
-# Within both limits, rewriting a whole table costs less than finding the files that an upsert matches.
-_SMALL_TABLE_FILES = 16
-_SMALL_TABLE_BYTES = 64 << 20
-
-_AMBIGUOUS_KEYS_SHOWN = 5
-
-
-@dataclass(frozen=True)
-class _Outcome:
-    """The files that a merge wrote, and how many rows it did what with."""
-
-    files: dict[str, int]
-    counts: dict[str, int]
-
 
 class VersionedTable:
     """The table at ``path``. Any write creates it, partitioned by ``partition_by``, if there is none.
@@ -76,8 +62,9 @@ class VersionedTable:
 
     def read_or_empty(self, schema: StructType | str, version: int | None = None) -> DataFrame:
         """The columns of ``schema`` from a version, or no rows if the table was never written."""
-        empty = no_rows(self.spark, schema)
-        return self.read(version).select(*empty.columns) if self.exists() else empty
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        return self.read(version).select(*schema.names) if self.exists() else no_rows(self.spark, schema)
 
     def read_differing_files(self, old_version: int | None, new_version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only the old version has, and of those that only the new one has.
@@ -130,7 +117,6 @@ class VersionedTable:
         keys: Sequence[str],
         *,
         recency: Sequence[str] = (),
-        allow_empty: bool = True,
         progress: Progress | None = None,
     ) -> Commit:
         """Merge on keys that identify the rows of both the table and the source.
@@ -140,51 +126,53 @@ class VersionedTable:
         """
         base = self.log.latest()
         if base is None:
-            return self.overwrite(source, allow_empty=allow_empty, progress=progress)
-
-        def merge_into(files: Collection[str], rows: DataFrame) -> _Outcome:
-            target = self.data.scan(files, base.schema)
-            return self._store_merged(base, merging.merge_unique_rows(target, rows, keys, recency), keys)
+            return self.overwrite(source, progress=progress)
+        rewrite = Rewriter(self.data, base, keys).upsert(conform(source, base.schema), recency)
+        return self._commit_rewrite(base, "MERGE", keys, rewrite, progress)
 
-        source = conform(source, base.schema)
-        if _is_small(base):
-            touched = base.files
-            outcome = merge_into(touched, source)
-        else:
-            with pinned(source, "upsert") as (rows, count):
-                touched = self.data.holding(base.files, base.schema, rows.select(*keys)) if count else []
-                outcome = merge_into(touched, rows)
-
-        source_rows = sum(outcome.counts.values()) - outcome.counts[merging.KEPT]
-        self._refuse_if_empty(source_rows, allow_empty, outcome.files)
-        return self._commit_merge(base, keys, touched, outcome, source_rows, progress)
-
-    def merge(
+    def upsert_changes(
         self,
         source: DataFrame,
         keys: Sequence[str],
         *,
-        quarantine: "VersionedTable | None" = None,
+        within: DataFrame | None = None,
         allow_empty: bool = True,
         progress: Progress | None = None,
+    ) -> Commit:
+        """Like ``upsert``, for a recomputed source that mostly repeats what is stored.
+
+        Only new and changed rows count as the source, so a file in which nothing changes is kept.
+        If the source was recomputed for just some values of a key column, pass those as ``within``:
+        the table's other rows are then not shuffled to be compared.
+        """
+        base = self.log.latest()
+        if base is None:
+            return self.overwrite(source, allow_empty=allow_empty, progress=progress)
+        rewrite = Rewriter(self.data, base, keys).upsert_changes(conform(source, base.schema), within)
+        if not allow_empty and not rewrite.source_rows and source.isEmpty():
+            raise self._no_rows_error()
+        return self._commit_rewrite(base, "MERGE", keys, rewrite, progress)
+
+    def merge(
+        self, source: DataFrame, keys: Sequence[str], *, quarantine: "VersionedTable | None" = None
     ) -> Commit:
         """Merge on any keys, which may be null or repeat on both sides.
 
         Several source rows for a stored key raise ``AmbiguousMergeError``. Given a ``quarantine``
-        table, they are appended to it instead and the rest is merged.
+        table, they are appended to it instead and the rest is merged. The quarantine is written first,
+        so a stop between the two commits can repeat its rows but never lose them.
         """
         base = self.log.latest()
         if base is None:
-            return self.overwrite(source, allow_empty=allow_empty, progress=progress)
+            return self.overwrite(source)
+        rewriter = Rewriter(self.data, base, keys, set_aside=quarantine.append if quarantine else None)
+        return self._commit_rewrite(base, "MERGE", keys, rewriter.merge(conform(source, base.schema)))
 
-        with pinned(conform(source, base.schema), "merge") as (rows, source_rows):
-            self._refuse_if_empty(source_rows, allow_empty)
-            touched = base.files
-            if not _is_small(base):
-                touched = self.data.holding(base.files, base.schema, rows.select(*keys).distinct())
-            merged = merging.merge_rows(self.data.scan(touched, base.schema), rows, keys)
-            outcome = self._store_merged(base, merged, keys, quarantine)
-        return self._commit_merge(base, keys, touched, outcome, source_rows, progress)
+    def delete(self, keys: DataFrame) -> Commit:
+        """Remove the rows that match a row of ``keys`` in all its columns. Earlier versions keep them."""
+        base = self.snapshot()
+        rewrite = Rewriter(self.data, base, keys.columns).delete(keys)
+        return self._commit_rewrite(base, "DELETE", keys.columns, rewrite)
 
     def restore(self, version: int) -> Commit:
         """Make an earlier version, with its progress, the newest one again. No data is copied."""
@@ -252,10 +240,13 @@ class VersionedTable:
         progress: Progress | None,
     ) -> Commit:
         seen = Observation()
-        rows = _clustered(conform(rows, base.schema), base).observe(seen, F.count("*").alias("rows"))
-        added = self.data.write(rows, base.version + 1, base.partition_by)
+        rows = clustered(conform(rows, base.schema), base.partition_by)
+        counted = rows.observe(seen, F.count("*").alias("rows"))
+        added = self.data.write(counted, base.version + 1, base.partition_by)
         source_rows = seen.get["rows"]
-        self._refuse_if_empty(source_rows, allow_empty, added)
+        if not allow_empty and not source_rows:
+            self.data.discard(added)
+            raise self._no_rows_error()
 
         removed = replaced(added)
         return self.commit(
@@ -274,76 +265,42 @@ class VersionedTable:
             return base.table_rows
         return self.data.scan(files, base.schema).count() if files else 0
 
-    def _refuse_if_empty(self, source_rows: int, allow_empty: bool, written: Collection[str] = ()) -> None:
-        if source_rows == 0 and not allow_empty:
-            self.data.discard(written)
-            raise EmptyInputError(f"there are no rows to write to {self.path}")
+    def _no_rows_error(self) -> EmptyInputError:
+        return EmptyInputError(f"there are no rows to write to {self.path}")
 
-    def _store_merged(
-        self, base: Commit, merged: DataFrame, keys: Sequence[str], quarantine: "VersionedTable | None" = None
-    ) -> _Outcome:
-        action = F.col(merging.ACTION)
-        # Counted in the stage that writes, where Spark counts a retried task only once.
-        seen = Observation()
-        counts = [F.count_if(action == name).alias(name) for name in merging.ACTIONS]
-        result = _clustered(merged, base).observe(seen, *counts).where(action != merging.REJECTED)
-        files = self.data.write(result.drop(merging.ACTION), base.version + 1, base.partition_by)
-        outcome = _Outcome(files, seen.get)
-
-        if outcome.counts[merging.REJECTED]:
-            rejected = merged.where(action == merging.REJECTED).drop(merging.ACTION)
-            if quarantine is None:
-                self.data.discard(files)
-                examples = rejected.select(*keys).distinct().orderBy(*keys).take(_AMBIGUOUS_KEYS_SHOWN)
-                shown = "; ".join(str(example.asDict()) for example in examples)
-                raise AmbiguousMergeError(f"several source rows match a row of {self.path}, such as {shown}")
-            quarantine.append(rejected)
-        return outcome
-
-    def _commit_merge(
+    def _commit_rewrite(
         self,
         base: Commit,
+        operation: str,
         keys: Sequence[str],
-        touched: Collection[str],
-        outcome: _Outcome,
-        source_rows: int,
-        progress: Progress | None,
+        rewrite: Rewrite,
+        progress: Progress | None = None,
     ) -> Commit:
-        counts = outcome.counts
-        updated_rows = counts[merging.CHANGED] + counts[merging.UNCHANGED]
+        counts = rewrite.counts
+        updated_rows = counts[CHANGED] + counts[UNCHANGED]
         return self.commit(
             base,
-            "MERGE",
-            added=outcome.files,
-            removed=touched,
-            table_rows=base.table_rows + counts[merging.INSERTED],
+            operation,
+            added=rewrite.added,
+            removed=rewrite.removed,
+            table_rows=base.table_rows + counts[INSERTED] - counts[DELETED],
             progress=progress,
             merge_key=",".join(keys),
-            source_rows=source_rows,
+            source_rows=rewrite.source_rows,
             metrics={
                 "updated_rows": updated_rows,
-                "changed_rows": counts[merging.CHANGED],
-                "inserted_rows": counts[merging.INSERTED],
-                "kept_rows": base.table_rows - updated_rows,
-                "copied_rows": counts[merging.KEPT],
-                "rejected_rows": counts[merging.REJECTED],
+                "changed_rows": counts[CHANGED],
+                "inserted_rows": counts[INSERTED],
+                "deleted_rows": counts[DELETED],
+                "kept_rows": base.table_rows - updated_rows - counts[DELETED],
+                "copied_rows": counts[KEPT],
+                "rejected_rows": counts[REJECTED],
             },
         )
 
 
-def _clustered(rows: DataFrame, base: Commit) -> DataFrame:
-    """Bring each partition's rows together into few files. Spark splits a partition that is large."""
-    return rows.hint("rebalance", base.partition_by) if base.partition_by else rows
-
-
 def _files_in(commit: Commit, partitions: Iterable[str]) -> list[str]:
     if commit.partition_by is None:
         raise ValueError("the table is not partitioned")
     wanted = set(partitions)
     return [file for file in commit.files if partition_of(file) in wanted]
-
-
-def _is_small(commit: Commit) -> bool:
-    sizes = commit.files.values()
-    few_bytes = len(sizes) <= _SMALL_TABLE_FILES and sum(sizes) <= _SMALL_TABLE_BYTES
-    return few_bytes and commit.partition_by is None
