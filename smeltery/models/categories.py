@@ -1,12 +1,15 @@
 """A product's category, learned from its listing figures and measures."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from smeltery.tables.scratch import materialize, pinned
+
 MEASURES = (
     "product_name_length",
     "product_description_length",
@@ -17,10 +20,11 @@ MEASURES = (
     "product_width_cm",
 )
 
-# The model is sent to every task, so its size is fixed: it knows this many of the commonest categories.
-_MODEL_CATEGORIES = 2000
+# The tasks are sent about this many categories at a time. Any more take further passes over the products.
+CATEGORIES_PER_PASS = 1000
 
 _LEAST_VARIANCE = 1e-3
+_CHOICE = "struct<score: double, name: string>"
 
 
 def suggest_categories(products: DataFrame, training: Column) -> DataFrame:
@@ -40,29 +44,41 @@ def suggest_categories(products: DataFrame, training: Column) -> DataFrame:
             F.array(*map(F.var_pop, logs)).alias("variances"),
             F.array(*map(F.count, logs)).alias("counts"),
         )
-        .orderBy(F.desc("products"), "name")
-        .take(_MODEL_CATEGORIES)
     )
-    predicted = _classifier(categories)(F.struct(*logs)) if categories else F.lit(None).cast("string")
-    return products.withColumn("predicted_category", predicted)
 
+    scored = products.withColumn("_best", F.lit(None).cast(_CHOICE))
+    with pinned(categories, "categories") as (categories, count):
+        pooled = categories.agg(_pooled("means"), _pooled("variances")).first()
+        passes = ceil(count / CATEGORIES_PER_PASS)
+        for number in range(passes):
+            candidates = categories.where(F.pmod(F.xxhash64("name"), passes) == number).collect()
+            if candidates:
+                choice = _chooser(sorted(candidates), pooled)(F.struct(*logs))
+                scored = scored.withColumn("_best", F.greatest("_best", choice))
+            if number < passes - 1:
+                scored = materialize(scored, "scores")
+    return scored.select(*products.columns, F.col("_best.name").alias("predicted_category"))
 
-def _classifier(categories: Sequence[Row]) -> Callable[[Column], Column]:
-    """A function that scores a batch of products against all categories with two matrix products."""
-    means, variances, counts = (
-        np.array([category[name] for category in categories], dtype=float)
-        for name in ("means", "variances", "counts")
-    )
-    weights = counts / np.maximum(counts.sum(axis=0), 1)
-    means = np.where(counts > 0, means, np.nansum(means * weights, axis=0))
-    slopes = means / (np.nansum(variances * weights, axis=0) + _LEAST_VARIANCE)
+
+def _pooled(name: str) -> Column:
+    """The mean over all products of a statistic that each category has per measure."""
+    values, counts = F.col(name), F.col("counts")
+    means = [F.try_divide(F.sum(values[at] * counts[at]), F.sum(counts[at])) for at in range(len(MEASURES))]
+    return F.array(*(F.coalesce(mean, F.lit(0.0)) for mean in means)).alias(name)
+
+
+def _chooser(categories: Sequence[Row], pooled: Row) -> Callable[[Column], Column]:
+    """A function that finds the best of some categories for a batch of products, by two matrix products."""
+    means = np.array([category.means for category in categories], dtype=float)
+    means = np.where(np.isnan(means), pooled.means, means)
+    slopes = means / (np.array(pooled.variances) + _LEAST_VARIANCE)
     names = np.array([category.name for category in categories], dtype=object)
     priors = np.log([category.products for category in categories])
 
-    @F.pandas_udf("string")
-    def classify(logs: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf(_CHOICE)
+    def choose(logs: pd.DataFrame) -> pd.DataFrame:
         values, known = logs.fillna(0).to_numpy(float), logs.notna().to_numpy(float)
         scores = priors + values @ slopes.T - known @ (slopes * means / 2).T
-        return pd.Series(names[scores.argmax(axis=1)])
+        return pd.DataFrame({"score": scores.max(axis=1), "name": names[scores.argmax(axis=1)]})
 
-    return classify
+    return choose
