@@ -3,13 +3,17 @@
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.days import month_start
 from smeltery.functions.measures import total
-from smeltery.operators.dedup import latest_per_key
+from smeltery.operators.dedup import drop_null_keys, latest_per_key
 from smeltery.operators.diff import compare_by_key
-from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PRODUCTS, PURCHASE_DATE
+from smeltery.operators.periods import as_of, snapshot_periods, value_periods
+from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PRODUCTS, PURCHASE_DATE, STATUS_FEED
+from smeltery.sources.deliveries import landing_times
+from smeltery.star import DIM_PRODUCTS, Dimension
 from smeltery.tables.versioned import VersionedTable
 
 
@@ -66,22 +70,41 @@ def category_restatement(facts: DataFrame, old_products: DataFrame, new_products
     )
 
 
-def status_periods(feed: DataFrame) -> DataFrame:
-    """The unbroken periods for which each client had each status. The current one has no ``valid_to``.
+def sales_as_categorized(facts: DataFrame, landed_products: DataFrame) -> DataFrame:
+    """Monthly sales under the category that each product had when its purchase day began.
 
-    Each batch is first reduced to one row per client, so a client's window is as short as the number of
-    batches, however often the client was sent.
+    Unlike figures from the overwritten dimension, a month's figures don't move when a product does.
     """
-    by_time = Window.partitionBy("client_id").orderBy(LANDED_AT)
-    status = F.struct("status")
+    versions = _per_export(landed_products, DIM_PRODUCTS)
+    periods = value_periods(versions, PRODUCTS.keys, LANDED_AT)
+    daily = facts.groupBy("product_id", PURCHASE_DATE).agg(
+        F.count("*").alias("facts"), total("product_value").alias("value")
+    )
     return (
-        latest_per_key(feed, ["client_id", LANDED_AT], [], ["status"])
-        .withColumn("starts_period", ~F.lag(status).over(by_time).eqNullSafe(status))
-        .where("starts_period")
-        .select(
-            "client_id",
-            F.col(LANDED_AT).alias("valid_from"),
-            F.lead(LANDED_AT).over(by_time).alias("valid_to"),
-            "status",
-        )
+        as_of(daily, periods, PRODUCTS.keys, F.col(PURCHASE_DATE).cast("timestamp_ntz"))
+        .groupBy(month_start(PURCHASE_DATE).alias("purchase_month"), "category")
+        .agg(F.sum("facts").alias("item_count"), F.sum("value").alias("product_value"))
     )
+
+
+def status_periods(feed: DataFrame) -> DataFrame:
+    """The unbroken periods for which each client had each status. The current one has no ``valid_to``."""
+    batches = latest_per_key(feed, [*STATUS_FEED.keys, LANDED_AT], [], ["status"])
+    return value_periods(batches, STATUS_FEED.keys, LANDED_AT)
+
+
+def dimension_history(landed: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension with one row per key and period (type 2), from all the exports of its source.
+
+    A period ends with the first export that has other values for the key, or lacks it. An export
+    without any key is passed over, as it is by silver.
+    """
+    keys = dimension.source.keys
+    exports = landing_times(drop_null_keys(landed, keys))
+    return snapshot_periods(_per_export(landed, dimension), keys, LANDED_AT, exports)
+
+
+def _per_export(landed: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension's rows as each export had them."""
+    rows = latest_per_key(landed, [*dimension.source.keys, LANDED_AT], [], list(dimension.business_names))
+    return rows.withColumnsRenamed(dict(dimension.business_names))

@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.days import month_start
 from smeltery.functions.rows import all_of
 from smeltery.operators.dedup import drop_null_keys
 from smeltery.operators.joins import lookup
-from smeltery.schemas import LANDED_AT
+from smeltery.schemas import LANDED_AT, PURCHASE_TIME
 from smeltery.sources.inline import typed_rows
+from smeltery.star import is_usable_order
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -106,3 +108,26 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 100) -> Data
         .withColumn("total_rows", rows.agg(F.count("*")).scalar())
         .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
     )
+
+
+def landing_delays(landed_orders: DataFrame) -> DataFrame:
+    """For each purchase month, how many orders first landed how many days after their purchase.
+
+    ``landed_share`` is the part of the month's orders that had landed by then. It tells how many past
+    days the daily flow has to reload to reach a given completeness.
+    """
+    first_row = F.min(F.struct(LANDED_AT, PURCHASE_TIME)).alias("first")
+    landing_day, purchase_day = (F.col(f"first.{name}").cast("date") for name in (LANDED_AT, PURCHASE_TIME))
+    month = Window.partitionBy("purchase_month")
+    landed_by_then = F.sum("order_count").over(month.orderBy("delay_days"))
+    return (
+        landed_orders.where(is_usable_order())
+        .groupBy("order_id")
+        .agg(first_row)
+        .groupBy(
+            month_start(purchase_day).alias("purchase_month"),
+            F.datediff(landing_day, purchase_day).alias("delay_days"),
+        )
+        .agg(F.count("*").alias("order_count"))
+        .withColumn("landed_share", landed_by_then / F.sum("order_count").over(month))
+    )

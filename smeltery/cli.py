@@ -5,29 +5,51 @@ The exit status is 0 for a job that wrote or skipped, 1 for one that failed, and
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import star
 from smeltery.errors import SmelteryError
 from smeltery.functions.days import parse_day
-from smeltery.jobs import bronze, gold, silver
+from smeltery.jobs import accounts, bronze, gold, silver
 from smeltery.jobs.exports import export_sorted_orders
 from smeltery.plans.dimensions import TableRefresh, refresh_dimensions
 from smeltery.plans.end_to_end import build_star
 from smeltery.plans.gold import refresh_star
 from smeltery.plans.orders import backfill_orders, catch_up_orders
-from smeltery.schemas import ORDERS, START_DAY
+from smeltery.schemas import ORDERS, START_DAY, STATUS_FEED
 from smeltery.session import build_session
+from smeltery.sources.archive import Archive
 from smeltery.sources.csv_files import CsvLanding
 from smeltery.sources.csv_lines import read_lines
+from smeltery.streaming.layers import stream_bronze_orders, stream_silver_orders
+from smeltery.streaming.micro_batches import await_all, watch_folder
 from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import compact, expire_versions
 from smeltery.tables.versioned import VersionedTable
 
+
+def _source_and_file(text: str) -> tuple[str, str]:
+    source, _, file = text.partition("=")
+    if not source or not file:
+        raise ArgumentTypeError(f"expected SOURCE=FILE, got {text!r}")
+    return source, file
+
+
+def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"smeltery.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise ArgumentTypeError(f"smeltery.queries has no function {name!r}") from error
+
+
+_LANDING = ("landing", "--file", "--single-line")
+
 _ARGUMENTS = {
     "landing": {"help": "the folder with the landed CSV files"},
     "source": {"help": "the name of a CSV file, without .csv, or of a folder of files"},
@@ -35,6 +57,8 @@ _ARGUMENTS = {
     "keys": {"help": "the key columns, separated by commas", "type": lambda text: text.split(",")},
     "table": {"help": "a table of the lake, such as silver/orders"},
     "path": {"help": "a file or folder"},
+    "archive": {"help": "the folder with the archived Parquet tables"},
+    "query": {"help": "a function of smeltery.queries, such as reports.daily_sales", "type": _query_function},
     "version": {"help": "a version number", "type": int},
     "keep": {"help": "how many of the newest versions stay readable", "type": int},
     "last_day": {"help": "the last purchase day", "type": parse_day},
@@ -45,15 +69,22 @@ _ARGUMENTS = {
     "--name": {"help": "the name of the bronze table (default: that of the source)"},
     "--version": {"help": "default: the newest", "type": int},
     "--order-by": {"help": "the columns to sort by", "nargs": "+"},
+    "--file": {"help": "SOURCE=FILE, if they differ in name", "type": _source_and_file, "action": "append"},
+    "--single-line": {"help": "no field has a line break, so large files are split", "action": "store_true"},
+    "--interval": {"help": "such as '1 minute' (default: process what is there, and stop)"},
+    "--output": {"help": "a new Parquet folder for the whole result"},
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
-    lake = Lake(spark or build_session(args.master), args.lake)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.lake is None and args.run is not _query:
+        parser.error("this command needs --lake")
+    spark = spark or build_session(args.master)
     try:
-        result = args.run(lake, args)
+        result = args.run(Lake(spark, args.lake) if args.lake else Lake.scratch(spark), args)
     except (SmelteryError, ValueError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
@@ -66,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="smeltery", description=__doc__)
-    parser.add_argument("--lake", required=True, help="the folder that holds the tables")
+    parser.add_argument("--lake", help="the folder that holds the tables; only query does without")
     parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, *arguments) in _COMMANDS.items():
@@ -78,7 +109,7 @@ def _parser() -> ArgumentParser:
 
 
 def _landing(lake: Lake, args: Namespace) -> CsvLanding:
-    return CsvLanding(lake.spark, args.landing)
+    return CsvLanding(lake.spark, args.landing, files=dict(args.file or ()), multiline=not args.single_line)
 
 
 def _table(lake: Lake, args: Namespace) -> VersionedTable:
@@ -120,6 +151,34 @@ def _model_dimensions(lake: Lake, args: Namespace) -> object:
     return {dimension.name: gold.refresh_dimension(lake, dimension) for dimension in star.DIMENSIONS}
 
 
+def _remove_deleted_facts(lake: Lake, args: Namespace) -> object:
+    """Delete the gold facts of items that silver no longer has."""
+    return gold.remove_deleted_facts(lake)
+
+
+def _merge_accounts(lake: Lake, args: Namespace) -> object:
+    """Merge the new batches of the status feed into the account table, one version each."""
+    feed = Archive(lake.spark, args.archive).rows(STATUS_FEED)
+    return accounts.apply_batches(lake.silver(accounts.ACCOUNTS), feed)
+
+
+def _stream_orders(lake: Lake, args: Namespace) -> object:
+    """Keep bronze and silver orders current from a folder of Parquet files."""
+    orders = watch_folder(lake.spark, args.path, ORDERS)
+    await_all([start(lake, orders, args.interval) for start in (stream_bronze_orders, stream_silver_orders)])
+    tables = {"bronze": lake.bronze(ORDERS.name), "silver": lake.silver(ORDERS.name)}
+    return {layer: table.snapshot().table_rows for layer, table in tables.items() if table.exists()}
+
+
+def _query(lake: Lake, args: Namespace) -> object:
+    """Run a ready-made report, audit or model on an archive, and print its first rows or store it."""
+    result = args.query(lake.spark, args.archive)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return {"output": args.output}
+
+
 def _backfill(lake: Lake, args: Namespace) -> object:
     """Load a range of order days into bronze and silver."""
     return backfill_orders(lake, _landing(lake, args), args.first_day, args.last_day)
@@ -185,18 +244,22 @@ def _expire(lake: Lake, args: Namespace) -> object:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], object], *tuple[str, ...]]] = {
-    "ingest-orders": (_ingest_orders, "landing", "--day", "--append"),
-    "ingest-table": (_ingest_table, "landing", "source", "--name"),
+    "ingest-orders": (_ingest_orders, *_LANDING, "--day", "--append"),
+    "ingest-table": (_ingest_table, *_LANDING, "source", "--name"),
     "ingest-lines": (_ingest_lines, "path"),
     "cleanse-orders": (_cleanse_orders, "--day"),
     "cleanse-table": (_cleanse_table, "name", "keys"),
     "model-fact": (_model_fact,),
     "model-dimensions": (_model_dimensions,),
-    "backfill": (_backfill, "landing", "--first-day", "--last-day"),
-    "catch-up": (_catch_up, "landing", "last_day", "--first-day"),
-    "refresh-exports": (_refresh_exports, "landing", "--day"),
+    "remove-deleted-facts": (_remove_deleted_facts,),
+    "merge-accounts": (_merge_accounts, "archive"),
+    "stream-orders": (_stream_orders, "path", "--interval"),
+    "query": (_query, "query", "archive", "--output"),
+    "backfill": (_backfill, *_LANDING, "--first-day", "--last-day"),
+    "catch-up": (_catch_up, *_LANDING, "last_day", "--first-day"),
+    "refresh-exports": (_refresh_exports, *_LANDING, "--day"),
     "refresh-star": (_refresh_star, "--day"),
-    "run-all": (_run_all, "landing", "--first-day", "--last-day"),
+    "run-all": (_run_all, *_LANDING, "--first-day", "--last-day"),
     "export-orders": (_export_orders, "path"),
     "show": (_show, "table", "--version", "--order-by"),
     "history": (_history, "table"),

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.audits import history, landed, layers
+from smeltery.audits import history, landed, layers, rules
 from smeltery.functions.days import Day
 from smeltery.queries.defaults import LAST_DAY
 from smeltery.queries.landed_star import LandedStar
 from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASE_TIME, START_DAY, STATUS_FEED
 from smeltery.sources.archive import Archive
+from smeltery.star import DIM_CUSTOMERS
 
 _MARKETPLACE = (ORDERS, ORDER_ITEMS, CUSTOMERS, PRODUCTS)
 
@@ -67,3 +68,25 @@ def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each client had each status."""
     return history.status_periods(Archive(spark, data_dir).rows(STATUS_FEED))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer dimension with its history: where each customer lived from which export to which."""
+    return history.dimension_history(Archive(spark, data_dir).rows(CUSTOMERS), DIM_CUSTOMERS)
+
+
+def sales_as_categorized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales under the category that each product had on the day it was bought."""
+    star = LandedStar(spark, data_dir)
+    return history.sales_as_categorized(star.facts(), star.archive.rows(PRODUCTS))
+
+
+def order_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their purchase orders first land, and what share has landed by then."""
+    return landed.landing_delays(Archive(spark, data_dir).rows(ORDERS))
+
+
+def silver_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cleansed rows break each business rule, such as a delivery before the purchase."""
+    star = LandedStar(spark, data_dir)
+    return rules.silver_violations(star.orders(), star.items(), star.customers(), star.products())

@@ -1,7 +1,7 @@
 """What the queries in ``audits`` return, in DuckDB SQL."""
 
 from smeltery.queries.defaults import LAST_DAY
-from smeltery.queries.landed_star_sql import WITH_STAR, newest
+from smeltery.queries.landed_star_sql import WITH_STAR, latest, newest
 from smeltery.queries.versions_sql import WITH_BATCHES
 from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, START_DAY
 
@@ -110,3 +110,73 @@ SELECT client_id, valid_from, lead(valid_from) OVER (PARTITION BY client_id ORDE
        status
 FROM starts
 """
+
+CUSTOMER_HISTORY = f"""
+WITH exported AS ({latest("landing_customers", CUSTOMERS, within="landed_at")}),
+every_export AS (
+    SELECT customer_id, unnest((SELECT list(DISTINCT landed_at) FROM exported)) AS landed_at
+    FROM (SELECT DISTINCT customer_id FROM exported)),
+states AS (
+    SELECT customer_id, landed_at, exported.customer_id IS NOT NULL AS present,
+           customer_city AS city, customer_state AS state
+    FROM every_export LEFT JOIN exported USING (customer_id, landed_at)),
+starts AS (
+    SELECT * FROM states QUALIFY (present, city, state)
+        IS DISTINCT FROM lag((present, city, state)) OVER (PARTITION BY customer_id ORDER BY landed_at))
+SELECT customer_id, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to, city, state
+FROM starts QUALIFY present
+"""
+
+SALES_AS_CATEGORIZED = f"""{WITH_STAR},
+exported AS ({latest("landing_products", PRODUCTS, within="landed_at")}),
+categorized AS (
+    SELECT purchase_date, product_value, product_category_name AS category
+    FROM facts LEFT JOIN exported USING (product_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, order_item_id
+        ORDER BY CASE WHEN landed_at <= purchase_date THEN landed_at END DESC NULLS LAST, landed_at) = 1)
+SELECT date_trunc('month', purchase_date)::DATE AS purchase_month, category, count(*) AS item_count,
+       coalesce(sum(product_value), 0) AS product_value
+FROM categorized GROUP BY ALL
+"""
+
+ORDER_LANDING_DELAYS = f"""{WITH_STAR},
+first_rows AS (
+    SELECT * FROM usable_orders
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at, order_purchase_timestamp) = 1),
+delays AS (
+    SELECT date_trunc('month', purchase_date)::DATE AS purchase_month,
+           (landed_at::DATE - purchase_date)::INT AS delay_days, count(*) AS order_count
+    FROM first_rows GROUP BY ALL)
+SELECT *, sum(order_count) OVER (PARTITION BY purchase_month ORDER BY delay_days)
+          / sum(order_count) OVER (PARTITION BY purchase_month) AS landed_share
+FROM delays
+"""
+
+_BROKEN_RULES = [
+    ("orders", "approved_before_purchase", "order_approved_at < order_purchase_timestamp"),
+    ("orders", "delivered_before_purchase", "order_delivered_customer_date < order_purchase_timestamp"),
+    ("orders", "delivered_without_date", "order_status = 'delivered' AND order_delivered_customer_date IS NULL"),
+    (
+        "orders",
+        "unknown_status",
+        "coalesce(order_status, '') NOT IN "
+        "('created', 'approved', 'shipped', 'delivered', 'canceled', 'unavailable')",
+    ),
+    ("order_items", "no_product", "product_id IS NULL"),
+    ("order_items", "no_price", "price IS NULL OR NOT isfinite(price)"),
+    ("order_items", "price_not_positive", "price <= 0"),
+    ("order_items", "negative_freight", "freight_value < 0"),
+    ("customers", "no_buyer", "customer_unique_id IS NULL"),
+    ("customers", "bad_zip_prefix", "NOT regexp_full_match(coalesce(customer_zip_code_prefix, ''), '[0-9]{5}')"),
+    ("customers", "bad_state", "NOT regexp_full_match(coalesce(customer_state, ''), '[A-Z]{2}')"),
+    ("products", "no_category", "product_category_name IS NULL"),
+    ("products", "weightless", "product_weight_g <= 0"),
+]
+
+SILVER_RULE_VIOLATIONS = WITH_STAR + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule_name, count(*) AS checked_rows,
+               count(*) FILTER ({broken}) AS violating_rows FROM current_{table.removeprefix("order_")}"""
+    for table, rule, broken in _BROKEN_RULES
+)

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.audits import history
-from smeltery.errors import EmptyInputError
+from smeltery.errors import EmptyInputError, TableNotFoundError
 from smeltery.functions.rows import first_reason
-from smeltery.jobs.gold import advance_fact, merge_facts_by_product, refresh_dimension, refresh_fact
+from smeltery.jobs.gold import (
+    advance_fact,
+    merge_facts_by_product,
+    refresh_dimension,
+    refresh_fact,
+    remove_deleted_facts,
+)
 from smeltery.jobs.silver import replace_with_cleansed, upsert_landed_orders
 from smeltery.operators.diff import compare_by_key
+from smeltery.plans.end_to_end import build_star
 from smeltery.plans.gold import ready_days, refresh_star
 from smeltery.queries.defaults import SECOND_LOAD_FROM
 from smeltery.queries.landed_star import LandedStar
@@ -32,6 +39,7 @@ from smeltery.star import (
     sales_facts,
 )
 from smeltery.tables.lake import Lake
+from smeltery.tables.scratch import materialize
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +56,7 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_sales_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest export's facts, with the newest's merged on order and product wherever that is clear."""
     star, lake = LandedStar(spark, data_dir), Lake.scratch(spark)
-    orders, items = star.orders("customer_id"), star.archive.rows(ORDER_ITEMS)
+    orders, items = materialize(star.orders("customer_id"), "orders"), star.archive.rows(ORDER_ITEMS)
     for export in (oldest_delivery(items), newest_delivery(items)):
         facts = sales_facts(orders, current_rows(export, ORDER_ITEMS))
         merge_facts_by_product(lake, facts, quarantine_ambiguous=True)
@@ -68,6 +76,17 @@ def gold_fact_incremental(spark: SparkSession, data_dir: str, cutoff: date = SEC
     return compare_by_key(before, fact.read(), FACT_KEYS).select("new.*", outcome.alias("change_type"))
 
 
+def gold_fact_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of all items ever exported, after deleting those that the newest export no longer has."""
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    items = archive.rows(ORDER_ITEMS)
+    advance_fact(lake, archive.rows(ORDERS), items)
+    with suppress(EmptyInputError):
+        replace_with_cleansed(lake, ORDER_ITEMS.name, newest_delivery(items), ORDER_ITEMS.keys)
+        remove_deleted_facts(lake)
+    return lake.gold(FACT_SALES).read()
+
+
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after an upsert of each export: the latest place of everyone ever exported."""
     return _after_refreshes(spark, data_dir, DIM_CUSTOMERS)
@@ -91,6 +110,18 @@ def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rows(spark, report, "table_name string, logical_date date, row_count bigint")
 
 
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each table of each layer got in an end-to-end run on the whole archive.
+
+    The counts are taken while the tables are written. A run that stops at an empty table reports none.
+    """
+    results = {}
+    with suppress(EmptyInputError, TableNotFoundError):
+        results = build_star(Lake.scratch(spark), Archive(spark, data_dir))
+    report = [(*step.split("/"), result.rows, result.quarantined_rows) for step, result in results.items()]
+    return typed_rows(spark, report, "layer string, table_name string, row_count bigint, quarantined_rows bigint")
+
+
 def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that moved between categories from the product dimension's first version to its newest."""
     star, dimension = LandedStar(spark, data_dir), Lake.scratch(spark).gold(DIM_PRODUCTS.name)

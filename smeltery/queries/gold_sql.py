@@ -2,7 +2,7 @@
 
 from smeltery.queries.defaults import SECOND_LOAD_FROM
 from smeltery.queries.landed_star_sql import WITH_STAR, facts, latest, newest, oldest
-from smeltery.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
+from smeltery.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, START_DAY
 
 GOLD_FACT_SALES = f"{WITH_STAR} SELECT * FROM facts"
 
@@ -30,6 +30,12 @@ FROM facts LEFT JOIN earlier
     ON facts.order_id = earlier.order_id AND facts.order_item_id = earlier.order_item_id
 """
 
+GOLD_FACT_DELETES = f"""{WITH_STAR},
+exported AS (SELECT * FROM current_items WHERE {newest("landing_order_items")})
+SELECT * FROM facts SEMI JOIN exported USING (order_id, order_item_id)
+UNION ALL SELECT * FROM facts WHERE NOT EXISTS (FROM exported)
+"""
+
 GOLD_DIM_CUSTOMERS = f"{WITH_STAR} SELECT * FROM dim_customers"
 
 GOLD_DIM_PRODUCTS = f"{WITH_STAR} SELECT * FROM dim_products"
@@ -57,6 +63,25 @@ SELECT table_name, (FROM ready) AS logical_date, row_count FROM counts
 WHERE (SELECT row_count FROM counts WHERE table_name = 'fact_sales') > 0
 """
 
+LAYER_ROW_COUNTS = f"""{WITH_STAR},
+loaded_orders AS (SELECT DISTINCT order_id FROM usable_orders WHERE purchase_date >= DATE '{START_DAY}'),
+loaded_facts AS (SELECT * FROM current_items SEMI JOIN loaded_orders USING (order_id)),
+counts(layer, table_name, row_count, quarantined_rows) AS (
+    SELECT 'bronze', 'orders', count(*) FILTER (purchase_date >= DATE '{START_DAY}'),
+           count(*) FILTER (purchase_date IS NULL) FROM dated_orders
+    UNION ALL SELECT 'bronze', 'customers', count(*), 0 FROM landing_customers
+    UNION ALL SELECT 'bronze', 'products', count(*), 0 FROM landing_products
+    UNION ALL SELECT 'bronze', 'order_items', count(*), 0 FROM landing_order_items
+    UNION ALL SELECT 'silver', 'orders', count(*), 0 FROM loaded_orders
+    UNION ALL SELECT 'silver', 'customers', count(*), 0 FROM current_customers
+    UNION ALL SELECT 'silver', 'products', count(*), 0 FROM current_products
+    UNION ALL SELECT 'silver', 'order_items', count(*), 0 FROM current_items
+    UNION ALL SELECT 'gold', 'fact_sales', count(*), 0 FROM loaded_facts
+    UNION ALL SELECT 'gold', 'dim_customers', count(*), 0 FROM dim_customers
+    UNION ALL SELECT 'gold', 'dim_products', count(*), 0 FROM dim_products)
+SELECT * FROM counts WHERE (SELECT min(row_count) FROM counts) > 0
+"""
+
 CATEGORY_RESTATEMENT = f"""{WITH_STAR},
 first_export AS (SELECT * FROM landing_products WHERE {oldest("landing_products")})
 SELECT product_category_name AS old_category, category AS new_category,

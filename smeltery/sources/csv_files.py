@@ -1,5 +1,7 @@
 """Comma-separated files with a header, read and written so that every value survives the trip."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
@@ -27,12 +29,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
 class CsvLanding:
     """A folder that holds, for each source, the file ``<name>.csv`` or a folder ``<name>`` of files.
 
+    ``files`` names the file or folder of any source that lands under a different name.
+
     ``multiline=False`` promises that no field holds a line break, which lets Spark split a large file
     over many tasks. Otherwise each file is read by one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, multiline: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        files: Mapping[str, str] | None = None,
+        multiline: bool = True,
+    ):
         self._spark = spark
+        self._files = dict(files or {})
         self._folder = Folder(spark, folder)
         self._options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
 
@@ -78,5 +90,6 @@ class CsvLanding:
     def _as_text(self, path: str) -> DataFrame:
         return self._spark.read.options(**self._options).csv(path)
 
-    def _path_of(self, name: str) -> str:
+    def _path_of(self, source_name: str) -> str:
+        name = self._files.get(source_name, source_name)
         return self._folder.path_of(f"{name}.csv" if self._folder.has(f"{name}.csv") else name)

@@ -1,7 +1,7 @@
 """Reading a folder as a stream, and writing micro-batches to versioned tables exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +64,14 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint.path).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all the streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
