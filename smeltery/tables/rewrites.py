@@ -70,7 +70,7 @@ class Rewriter:
         """Merge a source with one row per key into a table with one row per key."""
         merge = partial(merge_unique_rows, recency=recency)
         if self._rewrites_all:
-            return self._merge_into(self._base.files, source, merge)
+            return self._merge_into(self._base.files, source, merge, few=False)
         return self._merge_into_matched_files(source, merge)
 
     def merge(self, source: DataFrame) -> Rewrite:
@@ -85,19 +85,18 @@ class Rewriter:
         with pinned(new_or_changed(source, stored, self._keys), "changes") as (changes, count):
             if not count:
                 return _NO_CHANGE
-            merge = merge_unique_rows
-            if self._has_few_keys(changes):
-                merge = partial(merge_few_rows, merge=merge)
-            return self._merge_into(files_named_in(changes), changes.drop(FILE_URI), merge)
+            files, source = files_named_in(changes), changes.drop(FILE_URI)
+            return self._merge_into(files, source, merge_unique_rows, self._has_few_keys(source))
 
     def delete(self, keys: DataFrame) -> Rewrite:
         """Leave out the rows that have one of the keys."""
         with pinned(keys.distinct(), "keys") as (keys, count):
-            if self._has_few_keys(keys):
-                keys = F.broadcast(keys)
-            files = self._files_holding(keys)
-            marked = lookup(self._scan(files), keys.withColumn(ACTION, F.lit(DELETED)), self._keys)
-            rewrite = self._store(files, marked.fillna({ACTION: KEPT})) if files else _NO_CHANGE
+            few = self._has_few_keys(keys)
+            files = self._files_holding(keys, few)
+            marks = keys.withColumn(ACTION, F.lit(DELETED))
+            rows = lookup(self._scan(files), F.broadcast(marks) if few else marks, self._keys)
+            rows = rows.fillna({ACTION: KEPT})
+            rewrite = self._store(files, rows if few else self._clustered(rows)) if files else _NO_CHANGE
             return replace(rewrite, source_rows=count)
 
     def _merge_into_matched_files(self, source: DataFrame, merge: Merge) -> Rewrite:
@@ -105,29 +104,28 @@ class Rewriter:
         with pinned(source, "source") as (source, count):
             if not count:
                 return _NO_CHANGE
-            keys = source.select(*self._keys)
-            if self._rewrites_all:
-                files = self._base.files
-            elif self._has_few_keys(source):
-                files, merge = self._files_holding(F.broadcast(keys)), partial(merge_few_rows, merge=merge)
-            else:
-                files = self._files_holding(keys.distinct())
-            return replace(self._merge_into(files, source, merge), source_rows=count)
+            few = self._has_few_keys(source)
+            files = self._base.files if self._rewrites_all else self._files_holding(source, few)
+            return replace(self._merge_into(files, source, merge, few), source_rows=count)
 
     def _has_few_keys(self, rows: DataFrame) -> bool:
         """Whether broadcasting the keys of ``rows`` is safe, and would spare a large table its shuffle."""
         return not self._is_small and fits_broadcast(rows.select(*self._keys))
 
-    def _files_holding(self, keys: DataFrame) -> list[str]:
-        """Only the table's key columns are read."""
+    def _files_holding(self, rows: DataFrame, few: bool) -> list[str]:
+        """The files that hold a key of ``rows``. Only the key columns are read."""
+        keys = rows.select(*self._keys)
+        keys = F.broadcast(keys) if few else keys.distinct()
         stored = self._data.scan_located(self._base.files, self._base.schema)
         return files_named_in(lookup(stored, keys, self._keys, "left_semi"))
 
-    def _scan(self, files: Collection[str]) -> DataFrame:
-        return self._data.scan(files, self._base.schema)
+    def _merge_into(self, files: Collection[str], source: DataFrame, merge: Merge, few: bool) -> Rewrite:
+        def merge_and_cluster(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return self._clustered(merge(target, source, keys))
 
-    def _merge_into(self, files: Collection[str], source: DataFrame, merge: Merge) -> Rewrite:
-        merged = merge(self._scan(files), source, self._keys)
+        # Rows that bypass the merge stay in the tasks that read them, and so together with their partition.
+        plan = partial(merge_few_rows, merge=merge_and_cluster) if few else merge_and_cluster
+        merged = plan(self._scan(files), source, self._keys)
         rewrite = self._store(files, merged)
         if rewrite.counts[REJECTED]:
             rejected = merged.where(F.col(ACTION) == REJECTED).drop(ACTION)
@@ -142,12 +140,17 @@ class Rewriter:
         base, action = self._base, F.col(ACTION)
         # Counted in the stage that writes, where Spark counts a retried task only once.
         seen = Observation()
-        counts = [F.count_if(action == name).alias(name) for name in (*ACTIONS, DELETED)]
-        rows = clustered(rows, base.partition_by).observe(seen, *counts)
+        rows = rows.observe(seen, *(F.count_if(action == name).alias(name) for name in (*ACTIONS, DELETED)))
         stored = rows.where(~action.isin(REJECTED, DELETED)).select(*base.schema.names)
         added = self._data.write(stored, base.version + 1, base.partition_by)
-        counted = Counter(seen.get)
-        return Rewrite(added, files, counted, source_rows=counted.total() - counted[KEPT])
+        counts = Counter(seen.get)
+        return Rewrite(added, files, counts, source_rows=counts.total() - counts[KEPT])
+
+    def _scan(self, files: Collection[str]) -> DataFrame:
+        return self._data.scan(files, self._base.schema)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self._base.partition_by)
 
     def _ambiguity_error(self, rejected: DataFrame) -> AmbiguousMergeError:
         keys = rejected.select(*self._keys).distinct().orderBy(*self._keys).take(_AMBIGUOUS_KEYS_SHOWN)
