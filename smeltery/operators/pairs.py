@@ -22,7 +22,7 @@ from smeltery.tables.scratch import materialize
 
 # Neither number affects the result.
 SMALL_GROUP = 32
-_MEMBERS_PER_BLOCK = 1024
+MEMBERS_PER_BLOCK = 1024
 
 
 def repeated_pairs(
@@ -67,7 +67,7 @@ def repeated_pairs(
 
 def _pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join memberships, cutting a large group into blocks so that many tasks share its pairs."""
-    blocks = F.ceil(F.col("size") / _MEMBERS_PER_BLOCK)
+    blocks = F.ceil(F.col("size") / MEMBERS_PER_BLOCK)
     side = F.struct("member", "groups", "direct")
     left = left.select(*on, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), side.alias("left"))
     right = right.select(*on, F.pmod(F.xxhash64("member"), blocks).alias("block"), side.alias("right"))

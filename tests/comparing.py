@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,13 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sort_rows(zip(*values))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. Once ``rows`` has been collected, it shows what adaptive execution did."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def sort_rows(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 

@@ -1,19 +1,29 @@
 import os
+from functools import partial
 
 import pytest
+from hypothesis import HealthCheck, settings
 
-from smeltery import Lake, VersionedTable, build_session
+from smeltery import CsvLanding, Lake, VersionedTable, build_session
+from smeltery.session import run_side_by_side
 from tests.archives import odd_tables, write_archive
 
+# Each example runs Spark jobs, so there are few of them, with many rows each.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "4g",
+    spark_settings = {
+        "spark.driver.memory": "6g",
         # This zone skipped midnight on 2017-10-15, which exposes any use of the zone on wall-clock times.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", spark_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -28,6 +38,19 @@ def table(spark, tmp_path):
     return VersionedTable(spark, tmp_path / "table")
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    """The folder that files land in."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def landing(spark, inbox):
+    return CsvLanding(spark, inbox)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -53,7 +76,18 @@ def empty_dir(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """Each kind of archive in turn: realistic, full of odd rows, and without any."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def on_every_archive(spark, sample_dir, odd_dir, empty_dir):
+    """Run a check on a realistic archive, one full of odd rows and one without any, side by side."""
+
+    def run(check):
+        def check_archive(data_dir):
+            try:
+                check(data_dir)
+            except Exception as error:
+                error.add_note(f"on the archive {data_dir}")
+                raise
+
+        run_side_by_side(spark, [partial(check_archive, each) for each in (sample_dir, odd_dir, empty_dir)])
+
+    return run

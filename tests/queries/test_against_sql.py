@@ -18,5 +18,5 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, on_every_archive, query, sql):
+    on_every_archive(lambda data_dir: assert_matches_sql(query(spark, data_dir), sql, data_dir))
