@@ -17,6 +17,10 @@ class AmbiguousMergeError(SmelteryError):
     """Several source rows match the same target row. Nothing was committed."""
 
 
+class SourceNotFoundError(SmelteryError):
+    """No file of the source has landed."""
+
+
 class TableNotFoundError(SmelteryError):
     """The path holds no committed table."""
 

@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quote(name: str) -> str:
+    """A column name that Spark takes literally. Unquoted, a dot in it would select a struct's field."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """Each of the names, quoted."""
+    return [quote(name) for name in names]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(and_, conditions)
@@ -15,7 +25,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return all_of(F.isnotnull(name) for name in names)
+    return all_of(F.isnotnull(name) for name in quoted(names))
 
 
 def first_reason(**conditions: Column) -> Column:

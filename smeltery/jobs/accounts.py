@@ -16,8 +16,9 @@ from smeltery.tables.versioned import VersionedTable
 ACCOUNTS = "accounts"
 ACCOUNT_SCHEMA = "client_id bigint, client_name string, status string"
 
-# The name under which each version records the landing time of the batch that it applied.
+# Each version records the landing time of the last batch applied, and those of the batches undone.
 APPLIED_BATCH = "status_batch"
+UNDONE_BATCHES = "undone_status_batches"
 
 
 def current_accounts(feed: DataFrame) -> DataFrame:
@@ -31,28 +32,19 @@ def apply_batches(table: VersionedTable, feed: DataFrame) -> list[JobResult]:
     Since a version records its batch, the job can be stopped anywhere and given the whole feed again.
     """
     unseen = feed.where(landed_after(table.progress(APPLIED_BATCH)))
-    return [_apply_batch(table, feed, moment) for moment in landing_times(unseen)]
+    undone = _undone_batches(table)
+    return [_apply_batch(table, feed, moment) for moment in landing_times(unseen) if str(moment) not in undone]
 
 
 def undo_batch(table: VersionedTable, feed: DataFrame, landed_at: datetime) -> list[JobResult]:
-    """Take a bad batch out: restore the version before it, and merge the later batches again.
+    """Take a bad batch out for good: restore the version before it, and merge the later batches again.
 
-    The restore and the merges are new versions, so the history shows the mistake and its repair.
+    The restore and the merges are new versions, so the history shows the mistake and its repair. Raises
+    ``ValueError`` if the table has since had a change that the feed cannot repeat, such as a correction.
     """
-    commit, later_batches = table.snapshot(), []
-    while commit.operation == "RESTORE" or commit.progress.get(APPLIED_BATCH, "") >= str(landed_at):
-        if commit.read_version is None:
-            raise VersionNotFoundError(f"{table.path} has no version before the batch of {landed_at}")
-        if commit.operation == "RESTORE":
-            commit = table.snapshot(commit.restored_version)
-        else:
-            later_batches.append(datetime.fromisoformat(commit.progress[APPLIED_BATCH]))
-            commit = table.snapshot(commit.read_version)
-    if landed_at not in later_batches:
-        raise ValueError(f"{table.path} doesn't hold a batch of {landed_at}")
-
-    table.restore(commit.version)
-    return [_apply_batch(table, feed, moment) for moment in sorted(set(later_batches) - {landed_at})]
+    undone = ",".join([*_undone_batches(table), str(landed_at)])
+    table.restore(_version_before(table, str(landed_at)), progress={UNDONE_BATCHES: undone})
+    return apply_batches(table, feed)
 
 
 def apply_corrections(
@@ -68,3 +60,27 @@ def apply_corrections(
 def _apply_batch(table: VersionedTable, feed: DataFrame, landed_at: datetime) -> JobResult:
     batch = current_accounts(delivery_at(feed, landed_at))
     return JobResult.of(table.upsert(batch, STATUS_FEED.keys, progress={APPLIED_BATCH: str(landed_at)}))
+
+
+def _undone_batches(table: VersionedTable) -> list[str]:
+    recorded = table.progress(UNDONE_BATCHES)
+    return recorded.split(",") if recorded else []
+
+
+def _version_before(table: VersionedTable, batch: str) -> int:
+    """Walk back through the versions that the newest one was built on, to the one that got the batch."""
+    commit = table.snapshot()
+    while commit.read_version is not None:
+        if commit.operation == "RESTORE":
+            commit = table.snapshot(commit.restored_version)
+            continue
+        previous, applied = table.snapshot(commit.read_version), commit.progress.get(APPLIED_BATCH)
+        is_batch = applied != previous.progress.get(APPLIED_BATCH)
+        if is_batch and applied == batch:
+            return previous.version
+        if not is_batch and commit.operation != "COMPACT":
+            raise ValueError(f"undoing the batch would also lose version {commit.version} of {table.path}")
+        commit = previous
+    if commit.progress.get(APPLIED_BATCH) == batch:
+        raise VersionNotFoundError(f"{table.path} has no version before the batch of {batch}")
+    raise ValueError(f"{table.path} doesn't hold a batch of {batch}")

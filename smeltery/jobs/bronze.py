@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.errors import EmptyInputError
 from smeltery.functions.days import Day, parse_day
-from smeltery.functions.rows import first_reason
+from smeltery.functions.rows import first_reason, quoted
 from smeltery.jobs.result import SKIPPED, JobResult
 from smeltery.operators.joins import lookup
 from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PURCHASE_DATE, PURCHASE_TIME, START_DAY, Source
@@ -70,7 +70,7 @@ def ingest_full_load(
     # The files are parsed a second time only if the load met a record that doesn't fit.
     seen = Observation()
     checked = records.observe(seen, F.count(MALFORMED_RECORD).alias("malformed"))
-    rows = checked.where(F.isnull(MALFORMED_RECORD)).select(*source.schema.names)
+    rows = checked.where(F.isnull(MALFORMED_RECORD)).select(quoted(source.schema.names))
     result = store_full_load(lake, name, rows)
     if not seen.get["malformed"]:
         return result
@@ -122,5 +122,5 @@ def _quarantine(table: VersionedTable, records: DataFrame, source: Source) -> in
     file = [SOURCE_FILE, SOURCE_FILE_TIME]
     if table.exists():
         records = lookup(records, table.read().select(*file).distinct(), file, "left_anti")
-    records = records.select(*source.schema.names, REASON, MALFORMED_RECORD, *file)
+    records = records.select(*quoted(source.schema.names), REASON, MALFORMED_RECORD, *file)
     return _unless_empty(table.append, stamp(records)).rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.errors import SchemaMismatchError
 from smeltery.functions.days import Day, parse_day
 from smeltery.functions.rows import first_reason
+from smeltery.jobs.bronze import stamp
 from smeltery.jobs.result import SKIPPED, JobResult
 from smeltery.operators.dedup import latest_per_key
 from smeltery.operators.joins import lookup
@@ -42,9 +43,8 @@ def cleanse_orders(lake: Lake, days: Collection[date]) -> JobResult:
 
 def upsert_landed_orders(lake: Lake, landed: DataFrame, progress: Progress | None = None) -> JobResult:
     """Upsert order rows of any days, in any order of arrival: an older row never replaces a newer one."""
-    table = lake.silver(ORDERS.name)
-    commit = table.upsert(current_orders(landed), ORDERS.keys, recency=[LANDED_AT], progress=progress)
-    return JobResult.of(commit)
+    table, orders = lake.silver(ORDERS.name), stamp(current_orders(landed))
+    return JobResult.of(table.upsert(orders, ORDERS.keys, recency=[LANDED_AT], progress=progress))
 
 
 def rebuild_orders(lake: Lake, landed: DataFrame) -> JobResult:
@@ -70,7 +70,7 @@ def rebuild_orders(lake: Lake, landed: DataFrame) -> JobResult:
                 .select(*landed.columns, reason.alias("reason"))
             )
             quarantined = lake.quarantine(DROPPED_ORDERS).overwrite(dropped)
-            written = lake.silver(ORDERS.name).overwrite(kept.drop("_serial"))
+            written = lake.silver(ORDERS.name).overwrite(stamp(kept.drop("_serial")))
     return replace(JobResult.of(written), quarantined_rows=quarantined.source_rows)
 
 

@@ -1,10 +1,11 @@
 """Fitting rows to the schema of the table that they are written to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from smeltery.errors import SchemaMismatchError
+from smeltery.functions.rows import quote, quoted
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -21,16 +22,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     drifted = [field for field in schema if given[field.name] != field.dataType.simpleString()]
     if drifted:
         _refuse_unconvertible(rows, drifted)
-        rows = rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in drifted})
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+        rows = rows.withColumns({field.name: _converted(field) for field in drifted})
+    return rows if rows.columns == schema.names else rows.select(quoted(schema.names))
+
+
+def _converted(field: StructField) -> Column:
+    return F.col(quote(field.name)).try_cast(field.dataType)
 
 
 def _refuse_unconvertible(rows: DataFrame, fields: list[StructField]) -> None:
     complaints = []
     for field in fields:
-        value = F.col(field.name)
+        value = F.col(quote(field.name))
         prefix = F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds ")
-        lost = value.isNotNull() & value.try_cast(field.dataType).isNull()
+        lost = value.isNotNull() & _converted(field).isNull()
         complaints.append(F.when(lost, F.concat(prefix, value.cast("string"))))
     offender = rows.select(F.coalesce(*complaints).alias("complaint")).dropna().first()
     if offender is not None:

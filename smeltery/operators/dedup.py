@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.rows import all_of, all_present
+from smeltery.functions.rows import all_of, all_present, quoted
 
 
 def has_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a row has a value in every key column. NaN is no value for a key; empty text is one."""
     floats = [name for name, kind in rows.dtypes if name in keys and kind in ("float", "double")]
-    return all_of([all_present(keys), *(~F.isnan(name) for name in floats)])
+    return all_of([all_present(keys), *(~F.isnan(name) for name in quoted(floats))])
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,6 +47,6 @@ def latest_per_key(
 
     keyed = drop_null_keys(rows, keys)
     if not ranking:
-        return keyed.select(*wanted).distinct()
-    latest = keyed.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*wanted)
+        return keyed.select(quoted(wanted)).distinct()
+    latest = keyed.groupBy(quoted(keys)).agg(F.max(F.struct(quoted(ranking))).alias("_latest"))
+    return latest.select("*", "_latest.*").select(quoted(wanted))

@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.rows import first_reason
+from smeltery.functions.rows import first_reason, quoted
 
 
 def compare_by_key(
@@ -16,13 +16,13 @@ def compare_by_key(
     Returns the keys, the structs ``old`` and ``new`` without the ignored columns, and ``change_type``:
     ``insert``, ``delete``, ``update``, or null if the structs are equal. Null equals null.
     """
-    compared = F.struct(*(name for name in new.columns if name not in ignore))
+    compared = F.struct(quoted(name for name in new.columns if name not in ignore))
     change_type = first_reason(
         insert=F.isnull("old"), delete=F.isnull("new"), update=F.col("old") != F.col("new")
     )
     return (
-        old.select(*keys, compared.alias("old"))
-        .join(new.select(*keys, compared.alias("new")), list(keys), "full_outer")
+        old.select(*quoted(keys), compared.alias("old"))
+        .join(new.select(*quoted(keys), compared.alias("new")), list(keys), "full_outer")
         .withColumn("change_type", change_type)
     )
 
@@ -32,7 +32,7 @@ def new_or_changed(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
     Columns that only ``stored`` has are added from the row that a changed one differs from.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    extras = [name for name in stored.columns if name not in rows.columns]
-    compared = rows.join(stored.select(*keys, *extras, values.alias("_stored")), list(keys), "left")
-    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*rows.columns, *extras)
+    values = F.struct(quoted(name for name in rows.columns if name not in keys))
+    extras = quoted(name for name in stored.columns if name not in rows.columns)
+    compared = rows.join(stored.select(*quoted(keys), *extras, values.alias("_stored")), list(keys), "left")
+    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*quoted(rows.columns), *extras)

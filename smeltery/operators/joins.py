@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.rows import quote, quoted
+
 BROADCAST_BYTES = 128 << 20
 
 # What a row costs in a broadcast hash table on top of its values.
@@ -25,11 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows may be sent to every executor. Compressed file sizes can't tell."""
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in quoted(rows.columns)))
     size = rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0]
     return (size or 0) <= BROADCAST_BYTES
 
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.greatest(quote(key), quote(key)) for key in keys})

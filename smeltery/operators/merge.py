@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.rows import all_present
+from smeltery.functions.rows import all_present, quoted
 from smeltery.operators.dedup import precedence
 from smeltery.operators.joins import lookup
 
@@ -46,7 +46,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
 
     matches = (
         rows.where(all_present(keys))
-        .groupBy(*keys)
+        .groupBy(quoted(keys))
         .agg(
             F.count_if(offered).alias("_offers"),
             F.max(F.when(offered, row)).alias("_offer"),
@@ -58,17 +58,13 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     offers, offer = F.col("_offers"), F.col("_offer")
     source_action = F.when(offers.isNull(), INSERTED).when(offers > 1, REJECTED)
     target_action = F.when(offers == 1, F.when(row == offer, UNCHANGED).otherwise(CHANGED)).otherwise(KEPT)
-    return (
-        lookup(rows, matches, keys)
-        .select(
-            *keys,
-            F.when(offers == 1, offer).otherwise(row).alias("_row"),
-            F.when(offered, source_action).otherwise(target_action).alias(ACTION),
-        )
-        .where(F.isnotnull(ACTION))
-        .select(*keys, "_row.*", ACTION)
-        .select(*target.columns, ACTION)
+    merged = lookup(rows, matches, keys).withColumns(
+        {
+            "_row": F.when(offers == 1, offer).otherwise(row),
+            ACTION: F.when(offered, source_action).otherwise(target_action),
+        }
     )
+    return _unpacked(merged.where(F.isnotnull(ACTION)), target.columns)
 
 
 def merge_unique_rows(
@@ -81,11 +77,8 @@ def merge_unique_rows(
     """
     old, new = F.col("_old"), F.col("_new")
     # The window shares the join's shuffle and sort, so checking the caller's promise is nearly free.
-    offers = (
-        _packed(source, keys, "_new")
-        .repartition(*keys)
-        .withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
-    )
+    copy = F.row_number().over(Window.partitionBy(quoted(keys)).orderBy(quoted(keys)))
+    offers = _packed(source, keys, "_new").repartition(*quoted(keys)).withColumn("_copy", copy)
     if recency:
         ranking = precedence(target.columns, keys, recency)
         replaces = _fields("_new", ranking) > _fields("_old", ranking)
@@ -99,14 +92,13 @@ def merge_unique_rows(
         .when(replaces, CHANGED)
         .otherwise(UNCHANGED)
     )
-    return (
+    merged = (
         _packed(target, keys, "_old")
         .join(offers, list(keys), "full_outer")
         .withColumn(ACTION, action)
         .withColumn("_row", F.when(F.col(ACTION).isin(KEPT, UNCHANGED), old).otherwise(new))
-        .select(*keys, "_row.*", ACTION)
-        .select(*target.columns, ACTION)
     )
+    return _unpacked(merged, target.columns)
 
 
 def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
@@ -114,16 +106,21 @@ def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], me
 
     The source's keys are broadcast, so the caller must have checked them with ``fits_broadcast``.
     """
-    offered = F.broadcast(source.select(*keys))
-    matched = target.join(offered, list(keys), "left_semi").select(*target.columns)
+    offered = F.broadcast(source.select(quoted(keys)))
+    matched = target.join(offered, list(keys), "left_semi").select(quoted(target.columns))
     others = target.join(offered, list(keys), "left_anti").withColumn(ACTION, F.lit(KEPT))
     return merge(matched, source, keys).unionByName(others)
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the other columns as one struct that is null only where a join finds no row."""
-    return rows.select(*keys, F.struct(*(other for other in rows.columns if other not in keys)).alias(name))
+    others = quoted(other for other in rows.columns if other not in keys)
+    return rows.select(*quoted(keys), F.struct(others).alias(name))
+
+
+def _unpacked(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return merged.select("*", "_row.*").select(*quoted(columns), ACTION)
 
 
 def _fields(struct_name: str, names: Sequence[str]) -> Column:
-    return F.struct(*(f"{struct_name}.{name}" for name in names))
+    return F.struct(*(f"{struct_name}.{name}" for name in quoted(names)))

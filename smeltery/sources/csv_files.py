@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
+from smeltery.errors import SourceNotFoundError
 from smeltery.functions.csv_text import NUMERIC_TYPES, fitting_types, has_leading_zero, narrowest_type
+from smeltery.functions.rows import quoted
 from smeltery.schemas import LANDED_AT, SOURCES, Source
-from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE_TIME, provenance
+from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE_TIME, no_records, provenance
 from smeltery.tables.folders import Folder
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
@@ -61,7 +63,10 @@ class CsvLanding:
         from the schema in any other way fails the read, rather than filling the wrong columns.
         """
         path = self._path_of(source.name)
-        stamped = LANDED_AT in self._as_text(path).columns
+        header = self._as_text(path).columns
+        if not header:
+            return no_records(self._spark, source)
+        stamped = LANDED_AT in header
         fields = [field for field in source.schema if stamped or field.name != LANDED_AT]
         records = (
             self._spark.read.schema(StructType([*fields, StructField(MALFORMED_RECORD, StringType())]))
@@ -78,7 +83,7 @@ class CsvLanding:
         text = self._as_text(self._path_of(name)).drop(LANDED_AT)
         findings = [
             F.struct(narrowest_type(F.bit_and(fitting_types(value))), F.bool_or(has_leading_zero(value)))
-            for value in map(F.col, text.columns)
+            for value in map(F.col, quoted(text.columns))
         ]
         schema = StructType()
         for column, (kind, has_zeros) in zip(text.columns, text.agg(*findings).first() if findings else ()):
@@ -92,4 +97,7 @@ class CsvLanding:
 
     def _path_of(self, source_name: str) -> str:
         name = self._files.get(source_name, source_name)
-        return self._folder.path_of(f"{name}.csv" if self._folder.has(f"{name}.csv") else name)
+        for candidate in (f"{name}.csv", name):
+            if self._folder.has(candidate):
+                return self._folder.path_of(candidate)
+        raise SourceNotFoundError(f"{self._folder.path} has neither {name}.csv nor {name}")

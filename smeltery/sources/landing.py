@@ -2,10 +2,12 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.schemas import Source
+from smeltery.sources.inline import no_rows
 
 MALFORMED_RECORD = "_malformed_record"
 SOURCE_FILE = "_source_file"
@@ -31,3 +33,9 @@ def provenance() -> list[Column]:
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.file_modification_time").alias(SOURCE_FILE_TIME),
     ]
+
+
+def no_records(spark: SparkSession, source: Source) -> DataFrame:
+    """What ``Landing.records`` gives for files that hold nothing at all."""
+    added = StructType.fromDDL(f"{MALFORMED_RECORD} string, {SOURCE_FILE} string, {SOURCE_FILE_TIME} timestamp")
+    return no_rows(spark, StructType([*source.schema, *added]))

@@ -44,7 +44,7 @@ def stream_silver_orders(lake: Lake, orders: DataFrame, interval: str | None = N
 
     def write(batch: MicroBatch) -> None:
         if batch.is_new_to(lake.silver(ORDERS.name)):
-            upsert_landed_orders(lake, as_bronze_orders(batch.rows), batch.progress)
+            upsert_landed_orders(lake, batch.rows, batch.progress)
 
     return start_stream(lake, "silver_orders", orders, write, interval)
 

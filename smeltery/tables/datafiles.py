@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.rows import quoted
 from smeltery.sources.inline import no_rows
 from smeltery.tables.folders import Folder
 
@@ -73,7 +74,7 @@ class DataFiles:
         request, scan = (frozenset(files), schema), self._last_scan
         if scan is None or scan[:2] != request:
             reader = self._spark.read.format("parquet").schema(schema).option("basePath", self._folder.path)
-            rows = self._folder.load(reader, _patterns_by_folder(files)).select(*schema.names)
+            rows = self._folder.load(reader, _patterns_by_folder(files)).select(quoted(schema.names))
             scan = self._last_scan = (*request, rows)
         return scan[2]
 

@@ -6,6 +6,7 @@ from math import ceil
 
 from pyspark.sql import functions as F
 
+from smeltery.functions.rows import quoted
 from smeltery.operators.joins import lookup
 from smeltery.sources.inline import typed_rows
 from smeltery.tables.commits import Commit
@@ -54,7 +55,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Com
         "*", file_of_row().alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     rows = lookup(rows, typed_rows(table.spark, plan_rows, "_file string, _group int, _outputs int"), "_file")
-    rows = rows.repartition("_group", slice_of_row).select(*base.schema.names)
+    rows = rows.repartition("_group", slice_of_row).select(quoted(base.schema.names))
 
     added = table.data.write(rows, base.version + 1, base.partition_by)
     return table.commit(base, "COMPACT", added=added, removed=plan, table_rows=base.table_rows)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.errors import AmbiguousMergeError
+from smeltery.functions.rows import quoted
 from smeltery.operators.diff import new_or_changed
 from smeltery.operators.joins import fits_broadcast, lookup
 from smeltery.operators.merge import (
@@ -110,12 +111,11 @@ class Rewriter:
 
     def _has_few_keys(self, rows: DataFrame) -> bool:
         """Whether broadcasting the keys of ``rows`` is safe, and would spare a large table its shuffle."""
-        return not self._is_small and fits_broadcast(rows.select(*self._keys))
+        return not self._is_small and fits_broadcast(self._keys_of(rows))
 
     def _files_holding(self, rows: DataFrame, few: bool) -> list[str]:
         """The files that hold a key of ``rows``. Only the key columns are read."""
-        keys = rows.select(*self._keys)
-        keys = F.broadcast(keys) if few else keys.distinct()
+        keys = F.broadcast(self._keys_of(rows)) if few else self._keys_of(rows).distinct()
         stored = self._data.scan_located(self._base.files, self._base.schema)
         return files_named_in(lookup(stored, keys, self._keys, "left_semi"))
 
@@ -141,11 +141,14 @@ class Rewriter:
         # Counted in the stage that writes, where Spark counts a retried task only once.
         seen = Observation()
         rows = rows.observe(seen, *(F.count_if(action == name).alias(name) for name in (*ACTIONS, DELETED)))
-        stored = rows.where(~action.isin(REJECTED, DELETED)).select(*base.schema.names)
+        stored = rows.where(~action.isin(REJECTED, DELETED)).select(quoted(base.schema.names))
         added = self._data.write(stored, base.version + 1, base.partition_by)
         counts = Counter(seen.get)
         return Rewrite(added, files, counts, source_rows=counts.total() - counts[KEPT])
 
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(quoted(self._keys))
+
     def _scan(self, files: Collection[str]) -> DataFrame:
         return self._data.scan(files, self._base.schema)
 
@@ -153,6 +156,6 @@ class Rewriter:
         return clustered(rows, self._base.partition_by)
 
     def _ambiguity_error(self, rejected: DataFrame) -> AmbiguousMergeError:
-        keys = rejected.select(*self._keys).distinct().orderBy(*self._keys).take(_AMBIGUOUS_KEYS_SHOWN)
+        keys = self._keys_of(rejected).distinct().orderBy(quoted(self._keys)).take(_AMBIGUOUS_KEYS_SHOWN)
         shown = "; ".join(str(key.asDict()) for key in keys)
         return AmbiguousMergeError(f"several source rows match the same stored row, for keys such as {shown}")

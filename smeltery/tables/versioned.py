@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.errors import EmptyInputError, TableNotFoundError
+from smeltery.functions.rows import quoted
 from smeltery.operators.conform import conform
 from smeltery.operators.merge import CHANGED, INSERTED, KEPT, REJECTED, UNCHANGED
 from smeltery.sources.inline import no_rows
@@ -64,7 +65,9 @@ class VersionedTable:
         """The columns of ``schema`` from a version, or no rows if the table was never written."""
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        return self.read(version).select(*schema.names) if self.exists() else no_rows(self.spark, schema)
+        if not self.exists():
+            return no_rows(self.spark, schema)
+        return self.read(version).select(quoted(schema.names))
 
     def read_differing_files(self, old_version: int | None, new_version: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only the old version has, and of those that only the new one has.
@@ -174,7 +177,7 @@ class VersionedTable:
         rewrite = Rewriter(self.data, base, keys.columns).delete(keys)
         return self._commit_rewrite(base, "DELETE", keys.columns, rewrite)
 
-    def restore(self, version: int) -> Commit:
+    def restore(self, version: int, *, progress: Progress | None = None) -> Commit:
         """Make an earlier version, with its progress, the newest one again. No data is copied."""
         base, old = self.snapshot(), self.snapshot(version)
         return self.commit(
@@ -183,6 +186,7 @@ class VersionedTable:
             added={file: size for file, size in old.files.items() if file not in base.files},
             removed=base.files.keys() - old.files.keys(),
             table_rows=old.table_rows,
+            progress=progress,
             restored_version=version,
         )
 
