@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from smeltery import schemas
 
@@ -39,11 +40,17 @@ _NIGHTS = [datetime(2017, 5, 2, 1), datetime(2017, 5, 3), datetime(2017, 10, 2),
 _EXPORTS = [datetime(2017, 5, 2, 3), datetime(2017, 10, 15, 0, 30), datetime(2017, 10, 15, 0, 30, 0, 1)]
 
 
+def write_table(path: Path, schema: StructType, rows: Sequence[tuple]) -> None:
+    """Write one Parquet file."""
+    path.parent.mkdir(exist_ok=True)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+
+
 def write_archive(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write every table of an archive. Those that are not given have no rows."""
     for name, schema in SCHEMAS.items():
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
 
 

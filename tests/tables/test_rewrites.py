@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from smeltery import VersionedTable
 from smeltery.errors import AmbiguousMergeError, EmptyInputError
 from smeltery.operators import joins
-from smeltery.sources.inline import typed_rows
+from smeltery.sources.inline import inline_rows, typed_rows
 from smeltery.tables import rewrites
 from smeltery.tables.datafiles import partition_of
 from tests.comparing import rows_of
@@ -108,3 +108,15 @@ def test_tasks_that_die_half_way_neither_double_rows_nor_counts(spark, table):
     assert counts(commit, "changed", "inserted") == [500, 500]
     assert commit.table_rows == 1500
     assert rows_of(table.read(), "id") == [(number,) for number in range(1500)]
+
+
+def test_column_names_are_taken_literally(spark, table, sizes):
+    def rows(*values):
+        return inline_rows(spark, values, ["seller no.", "a`b.c"])
+
+    table.overwrite(rows((1, 1), (2, 1), (3, 1), (4, 1)))
+    table.upsert(rows(("1", "2")), ["seller no."], recency=["a`b.c"])
+    table.upsert_changes(rows((2, 3)), ["seller no."])
+    table.merge(rows((3, 4)), ["seller no."])
+    table.delete(inline_rows(spark, [(4,)], ["seller no."]))
+    assert rows_of(table.read()) == [(1, 2), (2, 3), (3, 4)]
