@@ -50,7 +50,8 @@ def partition_moves(before: DataFrame, after: DataFrame) -> DataFrame:
         "inserted_rows": old_day.isNull(),
         "rows_after": new_day == day,
     }
-    counts = [F.sum(F.when(met, F.col("orders")).otherwise(0)).alias(name) for name, met in conditions.items()]
+    orders = F.col("orders")
+    counts = [F.sum(F.when(met, orders).otherwise(0)).alias(name) for name, met in conditions.items()]
     days_involved = F.explode(F.array_distinct(F.array_compact(F.array(old_day, new_day))))
     return transitions.withColumn(PURCHASE_DATE, days_involved).groupBy(PURCHASE_DATE).agg(*counts)
 
@@ -58,9 +59,8 @@ def partition_moves(before: DataFrame, after: DataFrame) -> DataFrame:
 def category_restatement(facts: DataFrame, old_products: DataFrame, new_products: DataFrame) -> DataFrame:
     """The past revenue that moved between categories from one version of the dimension to another."""
     moved = compare_by_key(old_products, new_products, PRODUCTS.keys).where("change_type = 'update'")
-    sales = facts.groupBy("product_id").agg(F.count("*").alias("facts"), total("product_value").alias("value"))
     return (
-        moved.join(sales, "product_id", "left")
+        moved.join(_sales_by(facts, "product_id"), "product_id", "left")
         .groupBy(F.col("old.category").alias("old_category"), F.col("new.category").alias("new_category"))
         .agg(
             F.count("*").alias("product_count"),
@@ -77,9 +77,7 @@ def sales_as_categorized(facts: DataFrame, landed_products: DataFrame) -> DataFr
     """
     versions = _per_export(landed_products, DIM_PRODUCTS)
     periods = value_periods(versions, PRODUCTS.keys, LANDED_AT)
-    daily = facts.groupBy("product_id", PURCHASE_DATE).agg(
-        F.count("*").alias("facts"), total("product_value").alias("value")
-    )
+    daily = _sales_by(facts, "product_id", PURCHASE_DATE)
     return (
         as_of(daily, periods, PRODUCTS.keys, F.col(PURCHASE_DATE).cast("timestamp_ntz"))
         .groupBy(month_start(PURCHASE_DATE).alias("purchase_month"), "category")
@@ -108,3 +106,7 @@ def _per_export(landed: DataFrame, dimension: Dimension) -> DataFrame:
     """The dimension's rows as each export had them."""
     rows = latest_per_key(landed, [*dimension.source.keys, LANDED_AT], [], list(dimension.business_names))
     return rows.withColumnsRenamed(dict(dimension.business_names))
+
+
+def _sales_by(facts: DataFrame, *group: str) -> DataFrame:
+    return facts.groupBy(*group).agg(F.count("*").alias("facts"), total("product_value").alias("value"))

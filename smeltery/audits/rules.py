@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.measures import finite
-from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASE_TIME
+from smeltery.schemas import CUSTOMERS, DELIVERED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASE_TIME
 
 # The states that an order can be in.
 ORDER_STATUSES = ("created", "approved", "shipped", "delivered", "canceled", "unavailable")
@@ -22,9 +22,11 @@ def count_violations(table_name: str, rows: DataFrame, **broken_if: Column) -> D
     )
 
 
-def silver_violations(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def silver_violations(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """The marketplace's rules, checked on the four silver tables."""
-    status, purchased, delivered = map(F.col, ("order_status", PURCHASE_TIME, "order_delivered_customer_date"))
+    status, purchased, delivered = F.col("order_status"), F.col(PURCHASE_TIME), F.col(DELIVERED_AT)
     reports = [
         count_violations(
             ORDERS.name,

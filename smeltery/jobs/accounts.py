@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from smeltery.errors import VersionNotFoundError
 from smeltery.jobs.result import JobResult
 from smeltery.schemas import STATUS_FEED
-from smeltery.sources.deliveries import delivery_at, landed_after, landing_times
+from smeltery.sources.deliveries import deliveries_by_time, landed_after
 from smeltery.sources.inline import inline_rows
 from smeltery.star import current_rows
 from smeltery.tables.versioned import VersionedTable
@@ -31,9 +31,9 @@ def apply_batches(table: VersionedTable, feed: DataFrame) -> list[JobResult]:
 
     Since a version records its batch, the job can be stopped anywhere and given the whole feed again.
     """
-    unseen = feed.where(landed_after(table.progress(APPLIED_BATCH)))
+    unseen = deliveries_by_time(feed.where(landed_after(table.progress(APPLIED_BATCH))))
     undone = _undone_batches(table)
-    return [_apply_batch(table, feed, moment) for moment in landing_times(unseen) if str(moment) not in undone]
+    return [_apply_batch(table, rows, moment) for moment, rows in unseen.items() if str(moment) not in undone]
 
 
 def undo_batch(table: VersionedTable, feed: DataFrame, landed_at: datetime) -> list[JobResult]:
@@ -57,8 +57,8 @@ def apply_corrections(
     return JobResult.of(table.upsert(inline_rows(table.spark, rows, columns), STATUS_FEED.keys))
 
 
-def _apply_batch(table: VersionedTable, feed: DataFrame, landed_at: datetime) -> JobResult:
-    batch = current_accounts(delivery_at(feed, landed_at))
+def _apply_batch(table: VersionedTable, rows: DataFrame, landed_at: datetime) -> JobResult:
+    batch = current_accounts(rows)
     return JobResult.of(table.upsert(batch, STATUS_FEED.keys, progress={APPLIED_BATCH: str(landed_at)}))
 
 

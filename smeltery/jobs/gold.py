@@ -44,16 +44,16 @@ def upsert_facts(lake: Lake, orders: DataFrame, items: DataFrame) -> JobResult:
 
 
 def remove_deleted_facts(lake: Lake) -> JobResult:
-    """Delete the facts of items that silver no longer has, which would otherwise count as revenue for ever."""
+    """Delete the facts of items that silver no longer has, so that they stop counting as revenue."""
     fact = lake.gold(FACT_SALES)
     items = lake.silver(ORDER_ITEMS.name).read()
     return JobResult.of(fact.delete(fact.read().select(*FACT_KEYS).join(items, list(FACT_KEYS), "left_anti")))
 
 
 def refresh_dimension(lake: Lake, dimension: Dimension) -> JobResult:
-    """Upsert a dimension from the newest version of its silver table."""
+    """Upsert the new and changed rows of a dimension from the newest version of its silver table."""
     rows = dimension.project(lake.silver(dimension.source.name).read())
-    return JobResult.of(lake.gold(dimension.name).upsert(rows, dimension.source.keys))
+    return JobResult.of(lake.gold(dimension.name).upsert_changes(rows, dimension.source.keys))
 
 
 def read_star(lake: Lake) -> DataFrame:
@@ -107,7 +107,8 @@ def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[DataFrame]
 
     They are written out first. Spark thus knows when they are few, and then joins them without a shuffle.
     """
-    with pinned(orders.select("order_id").union(items.select("order_id")).distinct(), "order-ids") as (ids, _):
+    mentioned = orders.select("order_id").union(items.select("order_id")).distinct()
+    with pinned(mentioned, "order-ids") as (ids, _):
         yield ids
 
 

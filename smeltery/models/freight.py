@@ -38,7 +38,8 @@ def predict_freight(facts: DataFrame, customers: DataFrame, products: DataFrame,
     charged_kg, zone = F.greatest("kg", "bulk_kg"), F.col("zone")
     package = [F.col("kg"), F.col("bulk_kg"), charged_kg, F.log1p(finite("product_value"))]
     distance = [zone, zone * charged_kg, F.col("state_freight")]
-    freight = fit_linear_score(LinearRegression(regParam=0.01, solver="normal"), shipments, package + distance)
+    learner = LinearRegression(regParam=0.01, solver="normal")
+    scored = shipments.withColumn("freight", fit_linear_score(learner, shipments, package + distance))
 
     predicted = F.when(F.col("freight") < 0, 0.0).otherwise(F.col("freight")).alias("predicted_freight")
-    return shipments.where(~earlier).withColumn("freight", freight).select(*FACT_KEYS, "freight_value", predicted)
+    return scored.where(~earlier).select(*FACT_KEYS, "freight_value", predicted)

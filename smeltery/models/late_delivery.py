@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from smeltery.models.features import LABEL, destinations, fit_linear_score, with_state_mean
 from smeltery.operators.joins import lookup
-from smeltery.reports.delivery import DELIVERED_AT, PROMISED_AT, days_after_purchase, was_late
-from smeltery.schemas import PURCHASE_DATE, PURCHASE_TIME
+from smeltery.reports.delivery import days_after_purchase, was_late
+from smeltery.schemas import DELIVERED_AT, PROMISED_AT, PURCHASE_DATE, PURCHASE_TIME
 from smeltery.tables.scratch import materialize
 
 

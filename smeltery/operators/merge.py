@@ -101,6 +101,13 @@ def merge_unique_rows(
     return _unpacked(merged, target.columns)
 
 
+def merge_changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``merge_unique_rows``, as if the source lacked the rows that the target already has."""
+    return merge_unique_rows(target, source, keys).withColumn(
+        ACTION, F.when(F.col(ACTION) == UNCHANGED, KEPT).otherwise(F.col(ACTION))
+    )
+
+
 def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
     """Apply one of the merges above to the matched target rows only. The others are never shuffled.
 

@@ -35,10 +35,11 @@ def snapshot_periods(rows: DataFrame, keys: Sequence[str], time: str, times: Seq
     next_seen = F.lead(time).over(Window.partitionBy(*keys).orderBy(time))
     seen = F.struct(F.col(time).alias("_time"), F.lit(False).alias("_deleted"))
     deleted = F.struct(F.col("_next").alias("_time"), F.lit(True).alias("_deleted"))
+    sightings = F.when(F.col("_stays"), F.array(seen)).otherwise(F.array(seen, deleted))
     events = (
         lookup(rows, successors, time)
         .withColumn("_stays", next_seen.eqNullSafe(F.col("_next")))
-        .select(*rows.columns, F.inline(F.when(F.col("_stays"), F.array(seen)).otherwise(F.array(seen, deleted))))
+        .select(*rows.columns, F.inline(sightings))
         .drop(time)
     )
     return value_periods(events, keys, "_time").where(~F.col("_deleted")).drop("_deleted")

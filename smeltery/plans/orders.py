@@ -43,13 +43,17 @@ class DayRange:
         return day.between(self.first, self.last) if self.last else day >= self.first
 
     def days(self, lake: Lake) -> list[date]:
-        """The days of the range, once bronze is loaded."""
+        """The days of the range, once bronze is loaded.
+
+        An order that is misdated into the future adds its own day, but not all those that lead up to it.
+        """
         if self.last:
             return days_between(self.first, self.last)
         bronze = lake.bronze(ORDERS.name)
         stored = map(parse_day, files_per_partition(bronze.snapshot())) if bronze.exists() else ()
-        last = max(stored, default=date.min)
-        return days_between(self.first, last) if last >= self.first else []
+        with_orders = {day for day in stored if day >= self.first}
+        last = max((day for day in with_orders if day <= date.today()), default=None)
+        return sorted(with_orders.union(days_between(self.first, last) if last else ()))
 
 
 def backfill_orders(
@@ -73,7 +77,7 @@ def catch_up_orders(lake: Lake, landing: Landing, first_day: Day, last_day: Day)
 
 
 def complete_days(lake: Lake, log: RunLog, days: Collection[date]) -> JobResult:
-    """Merge days that are in bronze into silver, and then record them as done."""
+    """Merge days that are in bronze into silver, and then record those that have begun as done."""
     result = cleanse_orders(lake, days)
-    log.record([BRONZE_ORDERS, SILVER_ORDERS], days)
+    log.record([BRONZE_ORDERS, SILVER_ORDERS], [day for day in days if day <= date.today()])
     return result

@@ -26,7 +26,8 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, products and sellers that hold at least 1% of the item rows."""
-    return landed.hot_keys(Archive(spark, data_dir).rows(ORDER_ITEMS), ["order_id", "product_id", "seller_id"])
+    items = Archive(spark, data_dir).rows(ORDER_ITEMS)
+    return landed.hot_keys(items, ["order_id", "product_id", "seller_id"])
 
 
 def missing_order_days(

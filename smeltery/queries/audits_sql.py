@@ -1,5 +1,6 @@
 """What the queries in ``audits`` return, in DuckDB SQL."""
 
+from smeltery.audits.rules import ORDER_STATUSES
 from smeltery.queries.defaults import LAST_DAY
 from smeltery.queries.landed_star_sql import WITH_STAR, latest, newest
 from smeltery.queries.versions_sql import WITH_BATCHES
@@ -154,29 +155,30 @@ SELECT *, sum(order_count) OVER (PARTITION BY purchase_month ORDER BY delay_days
 FROM delays
 """
 
-_BROKEN_RULES = [
-    ("orders", "approved_before_purchase", "order_approved_at < order_purchase_timestamp"),
-    ("orders", "delivered_before_purchase", "order_delivered_customer_date < order_purchase_timestamp"),
-    ("orders", "delivered_without_date", "order_status = 'delivered' AND order_delivered_customer_date IS NULL"),
-    (
-        "orders",
-        "unknown_status",
-        "coalesce(order_status, '') NOT IN "
-        "('created', 'approved', 'shipped', 'delivered', 'canceled', 'unavailable')",
-    ),
-    ("order_items", "no_product", "product_id IS NULL"),
-    ("order_items", "no_price", "price IS NULL OR NOT isfinite(price)"),
-    ("order_items", "price_not_positive", "price <= 0"),
-    ("order_items", "negative_freight", "freight_value < 0"),
-    ("customers", "no_buyer", "customer_unique_id IS NULL"),
-    ("customers", "bad_zip_prefix", "NOT regexp_full_match(coalesce(customer_zip_code_prefix, ''), '[0-9]{5}')"),
-    ("customers", "bad_state", "NOT regexp_full_match(coalesce(customer_state, ''), '[A-Z]{2}')"),
-    ("products", "no_category", "product_category_name IS NULL"),
-    ("products", "weightless", "product_weight_g <= 0"),
-]
+_BROKEN_IF = {
+    "orders": {
+        "approved_before_purchase": "order_approved_at < order_purchase_timestamp",
+        "delivered_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
+        "delivered_without_date": "order_status = 'delivered' AND order_delivered_customer_date IS NULL",
+        "unknown_status": f"coalesce(order_status, '') NOT IN {ORDER_STATUSES}",
+    },
+    "order_items": {
+        "no_product": "product_id IS NULL",
+        "no_price": "price IS NULL OR NOT isfinite(price)",
+        "price_not_positive": "price <= 0",
+        "negative_freight": "freight_value < 0",
+    },
+    "customers": {
+        "no_buyer": "customer_unique_id IS NULL",
+        "bad_zip_prefix": "NOT regexp_full_match(coalesce(customer_zip_code_prefix, ''), '[0-9]{5}')",
+        "bad_state": "NOT regexp_full_match(coalesce(customer_state, ''), '[A-Z]{2}')",
+    },
+    "products": {"no_category": "product_category_name IS NULL", "weightless": "product_weight_g <= 0"},
+}
 
 SILVER_RULE_VIOLATIONS = WITH_STAR + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{rule}' AS rule_name, count(*) AS checked_rows,
                count(*) FILTER ({broken}) AS violating_rows FROM current_{table.removeprefix("order_")}"""
-    for table, rule, broken in _BROKEN_RULES
+    for table, rules in _BROKEN_IF.items()
+    for rule, broken in rules.items()
 )

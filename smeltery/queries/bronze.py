@@ -52,7 +52,8 @@ def late_orders_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reloaded = reload_late_days(lake, landed, attempts)
     stored = lake.bronze(ORDERS.name).read_or_empty("purchase_date date")
-    return reloaded.join(stored.groupBy(PURCHASE_DATE).agg(F.count("*").alias("reloaded_rows")), PURCHASE_DATE)
+    rows_per_day = stored.groupBy(PURCHASE_DATE).agg(F.count("*").alias("reloaded_rows"))
+    return reloaded.join(rows_per_day, PURCHASE_DATE)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lake_with_order_lines(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    ingest_order_lines(lake, Archive(spark, data_dir).csv_lines().where(F.col("file_name").startswith("orders/")))
+    lines, lake = Archive(spark, data_dir).csv_lines(), Lake.scratch(spark)
+    ingest_order_lines(lake, lines.where(F.col("file_name").startswith("orders/")))
     return lake
 
 

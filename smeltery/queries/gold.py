@@ -119,7 +119,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(EmptyInputError, TableNotFoundError):
         results = build_star(Lake.scratch(spark), Archive(spark, data_dir))
     report = [(*step.split("/"), result.rows, result.quarantined_rows) for step, result in results.items()]
-    return typed_rows(spark, report, "layer string, table_name string, row_count bigint, quarantined_rows bigint")
+    schema = "layer string, table_name string, row_count bigint, quarantined_rows bigint"
+    return typed_rows(spark, report, schema)
 
 
 def category_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The common table expressions that the other SQL modules start from."""
 
-from smeltery.schemas import CUSTOMERS, LANDED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, STATUS_FEED, Source
+from smeltery.schemas import CUSTOMERS, LANDED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Source
 
 
 def latest(rows: str, source: Source, within: str = "", first_by: str = "") -> str:

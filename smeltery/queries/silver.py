@@ -22,7 +22,16 @@ from smeltery.plans.orders import catch_up_orders
 from smeltery.plans.run_log import SILVER_ORDERS, RunLog, days_done
 from smeltery.queries.defaults import LAST_DAY, SECOND_LOAD_FROM
 from smeltery.queries.landed_star import LandedStar
-from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASE_DATE, START_DAY, Source
+from smeltery.schemas import (
+    CUSTOMERS,
+    LANDED_AT,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    PURCHASE_DATE,
+    START_DAY,
+    Source,
+)
 from smeltery.sources.archive import Archive
 from smeltery.sources.deliveries import deliveries, landed_before
 from smeltery.star import with_purchase_date
@@ -70,17 +79,16 @@ def orders_catchup_resume(
     ``resumed`` marks the orders that the restart loaded.
     """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    attempts = archive.task_attempts()
+    landed, attempts = with_purchase_date(archive.rows(ORDERS)), archive.task_attempts()
     done = set(days_done(attempts, SILVER_ORDERS)) & set(days_between(first_day, last_day))
-    store_orders(lake, with_purchase_date(archive.rows(ORDERS)).where(on_days(PURCHASE_DATE, done)))
+    store_orders(lake, landed.where(on_days(PURCHASE_DATE, done)))
     cleanse_orders(lake, done)
     RunLog(lake).adopt(attempts)
 
     restart = catch_up_orders(lake, archive, first_day, last_day)
-    silver = lake.silver(ORDERS.name).read_or_empty(
-        "order_id string, customer_id string, order_status string, landed_at timestamp_ntz, purchase_date date"
-    )
-    return silver.withColumn("resumed", on_days(PURCHASE_DATE, restart.days))
+    silver = lake.silver(ORDERS.name).read_or_empty(landed.schema)
+    resumed = on_days(PURCHASE_DATE, restart.days).alias("resumed")
+    return silver.select("order_id", "customer_id", "order_status", LANDED_AT, PURCHASE_DATE, resumed)
 
 
 def orders_partition_moves(spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD_FROM) -> DataFrame:

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.days import month_start
 from smeltery.operators.joins import lookup
-from smeltery.schemas import PURCHASE_DATE, PURCHASE_TIME
-
-DELIVERED_AT = "order_delivered_customer_date"
-PROMISED_AT = "order_estimated_delivery_date"
+from smeltery.schemas import DELIVERED_AT, PROMISED_AT, PURCHASE_DATE, PURCHASE_TIME
 
 
 def days_after_purchase(moment: str) -> Column:
@@ -36,7 +33,11 @@ def delivery_times_by_state(orders: DataFrame, dim_customers: DataFrame) -> Data
     histogram = (
         lookup(delivered, dim_customers, "customer_id")
         .groupBy(*group, "days")
-        .agg(F.count("*").alias("orders"), F.count("late").alias("promised"), F.count_if("late").alias("late"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count("late").alias("promised"),
+            F.count_if("late").alias("late"),
+        )
         .withColumn("up_to_here", F.sum("orders").over(Window.partitionBy(*group).orderBy("days")))
         .withColumn("in_group", F.sum("orders").over(Window.partitionBy(*group)))
     )

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.days import wall_clock
 from smeltery.schemas import LANDED_AT
+from smeltery.tables.scratch import materialize_by
+
+# Each delivery is a scan of all rows. Beyond this many, it pays to sort the rows into folders first.
+SCANNED_SEPARATELY = 8
 
 
 def landing_times(rows: DataFrame) -> list[datetime]:
@@ -14,13 +18,17 @@ def landing_times(rows: DataFrame) -> list[datetime]:
     return sorted(moment for (moment,) in rows.select(LANDED_AT).distinct().collect())
 
 
-def delivery_at(rows: DataFrame, moment: datetime) -> DataFrame:
-    return rows.where(F.col(LANDED_AT) == wall_clock(moment))
+def deliveries_by_time(rows: DataFrame) -> dict[datetime, DataFrame]:
+    """The deliveries under their landing times, oldest first."""
+    times = landing_times(rows)
+    if len(times) > SCANNED_SEPARATELY:
+        rows = materialize_by(rows, LANDED_AT, "deliveries")
+    return {moment: rows.where(F.col(LANDED_AT) == wall_clock(moment)) for moment in times}
 
 
 def deliveries(rows: DataFrame) -> list[DataFrame]:
     """The deliveries, oldest first."""
-    return [delivery_at(rows, moment) for moment in landing_times(rows)]
+    return list(deliveries_by_time(rows).values())
 
 
 def oldest_delivery(rows: DataFrame) -> DataFrame:

@@ -37,5 +37,5 @@ def provenance() -> list[Column]:
 
 def no_records(spark: SparkSession, source: Source) -> DataFrame:
     """What ``Landing.records`` gives for files that hold nothing at all."""
-    added = StructType.fromDDL(f"{MALFORMED_RECORD} string, {SOURCE_FILE} string, {SOURCE_FILE_TIME} timestamp")
-    return no_rows(spark, StructType([*source.schema, *added]))
+    added = f"{MALFORMED_RECORD} string, {SOURCE_FILE} string, {SOURCE_FILE_TIME} timestamp"
+    return no_rows(spark, StructType([*source.schema, *StructType.fromDDL(added)]))

@@ -18,7 +18,6 @@ from smeltery.session import run_side_by_side
 from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
-from smeltery.tables.scratch import pinned
 
 STREAMED_ORDERS = "streamed_orders"
 

@@ -21,6 +21,7 @@ from smeltery.operators.merge import (
     KEPT,
     REJECTED,
     Merge,
+    merge_changed_rows,
     merge_few_rows,
     merge_rows,
     merge_unique_rows,
@@ -80,6 +81,8 @@ class Rewriter:
 
     def upsert_changes(self, source: DataFrame, within: DataFrame | None) -> Rewrite:
         """Upsert the source rows that differ from the stored ones. One join finds them and their files."""
+        if self._rewrites_all:
+            return self._merge_into(self._base.files, source, merge_changed_rows, few=False)
         stored = self._data.scan_located(self._base.files, self._base.schema)
         if within is not None:
             stored = lookup(stored, within, within.columns, "left_semi")

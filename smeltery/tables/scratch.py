@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.errors import SmelteryError
+from smeltery.functions.rows import quoted
 from smeltery.tables.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -50,6 +51,13 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Like ``materialize``, so that a filter on one value of ``column`` reads only the rows that have it."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(quoted(rows.columns))
+
+
 @contextmanager
 def pinned(rows: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, int]]:
     """Like ``materialize_counted``, for a copy that is removed when the block ends."""

@@ -36,6 +36,9 @@ class VersionedTable:
     Writes take two common options. ``progress`` is stored with the new version, so a job can record
     how far it has read in the same step as its data. ``allow_empty=False`` makes an input without rows
     raise ``EmptyInputError`` and commit nothing.
+
+    Merges rewrite only the files that they must, except in a small table without partitions, where
+    rewriting all of it is quicker than finding them.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):

@@ -24,7 +24,8 @@ SCHEMAS = {
 
 ORDER_HEADER = ",".join(schemas.ORDERS.schema.names[:-1])
 
-ODD_TEXTS = ["", " ", "a", "A", " a ", "é", "e\u0301", "\uff5e", "\U0001f600", 'say "hi"', "a,b", "c:\\", "x\ny"]
+_NON_ASCII = ["é", "e\u0301", "\uff5e", "\U0001f600"]
+ODD_TEXTS = ["", " ", "a", "A", " a ", *_NON_ASCII, 'say "hi"', "a,b", "c:\\", "x\ny"]
 
 _PURCHASE_TIMES = [
     datetime(2017, 4, 30, 23, 59, 59, 999999),
@@ -78,7 +79,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     measures = [[-1, 0, 3, 40, 2**31 - 1]] * 7
     order_columns = [ids("o", 60), ids("c", 25), ODD_TEXTS, _PURCHASE_TIMES, later, later, later, later]
     item_columns = [ids("o", 70), range(1, 7), ids("p", 24), ids("s", 3), later[:2], prices, prices[:6]]
-    customer_columns = [ids("c", 22), ids("b", 8), ["01310", "99", "x", ""], ODD_TEXTS, ["ZH", " zh", "", "QB"]]
+    zip_codes, states = ["01310", "99", "x", ""], ["ZH", " zh", "", "QB"]
+    customer_columns = [ids("c", 22), ids("b", 8), zip_codes, ODD_TEXTS, states]
     client_columns = [[-1, 2**40, *[1] * 20, *range(60)], ODD_TEXTS, ["active", "ACTIVE", "closed", ""]]
     return {
         "landing_orders": rows(260, order_columns, _NIGHTS),

@@ -13,7 +13,8 @@ def test_malformed_days_are_rejected(day):
 
 
 def test_a_range_includes_both_ends():
-    assert days_between("2016-02-28", "2016-03-01") == [date(2016, 2, 28), date(2016, 2, 29), date(2016, 3, 1)]
+    days = days_between("2016-02-28", "2016-03-01")
+    assert days == [date(2016, 2, 28), date(2016, 2, 29), date(2016, 3, 1)]
 
 
 def test_a_range_cannot_run_backwards():

@@ -23,8 +23,8 @@ def silver_orders(lake):
 
 def test_rows_without_keys_are_dropped_before_the_latest_is_chosen(spark, lake):
     latest = order("o1", landed="2017-06-02", status="approved")
-    others = [order("o1"), order("o1", landed="2017-06-03", customer=None), order(None), order("o2", "2017-05-02")]
-    store_orders(lake, orders(spark, latest, *others))
+    keyless = [order("o1", landed="2017-06-03", customer=None), order(None)]
+    store_orders(lake, orders(spark, latest, order("o1"), order("o2", "2017-05-02"), *keyless))
     assert cleanse_orders_day(lake) == JobResult(WRITTEN, rows=1, version=0)
     assert silver_orders(lake) == [latest]
 

@@ -14,14 +14,16 @@ EARLIER = f"purchase_date < DATE '{PREDICT_FROM}'"
 
 def test_predicted_freight_is_much_closer_than_the_median(spark, sample_dir):
     result = models.freight_model(spark, sample_dir).toArrow().to_pandas()
-    ((median,),) = rows_of(run_sql(f"{WITH_STAR} SELECT median(freight_value) FROM facts WHERE {EARLIER}", sample_dir))
+    training_median = f"{WITH_STAR} SELECT median(freight_value) FROM facts WHERE {EARLIER}"
+    [(median,)] = rows_of(run_sql(training_median, sample_dir))
     error = (result.predicted_freight - result.freight_value).abs().mean()
     assert error <= 0.6 * (median - result.freight_value).abs().mean()
 
 
 def test_late_orders_are_ranked_above_punctual_ones(spark, sample_dir):
     result = models.late_delivery_model(spark, sample_dir).dropna().toArrow().to_pandas()
-    late, punctual = (result.late_probability[result.was_late == outcome].to_numpy() for outcome in (True, False))
+    risk, was_late = result.late_probability.to_numpy(), result.was_late.to_numpy()
+    late, punctual = risk[was_late], risk[~was_late]
     area_under_curve = (1 + np.sign(late[:, None] - punctual).mean()) / 2
     assert area_under_curve >= 0.72
 
@@ -55,8 +57,10 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_dir):
             FROM (SELECT DISTINCT customer_unique_id FROM earlier SEMI JOIN later USING (customer_unique_id))
             JOIN (SELECT product_id, count(*) AS buyers FROM earlier GROUP BY ALL) ON true
             ANTI JOIN earlier USING (customer_unique_id, product_id)
-            QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY buyers DESC, product_id) <= 10)
-        SELECT count(DISTINCT customer_unique_id) FROM later SEMI JOIN {} USING (customer_unique_id, product_id)"""
+            QUALIFY row_number() OVER (
+                PARTITION BY customer_unique_id ORDER BY buyers DESC, product_id) <= 10)
+        SELECT count(DISTINCT customer_unique_id)
+        FROM later SEMI JOIN {} USING (customer_unique_id, product_id)"""
     with duckdb.connect() as connection:
         connection.register("purchases", run_sql(purchases, large_dir))
         connection.register("recommended", models.product_recommendations(spark, large_dir).toArrow())

@@ -16,8 +16,7 @@ from smeltery.queries.defaults import PREDICT_FROM
 from smeltery.queries.landed_star import LandedStar
 from smeltery.queries.landed_star_sql import WITH_STAR
 from smeltery.queries.reports_sql import WITH_BUYERS
-from smeltery.reports.delivery import DELIVERED_AT
-from smeltery.schemas import PURCHASE_DATE
+from smeltery.schemas import DELIVERED_AT, PURCHASE_DATE
 from smeltery.sources.inline import typed_rows
 from smeltery.star import FACT_SCHEMA
 from tests.comparing import assert_matches_sql, rows_of

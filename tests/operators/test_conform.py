@@ -10,7 +10,8 @@ SCHEMA = StructType().add("name", StringType()).add("weight", IntegerType())
 
 
 def test_columns_match_by_name_and_take_the_types_of_the_schema(spark):
-    rows = conform(inline_rows(spark, [("12", True, "a"), (None, True, "b")], ["weight", "extra", "name"]), SCHEMA)
+    drifted = inline_rows(spark, [("12", True, "a"), (None, True, "b")], ["weight", "extra", "name"])
+    rows = conform(drifted, SCHEMA)
     assert rows.dtypes == [("name", "string"), ("weight", "int")]
     assert rows_of(rows) == [("a", 12), ("b", None)]
 

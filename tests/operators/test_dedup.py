@@ -49,5 +49,6 @@ def test_a_table_of_only_keys_loses_its_repeats(spark):
 
 
 def test_nan_is_no_key_but_empty_text_is(spark):
-    rows = typed_rows(spark, [("", 1.0), ("a", math.nan), ("a", None), (None, 1.0)], "text string, size double")
+    keys = [("", 1.0), ("a", math.nan), ("a", None), (None, 1.0)]
+    rows = typed_rows(spark, keys, "text string, size double")
     assert rows_of(drop_null_keys(rows, ["text", "size"])) == [("", 1.0)]

@@ -23,7 +23,8 @@ def test_the_counts_are_exact_wherever_groups_start_to_count_as_large(spark, mon
     monkeypatch.setattr(pairs, "MEMBERS_PER_BLOCK", 7)
     chance = random.Random(small_group)
     sizes = [60, 45, 30, *chance.choices([1, 2, 3, 5], k=60)]
-    memberships = {(group, member) for group, size in enumerate(sizes) for member in chance.sample(range(80), size)}
+    groups = [chance.sample(range(80), size) for size in sizes]
+    memberships = {(group, member) for group, members in enumerate(groups) for member in members}
     memberships |= {(group, 0) for group in range(50)}
 
     rows = typed_rows(spark, memberships, "basket int, product int")

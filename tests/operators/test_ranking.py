@@ -39,6 +39,7 @@ def test_ranks_run_on_across_files_also_in_the_null_group(spark):
 
 def test_running_totals_run_on_across_files(spark):
     amounts = random.Random(1).choices(range(-5, 50), k=200)
-    totals = with_running_total(typed_rows(spark, enumerate(amounts), "key int, amount int"), ["key"], "amount")
+    rows = typed_rows(spark, enumerate(amounts), "key int, amount int")
+    totals = with_running_total(rows, ["key"], "amount")
     expected = [(position, total, sum(amounts)) for position, total in enumerate(accumulate(amounts), 1)]
     assert rows_of(totals, "position", "running_total", "grand_total") == expected

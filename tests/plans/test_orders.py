@@ -19,7 +19,8 @@ DAYS = days_between("2017-05-01", "2017-05-03")
 @pytest.fixture(autouse=True)
 def landed_orders(inbox):
     moved_back = [order("moved", "2017-05-03", landed="2017-06-01"), order("moved", landed="2017-06-02")]
-    land(inbox, ORDERS, [order("too early", "2017-04-30"), order("o1"), order("o3", "2017-05-03"), *moved_back])
+    others = [order("too early", "2017-04-30"), order("o1"), order("o3", "2017-05-03")]
+    land(inbox, ORDERS, moved_back + others)
 
 
 def silver_orders(lake):
@@ -56,7 +57,13 @@ def test_days_whose_merge_failed_are_loaded_again_without_doubling(lake, landing
     assert lake.bronze("orders").read().count() == 4
 
 
-@pytest.mark.parametrize("days", [("May 1", None), ("2017-05-01", "2017-13-01"), ("2017-05-02", "2017-05-01")])
+def test_a_misdated_order_is_loaded_without_marking_the_future_as_done(lake, inbox, landing):
+    land(inbox, ORDERS, [order("o3", "2017-05-03"), order("misdated", "9999-12-31")])
+    assert backfill_orders(lake, landing).silver.rows == 2
+    assert days_done(RunLog(lake).attempts(), SILVER_ORDERS) == DAYS
+
+
+@pytest.mark.parametrize("days", [("May 1", None), (DAYS[0], "2017-13-01"), (DAYS[1], DAYS[0])])
 def test_a_bad_range_is_rejected_before_anything_is_written(lake, landing, days):
     with pytest.raises(ValueError):
         backfill_orders(lake, landing, *days)

@@ -29,7 +29,9 @@ def everything_but_items(inbox):
 def test_a_failing_table_stops_no_other_but_leaves_the_day_undone(lake, inbox, landing):
     land(inbox, PRODUCTS, [product(None)])
     customers, products, items = refresh_dimensions(lake, landing, DAY)
-    assert customers == TableRefresh("customers", bronze_rows=3, null_key_rows=1, duplicate_rows=1, silver_rows=1)
+    assert customers == TableRefresh(
+        "customers", bronze_rows=3, null_key_rows=1, duplicate_rows=1, silver_rows=1
+    )
     assert (products.null_key_rows, products.succeeded, items.succeeded) == (1, False, False)
     assert not lake.silver("products").exists()
     assert days_done(RunLog(lake).attempts(), DIMENSIONS) == []

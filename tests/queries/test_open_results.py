@@ -64,7 +64,8 @@ def test_compaction_keeps_every_row_and_leaves_one_file_a_day(spark, on_every_ar
 def test_the_history_has_one_commit_per_batch_in_order_of_time(spark, on_every_archive):
     commits = f"""{WITH_BATCHES}
         SELECT version, if(version = 0, 'WRITE', 'MERGE') AS operation,
-               if(version = 0, 'Overwrite', NULL) AS write_mode, if(version = 0, NULL, 'client_id') AS merge_key,
+               if(version = 0, 'Overwrite', NULL) AS write_mode,
+               if(version = 0, NULL, 'client_id') AS merge_key,
                nullif(version - 1, -1) AS read_version,
                (SELECT count(*) FROM batches WHERE batches.version = versions.version) AS source_rows,
                (SELECT count(*) FROM snapshots WHERE snapshots.version = versions.version) AS table_rows

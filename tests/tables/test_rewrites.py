@@ -31,7 +31,8 @@ def daily(spark, tmp_path, sizes):
 
 
 def untouched_days(table):
-    return sorted(int(partition_of(file)) for file in table.snapshot(0).files if file in table.snapshot().files)
+    shared_files = table.snapshot(0).files.keys() & table.snapshot().files.keys()
+    return sorted(int(partition_of(file)) for file in shared_files)
 
 
 def counts(commit, *actions):

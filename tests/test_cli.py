@@ -47,7 +47,8 @@ def test_the_jobs_run_one_by_one_from_files_to_gold(result_of, landed, tmp_path)
     assert result_of("model-fact") == {"outcome": "written", "rows": 2, "version": 0, "quarantined_rows": 0}
     assert result_of("model-dimensions")["dim_products"]["rows"] == 1
     assert result_of("remove-deleted-facts")["rows"] == 0
-    assert result_of("export-orders", tmp_path / "export")["rows"] == pq.read_table(tmp_path / "export").num_rows
+    exported = result_of("export-orders", tmp_path / "export")
+    assert exported["rows"] == pq.read_table(tmp_path / "export").num_rows == 1
 
 
 def test_the_flows_run_from_files_to_gold(result_of, status_of, landed):
