@@ -27,7 +27,7 @@ from smeltery.sources.archive import Archive
 from smeltery.sources.csv_files import CsvLanding
 from smeltery.sources.csv_lines import read_lines
 from smeltery.streaming.layers import stream_bronze_orders, stream_silver_orders
-from smeltery.streaming.micro_batches import await_all, watch_folder
+from smeltery.streaming.micro_batches import await_all
 from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import compact, expire_versions
 from smeltery.tables.versioned import VersionedTable
@@ -70,7 +70,7 @@ _ARGUMENTS = {
     "--version": {"help": "default: the newest", "type": int},
     "--order-by": {"help": "the columns to sort by", "nargs": "+"},
     "--file": {"help": "SOURCE=FILE, if they differ in name", "type": _source_and_file, "action": "append"},
-    "--single-line": {"help": "no field has a line break, so large files are split", "action": "store_true"},
+    "--single-line": {"help": "promise that no field has a line break", "action": "store_true"},
     "--interval": {"help": "such as '1 minute' (default: process what is there, and stop)"},
     "--output": {"help": "a new Parquet folder for the whole result"},
 }
@@ -163,8 +163,8 @@ def _merge_accounts(lake: Lake, args: Namespace) -> object:
 
 
 def _stream_orders(lake: Lake, args: Namespace) -> object:
-    """Keep bronze and silver orders current from a folder of Parquet files."""
-    orders = watch_folder(lake.spark, args.path, ORDERS)
+    """Keep bronze and silver orders current as files land in the orders folder."""
+    orders = _landing(lake, args).stream(ORDERS)
     await_all([start(lake, orders, args.interval) for start in (stream_bronze_orders, stream_silver_orders)])
     tables = {"bronze": lake.bronze(ORDERS.name), "silver": lake.silver(ORDERS.name)}
     return {layer: table.snapshot().table_rows for layer, table in tables.items() if table.exists()}
@@ -253,7 +253,7 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], object], *tuple[str, ...]
     "model-dimensions": (_model_dimensions,),
     "remove-deleted-facts": (_remove_deleted_facts,),
     "merge-accounts": (_merge_accounts, "archive"),
-    "stream-orders": (_stream_orders, "path", "--interval"),
+    "stream-orders": (_stream_orders, *_LANDING, "--interval"),
     "query": (_query, "query", "archive", "--output"),
     "backfill": (_backfill, *_LANDING, "--first-day", "--last-day"),
     "catch-up": (_catch_up, *_LANDING, "last_day", "--first-day"),

@@ -20,11 +20,16 @@ NUMERIC_TYPES = ("int", "bigint", "double")
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether each field of a line is free of quotes or wholly quoted."""
+    return line.rlike(_LINE)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line without their quotes, or null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     plain = F.when(~line.contains('"'), F.split(line, ",", -1))
-    return plain.when(line.rlike(_LINE), F.transform(quoted_fields, _unquote))
+    return plain.when(is_well_quoted(line), F.transform(quoted_fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

@@ -17,7 +17,7 @@ from smeltery.jobs.result import SKIPPED, JobResult
 from smeltery.operators.joins import lookup
 from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PURCHASE_DATE, PURCHASE_TIME, START_DAY, Source
 from smeltery.sources.csv_lines import parse_lines
-from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE, SOURCE_FILE_TIME, Landing
+from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE, SOURCE_FILE_TIME, Landing, well_formed
 from smeltery.star import with_purchase_date
 from smeltery.tables.commits import Commit
 from smeltery.tables.lake import ORDER_LINES, Lake
@@ -40,14 +40,19 @@ def ingest_orders(lake: Lake, landing: Landing, wanted_days: Column, append: boo
 
     Records that don't fit the schema or lack a purchase time belong to no day, and are quarantined.
     """
-    reason = first_reason(malformed=F.isnotnull(MALFORMED_RECORD), no_purchase_time=F.isnull(PURCHASE_TIME))
-    records = with_purchase_date(landing.records(ORDERS)).withColumn(REASON, reason)
+    records = with_purchase_date(with_quarantine_reason(landing.records(ORDERS)))
     with pinned(records.where(wanted_days | F.isnotnull(REASON)), "orders") as (records, _):
         quarantined = _quarantine(lake.quarantine(ORDERS.name), records.where(F.isnotnull(REASON)), ORDERS)
         orders = records.where(F.isnull(REASON)).select(*ORDERS.schema.names)
         return replace(store_orders(lake, orders, append), quarantined_rows=quarantined)
 
 
+def with_quarantine_reason(records: DataFrame) -> DataFrame:
+    """Add why an order record cannot be loaded, or null if it can."""
+    reason = first_reason(malformed=F.isnotnull(MALFORMED_RECORD), no_purchase_time=F.isnull(PURCHASE_TIME))
+    return records.withColumn(REASON, reason)
+
+
 def store_orders(lake: Lake, orders: DataFrame, append: bool = False) -> JobResult:
     """Store typed order rows under their purchase days, replacing those days unless ``append``."""
     table = lake.bronze(ORDERS.name)
@@ -70,8 +75,7 @@ def ingest_full_load(
     # The files are parsed a second time only if the load met a record that doesn't fit.
     seen = Observation()
     checked = records.observe(seen, F.count(MALFORMED_RECORD).alias("malformed"))
-    rows = checked.where(F.isnull(MALFORMED_RECORD)).select(quoted(source.schema.names))
-    result = store_full_load(lake, name, rows)
+    result = store_full_load(lake, name, well_formed(checked, source))
     if not seen.get["malformed"]:
         return result
     malformed = records.where(F.isnotnull(MALFORMED_RECORD)).withColumn(REASON, F.lit("malformed"))

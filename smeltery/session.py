@@ -6,7 +6,6 @@ The library runs in any session that has adaptive execution on, which is Spark's
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +15,6 @@ T = TypeVar("T")
 
 _SIDE_BY_SIDE = 4
 
-_SETTING_LOCK = RLock()
-
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -53,17 +50,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting for the length of a block. Threads take turns, so each restores the true value."""
-    with _SETTING_LOCK:
-        previous = spark.conf.get(name, None)
-        spark.conf.set(name, str(value))
-        try:
-            yield
-        finally:
-            if previous is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, previous)
+    """Change one of the session's settings for the length of a block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
 
 
 def run_side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:

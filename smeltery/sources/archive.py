@@ -1,11 +1,10 @@
 """The landing archive: every row that was ever delivered, in one Parquet table per source."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.schemas import CSV_LINES, SOURCES, STATUS_FEED, TASK_ATTEMPTS, Source
-from smeltery.sources.landing import MALFORMED_RECORD, provenance
+from smeltery.sources.landing import as_records
 
 
 class Archive:
@@ -33,8 +32,7 @@ class Archive:
         return SOURCES[name]
 
     def records(self, source: Source) -> DataFrame:
-        well_formed = F.lit(None).cast("string").alias(MALFORMED_RECORD)
-        return self.rows(source).select("*", well_formed, *provenance())
+        return as_records(self.rows(source))
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{table}.parquet")

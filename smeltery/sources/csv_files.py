@@ -2,30 +2,42 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
-from smeltery.errors import SourceNotFoundError
-from smeltery.functions.csv_text import NUMERIC_TYPES, fitting_types, has_leading_zero, narrowest_type
+from smeltery.errors import SchemaMismatchError, SourceNotFoundError
+from smeltery.functions.csv_text import (
+    NUMERIC_TYPES,
+    fitting_types,
+    has_leading_zero,
+    narrowest_type,
+    split_fields,
+)
 from smeltery.functions.rows import quoted
 from smeltery.schemas import LANDED_AT, SOURCES, Source
-from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE_TIME, no_records, provenance
+from smeltery.sources.csv_lines import read_lines
+from smeltery.sources.csv_records import is_fragment, join_broken_lines
+from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE, SOURCE_FILE_TIME, no_records, provenance
 from smeltery.tables.folders import Folder
 
+# The largest file that is left to a single task.
+WHOLE_FILE_BYTES = 1 << 30
+
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "columnNameOfCorruptRecord": MALFORMED_RECORD,
 }
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files that ``CsvLanding`` reads back unchanged, but for empty text."""
-    rows.write.options(**_DIALECT, quoteAll=True).csv(path)
+    rows.write.options(**_DIALECT, header=True, quoteAll=True).csv(path)
 
 
 class CsvLanding:
@@ -33,8 +45,8 @@ class CsvLanding:
 
     ``files`` names the file or folder of any source that lands under a different name.
 
-    ``multiline=False`` promises that no field holds a line break, which lets Spark split a large file
-    over many tasks. Otherwise each file is read by one task.
+    A large file is always shared among many tasks. ``multiline=False`` promises that no field holds a
+    line break, which saves the passes that find out where its records begin.
     """
 
     def __init__(
@@ -46,15 +58,15 @@ class CsvLanding:
         multiline: bool = True,
     ):
         self._spark = spark
-        self._files = dict(files or {})
         self._folder = Folder(spark, folder)
-        self._options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False}
+        self._files = dict(files or {})
+        self._multiline = multiline
 
     def source(self, name: str) -> Source:
         """The declared source of that name or, for any other name, one inferred from its files."""
         if not name:
             raise ValueError("a source name is required")
-        return SOURCES.get(name) or Source(name, (), self._infer_schema(name))
+        return SOURCES.get(name) or Source(name, (), self._infer_schema(self._entry_of(name)))
 
     def records(self, source: Source) -> DataFrame:
         """Parse the files against the source's schema. Empty text is null.
@@ -62,42 +74,108 @@ class CsvLanding:
         Files without a ``landed_at`` column landed when they were last written. A header that differs
         from the schema in any other way fails the read, rather than filling the wrong columns.
         """
-        path = self._path_of(source.name)
-        header = self._as_text(path).columns
+        entry = self._entry_of(source.name)
+        header = self._header(entry)
         if not header:
             return no_records(self._spark, source)
-        stamped = LANDED_AT in header
-        fields = [field for field in source.schema if stamped or field.name != LANDED_AT]
-        records = (
-            self._spark.read.schema(StructType([*fields, StructField(MALFORMED_RECORD, StringType())]))
-            .options(**self._options, columnNameOfCorruptRecord=MALFORMED_RECORD)
-            .csv(path)
+        return _with_landing_time(self._parse(entry, _columns_in_files(source, header)))
+
+    def stream(self, source: Source) -> DataFrame:
+        """Like ``records``, as files appear in the source's folder.
+
+        The files that are already there tell whether to expect a ``landed_at`` column.
+        """
+        entry = self._entry_of(source.name)
+        columns = _columns_in_files(source, self._header(entry))
+        return _with_landing_time(self._parse_with(self._spark.readStream, entry, columns))
+
+    def _entry_of(self, source_name: str) -> str:
+        """The name of a source's file or folder."""
+        name = self._files.get(source_name, source_name)
+        for entry in (f"{name}.csv", name):
+            if self._folder.has(entry):
+                return entry
+        raise SourceNotFoundError(f"{self._folder.path} has neither {name}.csv nor {name}")
+
+    def _header(self, entry: str) -> list[str]:
+        if not self._largest_file(entry):
+            return []
+        return self._spark.read.options(**_DIALECT, header=True).csv(self._folder.path_of(entry)).columns
+
+    def _largest_file(self, entry: str) -> int:
+        pattern = entry if self._folder.is_file(entry) else f"{entry}/[!._]*"
+        return max(self._folder.sizes(pattern).values(), default=0)
+
+    def _parse(self, entry: str, columns: StructType) -> DataFrame:
+        if self._multiline and self._largest_file(entry) > WHOLE_FILE_BYTES:
+            lines = read_lines(self._spark, self._folder.path_of(entry), line_end="\n", extras=provenance())
+            return _parse_lines(lines, columns)
+        return self._parse_with(self._spark.read, entry, columns)
+
+    def _parse_with(
+        self, reader: DataFrameReader | DataStreamReader, entry: str, columns: StructType
+    ) -> DataFrame:
+        return (
+            reader.schema(_with_malformed_record(columns))
+            .options(**_DIALECT, header=True, enforceSchema=False, multiLine=self._multiline)
+            .csv(self._folder.path_of(entry))
             .select("*", *provenance())
         )
-        if not stamped:
-            records = records.withColumn(LANDED_AT, F.col(SOURCE_FILE_TIME).cast("timestamp_ntz"))
-        return records
 
-    def _infer_schema(self, name: str) -> StructType:
+    def _infer_schema(self, entry: str) -> StructType:
         """The narrowest types that fit all values. A column with leading zeros stays text."""
-        text = self._as_text(self._path_of(name)).drop(LANDED_AT)
+        header, schema = self._header(entry), StructType()
+        names = [name for name in header if name != LANDED_AT]
         findings = [
             F.struct(narrowest_type(F.bit_and(fitting_types(value))), F.bool_or(has_leading_zero(value)))
-            for value in map(F.col, quoted(text.columns))
+            for value in map(F.col, quoted(names))
         ]
-        schema = StructType()
-        for column, (kind, has_zeros) in zip(text.columns, text.agg(*findings).first() if findings else ()):
-            if kind in NUMERIC_TYPES and has_zeros:
-                kind = "string"
-            schema.add(column, TimestampNTZType() if kind == "timestamp" else DataType.fromDDL(kind))
+        if findings:
+            text = self._parse(entry, StructType([StructField(name, StringType()) for name in header]))
+            for name, (kind, has_zeros) in zip(names, text.agg(*findings).first()):
+                schema.add(name, _lossless_type(kind, has_zeros))
         return schema.add(LANDED_AT, TimestampNTZType())
 
-    def _as_text(self, path: str) -> DataFrame:
-        return self._spark.read.options(**self._options).csv(path)
 
-    def _path_of(self, source_name: str) -> str:
-        name = self._files.get(source_name, source_name)
-        for candidate in (f"{name}.csv", name):
-            if self._folder.has(candidate):
-                return self._folder.path_of(candidate)
-        raise SourceNotFoundError(f"{self._folder.path} has neither {name}.csv nor {name}")
+def _parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
+    """What Spark's reader makes of whole files, from their numbered lines."""
+    line, is_header = F.col("line"), F.col("line_no") == 1
+    names = split_fields(F.rtrim(line, F.lit("\r")))
+    misfit = lines.where(is_header & ~names.eqNullSafe(F.lit(columns.names))).first()
+    if misfit:
+        raise SchemaMismatchError(f"the header does not conform to the schema in {misfit.file_name}")
+
+    fields = F.from_csv(line, _with_malformed_record(columns).toDDL(), _DIALECT)
+    malformed = F.when(is_fragment(line), line).otherwise(F.col(f"fields.{MALFORMED_RECORD}"))
+    return (
+        join_broken_lines(lines.where(~is_header))
+        .where(line != "")
+        # As a generator, the parser runs once for each record instead of once for each filter on its fields.
+        .withColumn("fields", F.explode(F.array(fields)))
+        .select(
+            *(f"fields.{name}" for name in quoted(columns.names)),
+            malformed.alias(MALFORMED_RECORD),
+            SOURCE_FILE,
+            SOURCE_FILE_TIME,
+        )
+    )
+
+
+def _lossless_type(kind: str, has_leading_zeros: bool) -> DataType:
+    if kind in NUMERIC_TYPES and has_leading_zeros:
+        return StringType()
+    return TimestampNTZType() if kind == "timestamp" else DataType.fromDDL(kind)
+
+
+def _columns_in_files(source: Source, header: list[str]) -> StructType:
+    return StructType([field for field in source.schema if field.name != LANDED_AT or LANDED_AT in header])
+
+
+def _with_malformed_record(columns: StructType) -> StructType:
+    return StructType([*columns, StructField(MALFORMED_RECORD, StringType())])
+
+
+def _with_landing_time(records: DataFrame) -> DataFrame:
+    if LANDED_AT in records.columns:
+        return records
+    return records.withColumn(LANDED_AT, F.col(SOURCE_FILE_TIME).cast("timestamp_ntz"))

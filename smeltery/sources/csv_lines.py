@@ -4,6 +4,8 @@ Every function works on rows of ``file_name``, ``line_no`` and ``line``. Line 1
 lines are skipped, and no record spans lines. The lines of a large file are spread over many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -22,18 +24,21 @@ from smeltery.operators.joins import lookup
 from smeltery.tables.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the text files at ``path``.
+def read_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Number the lines of the text files at ``path``. ``extras`` may add metadata of their files.
 
     A task numbers the lines of its piece of a file consecutively. Adding the lengths of the pieces
     before it gives the place in the file, so no file has to pass through one task.
     """
     piece = ["file_name", "piece_start"]
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
+        *extras,
     )
     lines = materialize(lines, "lines")
 
@@ -43,8 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
         .select(*piece, (lines_through_piece - F.col("last_serial")).alias("shift"))
     )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, piece, "inner").select("file_name", line_no, "line")
+    numbered = lookup(lines, shifts, piece, "inner").withColumn("serial", F.col("serial") + F.col("shift"))
+    return numbered.withColumnRenamed("serial", "line_no").drop("piece_start", "shift")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.rows import quoted
 from smeltery.schemas import Source
 from smeltery.sources.inline import no_rows
 
@@ -35,7 +36,17 @@ def provenance() -> list[Column]:
     ]
 
 
+def as_records(rows: DataFrame) -> DataFrame:
+    """Rows that were just read from typed files, as records of which none is malformed."""
+    return rows.select("*", F.lit(None).cast("string").alias(MALFORMED_RECORD), *provenance())
+
+
 def no_records(spark: SparkSession, source: Source) -> DataFrame:
     """What ``Landing.records`` gives for files that hold nothing at all."""
     added = f"{MALFORMED_RECORD} string, {SOURCE_FILE} string, {SOURCE_FILE_TIME} timestamp"
     return no_rows(spark, StructType([*source.schema, *StructType.fromDDL(added)]))
+
+
+def well_formed(records: DataFrame, source: Source) -> DataFrame:
+    """The source's columns of the records that fit its schema."""
+    return records.where(F.isnull(MALFORMED_RECORD)).select(quoted(source.schema.names))

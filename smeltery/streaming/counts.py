@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.days import hour_start
-from smeltery.schemas import LANDED_AT, PURCHASE_TIME, STATUS_FEED
+from smeltery.schemas import LANDED_AT, ORDERS, PURCHASE_TIME, STATUS_FEED
+from smeltery.sources.landing import well_formed
 from smeltery.star import current_rows, is_usable_order
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
@@ -27,7 +28,8 @@ def stream_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = N
     hour, spread evenly even if one hour is hot. Give a large stream Spark's RocksDB state store.
     """
     counts = (
-        orders.where(is_usable_order())
+        well_formed(orders, ORDERS)
+        .where(is_usable_order())
         .select(hour_start(PURCHASE_TIME).alias("hour_start"), "order_id")
         .dropDuplicates()
         .groupBy("hour_start")
@@ -51,7 +53,7 @@ def stream_status_counts(lake: Lake, feed: DataFrame, interval: str | None = Non
             clients.upsert(latest, STATUS_FEED.keys, recency=[LANDED_AT], progress=batch.progress)
         _update_status_counts(lake.gold(STATUS_COUNTS), clients)
 
-    return start_stream(lake, STATUS_COUNTS, feed, write, interval)
+    return start_stream(lake, STATUS_COUNTS, well_formed(feed, STATUS_FEED), write, interval)
 
 
 def _update_status_counts(counts: VersionedTable, clients: VersionedTable) -> None:

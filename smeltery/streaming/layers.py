@@ -1,6 +1,7 @@
 """Streams that keep bronze orders, silver orders and the sales fact current.
 
-No row is too late, and the tables don't depend on arrival order, batch boundaries or restarts.
+No row is too late, and the tables don't depend on arrival order, batch boundaries or restarts. Records
+that don't fit their schema are quarantined by the bronze stream, and passed over by the others.
 """
 
 from contextlib import suppress
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.errors import EmptyInputError
-from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp
+from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp, with_quarantine_reason
 from smeltery.jobs.gold import mentioned_orders, of_orders
 from smeltery.jobs.silver import upsert_landed_orders
-from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, PURCHASE_TIME, Source
+from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, Source
 from smeltery.session import run_side_by_side
+from smeltery.sources.landing import well_formed
 from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
@@ -26,10 +28,10 @@ def stream_bronze_orders(lake: Lake, orders: DataFrame, interval: str | None = N
     """Append each order row to its purchase day exactly once, and quarantine those that have none."""
 
     def write(batch: MicroBatch) -> None:
-        undated = batch.rows.where(F.isnull(PURCHASE_TIME)).withColumn(REASON, F.lit("no_purchase_time"))
+        refused = with_quarantine_reason(batch.rows).where(F.isnotnull(REASON))
         for table, rows in (
-            (lake.quarantine(STREAMED_ORDERS), stamp(undated)),
-            (lake.bronze(ORDERS.name), as_bronze_orders(batch.rows)),
+            (lake.quarantine(STREAMED_ORDERS), stamp(refused)),
+            (lake.bronze(ORDERS.name), as_bronze_orders(well_formed(batch.rows, ORDERS))),
         ):
             if batch.is_new_to(table):
                 with suppress(EmptyInputError):
@@ -45,7 +47,7 @@ def stream_silver_orders(lake: Lake, orders: DataFrame, interval: str | None = N
         if batch.is_new_to(lake.silver(ORDERS.name)):
             upsert_landed_orders(lake, batch.rows, batch.progress)
 
-    return start_stream(lake, "silver_orders", orders, write, interval)
+    return start_stream(lake, "silver_orders", well_formed(orders, ORDERS), write, interval)
 
 
 def stream_fact_sales(
@@ -80,7 +82,7 @@ def stream_fact_sales(
             facts = sales_facts(of_orders(all_orders, ids), of_orders(all_items, ids))
             fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=batch.progress)
 
-    both = orders.select(F.struct("*").alias("order")).unionByName(
-        items.select(F.struct("*").alias("item")), allowMissingColumns=True
-    )
+    orders = well_formed(orders, ORDERS).select(F.struct("*").alias("order"))
+    items = well_formed(items, ORDER_ITEMS).select(F.struct("*").alias("item"))
+    both = orders.unionByName(items, allowMissingColumns=True)
     return start_stream(lake, FACT_SALES, both, write, interval)

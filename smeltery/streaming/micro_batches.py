@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.schemas import Source
+from smeltery.sources.landing import as_records
 from smeltery.tables.folders import Folder
 from smeltery.tables.lake import Lake
 from smeltery.tables.versioned import Progress, VersionedTable
@@ -16,11 +17,14 @@ from smeltery.tables.versioned import Progress, VersionedTable
 def watch_folder(
     spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a source, as they appear anywhere below a folder."""
+    """The records of a source's Parquet files, as they appear anywhere below a folder.
+
+    Streams take these, or the records of CSV files from ``CsvLanding.stream``.
+    """
     reader = spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return as_records(reader.parquet(folder))
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,9 @@
 """Listing and small text files on whatever file system Spark reads: local, HDFS or an object store."""
 
+import re
 from collections.abc import Iterable
 from contextlib import closing
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,6 +15,9 @@ LISTED_DIRECTLY = 1000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Threads take turns at changing that setting, so that each puts back the session's own value.
+_LISTING_TURN = Lock()
+
 
 class Folder:
     """A folder that need not exist yet. Names and patterns are relative to it."""
@@ -31,6 +36,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._resolve(name)).isFile()
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._glob(pattern))
@@ -50,8 +58,8 @@ class Folder:
 
         Left to itself, Spark starts a task for each file, which takes longer than the listing.
         """
-        with setting(self._spark, _LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
-            return reader.load([self.path_of(pattern) for pattern in patterns])
+        with _LISTING_TURN, setting(self._spark, _LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
+            return reader.load([self._anchored(pattern) for pattern in patterns])
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._resolve(name))) as stream:
@@ -95,4 +103,8 @@ class Folder:
         return self._new_path(self.path_of(name))
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._resolve(pattern)) or ()
+        return self._fs.globStatus(self._new_path(self._anchored(pattern))) or ()
+
+    def _anchored(self, pattern: str) -> str:
+        """A pattern below this folder. Any wildcard in the folder's own path is taken literally."""
+        return re.sub(r"[*?\[\]{}]", r"\\\g<0>", self.path) + f"/{pattern}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery import CsvLanding
 from smeltery.schemas import CUSTOMERS, LANDED_AT, ORDER_ITEMS
 from smeltery.session import setting
+from smeltery.sources import csv_files
 from smeltery.sources.csv_files import write_csv
 from smeltery.sources.inline import typed_rows
 from smeltery.sources.landing import MALFORMED_RECORD
@@ -20,6 +21,13 @@ from tests.comparing import rows_of, sort_rows
 AWKWARD_TEXTS = ["a\r\nb", "a\rb", "\n", '"', '""', '\\"', "#1", "null", "\\N", "\t", "a\0b", "x" * 100_000]
 
 
+@pytest.fixture(autouse=True, params=["whole files", "split files"])
+def file_size(request, monkeypatch):
+    """Large files take another way through the reader, and must come out the same."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+
+
 def round_trip(spark, inbox, source, rows):
     write_csv(typed_rows(spark, rows, source.schema), str(inbox / source.name))
     records = CsvLanding(spark, inbox).records(source)

@@ -138,9 +138,10 @@ def test_odd_characters_in_the_path_and_in_partition_values_do_no_harm(
     spark, tmp_path, monkeypatch, listed_directly
 ):
     monkeypatch.setattr(folders, "LISTED_DIRECTLY", listed_directly)
-    table = VersionedTable(spark, tmp_path / "a b+c", partition_by="part")
+    table = VersionedTable(spark, tmp_path / "a b+[c]*", partition_by="part")
     parts = ["a b", "a+b", "a/b", "50%", "{x,y}", "[*]", "x=y"]
     table.overwrite(typed_rows(spark, enumerate(parts), "key int, part string"))
     table.upsert(typed_rows(spark, enumerate(reversed(parts)), "key int, part string"), ["key"])
     assert rows_of(table.read()) == list(enumerate(reversed(parts)))
     assert rows_of(table.read(partitions=["a/b"])) == [(4, "a/b")]
+    assert table.history().count() == 2

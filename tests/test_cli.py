@@ -5,7 +5,7 @@ import pytest
 
 from smeltery.cli import main
 from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
-from tests.archives import ORDER_HEADER, write_table
+from tests.archives import ORDER_HEADER
 from tests.builders import customer, item, land, order, product
 
 
@@ -70,10 +70,14 @@ def test_tables_can_be_inspected_and_kept_up(result_of, output_of, status_of, sm
     assert status_of("show", "silver/accounts", "--version", 1) == 1
 
 
-def test_orders_can_be_streamed_and_read_line_by_line(result_of, inbox):
-    write_table(inbox / "stream" / "0.parquet", ORDERS.schema, [order("o1"), order("o1")])
-    assert result_of("stream-orders", inbox / "stream") == {"bronze": 2, "silver": 1}
-    # The cut line is made up for the test.
+def test_orders_can_be_streamed_and_read_line_by_line(result_of, inbox, lake):
+    # The cut lines are made up for the test.
+    (inbox / "orders").mkdir()
+    assert result_of("stream-orders", inbox) == {}
+    land(inbox, ORDERS, [order("o1"), order("o1"), "o2,c1,created,2017-05-01 10:00:00"], file="orders/1.csv")
+    assert result_of("stream-orders", inbox) == {"bronze": 2, "silver": 1}
+    assert lake.quarantine("streamed_orders").read().first().reason == "malformed"
+
     (inbox / "orders.csv").write_text(f"{ORDER_HEADER}\no1,c1,cre\n")
     assert result_of("ingest-lines", inbox / "orders.csv")[1] == {"field_count": 1}
 
