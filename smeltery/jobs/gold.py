@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.result import SKIPPED, JobResult
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import fits_broadcast, lookup
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS
 from smeltery.sources.deliveries import landed_after
 from smeltery.star import (
@@ -105,11 +105,11 @@ def advance_fact(lake: Lake, landed_orders: DataFrame, landed_items: DataFrame)
 def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
     """The distinct order ids of some new orders and items.
 
-    They are written out first. Spark thus knows when they are few, and then joins them without a shuffle.
+    If they measure small enough they are broadcast, and the rows that they select from are not shuffled.
     """
     mentioned = orders.select("order_id").union(items.select("order_id")).distinct()
     with pinned(mentioned, "order-ids") as (ids, _):
-        yield ids
+        yield F.broadcast(ids) if fits_broadcast(ids) else ids
 
 
 def of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:

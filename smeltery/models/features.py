@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.tables.scratch import materialize
 
 # What a model learns to predict. Rows in which it is null are not trained on.
 LABEL = "label"
@@ -32,7 +33,7 @@ def with_state_mean(rows: DataFrame, value: str, name: str) -> DataFrame:
     Unlike one column per state, this keeps the model the same size however many states there are.
     """
     means = rows.where(F.isnotnull(LABEL)).groupBy("state").agg(F.avg(value).alias(name))
-    return lookup(rows, means, "state")
+    return lookup(rows, materialize(means, "state-means"), "state")
 
 
 def fit_linear_score(

@@ -8,7 +8,7 @@ All functions take frames with the same columns and follow SQL's ``MERGE``:
 * all source rows of a key that the target lacks are inserted;
 * several source rows for a key that the target has are ambiguous, and are rejected.
 
-They return the resulting rows together with the rejected ones, told apart by the ``ACTION`` column.
+The merges return the resulting rows together with the rejected ones, told apart by the ``ACTION`` column.
 """
 
 from collections.abc import Callable, Sequence
@@ -119,6 +119,13 @@ def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], me
     return merge(matched, source, keys).unionByName(others)
 
 
+def ambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows that ``merge_rows`` rejects, found from no more of the target than its keys."""
+    repeated = source.groupBy(quoted(keys)).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    ambiguous_keys = lookup(target.select(quoted(keys)), repeated, keys, "left_semi").distinct()
+    return lookup(source, ambiguous_keys, keys, "left_semi").select(quoted(source.columns))
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the other columns as one struct that is null only where a join finds no row."""
     others = quoted(other for other in rows.columns if other not in keys)

@@ -14,6 +14,7 @@ from smeltery.operators.joins import lookup
 from smeltery.tables.scratch import scratch_path
 
 # Spark numbers a job's files with five digits, so the names of any more would not sort by number.
+# This also bounds the offsets, of which there is one per file, so they can be broadcast.
 _MAX_FILES = 100_000
 
 
@@ -33,7 +34,7 @@ def read_positions(spark: SparkSession, path: str, schema: StructType, position:
     """The rows of a folder from ``write_sorted``, numbered from 1 in the column ``position``."""
     rows = _read_with_places(spark, path, schema)
     offsets = rows.groupBy("_file").count().select("_file", _before("count").alias("_rows_before"))
-    return lookup(rows, offsets, "_file").select(*schema.names, _position().alias(position))
+    return rows.join(F.broadcast(offsets), "_file").select(*schema.names, _position().alias(position))
 
 
 def rank_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
@@ -66,7 +67,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     )
     within_file = Window.partitionBy("_file").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     running_total = F.col("_amount_before") + F.sum(amount).over(within_file)
-    return lookup(placed, offsets, "_file").select(
+    return placed.join(F.broadcast(offsets), "_file").select(
         *rows.columns, _position().alias("position"), running_total.alias("running_total"), "grand_total"
     )
 

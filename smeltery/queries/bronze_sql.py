@@ -95,3 +95,9 @@ SELECT purchase_date, started_at AS last_run_at,
 FROM dated_orders JOIN last_runs USING (purchase_date)
 GROUP BY purchase_date, started_at HAVING late_rows > 0
 """
+
+# How many files a day had before its compaction is up to Spark.
+COMPACTED_DAYS = f"""{WITH_STAR}
+SELECT purchase_date, count(*) AS row_count, count(DISTINCT order_id) AS order_count, 1::BIGINT AS files_after
+FROM dated_orders WHERE purchase_date IS NOT NULL GROUP BY purchase_date
+"""

@@ -126,3 +126,15 @@ SELECT state, purchase_month, count(*) AS order_count, avg(wait) AS mean_days,
        list(wait ORDER BY wait)[(9 * count(*) + 9) // 10] AS p90_days, avg(late::INT) AS late_share
 FROM waits GROUP BY state, purchase_month
 """
+
+# The exact figures that the two estimating reports are held against.
+EXACT_BUYERS_BY_STATE = f"""{WITH_STAR}
+SELECT customer_state, {_MONTH} AS purchase_month, count(*) AS order_count,
+       count(DISTINCT customer_unique_id) AS buyers
+FROM current_orders JOIN current_customers USING (customer_id) WHERE customer_unique_id IS NOT NULL
+GROUP BY customer_state, ROLLUP (purchase_month)
+"""
+
+PRICES_BY_CATEGORY = f"""{WITH_STAR}
+SELECT category, price FROM current_items LEFT JOIN dim_products USING (product_id) WHERE NOT isnan(price)
+"""

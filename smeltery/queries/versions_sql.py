@@ -79,3 +79,12 @@ SELECT version, customer_id,
 FROM older FULL JOIN newer USING (version, customer_id)
 WHERE version BETWEEN 1 AND (SELECT max(version) FROM newer) AND older IS DISTINCT FROM newer
 """
+
+COMMITS_WITHOUT_TIMES = f"""{WITH_BATCHES}
+SELECT version, if(version = 0, 'WRITE', 'MERGE') AS operation,
+       if(version = 0, 'Overwrite', NULL) AS write_mode, if(version = 0, NULL, 'client_id') AS merge_key,
+       nullif(version - 1, -1) AS read_version,
+       (SELECT count(*) FROM batches WHERE batches.version = versions.version) AS source_rows,
+       (SELECT count(*) FROM snapshots WHERE snapshots.version = versions.version) AS table_rows
+FROM versions
+"""

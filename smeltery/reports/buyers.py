@@ -22,15 +22,21 @@ def with_buyer(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def purchase_totals(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer's first and last day, orders and spend. One row totals the facts that have no buyer."""
+    per_customer = facts.groupBy("customer_id").agg(
+        F.min(PURCHASE_DATE).alias("first_day"),
+        F.max(PURCHASE_DATE).alias("last_day"),
+        F.count_distinct("order_id").alias("order_count"),
+        total("product_value").alias("product_value"),
+        total("freight_value").alias("freight_value"),
+    )
+    # An order has one customer, so the counts of a buyer's customers add up.
     return (
-        with_buyer(facts, customers)
+        per_customer.join(customers.select("customer_id", BUYER), "customer_id", "left")
         .groupBy(BUYER)
         .agg(
-            F.min(PURCHASE_DATE).alias("first_purchase_date"),
-            F.max(PURCHASE_DATE).alias("last_purchase_date"),
-            F.count_distinct("order_id").alias("order_count"),
-            total("product_value").alias("product_value"),
-            total("freight_value").alias("freight_value"),
+            F.min("first_day").alias("first_purchase_date"),
+            F.max("last_day").alias("last_purchase_date"),
+            *(F.sum(name).alias(name) for name in ("order_count", "product_value", "freight_value")),
         )
     )
 
@@ -60,12 +66,14 @@ def buyer_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def cohort_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Of the buyers who first bought in each month, how many bought in each later month."""
-    # A buyer's set holds each month once, however much they bought.
+    # A set holds each month once, however much was bought in it.
     months = (
-        with_buyer(facts, customers)
-        .where(F.isnotnull(BUYER))
-        .groupBy(BUYER)
+        facts.groupBy("customer_id")
         .agg(F.collect_set(month_start(PURCHASE_DATE)).alias("months"))
+        .join(customers.where(F.isnotnull(BUYER)), "customer_id")
+        .select(BUYER, F.explode("months").alias("month"))
+        .groupBy(BUYER)
+        .agg(F.collect_set("month").alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     )
     months_later = F.months_between("month", "cohort_month").cast("int").alias("months_later")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.days import month_start
 from smeltery.functions.measures import share, total
-from smeltery.operators.joins import lookup
 from smeltery.schemas import PURCHASE_DATE
 from smeltery.star import join_star
 
@@ -92,8 +91,10 @@ def freight_share_by_city(facts: DataFrame, dim_customers: DataFrame) -> DataFra
     state, city = F.upper(F.trim("state")).alias("state"), F.lower(F.trim("city")).alias("city")
     freight, products = F.col("freight_value"), F.col("product_value")
     return (
-        lookup(facts, dim_customers.select("customer_id", state, city), "customer_id")
-        .groupBy("state", "city")
+        facts.groupBy("customer_id")
         .agg(*_item_totals())
+        .join(dim_customers, "customer_id", "left")
+        .groupBy(state, city)
+        .agg(*_summed("item_count", "product_value", "freight_value"))
         .withColumn("freight_share", share(freight, products + freight))
     )

@@ -48,8 +48,12 @@ def read_lines(
         .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
         .select(*piece, (lines_through_piece - F.col("last_serial")).alias("shift"))
     )
-    numbered = lookup(lines, shifts, piece, "inner").withColumn("serial", F.col("serial") + F.col("shift"))
-    return numbered.withColumnRenamed("serial", "line_no").drop("piece_start", "shift")
+    return (
+        lookup(lines, materialize(shifts, "shifts"), piece, "inner")
+        .withColumn("serial", F.col("serial") + F.col("shift"))
+        .withColumnRenamed("serial", "line_no")
+        .drop("piece_start", "shift")
+    )
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -125,7 +129,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
+    """Written out first, so that Spark knows when they are few and then doesn't shuffle the lines."""
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
+    return materialize(headers, "headers")
 
 
 def _typed(text: Column, field: StructField) -> Column:

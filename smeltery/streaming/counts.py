@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.days import hour_start
 from smeltery.schemas import LANDED_AT, ORDERS, PURCHASE_TIME, STATUS_FEED
+from smeltery.session import setting
 from smeltery.sources.landing import well_formed
 from smeltery.star import current_rows, is_usable_order
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
@@ -20,12 +21,15 @@ STATUS_COUNTS_SCHEMA = "status string, client_count bigint"
 
 _COUNTED_VERSION = "client_states_version"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Count the distinct orders of each purchase hour. A corrected order counts in each of its hours.
 
     A resend may come weeks later, so there is no watermark and the state holds one entry per order and
-    hour, spread evenly even if one hour is hot. Give a large stream Spark's RocksDB state store.
+    hour. It is spread evenly even if one hour is hot, and kept on disk, since it outgrows any memory.
     """
     counts = (
         well_formed(orders, ORDERS)
@@ -40,7 +44,8 @@ def stream_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = N
         # A batch holds the full counts of the hours that changed, so writing it twice does no harm.
         lake.gold(HOURLY_ORDERS).upsert(batch.rows, ["hour_start"], progress=batch.progress)
 
-    return start_stream(lake, HOURLY_ORDERS, counts, write, interval, output_mode="update")
+    with setting(orders.sparkSession, _STATE_STORE, _ROCKSDB):
+        return start_stream(lake, HOURLY_ORDERS, counts, write, interval, output_mode="update")
 
 
 def stream_status_counts(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:

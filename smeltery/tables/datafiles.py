@@ -1,7 +1,7 @@
 """The Parquet files of a table. Each write goes to a folder of its own and is never changed."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ FILE_URI = "_file_uri"
 # Named like a partition column, so that one scan can read the files of many writes.
 _WRITE = "_write="
 
+# Up to this many files of a folder are opened by name.
+OPENED_BY_NAME = 32
+
 
 def file_of_row(uri: str = "_metadata.file_path") -> Column:
     """The file that a scanned row is stored in, named as in a version's record."""
@@ -74,7 +77,7 @@ class DataFiles:
         request, scan = (frozenset(files), schema), self._last_scan
         if scan is None or scan[:2] != request:
             reader = self._spark.read.format("parquet").schema(schema).option("basePath", self._folder.path)
-            rows = self._folder.load(reader, _patterns_by_folder(files)).select(quoted(schema.names))
+            rows = self._folder.load(reader, self._fewest_paths(files)).select(quoted(schema.names))
             scan = self._last_scan = (*request, rows)
         return scan[2]
 
@@ -92,15 +95,17 @@ class DataFiles:
         for write in {file.split("/")[0] for file in files}:
             self._folder.remove_own(write)
 
+    def _fewest_paths(self, files: Collection[str]) -> Iterator[str]:
+        """Let a folder stand for its many files if all are wanted: one listing instead of a probe each."""
+        by_folder = defaultdict(list)
+        for file in files:
+            by_folder[file.rpartition("/")[0]].append(file)
+        for folder, wanted in by_folder.items():
+            if len(wanted) > OPENED_BY_NAME and len(wanted) == self._folder.count(f"{folder}/*.parquet"):
+                yield folder
+            else:
+                yield from wanted
+
 
 def _file_pattern(write: str, partition_by: str | None) -> str:
     return f"{write}/*=*/*.parquet" if partition_by else f"{write}/*.parquet"
-
-
-def _patterns_by_folder(files: Collection[str]) -> list[str]:
-    """One glob pattern for the files of each folder, so Spark lists folders instead of probing files."""
-    names = defaultdict(list)
-    for file in files:
-        folder, _, name = file.rpartition("/")
-        names[folder].append(name)
-    return [f"{folder}/{{{','.join(in_folder)}}}" for folder, in_folder in names.items()]

@@ -53,8 +53,8 @@ class Folder:
             files = listing.select("path", "length").collect()
         return {path.removeprefix(self.path_of("")): size for path, size in files}
 
-    def load(self, reader: DataFrameReader, patterns: Iterable[str]) -> DataFrame:
-        """Open the files that match some glob patterns, listing them in one wave of tasks.
+    def load(self, reader: DataFrameReader, patterns: Iterable[str] = ("",)) -> DataFrame:
+        """Open the folder, or the files that match some glob patterns, listing them in one wave of tasks.
 
         Left to itself, Spark starts a task for each file, which takes longer than the listing.
         """

@@ -21,6 +21,7 @@ from smeltery.operators.merge import (
     KEPT,
     REJECTED,
     Merge,
+    ambiguous_rows,
     merge_changed_rows,
     merge_few_rows,
     merge_rows,
@@ -128,10 +129,10 @@ class Rewriter:
 
         # Rows that bypass the merge stay in the tasks that read them, and so together with their partition.
         plan = partial(merge_few_rows, merge=merge_and_cluster) if few else merge_and_cluster
-        merged = plan(self._scan(files), source, self._keys)
-        rewrite = self._store(files, merged)
+        target = self._scan(files)
+        rewrite = self._store(files, plan(target, source, self._keys))
         if rewrite.counts[REJECTED]:
-            rejected = merged.where(F.col(ACTION) == REJECTED).drop(ACTION)
+            rejected = ambiguous_rows(target, source, self._keys)
             if self._set_aside is None:
                 self._data.discard(rewrite.added)
                 raise self._ambiguity_error(rejected)

@@ -1,21 +1,14 @@
 """How well the models do on rows that they have not seen, each against a simple yardstick."""
 
-import duckdb
 import numpy as np
 
-from smeltery.queries import models
-from smeltery.queries.defaults import PREDICT_FROM
-from smeltery.queries.landed_star_sql import WITH_STAR
-from smeltery.queries.reports_sql import WITH_BUYERS
+from smeltery.queries import models, models_sql
 from tests.comparing import rows_of, run_sql
 
-EARLIER = f"purchase_date < DATE '{PREDICT_FROM}'"
-
 
 def test_predicted_freight_is_much_closer_than_the_median(spark, sample_dir):
     result = models.freight_model(spark, sample_dir).toArrow().to_pandas()
-    training_median = f"{WITH_STAR} SELECT median(freight_value) FROM facts WHERE {EARLIER}"
-    [(median,)] = rows_of(run_sql(training_median, sample_dir))
+    [(median,)] = rows_of(run_sql(models_sql.EARLIER_MEDIAN_FREIGHT, sample_dir))
     error = (result.predicted_freight - result.freight_value).abs().mean()
     assert error <= 0.6 * (median - result.freight_value).abs().mean()
 
@@ -48,23 +41,11 @@ def test_segments_are_tight_and_buyers_are_in_their_nearest(spark, sample_dir):
 
 
 def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_dir):
-    purchases = f"""{WITH_BUYERS}
-        SELECT DISTINCT customer_unique_id, product_id, {EARLIER} AS is_earlier
-        FROM buyer_facts WHERE product_id IS NOT NULL"""
-    hits = """
-        WITH earlier AS (FROM purchases WHERE is_earlier), later AS (FROM purchases WHERE NOT is_earlier),
-        best_sellers AS (
-            FROM (SELECT DISTINCT customer_unique_id FROM earlier SEMI JOIN later USING (customer_unique_id))
-            JOIN (SELECT product_id, count(*) AS buyers FROM earlier GROUP BY ALL) ON true
-            ANTI JOIN earlier USING (customer_unique_id, product_id)
-            QUALIFY row_number() OVER (
-                PARTITION BY customer_unique_id ORDER BY buyers DESC, product_id) <= 10)
-        SELECT count(DISTINCT customer_unique_id)
-        FROM later SEMI JOIN {} USING (customer_unique_id, product_id)"""
-    with duckdb.connect() as connection:
-        connection.register("purchases", run_sql(purchases, large_dir))
-        connection.register("recommended", models.product_recommendations(spark, large_dir).toArrow())
-        [(ours,)], [(yardstick,)] = (
-            connection.sql(hits.format(offers)).fetchall() for offers in ("recommended", "best_sellers")
-        )
-    assert ours >= 1.15 * yardstick > 0
+    bought_later = set(rows_of(run_sql(models_sql.LATER_PURCHASES, large_dir)))
+
+    def hits(offers):
+        taken_up = bought_later.intersection(rows_of(offers, "customer_unique_id", "product_id"))
+        return len({buyer for buyer, _ in taken_up})
+
+    best_sellers = run_sql(models_sql.BEST_SELLERS_FOR_RETURNING_BUYERS, large_dir)
+    assert hits(models.product_recommendations(spark, large_dir)) >= 1.15 * hits(best_sellers) > 0

@@ -11,18 +11,14 @@ from smeltery.models import categories
 from smeltery.models.freight import predict_freight
 from smeltery.models.late_delivery import predict_late_delivery
 from smeltery.models.recommendations import recommend_products
-from smeltery.queries import models
+from smeltery.queries import models, models_sql
 from smeltery.queries.defaults import PREDICT_FROM
 from smeltery.queries.landed_star import LandedStar
-from smeltery.queries.landed_star_sql import WITH_STAR
-from smeltery.queries.reports_sql import WITH_BUYERS
 from smeltery.schemas import DELIVERED_AT, PURCHASE_DATE
 from smeltery.sources.inline import typed_rows
 from smeltery.star import FACT_SCHEMA
 from tests.comparing import assert_matches_sql, rows_of
 
-LATER = f"purchase_date >= DATE '{PREDICT_FROM}'"
-
 
 @pytest.fixture
 def star(spark, odd_dir):
@@ -40,8 +36,7 @@ def predictions(result):
 def test_every_later_fact_gets_a_freight_that_ignores_its_own(star, odd_dir):
     facts, others = star.facts(), (star.customers(), star.products())
     result = predict_freight(facts, *others, PREDICT_FROM)
-    expected = f"{WITH_STAR} SELECT order_id, order_item_id, freight_value FROM facts WHERE {LATER}"
-    assert_matches_sql(result.drop("predicted_freight"), expected, odd_dir)
+    assert_matches_sql(result.drop("predicted_freight"), models_sql.LATER_FREIGHT, odd_dir)
 
     blind = predict_freight(hidden_from_prediction_day(facts, "freight_value"), *others, PREDICT_FROM)
     assert predictions(blind) == pytest.approx(predictions(result))
@@ -52,10 +47,7 @@ def test_every_later_fact_gets_a_freight_that_ignores_its_own(star, odd_dir):
 def test_every_later_order_gets_a_risk_that_ignores_its_outcome(star, odd_dir):
     orders, customers = star.orders(), star.customers()
     result = predict_late_delivery(orders, customers, PREDICT_FROM)
-    expected = f"""{WITH_STAR}
-        SELECT order_id, order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE AS was_late
-        FROM current_orders WHERE {LATER}"""
-    assert_matches_sql(result.drop("late_probability"), expected, odd_dir)
+    assert_matches_sql(result.drop("late_probability"), models_sql.LATER_DELIVERY_OUTCOMES, odd_dir)
 
     blind = predict_late_delivery(hidden_from_prediction_day(orders, DELIVERED_AT), customers, PREDICT_FROM)
     assert predictions(blind) == pytest.approx(predictions(result))
@@ -76,12 +68,7 @@ def test_categories_come_from_training_rows_in_however_many_passes(star, monkeyp
 
 def test_every_buyer_gets_a_segment(spark, odd_dir):
     result = models.buyer_segments(spark, odd_dir)
-    expected = f"""{WITH_BUYERS}
-        SELECT customer_unique_id,
-               ((SELECT max(purchase_date) FROM buyer_facts) - max(purchase_date))::INT AS recency_days,
-               count(DISTINCT order_id) AS order_count, greatest(sum(product_value), 0) AS product_value
-        FROM buyer_facts GROUP BY customer_unique_id"""
-    assert_matches_sql(result.drop("segment"), expected, odd_dir)
+    assert_matches_sql(result.drop("segment"), models_sql.BUYER_MEASURES, odd_dir)
     assert set(predictions(result)) <= set(range(5))
 
 

@@ -11,6 +11,7 @@ from smeltery.operators.merge import (
     KEPT,
     REJECTED,
     UNCHANGED,
+    ambiguous_rows,
     merge_few_rows,
     merge_rows,
     merge_unique_rows,
@@ -93,6 +94,12 @@ def test_any_rows_merge_as_they_do_by_hand(spark, merge, target, source):
     assert merged(spark, merge, target, source) == merged_by_hand(target, source)
 
 
+@given(target=ROWS, source=ROWS)
+def test_the_ambiguous_rows_are_those_that_a_merge_rejects(spark, target, source):
+    rejected = [(key, value) for key, value, action in merged_by_hand(target, source) if action == REJECTED]
+    assert merged(spark, ambiguous_rows, target, source) == rejected
+
+
 @pytest.mark.parametrize("merge", FOR_UNIQUE_KEYS)
 @given(target=UNIQUE_ROWS, source=UNIQUE_ROWS)
 def test_unique_rows_merge_as_they_do_by_hand(spark, merge, target, source):

@@ -2,22 +2,15 @@
 
 from collections import defaultdict
 
-from smeltery.queries import bronze, reports, versions
-from smeltery.queries.landed_star_sql import WITH_STAR
-from smeltery.queries.versions_sql import WITH_BATCHES
+from smeltery.queries import bronze, bronze_sql, reports, reports_sql, versions, versions_sql
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 
 def test_estimated_buyers_are_within_five_percent(spark, on_every_archive):
-    exact = f"""{WITH_STAR}
-        SELECT customer_state, date_trunc('month', purchase_date)::DATE AS purchase_month,
-               count(*) AS orders, count(DISTINCT customer_unique_id) AS buyers
-        FROM current_orders JOIN current_customers USING (customer_id) WHERE customer_unique_id IS NOT NULL
-        GROUP BY customer_state, ROLLUP (purchase_month)"""
-
     def check(data_dir):
         estimated = rows_of(reports.approx_buyers_by_state(spark, data_dir))
-        for found, expected in zip(estimated, rows_of(run_sql(exact, data_dir)), strict=True):
+        exact = rows_of(run_sql(reports_sql.EXACT_BUYERS_BY_STATE, data_dir))
+        for found, expected in zip(estimated, exact, strict=True):
             assert found[:3] == expected[:3]
             assert abs(found[3] - expected[3]) <= 0.05 * expected[3]
 
@@ -25,13 +18,9 @@ def test_estimated_buyers_are_within_five_percent(spark, on_every_archive):
 
 
 def test_estimated_quantiles_are_prices_near_their_rank(spark, on_every_archive):
-    priced = f"""{WITH_STAR}
-        SELECT category, price FROM current_items LEFT JOIN dim_products USING (product_id)
-        WHERE NOT isnan(price)"""
-
     def check(data_dir):
         by_category = defaultdict(list)
-        for category, price in rows_of(run_sql(priced, data_dir)):
+        for category, price in rows_of(run_sql(reports_sql.PRICES_BY_CATEGORY, data_dir)):
             by_category[category].append(price)
         result = rows_of(reports.approx_price_quantiles(spark, data_dir))
         assert [row[0] for row in result] == list(by_category)
@@ -48,32 +37,18 @@ def test_estimated_quantiles_are_prices_near_their_rank(spark, on_every_archive)
 
 
 def test_compaction_keeps_every_row_and_leaves_one_file_a_day(spark, on_every_archive):
-    counts = f"""{WITH_STAR}
-        SELECT purchase_date, count(*) AS row_count, count(DISTINCT order_id) AS order_count,
-               1::BIGINT AS files_after
-        FROM dated_orders WHERE purchase_date IS NOT NULL GROUP BY purchase_date"""
-
     def check(data_dir):
         result = bronze.bronze_compaction(spark, data_dir)
-        assert_matches_sql(result.drop("files_before"), counts, data_dir)
+        assert_matches_sql(result.drop("files_before"), bronze_sql.COMPACTED_DAYS, data_dir)
         assert max(rows_of(result, "files_before"), default=(2,)) == (2,)
 
     on_every_archive(check)
 
 
 def test_the_history_has_one_commit_per_batch_in_order_of_time(spark, on_every_archive):
-    commits = f"""{WITH_BATCHES}
-        SELECT version, if(version = 0, 'WRITE', 'MERGE') AS operation,
-               if(version = 0, 'Overwrite', NULL) AS write_mode,
-               if(version = 0, NULL, 'client_id') AS merge_key,
-               nullif(version - 1, -1) AS read_version,
-               (SELECT count(*) FROM batches WHERE batches.version = versions.version) AS source_rows,
-               (SELECT count(*) FROM snapshots WHERE snapshots.version = versions.version) AS table_rows
-        FROM versions"""
-
     def check(data_dir):
         history = versions.version_history(spark, data_dir)
-        assert_matches_sql(history.drop("committed_at"), commits, data_dir)
+        assert_matches_sql(history.drop("committed_at"), versions_sql.COMMITS_WITHOUT_TIMES, data_dir)
         times = [time for _, time in rows_of(history, "version", "committed_at")]
         assert None not in times and times == sorted(times)
 

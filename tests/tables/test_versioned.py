@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from smeltery import VersionedTable
 from smeltery.errors import (
@@ -15,6 +16,7 @@ from smeltery.errors import (
 )
 from smeltery.sources.inline import inline_rows, typed_rows
 from smeltery.tables import folders
+from smeltery.tables.datafiles import OPENED_BY_NAME
 from tests.comparing import rows_of
 
 PEOPLE = ["client_id", "name", "status"]
@@ -105,6 +107,14 @@ def test_files_of_a_write_that_never_committed_are_not_read(spark, people):
     assert rows_of(restarted.read()) == [*before, (4, "Ilse", "active")]
 
 
+def test_a_lost_file_fails_the_read_instead_of_shrinking_the_table(spark, table):
+    table.overwrite(spark.range(100, numPartitions=2 * OPENED_BY_NAME))
+    assert table.read().count() == 100
+    next(Path(table.path).rglob("*.parquet")).unlink()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        VersionedTable(spark, table.path).read()
+
+
 def test_of_two_writers_of_one_version_the_second_fails(spark, people):
     stale = people.snapshot()
     VersionedTable(spark, people.path).restore(0)
