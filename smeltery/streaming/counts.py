@@ -1,5 +1,7 @@
 """Live counts in gold. They are exact, however late and in whatever order rows arrive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from smeltery.sources.landing import well_formed
 from smeltery.star import current_rows, is_usable_order
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
+from smeltery.tables.scratch import pinned
 from smeltery.tables.versioned import VersionedTable
 
 HOURLY_ORDERS = "hourly_orders"
@@ -31,21 +34,27 @@ def stream_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = N
     A resend may come weeks later, so there is no watermark and the state holds one entry per order and
     hour. It is spread evenly even if one hour is hot, and kept on disk, since it outgrows any memory.
     """
-    counts = (
+    # Unlike ``dropDuplicates``, an aggregation reduces the copies of a hot order before the shuffle.
+    # In a stream the current time is that of the batch, so an entry with just one such time is new.
+    sendings = (
         well_formed(orders, ORDERS)
         .where(is_usable_order())
-        .select(hour_start(PURCHASE_TIME).alias("hour_start"), "order_id")
-        .dropDuplicates()
-        .groupBy("hour_start")
-        .agg(F.count("*").alias("order_count"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(hour_start(PURCHASE_TIME).alias("hour_start"), "order_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    counts = lake.gold(HOURLY_ORDERS)
 
     def write(batch: MicroBatch) -> None:
-        # A batch holds the full counts of the hours that changed, so writing it twice does no harm.
-        lake.gold(HOURLY_ORDERS).upsert(batch.rows, ["hour_start"], progress=batch.progress)
+        new_orders = batch.rows.where("is_new").groupBy("hour_start").agg(F.count("*").alias("order_count"))
+        # Computed even for a batch that is delivered again, since that is what advances the state.
+        with pinned(new_orders, "hours") as (new_orders, _):
+            if batch.is_new_to(counts):
+                earlier = [counts.read()] if batch.number else []
+                counts.overwrite(_added_up(new_orders, *earlier), progress=batch.progress)
 
     with setting(orders.sparkSession, _STATE_STORE, _ROCKSDB):
-        return start_stream(lake, HOURLY_ORDERS, counts, write, interval, output_mode="update")
+        return start_stream(lake, HOURLY_ORDERS, sendings, write, interval, output_mode="update")
 
 
 def stream_status_counts(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -67,12 +76,13 @@ def _update_status_counts(counts: VersionedTable, clients: VersionedTable) -> No
     if counted == newest:
         return
     removed, added = clients.read_differing_files(counted, newest)
-    updated = (
-        counts.read_or_empty(STATUS_COUNTS_SCHEMA)
-        .union(removed.select("status", F.lit(-1)))
-        .union(added.select("status", F.lit(1)))
-        .groupBy("status")
-        .agg(F.sum("client_count").alias("client_count"))
-        .where(F.col("client_count") > 0)
-    )
+    changes = [removed.select("status", F.lit(-1)), added.select("status", F.lit(1))]
+    updated = _added_up(counts.read_or_empty(STATUS_COUNTS_SCHEMA), *changes)
     counts.overwrite(updated, progress={_COUNTED_VERSION: newest})
+
+
+def _added_up(*counts: DataFrame) -> DataFrame:
+    """The totals of some frames of a group and a count, named as in the first. Totals of 0 are left out."""
+    group, count = counts[0].columns
+    totals = reduce(DataFrame.union, counts).groupBy(group).agg(F.sum(count).alias(count))
+    return totals.where(F.col(count) > 0)

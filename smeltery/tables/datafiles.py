@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.csv_text import empty_as_null
 from smeltery.functions.rows import quoted
 from smeltery.sources.inline import no_rows
 from smeltery.tables.folders import Folder
@@ -18,20 +19,17 @@ FILE_URI = "_file_uri"
 # Named like a partition column, so that one scan can read the files of many writes.
 _WRITE = "_write="
 
+# What Spark names the partition of null and of empty text.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Up to this many files of a folder are opened by name.
 OPENED_BY_NAME = 32
 
 
-def file_of_row(uri: str = "_metadata.file_path") -> Column:
-    """The file that a scanned row is stored in, named as in a version's record."""
-    path = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-    return F.concat(F.lit(_WRITE), F.substring_index(path, f"/{_WRITE}", -1))
-
-
 def files_named_in(located: DataFrame) -> list[str]:
-    """The files that some rows from ``scan_located`` are stored in."""
-    uris = located.select(FILE_URI).dropna().distinct()
-    return [file for (file,) in uris.select(file_of_row(FILE_URI)).collect()]
+    """The files that some rows from ``scan_located`` are stored in, named as in a version's record."""
+    uris = located.select(FILE_URI).dropna().distinct().collect()
+    return [_WRITE + unquote(uri).rpartition(f"/{_WRITE}")[2] for (uri,) in uris]
 
 
 def partition_of(file: str) -> str:
@@ -39,6 +37,13 @@ def partition_of(file: str) -> str:
     return unquote(file.split("/")[1].partition("=")[2])
 
 
+def partition_of_row(partition_by: str | None) -> Column:
+    """What ``partition_of`` gives for a row's file, or empty text in a table without partitions."""
+    if partition_by is None:
+        return F.lit("")
+    return F.coalesce(empty_as_null(F.col(partition_by).cast("string")), F.lit(_NULL_PARTITION))
+
+
 def version_of(file: str) -> int:
     """The version that a file was written for."""
     return int(file.removeprefix(_WRITE).partition("_")[0])

@@ -1,16 +1,19 @@
 """Upkeep of versioned tables: merging small files and expiring old versions."""
 
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate, chain
 from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.rows import quoted
 from smeltery.operators.joins import lookup
 from smeltery.sources.inline import typed_rows
 from smeltery.tables.commits import Commit
-from smeltery.tables.datafiles import file_of_row, partition_of, version_of
+from smeltery.tables.datafiles import partition_of, partition_of_row, version_of
 from smeltery.tables.versioned import VersionedTable
 
 TARGET_FILE_BYTES = 256 << 20
@@ -42,23 +45,33 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Com
         if 2 * size < target_bytes:
             small_files[partition_of(file) if base.partition_by else ""].append(file)
 
-    groups = [files for files in small_files.values() if len(files) > 1]
+    groups = {partition: files for partition, files in small_files.items() if len(files) > 1}
     if not groups:
         return base
-    outputs = [ceil(sum(base.files[file] for file in files) / target_bytes) for files in groups]
-    plan = {file: (group, outputs[group]) for group, files in enumerate(groups) for file in files}
-    plan_rows = ((file, *place) for file, place in plan.items())
-
-    # The slice depends only on where a row is stored, so a retried task sends it to the same place.
-    slice_of_row = F.pmod(F.xxhash64("_file", "_row"), F.col("_outputs"))
-    rows = table.data.scan(plan, base.schema).select(
-        "*", file_of_row().alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    rows = lookup(rows, typed_rows(table.spark, plan_rows, "_file string, _group int, _outputs int"), "_file")
-    rows = rows.repartition("_group", slice_of_row).select(quoted(base.schema.names))
-
+    sizes = {partition: sum(map(base.files.get, files)) for partition, files in groups.items()}
+    replaced = list(chain.from_iterable(groups.values()))
+    rows = _in_files_of(target_bytes, table.data.scan(replaced, base.schema), base.partition_by, sizes)
     added = table.data.write(rows, base.version + 1, base.partition_by)
-    return table.commit(base, "COMPACT", added=added, removed=plan, table_rows=base.table_rows)
+    return table.commit(base, "COMPACT", added=added, removed=replaced, table_rows=base.table_rows)
+
+
+def _in_files_of(
+    target_bytes: int, scan: DataFrame, partition_by: str | None, sizes: Mapping[str, int]
+) -> DataFrame:
+    """Deal each partition's rows out evenly to as many tasks as it should have files."""
+    spark = scan.sparkSession
+    files = [ceil(size / target_bytes) for size in sizes.values()]
+    plan = zip(sizes, files, accumulate(files, initial=0))
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(sum(sizes.values()) / target_bytes))
+
+    # The lot depends only on where a row is stored, so a retried task sends it to the same place.
+    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    rows = scan.select("*", partition_of_row(partition_by).alias("_partition"), lot.alias("_lot"))
+    return (
+        lookup(rows, typed_rows(spark, plan, "_partition string, _files int, _first_task int"), "_partition")
+        .repartitionById(tasks, (F.col("_first_task") + F.pmod("_lot", "_files")).cast("int"))
+        .select(quoted(scan.columns))
+    )
 
 
 def expire_versions(table: VersionedTable, keep: int) -> Cleanup:

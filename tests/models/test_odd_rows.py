@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from smeltery.models.recommendations import recommend_products
 from smeltery.queries import models, models_sql
 from smeltery.queries.defaults import PREDICT_FROM
 from smeltery.queries.landed_star import LandedStar
-from smeltery.schemas import DELIVERED_AT, PURCHASE_DATE
+from smeltery.schemas import DELIVERED_AT, PROMISED_AT, PURCHASE_DATE, PURCHASE_TIME
 from smeltery.sources.inline import typed_rows
-from smeltery.star import FACT_SCHEMA
+from smeltery.star import FACT_SCHEMA, current_orders, facts_from_landed
+from tests.builders import item, items, order, orders
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -55,6 +56,18 @@ def test_every_later_order_gets_a_risk_that_ignores_its_outcome(star, odd_dir):
     assert set(predictions(predict_late_delivery(orders, customers, date(2000, 1, 1)))) == {None}
 
 
+@pytest.mark.parametrize("delay_days", [-1, 1])
+def test_a_single_training_row_is_enough(spark, star, delay_days):
+    landed = orders(spark, order("earlier"), order("later", "2017-11-01")).withColumns(
+        {PROMISED_AT: F.col(PURCHASE_TIME), DELIVERED_AT: F.col(PURCHASE_TIME) + timedelta(delay_days)}
+    )
+    [risk] = predictions(predict_late_delivery(current_orders(landed), star.customers(), PREDICT_FROM))
+    assert risk == (delay_days > 0)
+
+    facts = facts_from_landed(landed, items(spark, item("earlier"), item("later")))
+    assert predictions(predict_freight(facts, star.customers(), star.products(), PREDICT_FROM)) == [1.5]
+
+
 def test_categories_come_from_training_rows_in_however_many_passes(star, monkeypatch):
     training = F.col("product_category_name") != "a"
     at_once = predictions(categories.suggest_categories(star.products(), training))

@@ -1,4 +1,4 @@
-"""Each stream gets odd rows in shuffled batches, is restarted between them, and repeats its last batch."""
+"""Each stream gets odd rows in shuffled batches, is restarted between them, and has to repeat some."""
 
 import random
 from collections import Counter
@@ -38,11 +38,11 @@ def run_stream(spark, lake, inbox):
                 shuffled = random.Random(1).sample(ROWS[source.name], len(ROWS[source.name]))
                 write_table(inbox / source.name / f"{batch}.parquet", source.schema, shuffled[batch::BATCHES])
             process_what_has_arrived()
-
-        # As if the stream had died after writing its last batch, but before noting that.
-        for note in Path(lake.root).glob(f"checkpoints/*/commits/*{BATCHES - 1}*"):
-            note.unlink()
-        process_what_has_arrived()
+            if batch > 0:
+                # As if the stream had died after writing the batch, but before noting that.
+                for note in Path(lake.root).glob(f"checkpoints/*/commits/*{batch}*"):
+                    note.unlink()
+                process_what_has_arrived()
 
     return run
 

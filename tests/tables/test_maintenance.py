@@ -37,11 +37,18 @@ def test_compaction_leaves_large_files_alone(appended):
     assert compact(appended, target_bytes=100).version == 1
 
 
-def test_compaction_spreads_a_large_partition_over_several_files(spark, table):
-    table.overwrite(spark.range(400_000, numPartitions=16).selectExpr("xxhash64(id) AS key"))
-    commit = compact(table, target_bytes=sum(table.snapshot().files.values()) // 4 + 1)
-    assert 1 < len(commit.files) <= 4
-    assert table.read().count() == table.read().intersect(table.read(version=0)).count() == 400_000
+@pytest.mark.parametrize(("partition_by", "day"), [(None, "NULL"), ("day", "NULL"), ("day", "'2017-05-01'")])
+def test_compaction_spreads_a_large_partition_evenly(spark, tmp_path, partition_by, day):
+    table = VersionedTable(spark, tmp_path / "large", partition_by)
+    for first in range(0, 80_000, 10_000):
+        numbers = spark.range(first, first + 10_000)
+        table.append(numbers.selectExpr("xxhash64(id) AS key", f"date({day}) AS day"))
+    before = table.read()
+
+    sizes = compact(table, target_bytes=sum(table.snapshot().files.values()) // 3 + 1).files.values()
+    assert len(sizes) == 3
+    assert max(sizes) < 1.1 * min(sizes)
+    assert table.read().count() == table.read().intersect(before).count() == 80_000
 
 
 def test_expiry_frees_only_what_no_kept_version_needs(appended):
