@@ -66,6 +66,7 @@ _ARGUMENTS = {
     "--first-day": {"help": "default: %(default)s", "type": parse_day, "default": START_DAY},
     "--last-day": {"help": "default: the last day that has orders", "type": parse_day},
     "--append": {"help": "keep the day's earlier ingestions", "action": "store_true"},
+    "--start-over": {"help": "repeat the finished steps of a stopped run too", "action": "store_true"},
     "--name": {"help": "the name of the bronze table (default: that of the source)"},
     "--version": {"help": "default: the newest", "type": int},
     "--order-by": {"help": "the columns to sort by", "nargs": "+"},
@@ -205,7 +206,7 @@ def _refresh_star(lake: Lake, args: Namespace) -> object:
 
 def _run_all(lake: Lake, args: Namespace) -> object:
     """Run everything from landed files to gold, or resume such a run."""
-    return build_star(lake, _landing(lake, args), args.first_day, args.last_day)
+    return build_star(lake, _landing(lake, args), args.first_day, args.last_day, resume=not args.start_over)
 
 
 def _export_orders(lake: Lake, args: Namespace) -> object:
@@ -259,7 +260,7 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], object], *tuple[str, ...]
     "catch-up": (_catch_up, *_LANDING, "last_day", "--first-day"),
     "refresh-exports": (_refresh_exports, *_LANDING, "--day"),
     "refresh-star": (_refresh_star, "--day"),
-    "run-all": (_run_all, *_LANDING, "--first-day", "--last-day"),
+    "run-all": (_run_all, *_LANDING, "--first-day", "--last-day", "--start-over"),
     "export-orders": (_export_orders, "path"),
     "show": (_show, "table", "--version", "--order-by"),
     "history": (_history, "table"),

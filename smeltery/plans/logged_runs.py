@@ -19,6 +19,7 @@ def bronze_runs(attempts: DataFrame) -> DataFrame:
 
 
 def last_runs(runs: DataFrame) -> DataFrame:
+    """Of some runs, the last one of each day."""
     return runs.groupBy(PURCHASE_DATE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
 
 

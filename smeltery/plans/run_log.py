@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.errors import ConcurrentCommitError
 from smeltery.schemas import TASK_ATTEMPTS
 from smeltery.sources.inline import typed_rows
 from smeltery.tables.lake import Lake
@@ -51,4 +52,9 @@ class RunLog:
 
     def adopt(self, attempts: DataFrame) -> None:
         """Take over attempts from elsewhere, such as a scheduler's log."""
-        self._table.append(attempts.select(*TASK_ATTEMPTS.names))
+        attempts = attempts.select(*TASK_ATTEMPTS.names)
+        # The two daily flows may end at the same moment. The one that loses a version takes the next.
+        try:
+            self._table.append(attempts)
+        except ConcurrentCommitError:
+            self._table.append(attempts)

@@ -32,14 +32,17 @@ def deliveries(rows: DataFrame) -> list[DataFrame]:
 
 
 def oldest_delivery(rows: DataFrame) -> DataFrame:
+    """The rows that landed first."""
     return rows.where(F.col(LANDED_AT) == rows.agg(F.min(LANDED_AT)).scalar())
 
 
 def newest_delivery(rows: DataFrame) -> DataFrame:
+    """The rows that landed last."""
     return rows.where(F.col(LANDED_AT) == rows.agg(F.max(LANDED_AT)).scalar())
 
 
 def landed_before(moment: date | datetime) -> Column:
+    """Whether a row landed before a time, or before a day began."""
     return F.col(LANDED_AT) < wall_clock(moment)
 
 

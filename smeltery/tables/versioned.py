@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.errors import EmptyInputError, TableNotFoundError
+from smeltery.errors import EmptyInputError, SchemaMismatchError, TableNotFoundError
 from smeltery.functions.rows import quoted
 from smeltery.operators.conform import conform
 from smeltery.operators.merge import CHANGED, INSERTED, KEPT, REJECTED, UNCHANGED
@@ -246,6 +246,8 @@ class VersionedTable:
         allow_empty: bool,
         progress: Progress | None,
     ) -> Commit:
+        if base.partition_by and base.partition_by not in rows.columns:
+            raise SchemaMismatchError(f"the rows lack the table's partition column: {base.partition_by}")
         seen = Observation()
         rows = clustered(conform(rows, base.schema), base.partition_by)
         counted = rows.observe(seen, F.count("*").alias("rows"))

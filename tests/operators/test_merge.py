@@ -125,6 +125,12 @@ def test_a_composite_key_matches_only_in_all_its_columns(spark, merge):
     ]
 
 
+@pytest.mark.parametrize("merge", FOR_ANY_KEYS + FOR_UNIQUE_KEYS)
+def test_rows_may_consist_of_their_key_alone(spark, merge):
+    result = merge(spark.range(2), spark.range(1, 3), ["id"])
+    assert rows_of(result) == [(0, KEPT), (1, UNCHANGED), (2, INSERTED)]
+
+
 def test_with_recency_only_a_row_that_outranks_the_stored_one_replaces_it(spark):
     schema = "key int, value string, version int"
     target = typed_rows(spark, [(key, "m", 5) for key in range(4)], schema)

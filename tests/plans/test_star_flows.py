@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
+from smeltery import Lake
 from smeltery.errors import EmptyInputError, SourceNotFoundError, UpstreamNotReadyError
 from smeltery.jobs.gold import read_star
 from smeltery.plans.dimensions import TableRefresh, refresh_dimensions
 from smeltery.plans.end_to_end import build_star
-from smeltery.plans.gold import refresh_star
+from smeltery.plans.gold import ready_days, refresh_star
 from smeltery.plans.orders import backfill_orders
-from smeltery.plans.run_log import DIMENSIONS, RunLog, days_done
+from smeltery.plans.run_log import DIMENSIONS, SILVER_ORDERS, RunLog, days_done
 from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tests.builders import customer, item, land, order, product
 from tests.comparing import rows_of
@@ -50,12 +51,16 @@ def test_gold_waits_for_both_flows_to_succeed_on_its_day(lake, inbox, landing):
     assert rows_of(read_star(lake)) == STAR
 
 
-def test_an_empty_fact_stops_the_run_before_the_dimensions(lake, inbox, landing):
+def test_an_empty_fact_stops_the_run_until_it_starts_over_with_better_files(lake, inbox, landing):
     land(inbox, ORDER_ITEMS, [item("unknown order")])
     with pytest.raises(EmptyInputError):
         build_star(lake, landing)
     assert not any(lake.gold(name).exists() for name in ("fact_sales", "dim_products", "dim_customers"))
 
+    land(inbox, ORDER_ITEMS, [item("o1")])
+    build_star(lake, landing, resume=False)
+    assert rows_of(read_star(lake)) == STAR
+
 
 def test_a_stopped_run_resumes_at_its_unfinished_steps_and_a_finished_one_starts_over(lake, inbox, landing):
     with pytest.raises(SourceNotFoundError, match="order_items"):
@@ -69,3 +74,17 @@ def test_a_stopped_run_resumes_at_its_unfinished_steps_and_a_finished_one_starts
         assert [result.version for result in results.values()] == [version] * 11
         assert rows_of(read_star(lake)) == STAR
     assert (results["bronze/customers"].rows, results["silver/customers"].rows) == (3, 1)
+
+
+def test_flows_that_end_at_the_same_moment_are_both_logged(spark, lake, monkeypatch):
+    commits = lake.state("task_attempts").log
+    publish = commits.publish
+
+    def let_the_other_flow_commit_first(commit):
+        if commit.version == 0:
+            RunLog(Lake(spark, lake.root)).record([DIMENSIONS], [DAY])
+        publish(commit)
+
+    monkeypatch.setattr(commits, "publish", let_the_other_flow_commit_first)
+    RunLog(lake).record([SILVER_ORDERS], [DAY])
+    assert ready_days(RunLog(lake).attempts()) == [DAY]

@@ -138,6 +138,11 @@ def test_reading_a_partition_opens_no_other(spark, daily):
     assert rows_of(daily.read()) == [(None, 3), (FIRST, 1), (SECOND, 2)]
 
 
+def test_a_partitioned_table_needs_its_partition_column(spark, daily):
+    with pytest.raises(SchemaMismatchError, match="partition column: day"):
+        daily.overwrite(spark.range(1))
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, daily):
     daily.overwrite(days(spark))
     assert VersionedTable(spark, daily.path).read().dtypes == [("day", "date"), ("key", "int")]
