@@ -103,8 +103,9 @@ class CsvLanding:
         return self._spark.read.options(**_DIALECT, header=True).csv(self._folder.path_of(entry)).columns
 
     def _largest_file(self, entry: str) -> int:
-        pattern = entry if self._folder.is_file(entry) else f"{entry}/[!._]*"
-        return max(self._folder.sizes(pattern).values(), default=0)
+        size = self._folder.file_size(entry)
+        # Like Spark, this passes over names that start with a dot or an underscore.
+        return max(self._folder.sizes(entry, "[!._]*").values(), default=0) if size is None else size
 
     def _parse(self, entry: str, columns: StructType) -> DataFrame:
         if self._multiline and self._largest_file(entry) > WHOLE_FILE_BYTES:

@@ -69,11 +69,11 @@ class DataFiles:
         """Write rows for a coming version and return the sizes of the new files."""
         name = self._folder.new_subfolder(f"{_WRITE}{version}_")
         rows.write.parquet(self._folder.path_of(name), partitionBy=partition_by)
-        return self._folder.sizes(_file_pattern(name, partition_by))
+        return self._folder.sizes(name, "*.parquet", partitioned=bool(partition_by))
 
     def stored(self, partition_by: str | None) -> list[str]:
         """Every file that is there, whether or not a version uses it."""
-        return sorted(self._folder.sizes(_file_pattern(f"{_WRITE}*", partition_by)))
+        return sorted(self._folder.sizes(f"{_WRITE}*", "*.parquet", partitioned=bool(partition_by)))
 
     def scan(self, files: Collection[str], schema: StructType) -> DataFrame:
         """The rows of some files. The last scan is remembered, since opening one lists its files."""
@@ -110,7 +110,3 @@ class DataFiles:
                 yield folder
             else:
                 yield from wanted
-
-
-def _file_pattern(write: str, partition_by: str | None) -> str:
-    return f"{write}/*=*/*.parquet" if partition_by else f"{write}/*.parquet"

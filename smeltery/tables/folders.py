@@ -36,21 +36,23 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._fs.getFileStatus(self._resolve(name)).isFile()
+    def file_size(self, name: str) -> int | None:
+        """The size of a file in bytes, or ``None`` for a folder."""
+        status = self._fs.getFileStatus(self._resolve(name))
+        return status.getLen() if status.isFile() else None
 
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._glob(pattern))
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The size in bytes of each file that matches a glob pattern."""
-        found = self._glob(pattern)
+    def sizes(self, subfolder: str, pattern: str, partitioned: bool = False) -> dict[str, int]:
+        """The size of each file in a subfolder, or in its partitions, whose name matches a glob pattern."""
+        found = self._glob(f"{subfolder}/*=*/{pattern}" if partitioned else f"{subfolder}/{pattern}")
         if len(found) <= LISTED_DIRECTLY:
             files = [(status.getPath().toString(), status.getLen()) for status in found]
         else:
-            listing = self.load(self._spark.read.format("binaryFile"), [pattern])
-            files = listing.select("path", "length").collect()
+            reader = self._spark.read.options(recursiveFileLookup=partitioned, pathGlobFilter=pattern)
+            files = self.load(reader.format("binaryFile"), [subfolder]).select("path", "length").collect()
         return {path.removeprefix(self.path_of("")): size for path, size in files}
 
     def load(self, reader: DataFrameReader, patterns: Iterable[str] = ("",)) -> DataFrame:

@@ -160,3 +160,15 @@ def test_odd_characters_in_the_path_and_in_partition_values_do_no_harm(
     assert rows_of(table.read()) == list(enumerate(reversed(parts)))
     assert rows_of(table.read(partitions=["a/b"])) == [(4, "a/b")]
     assert table.history().count() == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_listing_job_finds_the_same_files_and_sizes(spark, tmp_path, monkeypatch, partition_by):
+    table = VersionedTable(spark, tmp_path / "listed", partition_by)
+    table.append(days(spark, (FIRST, 1), (SECOND, 2)))
+    monkeypatch.setattr(folders, "LISTED_DIRECTLY", 0)
+    files = table.append(days(spark, (FIRST, 3), (None, 4))).files
+
+    data = Path(table.path, "data")
+    assert files == {str(file.relative_to(data)): file.stat().st_size for file in data.rglob("*.parquet")}
+    assert table.data.stored(partition_by) == sorted(files)
