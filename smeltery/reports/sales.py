@@ -1,12 +1,13 @@
 """Sales by day, order, place and category. Amounts that are null count as 0."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.days import month_start
 from smeltery.functions.measures import share, total
 from smeltery.schemas import PURCHASE_DATE
 from smeltery.star import join_star
+from smeltery.tables.scratch import materialize
 
 _TRAILING_DAYS = 7
 
@@ -24,22 +25,23 @@ def _summed(*names: str) -> list[Column]:
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
-    """Totals for every day from the first sale to the last, with the revenue of the trailing week.
-
-    The windows run over one row per calendar day, after all aggregation.
-    """
+    """Totals for every day from the first sale to the last, with the revenue of the trailing week."""
     day = F.col(PURCHASE_DATE)
     days = facts.groupBy(day).agg(F.count_distinct("order_id").alias("order_count"), *_item_totals())
+    days = materialize(days, "days")
 
-    by_day = Window.orderBy(PURCHASE_DATE)
-    days = days.withColumn("quiet_through", F.coalesce(F.lead(day).over(by_day) - 1, day))
-    days = days.withColumn("day", F.explode(F.sequence(day, "quiet_through")))
-    measures = ["order_count", "item_count", "product_value", "freight_value"]
-    zero_if_quiet = [F.when(F.col("day") == day, F.col(name)).otherwise(0).alias(name) for name in measures]
-
-    trailing_value = F.sum("product_value").over(by_day.rowsBetween(1 - _TRAILING_DAYS, 0))
-    every_day = days.select(F.col("day").alias(PURCHASE_DATE), *zero_if_quiet)
-    return every_day.withColumn("trailing_value", trailing_value)
+    weeks = (
+        days.withColumn(PURCHASE_DATE, F.explode(F.sequence(day, day + (_TRAILING_DAYS - 1))))
+        .groupBy(day)
+        .agg(F.sum("product_value").alias("trailing_value"))
+    )
+    every_day = (
+        days.agg(F.sequence(F.min(day), F.max(day)).alias("span"))
+        .select(F.explode("span").alias(PURCHASE_DATE))
+        .join(days, PURCHASE_DATE, "left")
+        .join(weeks, PURCHASE_DATE, "left")
+    )
+    return every_day.withColumns({name: F.coalesce(name, F.lit(0)) for name in every_day.columns[1:]})
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
