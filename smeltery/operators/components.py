@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     edges = materialize(edges, "edges")
 
     passes = []
-    for seed in count():
-        merged_into = materialize(_least_neighbours(edges, seed), "contraction")
+    for number in count():
+        # Under the same hash, a second pass gathers all that the first has left around a hub.
+        merged_into = materialize(_least_neighbours(edges, seed=number // 2), "contraction")
         passes.append(merged_into)
         edges, remaining = materialize_counted(_contract(edges, merged_into), "edges")
         if remaining == 0:

@@ -68,10 +68,13 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft, final = self._resolve(f".draft-{uuid4().hex}"), self._resolve(name)
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
             raise FileExistsError(self.path_of(name))
