@@ -82,8 +82,8 @@ def _find(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             "place": places - words.offsets[owners_at(words.offsets, places)],
             "weight": weights[term[found]] * _context_weights(words, spellings, places),
         }
-        by_document = list_column(pa.record_batch(hits).to_struct_array(), np.searchsorted(places, words.offsets))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": np.diff(words.offsets), "hits": by_document})
+        hits = list_column(pa.record_batch(hits).to_struct_array(), np.searchsorted(places, words.offsets))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": np.diff(words.offsets), "hits": hits})
 
 
 def _context_weights(words: Words, spellings: pa.Array, places: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ read, each with its distance. States and moves are worked out when a word first
 table, so that all words of a batch advance by one letter in a single lookup.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,9 @@ import numpy as np
 # A term of at least this many letters may be one, or two, edits away. Shorter ones have too many neighbours.
 LETTERS_FOR_EDITS = (5, 10)
 
+# A term that ends in this sign is a stem. It matches any word that starts with exactly its letters.
+ANY_ENDING = "*"
+
 # The table is started afresh when it has outgrown this many moves.
 _MOST_MOVES = 1 << 23
 
@@ -22,7 +26,7 @@ _State = tuple[tuple[int, int], ...]
 
 
 def allowed_edits(term: str) -> int:
-    return sum(len(term) >= letters for letters in LETTERS_FOR_EDITS)
+    return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= letters for letters in LETTERS_FOR_EDITS)
 
 
 class FuzzyLexicon:
@@ -32,8 +36,8 @@ class FuzzyLexicon:
         # All letters that no term has behave alike, and share symbol 0.
         self._letters = np.array([0, *sorted({ord(letter) for term in terms for letter in term})], np.uint32)
         self._longest = max((len(term) + allowed_edits(term) for term in terms), default=0)
-        self._children: list[dict[int, int]] = [{}]
-        self._budgets = [0]
+        self._children: dict[int, dict[int, int]] = defaultdict(dict)
+        self._budgets: dict[int, int] = {0: 0}
         self._ends: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._insert(term, number)
@@ -43,8 +47,9 @@ class FuzzyLexicon:
         """The number of each word's nearest term, or -1, and its distance. Ties go to the earlier term."""
         if len(self._states) * len(self._letters) > _MOST_MOVES:
             self._forget()
-        # A word that is cut off here has left the automaton before.
-        codes = np.array(words, f"U{self._longest + 1}").view(np.uint32).reshape(len(words), self._longest + 1)
+        # A word that is cut off here has left the automaton before, or has passed a stem.
+        width = self._longest + 1
+        codes = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
         states, reading = np.full(len(words), _START), np.arange(len(words))
         for column in codes.T:
             reading = reading[(column[reading] != 0) & (states[reading] != _DEAD)]
@@ -55,15 +60,13 @@ class FuzzyLexicon:
         return terms, edits
 
     def _insert(self, term: str, number: int) -> None:
-        path = [0]
-        for symbol in np.searchsorted(self._letters, list(map(ord, term))).tolist():
-            path.append(self._children[path[-1]].setdefault(symbol, len(self._children)))
-            if path[-1] == len(self._children):
-                self._children.append({})
-                self._budgets.append(0)
-        for node in path:
-            self._budgets[node] = max(self._budgets[node], allowed_edits(term))
-        self._ends.setdefault(path[-1], (number, allowed_edits(term)))
+        """A stem ends in the negated twin of its last node, which reads any letter for free."""
+        node, edits = 0, allowed_edits(term)
+        self._budgets[node] = max(self._budgets[node], edits)
+        for symbol in np.searchsorted(self._letters, list(map(ord, term.removesuffix(ANY_ENDING)))).tolist():
+            node = self._children[node].setdefault(symbol, len(self._budgets))
+            self._budgets[node] = max(self._budgets.get(node, 0), edits)
+        self._ends.setdefault(~node if term.endswith(ANY_ENDING) else node, (number, edits))
 
     def _forget(self) -> None:
         self._states: list[_State] = []
@@ -76,9 +79,10 @@ class FuzzyLexicon:
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         new = self._moves[states, symbols] == _UNKNOWN
         for state, symbol in set(zip(states[new].tolist(), symbols[new].tolist())):
-            reached = [(node, edits + 1) for node, edits in self._states[state]]
+            reached = [(node, edits + (node >= 0)) for node, edits in self._states[state]]
             for node, edits in self._states[state]:
-                reached += [(child, edits + (label != symbol)) for label, child in self._children[node].items()]
+                branches = self._children[node].items()
+                reached += [(child, edits + (label != symbol)) for label, child in branches]
             target = self._state_of(reached)
             self._moves[state, symbol] = target
         return self._moves[states, symbols]
@@ -88,16 +92,20 @@ class FuzzyLexicon:
         best: dict[int, int] = {}
         while reached:
             node, edits = reached.pop()
-            if edits < best.get(node, self._budgets[node] + 1):
+            budget = self._budgets.get(node, 0)
+            if edits < best.get(node, budget + 1):
                 best[node] = edits
-                if edits < self._budgets[node]:
+                if edits < budget:
                     reached += [(child, edits + 1) for child in self._children[node].values()]
+                if node >= 0 and ~node in self._ends:
+                    reached.append((~node, edits))
         state = tuple(sorted(best.items()))
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
             ends = [(edits, *self._ends[node]) for node, edits in state if node in self._ends]
-            self._verdicts.append(min([(edits, term) for edits, term, most in ends if edits <= most] or [(0, -1)]))
+            accepted = [(edits, term) for edits, term, most in ends if edits <= most]
+            self._verdicts.append(min(accepted, default=(0, -1)))
             if len(self._states) > len(self._moves):
                 self._moves = np.vstack([self._moves, np.full_like(self._moves, _UNKNOWN)])
         return self._numbers[state]

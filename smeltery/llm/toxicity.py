@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from smeltery.llm.abuse import Lexicon, find_terms, spelled_words
 from smeltery.llm.arrays import GOLDEN, changed, owners, slices
 from smeltery.llm.documents import texts_of
+from smeltery.llm.levenshtein import ANY_ENDING
 from smeltery.llm.workspace import Workspace
 from smeltery.operators.joins import lookup
 
 # A word's weight is the share of toxic examples among those that have it, with two clean ones added.
 LEAST_WEIGHT = 0.6
 
+# Inflected terms are each rare. Words that start alike pool their evidence, if enough different ones do.
+STEM_LETTERS = (5, 7)
+WORDS_PER_STEM = 4
+
 # A toxic example vouches for only its strongest words, so the rare words beside a real term don't get in.
 TERMS_PER_EXAMPLE = 3
 
@@ -49,7 +54,10 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, known_terms: Mapping[str, float] | None = None, max_words: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    known_terms: Mapping[str, float] | None = None,
+    max_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from every document for which ``labels`` (``doc_id``, ``toxic``) has a 0 or a 1.
 
@@ -63,12 +71,14 @@ def train_toxicity_model(
         examples = work.store(texts_of(docs).join(labels, "doc_id"), "examples")
         weights = _learn_terms(examples, max_words, work)
         weights |= {term.lower(): weight for term, weight in (known_terms or {}).items()}
-        found = work.store(find_terms(examples, Lexicon(weights)).join(examples.drop("text"), "doc_id"), "hits")
+        found = find_terms(examples, Lexicon(weights)).join(examples.drop("text"), "doc_id")
+        found = work.store(found, "hits")
 
         # A word of a single clean example is not excused. It stands for the harmless words not yet seen.
         misspelled = F.array_distinct(F.filter("hits", lambda hit: hit["edits"] > 0)["word"])
         excused = found.where("NOT toxic").select(F.explode(misspelled).alias("word")).groupBy("word").count()
-        harmless = [word for word, _ in excused.where("count > 1").orderBy(F.desc("count"), "word").take(max_words)]
+        excused = excused.where("count > 1").orderBy(F.desc("count"), "word")
+        harmless = [word for word, _ in excused.take(max_words)]
         found = found.withColumn("hits", F.filter("hits", lambda hit: ~hit["word"].isin(harmless)))
 
         # The features take a bounded number of values, and so do the rows of their histogram.
@@ -105,19 +115,29 @@ def _learn_terms(examples: DataFrame, max_words: int, work: Workspace) -> dict[s
     """Toxic examples count for a word once per different context, so copies of one document count once."""
     uses = examples.where("toxic").mapInArrow(_first_uses, "doc_id long, word string, context long")
     uses = work.store(uses, "uses")
-    clean = examples.where("NOT toxic").mapInArrow(_count_holders, "word string, holders long")
-    words = (
-        uses.groupBy("word")
-        .agg(F.count_distinct("context").alias("toxic"))
-        .where(F.col("toxic") / (F.col("toxic") + 2) >= LEAST_WEIGHT)
-        .join(clean.groupBy("word").agg(F.sum("holders").alias("clean")), "word", "left")
-        .selectExpr("word", "toxic / (toxic + coalesce(clean, 0) + 2) AS weight")
+    clean = examples.where("NOT toxic").mapInArrow(_count_holders, "word string, clean long")
+    counts = uses.groupBy("word").agg(F.count_distinct("context").alias("toxic"))
+    counts = counts.unionByName(clean, allowMissingColumns=True).fillna(0).groupBy("word").sum()
+    counts = work.store(counts.toDF("word", "toxic", "clean"), "counts")
+
+    stems = (
+        F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit(ANY_ENDING)))
+        for size in STEM_LETTERS
+    )
+    forms = F.explode(F.array_compact(F.array("word", *stems))).alias("term")
+    terms = (
+        counts.select(forms, "toxic", "clean")
+        .groupBy("term")
+        .agg(F.expr("sum(toxic) / (sum(toxic + clean) + 2) weight"), F.expr("count_if(toxic > 0) words"))
         .where(F.col("weight") >= LEAST_WEIGHT)
+        .where(~F.col("term").endswith(ANY_ENDING) | (F.col("words") >= WORDS_PER_STEM))
     )
-    strongest = [F.desc("weight"), F.asc("word")]
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(strongest))
-    vouched = lookup(uses, words, "word", "inner").withColumn("rank", rank).where(F.col("rank") <= TERMS_PER_EXAMPLE)
-    return dict(vouched.select("word", "weight").distinct().orderBy(strongest).take(max_words))
+    offered = lookup(counts.where("toxic > 0").select("word", forms), terms, "term", "inner").groupBy("word")
+    offered = offered.agg(F.max("weight").alias("best"), F.expr("collect_list(struct(term, weight)) terms"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("best"), "word"))
+    ranked = lookup(uses, offered, "word", "inner").withColumn("rank", rank)
+    vouched = ranked.where(F.col("rank") <= TERMS_PER_EXAMPLE).select(F.inline("terms")).distinct()
+    return dict(vouched.orderBy(F.desc("weight"), "term").take(max_words))
 
 
 def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,4 +163,4 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         encoded = spellings.dictionary_encode()
         pairs = np.sort(owners(words.offsets) << 32 | encoded.indices.to_numpy())
         holders = np.bincount(pairs[changed(pairs)] & 0xFFFFFFFF)
-        yield pa.record_batch({"word": encoded.dictionary, "holders": holders})
+        yield pa.record_batch({"word": encoded.dictionary, "clean": holders})

@@ -39,7 +39,13 @@ def test_the_automaton_finds_the_nearest_term_within_its_allowed_edits(terms, wo
     found, edits = FuzzyLexicon(terms).match(words)
     for word, match in zip(words, zip(edits, found)):
         near = [(distance(word, term), number) for number, term in enumerate(terms)]
-        assert match == min((each for each in near if each[0] <= allowed_edits(terms[each[1]])), default=(0, -1))
+        allowed = [(steps, number) for steps, number in near if steps <= allowed_edits(terms[number])]
+        assert match == min(allowed, default=(0, -1))
+
+
+def test_a_stem_matches_any_ending_but_no_edit():
+    words = ["dolt", "doltish", "dolt" * 9, "dol", "boltish", "dolts", "adolt"]
+    assert FuzzyLexicon(["dolts", "dolt*"]).match(words)[0].tolist() == [1, 1, 1, -1, -1, 0, -1]
 
 
 def test_misspelled_terms_are_caught_and_harmless_neighbours_are_not(spark):
@@ -54,7 +60,7 @@ def test_misspelled_terms_are_caught_and_harmless_neighbours_are_not(spark):
 
 
 def test_context_tells_abuse_from_quotation(spark):
-    texts = ["you are a nitwit", "what a big nitwit", "they wrote nitwit there", "é the “nitwit” entry", "all is well now"]
+    texts = ["you are a nitwit", "what a big nitwit", "they wrote nitwit", "é the “nitwit” entry", "all well"]
     addressed, plain, reported, quoted, clean = scores(spark, GIVEN, texts).values()
     assert addressed > plain >= TOXIC_FROM > reported > quoted > clean
 
@@ -78,11 +84,13 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
 
 def test_without_labels_only_known_terms_count(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []), known_terms={"Nitwit": 1.0})
-    assert [score >= TOXIC_FROM for score in scores(spark, model, ["nitwit", "lummox"]).values()] == [True, False]
+    known, unknown = scores(spark, model, ["nitwit", "lummox"]).values()
+    assert known >= TOXIC_FROM > unknown
     assert scores(spark, model, []) == {}
     assert scores(spark, ToxicityModel(Lexicon({})), ["nitwit"]) == {0: pytest.approx(0.05, abs=0.01)}
 
 
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     found = queries.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
-    assert found.where("held_out").selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0] > 0.8
+    f1 = found.where("held_out").selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0]
+    assert f1 > 0.8
