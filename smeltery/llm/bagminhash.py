@@ -37,7 +37,8 @@ def signatures(elements: np.ndarray, weights: np.ndarray, bags: np.ndarray, size
             won = np.flatnonzero(earliest[slots] == times)
             winners[slots[won]] = seeds[won]
         again = np.isinf(earliest).reshape(-1, size).any(axis=1)[bags]
-        elements, weights, bags, horizons = elements[again], weights[again], bags[again], horizons[again] * 1.5
+        elements, weights, bags = elements[again], weights[again], bags[again]
+        horizons = horizons[again] * 1.5
     return winners.reshape(-1, size)
 
 

@@ -64,7 +64,7 @@ def repeated_chunk_spans(docs: DataFrame, chunk_bytes: int = 48, min_bytes: int
 
 
 def chunks(docs: DataFrame, chunk_bytes: int = 48) -> DataFrame:
-    """Cut all texts into chunks of about ``chunk_bytes``: ``doc_id``, ``start``, ``size``, a 128-bit digest."""
+    """Chunks of about ``chunk_bytes``: their ``doc_id``, ``start``, ``size`` and 128-bit digest."""
     if chunk_bytes < 8:
         raise ValueError(f"chunks must be at least 8 bytes long, got {chunk_bytes}")
     columns = "doc_id long, start int, size int, digest_high long, digest_low long"

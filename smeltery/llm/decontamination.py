@@ -43,7 +43,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 6) ->
     That is the count of its best overlap, or 0. See ``benchmark_overlaps`` for what counts.
     """
     found = benchmark_overlaps(docs, benchmark, min_words).groupBy("doc_id")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("equal_words").alias("most"))
+    items = F.sort_array(F.collect_set("item_id"))
+    found = found.agg(items.alias("items"), F.max("equal_words").alias("most"))
     return (
         texts_of(docs)
         .join(found, "doc_id", "left")
@@ -74,18 +75,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 6
     items = with_library(benchmark).select("item_id", readable("text")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
     with Workspace() as work:
-        seeded = items.select("item", "text").mapInArrow(partial(_seed_items, min_words), f"item long, {_SEEDED}")
+        seed = partial(_seed_items, min_words)
+        seeded = items.select("item", "text").mapInArrow(seed, f"item long, {_SEEDED}")
         items = work.store(seeded.join(items.drop("text"), "item"), "items")
         item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
 
         length = F.size("words")
-        count, short = items.agg(F.sum(F.size("seeds")), F.collect_set(F.when(length < EQUAL_WORDS, length))).first()
+        short_lengths = F.collect_set(F.when(length < EQUAL_WORDS, length))
+        count, short = items.agg(F.sum(F.size("seeds")), short_lengths).first()
         known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, count or 0))
         scan = partial(_seed_documents, [*MASKS, *("1" * words for words in short)], known)
         suspects = work.store(texts_of(docs).mapInArrow(scan, f"doc_id long, {_SEEDED}"), "suspects")
 
         hits = lookup(suspects.select("doc_id", F.inline("seeds")), item_seeds, "seed", "inner")
-        aligned = hits.select("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+        aligned = hits.selectExpr("doc_id", "item", "place - item_place AS shift").distinct()
         aligned = lookup(aligned, items.select("item", "item_id", F.col("words").alias("item_words")), "item")
         return stored(_verified(aligned.join(suspects.drop("seeds"), "doc_id")), "overlaps")
 
@@ -180,6 +183,7 @@ def _with_seeds(
     order = np.argsort(places)
     seeds, places = seeds[order].view(np.int64), places[order]
     seed_offsets = np.searchsorted(places, offsets)
-    placed = pa.StructArray.from_arrays([seeds, places - offsets[owners_at(offsets, places)]], ["seed", "place"])
+    in_text = places - offsets[owners_at(offsets, places)]
+    placed = pa.StructArray.from_arrays([seeds, in_text], ["seed", "place"])
     rows = ids.append_column("words", list_column(hashes.view(np.int64), offsets))
     return rows.append_column("seeds", list_column(placed, seed_offsets)).filter(np.diff(seed_offsets) > 0)

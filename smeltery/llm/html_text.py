@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import zip_longest
+from itertools import filterfalse, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") ->
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     body = parse(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    titles = (each for each in body.children if isinstance(each, Element) and each.tag == "title")
+    titles = _children_named("title", body)
     title = next((" ".join("".join(each.children).split()) for each in titles), None)
     return title, "\n".join(_Flow().lines_of(body)).replace("\xa0", " ")
 
@@ -57,7 +57,7 @@ def render(html: str) -> tuple[str | None, str]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES, "html"):
         titles, texts = zip(*map(render, batch["html"].to_pylist()))
-        yield pa.record_batch({"key": batch["key"], "title": pa.array(titles, pa.string()), "text": pa.array(texts)})
+        yield pa.record_batch({"key": batch["key"], "title": pa.array(titles, pa.string()), "text": texts})
 
 
 class _Flow:
@@ -145,7 +145,7 @@ class _Flow:
             self._end_block()
             self._add_lines(_aligned(_grid(rows)))
         elif tag == "details" and "open" not in element.attributes():
-            self._add_all([each for each in children if isinstance(each, Element) and each.tag == "summary"][:1])
+            self._add_all(_children_named("summary", element)[:1])
         else:
             self._add_all(children)
 
@@ -182,6 +182,10 @@ class _Flow:
         self._spaced |= spaced
 
 
+def _children_named(tag: str, element: Element) -> list[Element]:
+    return [child for child in element.children if isinstance(child, Element) and child.tag == tag]
+
+
 def _style(element: Element) -> dict[str, str]:
     if element.tag != "dialog" and not (element.source and _MAY_HIDE.search(element.source)):
         return {}
@@ -227,7 +231,7 @@ def _aligned(grid: list[list[list[str]]]) -> list[str]:
         for column, text in enumerate(line):
             widths[column] = max(widths.get(column, 0), min(_width(text), _WIDEST_COLUMN))
     return [
-        "  ".join(text + " " * (widths[at] - _width(text)) for at, text in enumerate(line) if text or widths[at])
+        "  ".join(text + " " * (widths[at] - _width(text)) for at, text in enumerate(line) if widths[at])
         for line in lines
     ]
 
@@ -236,4 +240,5 @@ def _width(text: str) -> int:
     """The columns that a text fills: two for an East Asian character, none for a combining mark."""
     if text.isascii():
         return len(text)
-    return sum(1 + (unicodedata.east_asian_width(each) in "WF") for each in text if not unicodedata.combining(each))
+    spacing = filterfalse(unicodedata.combining, text)
+    return sum(1 + (unicodedata.east_asian_width(each) in "WF") for each in spacing) or 1

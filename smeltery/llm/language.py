@@ -50,7 +50,7 @@ class LanguageModel:
     chances: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, its likeliest language ``lang_pred``, and that one's probability ``score``.
+        """Per document: ``doc_id``, its likeliest language ``lang_pred``, and that one's chance ``score``.
 
         The languages also compete with a model to which all pieces are alike, so a text in none of them
         scores near 0. Ties go to the first language by name. A text without a letter, null and empty ones
@@ -68,7 +68,8 @@ class LanguageModel:
         """
         if not self.languages:
             return one_per_id(docs).where(_has_letter())
-        rejected = self.predict(docs).where((F.col("score") < min_score) | (F.col("lang_pred") == UNDETERMINED))
+        unsure = (F.col("score") < min_score) | (F.col("lang_pred") == UNDETERMINED)
+        rejected = self.predict(docs).where(unsure)
         docs, rejected = one_per_id(docs), stored(rejected.select("doc_id"), "rejected")
         return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
 
@@ -88,7 +89,8 @@ def train_language_model(docs: DataFrame, vocabulary_path: str, iterations: int
     priors = np.array([size / sum(sizes.values()) for size in sizes.values()])
     model = LanguageModel(vocabulary, tuple(sizes), priors, _chances(uses))
     with Workspace() as work:
-        words = examples.mapInArrow(partial(_count_words, model.languages), "language int, word binary, n long")
+        count = partial(_count_words, model.languages)
+        words = examples.mapInArrow(count, "language int, word binary, n long")
         words = work.store(words.groupBy("language", "word").agg(F.sum("n").alias("n")), "words")
         for _ in range(iterations):
             expect = partial(_expect_uses, docs.sparkSession.sparkContext.broadcast(model))
@@ -124,7 +126,8 @@ def _count_words(languages: tuple[str, ...], batches: Iterator[pa.RecordBatch])
         for language in batch["lang"].unique().to_pylist():
             texts = batch.filter(pc.equal(batch["lang"], language))
             counted = [_words(part["text"])[0].value_counts() for part in slices([texts], _SLICE_BYTES)]
-            grouped = pa.Table.from_struct_array(pa.chunked_array(counted)).group_by("values", use_threads=False)
+            counts = pa.Table.from_struct_array(pa.chunked_array(counted))
+            grouped = counts.group_by("values", use_threads=False)
             for sums in grouped.aggregate([("counts", "sum")]).to_batches():
                 number = np.full(len(sums), languages.index(language), np.int32)
                 yield pa.record_batch({"language": number, "word": sums["values"], "n": sums["counts_sum"]})
@@ -153,7 +156,8 @@ def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         words, doc = _words(batch["text"])
         different, which = distinct_values(words)
         by_word = np.frombuffer(b"".join(cache.results(different)), np.float32).reshape(-1, known + 1)
-        evidence = priors + np.column_stack([np.bincount(doc, each.take(which), len(batch)) for each in by_word.T])
+        by_language = [np.bincount(doc, each.take(which), len(batch)) for each in by_word.T]
+        evidence = priors + np.column_stack(by_language)
         posterior = np.exp(evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True))
 
         decided = batch["lettered"].to_numpy(zero_copy_only=False) & (known > 0)

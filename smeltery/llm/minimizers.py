@@ -76,7 +76,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, (data, offsets) = batch["doc_id"].to_numpy(), flat_bytes(batch["text"])
         packed = zstandard.compress(data, 1)
         yield pa.record_batch(
-            {"block": ids[:1], "doc_ids": [ids], "offsets": [offsets], "size": [len(data)], "packed": [packed]}
+            dict(block=ids[:1], doc_ids=[ids], offsets=[offsets], size=[len(data)], packed=[packed])
         )
 
 
@@ -109,7 +109,8 @@ def _report(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Ite
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         runs = _runs(block, length, buckets)
         order = np.argsort(runs.names)
-        names, ids, sections = runs.names[order], runs.doc_ids[order], runs.places_in_doc[order] // _LABEL_BYTES
+        names, ids = runs.names[order], runs.doc_ids[order]
+        sections = runs.places_in_doc[order] // _LABEL_BYTES
         labels = mix(mix(ids.view(np.uint64)) + sections.view(np.uint64)) >> 33
         firsts = np.flatnonzero(changed(names))
         shared = np.minimum.reduceat(ids, firsts) != np.maximum.reduceat(ids, firsts)

@@ -46,7 +46,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     with Workspace() as work:
         signed = work.store(banded_signatures(texts, words, *band_shape(threshold)), "signatures")
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
-        copies = work.store(lookup(signed.select("doc_id", "digest"), firsts, "digest").drop("digest"), "copies")
+        copies = work.store(lookup(signed, firsts, "digest").select("doc_id", "node"), "copies")
 
         different = signed.join(copies.where("doc_id != node"), "doc_id", "anti")
         banded = different.select("doc_id", "size", F.explode("bands").alias("key"))
@@ -78,7 +78,8 @@ def band_shape(threshold: float) -> tuple[int, int]:
 
 def _stars(keyed: DataFrame, pivot: Column) -> DataFrame:
     """The ``pivot``, ``doc_id`` and ``size`` of all documents that share a key, pivots included."""
-    shared = keyed.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("holders")).where("holders > 1")
+    buckets = keyed.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("holders"))
+    shared = buckets.where("holders > 1")
     return lookup(keyed, shared, "key", "inner").select("pivot", "doc_id", "size").distinct()
 
 
@@ -87,7 +88,7 @@ def _blocks_filled() -> Column:
 
 
 def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Workspace) -> DataFrame:
-    """Replace the stars of more than one block by stars of rare shingles, around their most typical member."""
+    """Replace the stars of over one block by stars of rare shingles, around their most typical member."""
     crowded = stars.groupBy("pivot").agg(F.sum(_blocks_filled()).alias("blocks")).where("blocks > 1")
     crowded = work.store(crowded.select("pivot"), "crowded")
     crowd = bags.join(lookup(stars, crowded, "pivot", "semi"), "doc_id", "semi")
@@ -96,7 +97,7 @@ def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Worksp
     ranked = (
         lookup(shingles, shared, "key", "inner")
         .groupBy("doc_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("shared"), F.sum("count").alias("seen"))
+        .agg(F.expr("sort_array(collect_list(struct(count, key))) AS shared"), F.sum("count").alias("seen"))
     )
     # A document's rarest shingles are those that no other has, and these lead nowhere.
     rarest = F.floor(F.col("size") * (1 - threshold) + 1e-6) + 1 - (F.col("size") - F.size("shared"))
@@ -107,7 +108,8 @@ def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Worksp
         F.explode(F.slice("shared.key", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("key"),
     )
     typical = F.min(F.struct("oddness", "doc_id")).getField("doc_id")
-    return lookup(stars, crowded, "pivot", "anti").union(_stars(work.store(keyed, "rare"), typical)).distinct()
+    smaller = _stars(work.store(keyed, "rare"), typical)
+    return lookup(stars, crowded, "pivot", "anti").union(smaller).distinct()
 
 
 def _compared_with_pivots(stars: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:

@@ -34,6 +34,7 @@ TILE_VECTORS = 8192
 # The bounds are widened by this share, which is far more than floating point can be off.
 _SLACK = 1e-9
 
+_SCORES = "query_id long, vec_id long, score long"
 _ROWS_AT_ONCE = 2048
 _LOWEST = np.iinfo(np.int64).min
 
@@ -49,7 +50,7 @@ def quantized(vector: str, scale: int) -> Column:
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
-    """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id, and ties
     go to the smaller id. A shorter vector continues with zeros. A row takes no part if its id or vector is
@@ -57,12 +58,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     the greatest vector counts. Other columns are ignored.
     """
     groups, needed, tiles = route(queries, candidates, k)
-    tiled_queries = groups.selectExpr("group", "vec_id", "vector", f"explode(sequence(0L, {tiles - 1})) AS tile")
+    tiled_queries = groups.withColumn("tile", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
     tiled_vectors = needed.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)))
     best = (
         tiled_queries.groupBy("group", "tile")
         .cogroup(tiled_vectors.groupBy("group", "tile"))
-        .applyInArrow(lambda asked, met: _best_of_tile(asked, met, k), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda asked, met: _best_of_tile(asked, met, k), _SCORES)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -84,7 +85,8 @@ def route(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[DataFrame,
 
     summaries = context.broadcast(_summaries(vectors, len(pivots.value), k))
     needs = groups.groupBy("group").applyInArrow(
-        lambda group: _needs(group, pivots.value, *summaries.value), "group long, cell long, from_distance double"
+        lambda group: _needs(group, pivots.value, *summaries.value),
+        "group long, cell long, from_distance double",
     )
     needed = lookup(vectors, needs, "cell", "inner").where("distance >= from_distance")
     return groups, needed.select("group", "vec_id", "vector"), 1 + total // TILE_VECTORS
@@ -118,7 +120,7 @@ def _summaries(vectors: DataFrame, cells: int, k: int) -> tuple[np.ndarray, np.n
 def _assign(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in pa.table(batch).to_batches(_ROWS_AT_ONCE):
-            vectors, centres = (each.astype(float) for each in _widened(_matrix(rows["vector"]), pivots.value))
+            vectors, centres = _widened(_matrix(rows["vector"]).astype(float), pivots.value.astype(float))
             cell = np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
             distance = np.linalg.norm(vectors - centres[cell], axis=1)
             yield rows.append_column("cell", pa.array(cell)).append_column("distance", pa.array(distance))
@@ -133,7 +135,8 @@ def _needs(group: pa.Table, pivots: np.ndarray, nearest: np.ndarray, radii: np.n
     floors = -np.partition(-promised, k, axis=1)[:, k : k + 1]
     start = ((floors - at_pivots) / lengths).min(axis=0) - _SLACK * (1 + np.linalg.norm(pivots, axis=1).max())
     cells = np.flatnonzero(start <= radii)
-    return pa.table({"group": pa.repeat(group["group"][0], len(cells)), "cell": cells, "from_distance": start[cells]})
+    number = pa.repeat(group["group"][0], len(cells))
+    return pa.table({"group": number, "cell": cells, "from_distance": start[cells]})
 
 
 def _best_of_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:

@@ -26,6 +26,7 @@ from smeltery.operators.ranking import rank_within
 Pattern = tuple[tuple[int, int], ...]
 
 _SLICE_BYTES = 2 << 20
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -34,7 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
 
     Only a document longer than ``max_length`` is cut: into full sequences and a rest. Returns per piece
     ``doc_id``, its ``start`` in the document, its ``length``, the document's ``doc_tokens``, ``sequence_id``
-    from 0, ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers with their ``ids_crc32``.
+    from 0, ``offset`` there, its ``ids`` as little-endian unsigned 32-bit numbers, and their ``ids_crc32``.
 
     A null or empty text is the end id alone. Pieces of equal length are placed in the order of their ids.
     Rows without an id or with a repeated one follow the package's rules.
@@ -43,7 +44,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
         raise ValueError(f"sequences must hold at least one id, got {max_length}")
     spark = docs.sparkSession
     cut = partial(_cut, broadcast_tokenizer(spark, tokenizer_path), end_id, max_length)
-    pieces = texts_of(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = texts_of(docs).mapInArrow(cut, _PIECES)
     pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
 
     # Both are bounded by max_length: a row per length, and at most three patterns for each of them.
@@ -65,10 +66,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, max_length: int = 2048) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` padded to ``max_length``, and the ``doc_ids`` and ``lengths`` in it."""
+    """Per ``sequence_id``: its ``ids`` padded to ``max_length``, and its ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("filled"))
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), (max_length - F.col("filled")).cast("int")))
+    missing = (max_length - F.col("filled")).cast("int")
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return sequences.select(
         "sequence_id",
@@ -107,7 +109,7 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[t
 
 
 def _slots(patterns: list[tuple[Pattern, int]]) -> pa.Table:
-    """For each length of each pattern: the ranks of the pieces that it takes, and where the first one goes."""
+    """For each length of each pattern: the ranks of the pieces that it takes, and where the first goes."""
     rows, placed, first_sequence = [], Counter(), 0
     for pattern, sequences in patterns:
         offset = 0

@@ -59,7 +59,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -34,7 +34,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scored AS (
-    SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.vector, other.vector)::BIGINT AS score
+    SELECT asking.vec_id AS query_id, other.vec_id,
+           list_dot_product(asking.vector, other.vector)::BIGINT AS score
     FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
     WHERE asking.vec_id % 100 = 0
 )

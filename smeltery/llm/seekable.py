@@ -74,7 +74,7 @@ class FrameReader:
         self._places, self._checksums = offsets_of(entries[::3]), entries[2::3]
 
         checked = self._frame(frames - 1)[_FRAME_HEADER.size :]
-        self._expect(checked[:4] == struct.pack("<I", _checksum(checked[4:])), "has a damaged list of documents")
+        self._expect(checked[:4] == struct.pack("<I", _checksum(checked[4:])), "has a damaged directory")
         self._id_bytes = checked[4]
         self.doc_ids = np.frombuffer(checked[5:], "<i8")
         self.lengths = entries[1:-3:3].astype(np.int64) // self._id_bytes

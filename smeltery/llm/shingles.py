@@ -17,13 +17,13 @@ _SLICE_BYTES = 1 << 18
 
 
 def banded_signatures(texts: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """Per document: ``doc_id``, the ``size`` and ``digest`` of its bag, and a hash of each of its ``bands``."""
+    """Per document: ``doc_id``, its bag's ``size`` and ``digest``, and a hash of each of its ``bands``."""
     columns = "doc_id long, size long, digest binary, bands array<long>"
     return texts.mapInArrow(partial(_sign, words, bands, rows), columns)
 
 
 def numbered_bags(texts: DataFrame, words: int) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, and a ``bag`` in which a shingle's n-th occurrence has its own hash.
+    """Per document: ``doc_id``, ``size``, and a ``bag`` with a hash for a shingle's every occurrence.
 
     The overlap of two multisets is then the number of hashes that their bags share.
     """

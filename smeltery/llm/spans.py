@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.rows import quoted
-from smeltery.llm.arrays import binary_column, covered, flat_bytes, flat_lists, list_column, offsets_of, owners, slices
+from smeltery.llm.arrays import (
+    binary_column,
+    covered,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    offsets_of,
+    owners,
+    slices,
+)
 from smeltery.llm.documents import bytes_of, one_per_id
 
 _SLICE_BYTES = 4 << 20
@@ -19,7 +28,7 @@ _REPORT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start l
 
 
 def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans``, the ``kept`` bytes."""
+    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal ``spans``, and the ``kept`` bytes."""
     return bytes_of(docs).join(_by_document(spans), "doc_id", "left").mapInArrow(_report, _REPORT)
 
 

@@ -57,7 +57,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
 def _dealt(stretches: DataFrame) -> DataFrame:
     shards = 1 + (stretches.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
-    crowded = stretches.groupBy("home").agg(F.ceil(F.sum("size") / SHARD_BYTES).alias("parts")).where("parts > 1")
+    homes = stretches.groupBy("home").agg(F.ceil(F.sum("size") / SHARD_BYTES).alias("parts"))
+    crowded = homes.where("parts > 1")
     part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
     return lookup(stretches, crowded, "home").select(
         F.pmod(F.xxhash64("home", part), F.lit(shards)).alias("shard"),
@@ -84,7 +85,7 @@ def _search(shard: pa.Table, length: int) -> pa.Table:
 
     def spans(starts: np.ndarray, ends: np.ndarray, unsettled: pa.Array) -> pa.Table:
         shift = (shard["start"].to_numpy() - offsets[:-1])[stretch[starts]]
-        return pa.table({"doc_id": ids[starts], "start": starts + shift, "end": ends + shift, "unsettled": unsettled})
+        return pa.table(dict(doc_id=ids[starts], start=starts + shift, end=ends + shift, unsettled=unsettled))
 
     starts, stops = true_runs(whole & repeats)
     doubtful = np.flatnonzero(whole & ~repeats & shard["spread"].to_numpy()[stretch])

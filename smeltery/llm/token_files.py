@@ -54,7 +54,8 @@ def write_token_files(
 
     files = _documents(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     files = with_running_total(files, ["file"], "n_tokens")
-    files.selectExpr("file", "running_total - n_tokens AS start", "n_tokens").write.parquet(folder.path_of("files"))
+    files = files.selectExpr("file", "running_total - n_tokens AS start", "n_tokens")
+    files.write.parquet(folder.path_of("files"))
 
 
 def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -69,7 +70,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     if wanted is not None:
         located = _documents(spark, folder).join(wanted.select("doc_id"), "doc_id", "semi")
         files = files.join(located.groupBy("file").agg(F.collect_list("doc_id").alias("wanted")), "file")
-    read, columns = partial(_read, folder.path_of("tokens")), "doc_id long, start long, n_tokens long, ids binary"
+    read = partial(_read, folder.path_of("tokens"))
+    columns = "doc_id long, start long, n_tokens long, ids binary"
     return with_library(files).repartition(tasks).mapInArrow(read, columns)
 
 
@@ -79,7 +81,9 @@ def _documents(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     # Hadoop doesn't escape the paths that it prints, which Arrow's parser would trip over.
-    return (LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else FileSystem.from_uri(uri)
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(uri)
 
 
 def _write(
@@ -88,7 +92,8 @@ def _write(
     encoder, (file_system, folder) = encoder_for(tokenizer.value), _file_system(uri)
     pending = slices(batches, min(_SLICE_BYTES, file_bytes))
     for number, opening in enumerate(pending):
-        name, draft = f"{TaskContext.get().partitionId():07d}-{number:05d}.zst", f"{folder}/.draft-{uuid4().hex}"
+        name = f"{TaskContext.get().partitionId():07d}-{number:05d}.zst"
+        draft = f"{folder}/.draft-{uuid4().hex}"
         file_system.create_dir(folder)
         with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
             writer = FrameWriter(stream, 2 if max(encoder.greatest_id, end_id) < 1 << 16 else 4)
@@ -97,7 +102,7 @@ def _write(
                 for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                     writer.add(doc_id, ids[start:end])
                 files = pa.repeat(name, len(batch))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "file": files, "n_tokens": np.diff(offsets)})
+                yield pa.record_batch(dict(doc_id=batch["doc_id"], file=files, n_tokens=np.diff(offsets)))
                 if writer.size >= file_bytes:
                     break
             writer.finish()

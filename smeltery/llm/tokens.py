@@ -22,7 +22,7 @@ from smeltery.llm.words import WordCache, distinct_values
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 # A tokenizer is used word by word only if that gives the same ids on this text, which has every kind of cut.
-_PROBE = "It's 12 345, e.g. the end...\nOf  a line,\n\n in 'so' far as é   ß.\n\t日本 語 (x) ́y. "
+_PROBE = "It's 12 345, e.g. the end...\nOf  a line,\n\n in 'so' far as é \N{NO-BREAK SPACE} ß.\n\t日本 語 (x). "
 
 _WORDS_AT_ONCE = 2048
 

@@ -16,7 +16,8 @@ CLASHING = (
 def prose(seed: int, words: int) -> str:
     """Random words. Texts of different seeds have no passage in common."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices("bcdfghklmnprstaeiouéß", k=dice.randint(3, 8))) for _ in range(words))
+    letters = "bcdfghklmnprstaeiouéß"
+    return " ".join("".join(dice.choices(letters, k=dice.randint(3, 8))) for _ in range(words))
 
 
 def replaced(text: str, places, mark: object = "") -> str:

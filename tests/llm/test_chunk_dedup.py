@@ -45,7 +45,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_repeated_passages_go_and_other_texts_stay(spark):
     originals = [prose(n, 51) for n in range(40)]
-    copies = [f"{prose(100 + n, n % 9)} {originals[n % 40 * (n % 3 > 0)]} {prose(500 + n, 9)}" for n in range(120)]
+    passages = [originals[n % 40 * (n % 3 > 0)] for n in range(120)]
+    copies = [f"{prose(100 + n, n % 9)} {passage} {prose(500 + n, 9)}" for n, passage in enumerate(passages)]
     rows = [*originals, *copies, *odd_rows()]
     found = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert [(row.doc_id, row.text) for row in found] == list(brute_force(by_the_rules(rows)))

@@ -22,7 +22,8 @@ TEXTS = {
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -34,7 +35,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == given.dtypes
-        kept[name] = [doc_id for (doc_id,) in rows_of(docs, "doc_id") if doc_id in (*TEXTS, 10_000, 10_005, 10_006)]
+        kept[name] = [n for (n,) in rows_of(docs, "doc_id") if n in (*TEXTS, 10_000, 10_005, 10_006)]
     assert kept == {
         "language_id": [0, 2, 3, 4, 5, 6, 10_005, 10_006],
         "near_dedup": [0, 2, 4, 5, 6, 10_005],

@@ -32,7 +32,8 @@ def test_the_masks_miss_no_overlap():
 
 def test_contamination_is_that_of_trying_every_alignment(spark):
     dice, texts = random.Random(4), [prose(n, words) for n, words in enumerate([40, 25, 13, 11, 10, 8, 6, 5])]
-    items = [*enumerate(texts), (0, texts[0]), (8, texts[1]), (9, None), (10, ""), (11, odd_rows()[7][1][-200:])]
+    tail = odd_rows()[7][1][-200:]
+    items = [*enumerate(texts), (0, texts[0]), (8, texts[1]), (9, None), (10, ""), (11, tail)]
 
     def leak(number):
         words = dice.choice(texts).split()[dice.choice([0, 0, 3]) :]
@@ -58,4 +59,5 @@ def test_an_overlap_is_located_across_replaced_words(spark):
 
 def test_either_table_may_be_empty(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 30))])).isEmpty()
-    assert rows_of(contamination(documents(spark, [prose(1, 30)]), benchmark(spark, []))) == [(0, False, [], 0)]
+    found = contamination(documents(spark, [prose(1, 30)]), benchmark(spark, []))
+    assert rows_of(found) == [(0, False, [], 0)]

@@ -11,23 +11,29 @@ from tests.comparing import rows_of
 from tests.llm.corpora import with_clashes
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One  <b>two</b>\n three<p>Four<br>five</p>tail": "Title\n\nOne two three\n\nFour\nfive\n\ntail",
+    "<h1>Title</h1><p>One  <b>two</b>\n three<p>Four<br>five</p>tail": (
+        "Title\n\nOne two three\n\nFour\nfive\n\ntail"
+    ),
     "<div>a</div><div>b<div>c</div></div>d<span>e</span> <i> f</i>": "a\nb\nc\nde f",
     "a<br><br>b</br>c</p>d": "a\n\nb\nc\n\nd",
     "<p><b>bold<p>still</b> here": "bold\n\nstill here",
-    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>g": "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng",
+    "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>g": (
+        "- a\n- b\n  9. c\n     d\n  10. e\n- f\n\ng"
+    ),
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>": "term\n  meaning\nnext\n\n  said",
     "x<pre>\n  a\n\n   b\n</pre>y": "x\n\n  a\n\n   b\n\ny",
-    "<table><caption>C<tr><th>Name<th>N<tr><td>日本<td>1<tr><td>x<br>y<td>22</table>": "C\nName  N\n日本  1\nx     22\ny",
-    "<table><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g</table>": "a  b  c\n   d  e\nf     g",
+    "<table><caption>C<tr><th>Name<th>N<tr><td>日本<td>1<tr><td>x<br>y<td>22</table>": (
+        "C\nName  N\n日本  1\nx     22\ny"
+    ),
+    "<table><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td colspan=2>f<td>g": "a  b  c\n   d  e\nf     g",
     "<table>stray<tr><td><table><td>a<td>b</table><td>c<tr hidden><td>no</table>": "stray\na  b  c",
     "<td>no</td><td>table</td>": "notable",
     "&lt;a&gt; &amp;amp; &#233;&nbsp;&bogus; 1 < 2": "<a> &amp; é &bogus; 1 < 2",
     '<a title="a > b" href=x>link</a><!-- <p>no --><?php no ?>!<a href="cut': "link!",
-    '<script>var t="</p>";</script><style>p{}</style><template><p>no</template><noscript>no</noscript>yes': "yes",
-    '<p hidden>no<p style="color:red; DISPLAY: none">no<p class=hidden>yes<input type=hidden value=no>': "yes",
+    '<script>t="</p>";</script><style>p{}</style><template><p>no</template><noscript>no</noscript>yes': "yes",
+    '<p hidden>no<p style="top:0; DISPLAY: none">no<p class=hidden>yes<input type=hidden value=no>': "yes",
     '<div style="visibility:hidden">no<b style="visibility:visible">yes</b>no</div>': "yes",
-    "<details><summary>a</summary>no</details><details open><summary>b</summary>c</details><dialog>no": "a\nb\nc",
+    "<details><summary>a</summary>no</details><details open><summary>b</summary>c<dialog>no": "a\nb\nc",
     "<head><meta charset=x><title>no</title>yes<svg><path/><title>no</title></svg>!": "yes!",
 }
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td th h1 pre select option button br body".split()
@@ -51,7 +57,8 @@ def test_extreme_pages_keep_their_text(opening):
 
 
 def test_every_row_gets_a_result(spark):
-    rows = [(1, None), (2, ""), (3, "<title> A  b </title>c"), (3, "<p>d"), (None, "e"), (4, "<p>long" * 50_000)]
+    long = "<p>long" * 50_000
+    rows = [(1, None), (2, ""), (3, "<title> A  b </title>c"), (3, "<p>d"), (None, "e"), (4, long)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, html string"))
     assert rows_of(extract_text(pages)) == [
         (None, None, "e"),
@@ -65,6 +72,7 @@ def test_every_row_gets_a_result(spark):
 
 
 def test_real_pages_keep_all_their_visible_words(spark, small_dir):
-    for page in queries.page_texts(spark, small_dir).join(queries.read_table(spark, small_dir, "pages"), "page_id").collect():
+    pages = queries.read_table(spark, small_dir, "pages")
+    for page in queries.page_texts(spark, small_dir).join(pages, "page_id").collect():
         words = html.unescape(re.sub("<[^>]*>", " ", page.html.partition("<body>")[2])).split()
         assert re.sub("(?m)^- ", "", page.text).split() == words

@@ -81,5 +81,6 @@ def test_without_examples_nothing_is_determined_and_no_text_is_blamed(spark):
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    found = queries.document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
+    docs = read_table(spark, sample_dir, "documents")
+    found = queries.document_languages(spark, sample_dir).join(docs, "doc_id")
     assert found.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.98

@@ -14,7 +14,8 @@ from tests.llm.corpora import by_the_rules, documents, odd_rows, prose, replaced
 
 
 def signed(bags, size):
-    numbers, elements, weights = np.array([(n, *item) for n, bag in enumerate(bags) for item in bag.items()]).T
+    entries = [(number, *item) for number, bag in enumerate(bags) for item in bag.items()]
+    numbers, elements, weights = np.array(entries).T
     return signatures(mix(elements.astype(np.uint64)), weights, numbers, size)
 
 

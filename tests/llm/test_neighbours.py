@@ -19,7 +19,8 @@ def brute_force(asking, vectors, k):
 
 def clustered():
     dice = np.random.default_rng(1)
-    return dict(enumerate((np.eye(12, dtype=int)[np.arange(900) % 12] * 1000 + dice.integers(-9, 9, (900, 12))).tolist()))
+    centres = np.eye(12, dtype=int)[np.arange(900) % 12] * 1000
+    return dict(enumerate((centres + dice.integers(-9, 9, (900, 12))).tolist()))
 
 
 def scattered_with_copies():
@@ -66,4 +67,5 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.nearest_embeddings(spark, sample_dir), queries_sql.NEAREST_EMBEDDINGS, sample_dir)
+    found = queries.nearest_embeddings(spark, sample_dir)
+    assert_matches_sql(found, queries_sql.NEAREST_EMBEDDINGS, sample_dir)

@@ -41,7 +41,8 @@ def test_each_id_lies_in_exactly_one_piece(pieces):
         assert (piece.start, piece.length * 4) == (len(joined[piece.doc_id]), len(piece.ids))
         joined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     texts = by_the_rules(ROWS)
-    assert joined == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for n, text in texts.items()}
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    assert joined == {doc_id: [*each.ids, 1] for doc_id, each in zip(texts, encoded)}
     assert all(piece.doc_tokens == len(joined[piece.doc_id]) for piece in rows)
 
 

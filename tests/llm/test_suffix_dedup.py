@@ -55,7 +55,7 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(parts, depth):
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
-@pytest.mark.parametrize(("length", "shard_bytes"), [(50, suffix_dedup.SHARD_BYTES), (50, 3000), (17, 20_000)])
+@pytest.mark.parametrize(("length", "shard_bytes"), [(50, 1 << 19), (50, 3000), (17, 20_000)])
 def test_exactly_the_repeated_bytes_go_however_the_work_is_split(spark, monkeypatch, length, shard_bytes):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(minimizers, "BUCKET_BYTES", 20 * shard_bytes)

@@ -20,7 +20,8 @@ ROWS = [*((n * 37 % 200, prose(n, n)) for n in range(200)), *odd_rows()]
 
 def expected_rows(rows):
     tokenizer, texts = Tokenizer.from_file(vocabulary_path(STORAGE_TOKENIZER)), by_the_rules(rows)
-    ids = [np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in texts.values()]
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = [np.array([*each.ids, 1], "<u4") for each in encoded]
     return list(zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(bytes, ids)))
 
 
@@ -88,7 +89,8 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tmp_path, monkeyp
             yield batch
 
     monkeypatch.setattr(token_files, "_write", dying_once)
-    write_token_files(documents(spark, ROWS[:200]), vocabulary_path(STORAGE_TOKENIZER), str(tmp_path), 1, 4000)
+    docs = documents(spark, ROWS[:200])
+    write_token_files(docs, vocabulary_path(STORAGE_TOKENIZER), str(tmp_path), 1, 4000)
     assert rows_of(read_token_files(spark, str(tmp_path))) == expected_rows(ROWS[:200])
 
 

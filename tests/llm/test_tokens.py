@@ -11,7 +11,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from smeltery.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER, vocabulary_path
 from smeltery.llm.tokens import Encoder
 
-PARTS = [*"aZé1 .,\n\t\r'!Σİ日😀\0\x1c\x7f\x85\xa0́   　", "'s", "the", "<|endoftext|>"]
+SPACES_AND_MARKS = map(chr, [0x1C, 0x85, 0xA0, 0x301, 0x1680, 0x2003, 0x205F, 0x3000])
+PARTS = [*"aZé1      .,\n\t\r'!Σİ日😀\0\x7f", *SPACES_AND_MARKS, "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -28,7 +29,7 @@ def assert_same_ids(tokenizer, encoder, texts):
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
 @settings(max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(PARTS + [" "] * 5), max_size=40).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join), min_size=1, max_size=5))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert loaded(name)[1].by_word
     assert_same_ids(*loaded(name), texts)

@@ -36,4 +36,4 @@ def test_odd_rows_become_one_document_per_id(spark):
 def test_a_broken_byte_is_read_as_the_replacement_character(spark):
     # Deliberately corrupted text, made up for this test.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert rows_of(texts_of(docs)) == [(1, "a�b")]
+    assert rows_of(texts_of(docs)) == [(1, "a\N{REPLACEMENT CHARACTER}b")]
