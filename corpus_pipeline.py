@@ -20,7 +20,7 @@ from smeltery.llm.workspace import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name theirs, and drop the texts that are in none of them."""
+    """Learn the languages from the documents that name theirs, and drop the texts that are in none."""
     return train_language_model(docs, vocabulary_path(LANGUAGE_VOCABULARY)).drop_unidentified(docs)
 
 
