@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import combine, list_column, owners_at, slices
-from smeltery.llm.documents import one_per_id, readable, texts_of
+from smeltery.llm.documents import readable, texts_of, without
 from smeltery.llm.shipping import with_library
 from smeltery.llm.words import split_words
 from smeltery.llm.workspace import Workspace, stored
@@ -59,9 +59,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = 6) ->
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 6) -> DataFrame:
     """The documents that overlap no benchmark item, with all their columns."""
-    leaking = benchmark_overlaps(docs, benchmark, min_words)
-    docs = one_per_id(docs)
-    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "anti")
+    return without(docs, benchmark_overlaps(docs, benchmark, min_words))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 6) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.rows import quoted
 from smeltery.llm.shipping import with_library
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import fits_broadcast, lookup
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -34,6 +34,15 @@ def bytes_of(docs: DataFrame) -> DataFrame:
     return one_per_id(docs).select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ids a stored table lacks.
+
+    If those ids measure small enough to be broadcast, no text is shuffled.
+    """
+    docs, ids = one_per_id(docs), unwanted.select("doc_id")
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, docs.doc_id == ids.doc_id, "anti")
+
+
 def readable(column: str) -> Column:
     """A text that Python can decode: null is empty, and a broken byte is the replacement character."""
     return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(column)

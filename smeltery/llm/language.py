@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import binary_column, flat_bytes, offsets_of, owners, ranges, slices
-from smeltery.llm.documents import one_per_id, texts_of
+from smeltery.llm.documents import one_per_id, texts_of, without
 from smeltery.llm.lattice import PieceVocabulary
 from smeltery.llm.words import WordCache, distinct_values, split_words
 from smeltery.llm.workspace import Workspace, stored
@@ -69,9 +69,7 @@ class LanguageModel:
         if not self.languages:
             return one_per_id(docs).where(_has_letter())
         unsure = (F.col("score") < min_score) | (F.col("lang_pred") == UNDETERMINED)
-        rejected = self.predict(docs).where(unsure)
-        docs, rejected = one_per_id(docs), stored(rejected.select("doc_id"), "rejected")
-        return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")
+        return without(docs, stored(self.predict(docs).where(unsure), "rejected"))
 
 
 def train_language_model(docs: DataFrame, vocabulary_path: str, iterations: int = 2) -> LanguageModel:

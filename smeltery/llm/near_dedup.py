@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import changed, flat_lists, owners
-from smeltery.llm.documents import one_per_id, texts_of
+from smeltery.llm.documents import texts_of, without
 from smeltery.llm.shingles import banded_signatures, numbered_bags
 from smeltery.llm.workspace import Workspace, stored
 from smeltery.operators.components import connected_components
@@ -63,9 +63,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """The document with the least id of each class, with all its columns."""
-    later = near_duplicate_classes(docs, threshold, words).where("doc_id != class_id")
-    docs = one_per_id(docs)
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "anti")
+    return without(docs, near_duplicate_classes(docs, threshold, words).where("doc_id != class_id"))
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
