@@ -1,4 +1,4 @@
-"""Strict reading of one CSV line.
+"""Strict reading of CSV text.
 
 Spark's CSV reader repairs stray quotes and accepts near-miss times, so it cannot say why a line is
 bad. These expressions accept only fields that are free of quotes, or wholly quoted with inner quotes
@@ -7,10 +7,13 @@ doubled. The patterns never backtrack, so their cost is linear in the length of
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_LOOSE_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -20,16 +23,29 @@ NUMERIC_TYPES = ("int", "bigint", "double")
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def is_well_quoted(line: Column) -> Column:
-    """Whether each field of a line is free of quotes or wholly quoted."""
-    return line.rlike(_LINE)
+def split_fields(line: Column, stray_quotes: bool = False) -> Column:
+    """The fields of a line without their quotes, or null if its quoting is broken.
 
+    With ``stray_quotes``, a quote is an ordinary character in a field that doesn't start with one.
+    """
+    field = _LOOSE_FIELD if stray_quotes else _FIELD
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ",", -1))
+        .when(_consists_of(line, _SIMPLE_FIELD), F.split(F.replace(line, F.lit('"')), ",", -1))
+        .when(_consists_of(line, field), F.transform(quoted_fields, _unquote))
+    )
+
+
+def split_records(text: Column, width: Column) -> Column:
+    """The well-quoted records of ``width`` fields in a whole file, and singly the lines that start none."""
+    field = rf'(?:{_QUOTED}|[^",\n]*+)'
+    record = F.format_string(rf"({field}(?:,{field}){{%d}}\r?+|[^\n]*+)(?:\n|\z)", width - 1)
+    return F.regexp_extract_all(text, record, 1)
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line without their quotes, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    plain = F.when(~line.contains('"'), F.split(line, ",", -1))
-    return plain.when(is_well_quoted(line), F.transform(quoted_fields, _unquote))
+
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"\A{field}(?:,{field})*+\z")
 
 
 def _unquote(field: Column) -> Column:
@@ -37,14 +53,33 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line might leave a quoted field open, or close one that it has not opened."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def without_return(line: Column) -> Column:
+    """A line without the carriage return that may be left of its line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def empty_as_null(text: Column) -> Column:
     """Null in place of empty text."""
     return F.when(text != "", text)
 
 
-def strict_time(text: Column) -> Column:
-    """The wall-clock time written exactly ``yyyy-MM-dd HH:mm:ss``, or null if there is no such time."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+def strict_time(text: Column, fractions: bool = False) -> Column:
+    """The wall-clock time written exactly ``yyyy-MM-dd HH:mm:ss``, or null if there is no such time.
+
+    With ``fractions``, up to six decimals may follow.
+    """
+    layout = _TIME + (r"(?:\.[0-9]{1,6})?\z" if fractions else r"\z")
+    return F.when(text.rlike(layout), text.try_cast("timestamp_ntz"))
+
+
+def typed(text: Column, data_type: DataType, fractions: bool = False) -> Column:
+    """The value that a field's text stands for, or null if it is none of this type."""
+    return strict_time(text, fractions) if data_type == TimestampNTZType() else text.try_cast(data_type)
 
 
 def fitting_types(text: Column) -> Column:
@@ -69,6 +104,17 @@ def narrowest_type(types: Column) -> Column:
     return F.coalesce(*candidates, F.lit("string"))
 
 
+def lossless_type(text: Column) -> Column:
+    """Aggregate texts to the name of the narrowest type that holds them all and drops no leading zero."""
+    padded_number = text.rlike(r"\A-?0[0-9]++(?:\.|\z)")
+    return narrowest_type(F.bit_and(F.when(padded_number, _bits()).otherwise(fitting_types(text))))
+
+
+def type_named(name: str) -> DataType:
+    """The type that an inferred name stands for."""
+    return TimestampNTZType() if name == "timestamp" else DataType.fromDDL(name)
+
+
 def has_leading_zero(text: Column) -> Column:
     """Whether reading the text as a number would drop a zero from its start."""
     return text.rlike(r"\A0[0-9]")

@@ -17,7 +17,15 @@ from smeltery.jobs.result import SKIPPED, JobResult
 from smeltery.operators.joins import lookup
 from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PURCHASE_DATE, PURCHASE_TIME, START_DAY, Source
 from smeltery.sources.csv_lines import parse_lines
-from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE, SOURCE_FILE_TIME, Landing, well_formed
+from smeltery.sources.landing import (
+    BAD_HEADER,
+    MALFORMED_RECORD,
+    SOURCE_FILE,
+    SOURCE_FILE_TIME,
+    Landing,
+    in_newest_export,
+    well_formed,
+)
 from smeltery.star import with_purchase_date
 from smeltery.tables.commits import Commit
 from smeltery.tables.lake import ORDER_LINES, Lake
@@ -49,8 +57,8 @@ def ingest_orders(lake: Lake, landing: Landing, wanted_days: Column, append: boo
 
 def with_quarantine_reason(records: DataFrame) -> DataFrame:
     """Add why an order record cannot be loaded, or null if it can."""
-    reason = first_reason(malformed=F.isnotnull(MALFORMED_RECORD), no_purchase_time=F.isnull(PURCHASE_TIME))
-    return records.withColumn(REASON, reason)
+    undated = first_reason(no_purchase_time=F.isnull(PURCHASE_TIME))
+    return records.withColumn(REASON, F.coalesce(_misfit(), undated))
 
 
 def store_orders(lake: Lake, orders: DataFrame, append: bool = False) -> JobResult:
@@ -67,7 +75,10 @@ def as_bronze_orders(orders: DataFrame) -> DataFrame:
 def ingest_full_load(
     lake: Lake, landing: Landing, source_name: str, table_name: str | None = None
 ) -> JobResult:
-    """Replace a bronze table, by default the one named like the source, with the source's files."""
+    """Replace a bronze table, by default the one named like the source, with the source's newest export.
+
+    Older exports in the same folder are passed over, even if no record of the newest one fits.
+    """
     source = landing.source(source_name)
     name = table_name or source_name
     records = landing.records(source)
@@ -75,10 +86,10 @@ def ingest_full_load(
     # The files are parsed a second time only if the load met a record that doesn't fit.
     seen = Observation()
     checked = records.observe(seen, F.count(MALFORMED_RECORD).alias("malformed"))
-    result = store_full_load(lake, name, well_formed(checked, source))
+    result = store_full_load(lake, name, well_formed(checked.where(in_newest_export(records)), source))
     if not seen.get["malformed"]:
         return result
-    malformed = records.where(F.isnotnull(MALFORMED_RECORD)).withColumn(REASON, F.lit("malformed"))
+    malformed = records.where(F.isnotnull(MALFORMED_RECORD)).withColumn(REASON, _misfit())
     return replace(result, quarantined_rows=_quarantine(lake.quarantine(name), malformed, source))
 
 
@@ -87,15 +98,18 @@ def store_full_load(lake: Lake, table_name: str, rows: DataFrame) -> JobResult:
     return _unless_empty(lake.bronze(table_name).overwrite, stamp(rows))
 
 
-def ingest_order_lines(lake: Lake, lines: DataFrame) -> tuple[JobResult, dict[str, int]]:
+def ingest_order_lines(
+    lake: Lake, lines: DataFrame, by_name: bool = False
+) -> tuple[JobResult, dict[str, int]]:
     """Load damaged order files line by line, and count the quarantined lines per reason.
 
     Every data line ends up in either the bronze or the quarantine table ``order_lines``, with its file
-    and line number. Both tables show the latest load.
+    and line number. Both tables show the latest load. ``by_name`` also accepts files that reorder or add
+    columns, and keeps the added ones.
     """
     schema = StructType([field for field in ORDERS.schema if field.name != LANDED_AT])
     reason = F.coalesce(REASON, first_reason(no_purchase_time=F.isnull(PURCHASE_TIME)))
-    parsed = parse_lines(lines, schema).withColumn(REASON, reason)
+    parsed = parse_lines(lines, schema, by_name).withColumn(REASON, reason)
     parsed = parsed.withColumn("line", F.when(F.isnotnull(REASON), F.col("line")))
 
     bronze, quarantine = lake.bronze(ORDER_LINES), lake.quarantine(ORDER_LINES)
@@ -114,6 +128,10 @@ def stamp(rows: DataFrame) -> DataFrame:
     return rows if INGESTED_AT in rows.columns else rows.withColumn(INGESTED_AT, F.current_timestamp())
 
 
+def _misfit() -> Column:
+    return first_reason(bad_header=F.col(BAD_HEADER), malformed=F.isnotnull(MALFORMED_RECORD))
+
+
 def _unless_empty(write: Callable[..., Commit], rows: DataFrame) -> JobResult:
     try:
         return JobResult.of(write(rows, allow_empty=False))

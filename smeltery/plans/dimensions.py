@@ -7,9 +7,10 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from smeltery.errors import SmelteryError
+from smeltery.errors import EmptyInputError, SmelteryError
 from smeltery.functions.days import Day, parse_day
 from smeltery.jobs.bronze import ingest_full_load
+from smeltery.jobs.result import SKIPPED
 from smeltery.jobs.silver import cleanse_full_load
 from smeltery.operators.dedup import has_keys
 from smeltery.plans.run_log import DIMENSIONS, FAILURE, SUCCESS, RunLog
@@ -52,7 +53,8 @@ def refresh_dimensions(lake: Lake, landing: Landing, day: Day) -> list[TableRefr
 def _refresh_table(lake: Lake, landing: Landing, source: Source) -> TableRefresh:
     report = TableRefresh(source.name)
     try:
-        ingest_full_load(lake, landing, source.name)
+        if ingest_full_load(lake, landing, source.name).outcome == SKIPPED:
+            raise EmptyInputError(f"the newest export of {source.name} has no record that fits")
         bronze = lake.bronze(source.name)
         rows = bronze.read()
         report.bronze_rows = bronze.snapshot().table_rows

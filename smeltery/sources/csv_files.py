@@ -2,42 +2,48 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from smeltery.errors import SchemaMismatchError, SourceNotFoundError
+from smeltery.errors import SourceNotFoundError
 from smeltery.functions.csv_text import (
-    NUMERIC_TYPES,
-    fitting_types,
-    has_leading_zero,
-    narrowest_type,
+    empty_as_null,
+    has_odd_quotes,
+    lossless_type,
     split_fields,
+    split_records,
+    type_named,
+    typed,
+    without_return,
 )
-from smeltery.functions.rows import quoted
+from smeltery.functions.rows import all_of, quoted
+from smeltery.operators.joins import lookup
 from smeltery.schemas import LANDED_AT, SOURCES, Source
-from smeltery.sources.csv_lines import read_lines
-from smeltery.sources.csv_records import is_fragment, join_broken_lines
-from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE, SOURCE_FILE_TIME, no_records, provenance
+from smeltery.sources.csv_lines import number_lines, read_pieces
+from smeltery.sources.csv_records import join_broken_lines
+from smeltery.sources.landing import (
+    BAD_HEADER,
+    MALFORMED_RECORD,
+    SOURCE_FILE,
+    SOURCE_FILE_TIME,
+    provenance,
+    well_formed,
+)
 from smeltery.tables.folders import Folder
-
-# The largest file that is left to a single task.
-WHOLE_FILE_BYTES = 1 << 30
-
-# Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
-_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-    "columnNameOfCorruptRecord": MALFORMED_RECORD,
-}
+from smeltery.tables.scratch import materialize
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files that ``CsvLanding`` reads back unchanged, but for empty text."""
-    rows.write.options(**_DIALECT, header=True, quoteAll=True).csv(path)
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(
+        path,
+        header=True,
+        quoteAll=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 class CsvLanding:
@@ -45,8 +51,9 @@ class CsvLanding:
 
     ``files`` names the file or folder of any source that lands under a different name.
 
-    A large file is always shared among many tasks. ``multiline=False`` promises that no field holds a
-    line break, which saves the passes that find out where its records begin.
+    Files of all sizes are read by the same rule, and a large one is shared among many tasks. Inner quotes
+    are doubled, a backslash is an ordinary character, and nothing is trimmed. A quoted field may hold line
+    breaks, unless ``multiline=False`` says that every line is a record of its own.
     """
 
     def __init__(
@@ -66,117 +73,106 @@ class CsvLanding:
         """The declared source of that name or, for any other name, one inferred from its files."""
         if not name:
             raise ValueError("a source name is required")
-        return SOURCES.get(name) or Source(name, (), self._infer_schema(self._entry_of(name)))
+        return SOURCES.get(name) or Source(name, (), self._infer_schema(name))
 
     def records(self, source: Source) -> DataFrame:
         """Parse the files against the source's schema. Empty text is null.
 
-        Files without a ``landed_at`` column landed when they were last written. A header that differs
-        from the schema in any other way fails the read, rather than filling the wrong columns.
+        Each file's columns are taken by the names in its own header, and added ones are ignored. All records
+        of a file that lacks a column, or repeats one, are malformed. Files without a ``landed_at`` column
+        landed when they were last written. Empty lines and repeats of the header are no records.
         """
-        entry = self._entry_of(source.name)
-        header = self._header(entry)
-        if not header:
-            return no_records(self._spark, source)
-        return _with_landing_time(self._parse(entry, _columns_in_files(source, header)))
+        texts, headers = self._read(source.name)
+        return _parse(lookup(texts, _with_places(headers, source), "file_name"), source)
 
     def stream(self, source: Source) -> DataFrame:
-        """Like ``records``, as files appear in the source's folder.
-
-        The files that are already there tell whether to expect a ``landed_at`` column.
-        """
-        entry = self._entry_of(source.name)
-        columns = _columns_in_files(source, self._header(entry))
-        return _with_landing_time(self._parse_with(self._spark.readStream, entry, columns))
-
-    def _entry_of(self, source_name: str) -> str:
-        """The name of a source's file or folder."""
+        """Like ``records``, as files appear in the source's folder. A file must fit a task's memory."""
+        text = F.ltrim(F.col("value"), F.lit("\N{BYTE ORDER MARK}"))
+        files = self._spark.readStream.text(self._path_of(source.name), wholetext=True)
+        files = files.select(text.alias("text"), *provenance()).withColumnRenamed(SOURCE_FILE, "file_name")
+        files = _with_places(_with_names(files, F.substring_index("text", "\n", 1)), source)
+        texts = split_records(F.col("text"), F.col("width")) if self._multiline else F.split("text", "\n")
+        return _parse(files.withColumn("line", F.explode(texts)), source)
+
+    def _path_of(self, source_name: str) -> str:
         name = self._files.get(source_name, source_name)
         for entry in (f"{name}.csv", name):
             if self._folder.has(entry):
-                return entry
+                return self._folder.path_of(entry)
         raise SourceNotFoundError(f"{self._folder.path} has neither {name}.csv nor {name}")
 
-    def _header(self, entry: str) -> list[str]:
-        if not self._largest_file(entry):
-            return []
-        return self._spark.read.options(**_DIALECT, header=True).csv(self._folder.path_of(entry)).columns
-
-    def _largest_file(self, entry: str) -> int:
-        size = self._folder.file_size(entry)
-        # Like Spark, this passes over names that start with a dot or an underscore.
-        return max(self._folder.sizes(entry, "[!._]*").values(), default=0) if size is None else size
-
-    def _parse(self, entry: str, columns: StructType) -> DataFrame:
-        if self._multiline and self._largest_file(entry) > WHOLE_FILE_BYTES:
-            lines = read_lines(self._spark, self._folder.path_of(entry), line_end="\n", extras=provenance())
-            return _parse_lines(lines, columns)
-        return self._parse_with(self._spark.read, entry, columns)
-
-    def _parse_with(
-        self, reader: DataFrameReader | DataStreamReader, entry: str, columns: StructType
-    ) -> DataFrame:
-        return (
-            reader.schema(_with_malformed_record(columns))
-            .options(**_DIALECT, header=True, enforceSchema=False, multiLine=self._multiline)
-            .csv(self._folder.path_of(entry))
-            .select("*", *provenance())
+    def _read(self, source_name: str) -> tuple[DataFrame, DataFrame]:
+        """The text of each record and the header of each file. Lines are numbered only if some are broken."""
+        lines = read_pieces(self._spark, self._path_of(source_name), "\n", provenance()[1:])
+        first_line = F.min_by("line", F.when(F.col("piece_start") == 0, F.col("serial")))
+        files = lines.groupBy("file_name").agg(
+            first_line.alias("first_line"), F.count_if(has_odd_quotes(F.col("line"))).alias("fragments")
         )
-
-    def _infer_schema(self, entry: str) -> StructType:
-        """The narrowest types that fit all values. A column with leading zeros stays text."""
-        header, schema = self._header(entry), StructType()
-        names = [name for name in header if name != LANDED_AT]
-        findings = [
-            F.struct(narrowest_type(F.bit_and(fitting_types(value))), F.bool_or(has_leading_zero(value)))
-            for value in map(F.col, quoted(names))
-        ]
-        if findings:
-            text = self._parse(entry, StructType([StructField(name, StringType()) for name in header]))
-            for name, (kind, has_zeros) in zip(names, text.agg(*findings).first()):
-                schema.add(name, _lossless_type(kind, has_zeros))
+        files = files.observe(seen := Observation(), F.count_if(F.col("fragments") > 1).alias("broken"))
+        headers = materialize(_with_names(files, F.col("first_line")), "headers")
+        if self._multiline and seen.get["broken"]:
+            lines = join_broken_lines(number_lines(lines), headers.select("file_name", "width"))
+        return lines, headers
+
+    def _infer_schema(self, source_name: str) -> StructType:
+        """The columns of the commonest header, each with the narrowest type that loses none of its values."""
+        texts, headers = self._read(source_name)
+        usual = headers.groupBy("names").count().orderBy(F.desc("count"), "names").first()
+        names = [name for name in dict.fromkeys(usual.names if usual else ()) if name not in ("", LANDED_AT)]
+        schema = StructType([StructField(name, type_named("string")) for name in names])
+        if names:
+            as_text = Source(source_name, (), schema)
+            records = _parse(lookup(texts, _with_places(headers, as_text), "file_name"), as_text)
+            kinds = well_formed(records, as_text).agg(*map(lossless_type, map(F.col, quoted(names)))).first()
+            schema = StructType([StructField(name, type_named(kind)) for name, kind in zip(names, kinds)])
         return schema.add(LANDED_AT, TimestampNTZType())
 
 
-def _parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
-    """What Spark's reader makes of whole files, from their numbered lines."""
-    line, is_header = F.col("line"), F.col("line_no") == 1
-    names = split_fields(F.rtrim(line, F.lit("\r")))
-    misfit = lines.where(is_header & ~names.eqNullSafe(F.lit(columns.names))).first()
-    if misfit:
-        raise SchemaMismatchError(f"the header does not conform to the schema in {misfit.file_name}")
-
-    fields = F.from_csv(line, _with_malformed_record(columns).toDDL(), _DIALECT)
-    malformed = F.when(is_fragment(line), line).otherwise(F.col(f"fields.{MALFORMED_RECORD}"))
-    return (
-        join_broken_lines(lines.where(~is_header))
-        .where(line != "")
-        # As a generator, the parser runs once for each record instead of once for each filter on its fields.
-        .withColumn("fields", F.explode(F.array(fields)))
-        .select(
-            *(f"fields.{name}" for name in quoted(columns.names)),
-            malformed.alias(MALFORMED_RECORD),
-            SOURCE_FILE,
-            SOURCE_FILE_TIME,
-        )
-    )
-
-
-def _lossless_type(kind: str, has_leading_zeros: bool) -> DataType:
-    if kind in NUMERIC_TYPES and has_leading_zeros:
-        return StringType()
-    return TimestampNTZType() if kind == "timestamp" else DataType.fromDDL(kind)
+def _with_names(files: DataFrame, first_line: Column) -> DataFrame:
+    names = F.coalesce(split_fields(F.col("header")), F.array("header"))
+    files = files.withColumn("header", without_return(first_line)).withColumn("names", names)
+    return files.withColumn("width", F.size("names"))
 
 
-def _columns_in_files(source: Source, header: list[str]) -> StructType:
-    return StructType([field for field in source.schema if field.name != LANDED_AT or LANDED_AT in header])
+def _with_places(headers: DataFrame, source: Source) -> DataFrame:
+    """Add where a file has each of the source's columns, or -1, and whether its header doesn't fit."""
+    names = F.col("names")
+    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in source.schema.names))
+    fits = all_of(
+        (F.col("width") - F.size(F.array_remove(names, name))).between(int(name != LANDED_AT), 1)
+        for name in source.schema.names
+    )
+    return headers.withColumns({"places": places, BAD_HEADER: ~fits})
 
 
-def _with_malformed_record(columns: StructType) -> StructType:
-    return StructType([*columns, StructField(MALFORMED_RECORD, StringType())])
+def _parse(texts: DataFrame, source: Source) -> DataFrame:
+    line, fields, values = F.col("line"), F.col("fields"), F.col("values")
+    complete = ~F.col(BAD_HEADER) & F.array_size(fields).eqNullSafe(F.col("width"))
+    places = [F.col("places")[at] for at in range(len(source.schema))]
+    given = [empty_as_null(F.get(fields, place)) for place in places]
 
+    def value(field: StructField, place: Column, text: Column) -> Column:
+        parsed = typed(text, field.dataType, fractions=True)
+        if field.name == LANDED_AT:
+            # In a record of the wrong shape, another time may have slipped into this place.
+            file_time = F.col(SOURCE_FILE_TIME).cast("timestamp_ntz")
+            parsed = F.when(complete, F.when(place < 0, file_time).otherwise(parsed))
+        return parsed.alias(field.name)
 
-def _with_landing_time(records: DataFrame) -> DataFrame:
-    if LANDED_AT in records.columns:
-        return records
-    return records.withColumn(LANDED_AT, F.col(SOURCE_FILE_TIME).cast("timestamp_ntz"))
+    names = source.schema.names
+    converts = all_of(text.isNull() | values[name].isNotNull() for text, name in zip(given, names))
+    return (
+        texts.withColumn("line", without_return(line))
+        .where((line != "") & (line != F.col("header")))
+        .withColumn("fields", split_fields(line, stray_quotes=True))
+        .withColumn("values", F.struct(*map(value, source.schema, places, given)))
+        .select(
+            "values.*",
+            F.when(~(complete & converts), line).alias(MALFORMED_RECORD),
+            BAD_HEADER,
+            F.col("file_name").alias(SOURCE_FILE),
+            SOURCE_FILE_TIME,
+        )
+        # No filter is pushed below a generator, where each would parse the record once more.
+        .select(F.inline(F.array(F.struct("*"))))
+    )

@@ -4,11 +4,12 @@ Every function works on rows of ``file_name``, ``line_no`` and ``line``. Line 1
 lines are skipped, and no record spans lines. The lines of a large file are spread over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from smeltery.functions.csv_text import (
     NUMERIC_TYPES,
@@ -17,31 +18,42 @@ from smeltery.functions.csv_text import (
     has_leading_zero,
     narrowest_type,
     split_fields,
-    strict_time,
+    typed,
 )
 from smeltery.functions.rows import first_reason
 from smeltery.operators.joins import lookup
 from smeltery.tables.scratch import materialize
 
+ADDED_COLUMNS = "added_columns"
 
-def read_lines(
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Number the lines of the text files at ``path``."""
+    return number_lines(read_pieces(spark, path))
+
+
+def read_pieces(
     spark: SparkSession, path: str, line_end: str | None = None, extras: Sequence[Column] = ()
 ) -> DataFrame:
-    """Number the lines of the text files at ``path``. ``extras`` may add metadata of their files.
+    """Lines with a ``serial`` that runs through the piece of a file that starts at ``piece_start``.
 
-    A task numbers the lines of its piece of a file consecutively. Adding the lengths of the pieces
-    before it gives the place in the file, so no file has to pass through one task.
+    ``extras`` may add metadata of their files.
     """
-    piece = ["file_name", "piece_start"]
-    lines = spark.read.text(path, lineSep=line_end).select(
+    return spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("piece_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
         *extras,
     )
-    lines = materialize(lines, "lines")
 
+
+def number_lines(pieces: DataFrame) -> DataFrame:
+    """Turn each ``serial`` into a ``line_no`` by adding the lengths of the pieces before it.
+
+    So no file has to pass through one task.
+    """
+    piece, lines = ["file_name", "piece_start"], materialize(pieces, "lines")
     lines_through_piece = F.sum("length").over(Window.partitionBy("file_name").orderBy("piece_start"))
     shifts = (
         lines.groupBy(*piece)
@@ -56,19 +68,47 @@ def read_lines(
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Check every data line against ``schema``, and add its typed fields and a ``reason``.
+def split_lines(lines: DataFrame, header_fits: Callable[[Column], Column]) -> DataFrame:
+    """Every data line with its header's ``names``, its own ``fields`` and a ``reason``.
 
-    The reason is null for a good line. Otherwise it is the first that applies of ``bad_header``,
-    ``bad_quoting``, ``field_count``, ``bad_timestamp`` and ``bad_value``, and the fields mean nothing.
+    The reason is the first that applies of ``bad_header``, ``bad_quoting`` and ``field_count``, or null.
     """
     data_lines = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    texts = {field.name: empty_as_null(F.get("_fields", place)) for place, field in enumerate(schema)}
-    parsed = (
-        lookup(data_lines, _headers(lines), "file_name")
-        .withColumn("_fields", split_fields(F.col("line")))
-        .withColumns({field.name: _typed(texts[field.name], field) for field in schema})
+    headers = header_names(lines).withColumn("fits", header_fits(F.col("names")))
+    reason = first_reason(
+        bad_header=~F.col("fits").eqNullSafe(True),
+        bad_quoting=F.isnull("fields"),
+        field_count=F.size("fields") != F.size("names"),
     )
+    split = lookup(data_lines, headers, "file_name").withColumn("fields", split_fields(F.col("line")))
+    return split.withColumn("reason", reason).drop("fits")
+
+
+def holds_columns(wanted: Sequence[str], names: Column) -> Column:
+    """Whether a header has all the wanted names, in any order among any others, and repeats none."""
+    complete = F.size(F.array_except(F.lit(list(wanted)), names)) == 0
+    return complete & (F.size(F.array_distinct(names)) == F.size(names))
+
+
+def field_named(name: str) -> Column:
+    """The text that a line from ``split_lines`` has in a column, or null if it has none."""
+    return empty_as_null(F.get("fields", F.array_position("names", name).cast("int") - 1))
+
+
+def parse_lines(lines: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
+    """Check every data line against ``schema``, and add its typed fields and a ``reason``.
+
+    The reason is null for a good line. Otherwise it is one from ``split_lines``, ``bad_timestamp`` or
+    ``bad_value``, and the fields mean nothing. A header must be exactly the schema's, unless ``by_name``
+    lets it have other columns too, in any order. The texts of those are kept in the map ``added_columns``.
+    """
+    declared = F.lit(schema.names)
+    split = split_lines(lines, partial(holds_columns, schema.names) if by_name else declared.eqNullSafe)
+    texts = {
+        name: field_named(name) if by_name else empty_as_null(F.get("fields", place))
+        for place, name in enumerate(schema.names)
+    }
+    parsed = split.withColumns({field.name: typed(texts[field.name], field.dataType) for field in schema})
 
     bad_timestamp = bad_value = F.lit(False)
     for field in schema:
@@ -78,14 +118,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         elif field.dataType != StringType():
             bad_value |= lost
 
-    reason = first_reason(
-        bad_header=~F.col("_header").eqNullSafe(",".join(schema.names)),
-        bad_quoting=F.isnull("_fields"),
-        field_count=F.size("_fields") != len(schema),
-        bad_timestamp=bad_timestamp,
-        bad_value=bad_value,
-    )
-    return parsed.select("file_name", "line_no", "line", *schema.names, reason.alias("reason"))
+    cells = F.when(F.isnull("reason"), F.map_from_arrays("names", "fields"))
+    added = F.map_filter(cells, lambda name, text: ~F.array_contains(declared, name) & (text != ""))
+    reason = F.coalesce("reason", first_reason(bad_timestamp=bad_timestamp, bad_value=bad_value))
+    extras = [added.alias(ADDED_COLUMNS)] if by_name else []
+    return parsed.select("file_name", "line_no", "line", *schema.names, *extras, reason.alias("reason"))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -93,7 +130,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     ``loses_zeros`` warns of a numeric type that would drop leading zeros, as from a zip code.
     """
-    headers = _headers(lines).select("file_name", F.split("_header", ",", -1).alias("names"))
+    headers = header_names(lines)
     data_lines = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     widths = headers.select("file_name", F.size("names").alias("width"))
 
@@ -128,11 +165,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Written out first, so that Spark knows when they are few and then doesn't shuffle the lines."""
-    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
-    return materialize(headers, "headers")
-
+def header_names(lines: DataFrame) -> DataFrame:
+    """The column ``names`` of each file.
 
-def _typed(text: Column, field: StructField) -> Column:
-    return strict_time(text) if field.dataType == TimestampNTZType() else text.try_cast(field.dataType)
+    They are written out first, so that Spark knows when they are few and then doesn't shuffle the lines.
+    """
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.split("line", ",", -1).alias("names"))
+    return materialize(headers, "headers")

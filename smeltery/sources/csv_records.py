@@ -1,63 +1,82 @@
-"""The records of CSV files that are too large for one task, although their fields may hold line breaks.
+"""The records of CSV files whose fields hold line breaks, without reading any file in one task.
 
-Spark can split a file only at line ends. A record that spans lines has an odd number of quotes in its
-first line and in its last, and in none between. So such lines pair up in order, and just the lines
-from one of a pair to the other have to be brought together.
+A record that spans lines has an odd number of quotes in its first line and in its last, and in none
+between. So a line that opens a quote is joined to the next such line, provided that the result is well
+quoted and has as many fields as the header. Otherwise it stays alone, and costs no other line.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.csv_text import is_well_quoted
+from smeltery.functions.csv_text import has_odd_quotes, split_fields, without_return
+from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import rank_within
 from smeltery.tables.scratch import materialize
 
-# Quotes that are further apart than this many lines are taken for damage, not for one field.
-LONGEST_RECORD = 10_000
+# Lines are joined to spans by stretches of this many. The number doesn't affect the result.
+_STRETCH_LINES = 128
 
-_PLACE = ["file_name", "line_no"]
 
+def join_broken_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
+    """Turn numbered lines, split at line feeds only, into one ``line`` per record.
 
-def join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Turn numbered lines, split at line feeds only, into one ``line`` per record without its line end.
-
-    A record has the number of its first line. Lines that damaged quoting keeps from forming a record
-    are all returned as they are, so nothing is lost.
+    ``widths`` has the ``width`` of each ``file_name``. A record has the number of its first line. Lines
+    that are no part of a longer record are returned as they are, so nothing is lost.
     """
-    spanning = materialize(_lines_of_spans(lines), "spans")
-    of_file = [name for name in lines.columns if name not in ("line_no", "line")]
-
-    parts = F.col("parts")
-    record = F.struct(F.col("first").alias("line_no"), F.array_join(parts["line"], "\n").alias("line"))
-    records = F.when(is_well_quoted(_without_return(record["line"])), F.array(record)).otherwise(parts)
+    spans = _without_overlaps(materialize(_fitting(_candidates(lines), lines, widths), "spans"))
+    placed = _with_spans(lines, spans, "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     joined = (
-        lines.join(spanning, _PLACE)
-        .groupBy(*of_file, "first")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-        .select(*of_file, F.inline(records))
+        placed.where(F.isnotnull("first"))
+        .groupBy(*lines.drop("line_no", "line").columns, F.col("first").alias("line_no"))
+        .agg(text.alias("line"))
     )
-    single = lines.join(spanning, _PLACE, "left_anti")
-    return single.unionByName(joined).withColumn("line", _without_return(F.col("line")))
-
+    return placed.where(F.isnull("first")).select(lines.columns).unionByName(joined)
 
-def is_fragment(line: Column) -> Column:
-    """Whether a line leaves a quoted field open, or closes one that it has not opened."""
-    quote = F.lit('"')
-    has_odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, quote))) % 2 == 1
-    return has_odd_quotes & (is_well_quoted(F.concat(line, quote)) | is_well_quoted(F.concat(quote, line)))
 
-
-def _lines_of_spans(lines: DataFrame) -> DataFrame:
-    """The place of each line between a pair of fragments, with the number of the ``first`` of them."""
-    fragments = lines.where(is_fragment(_without_return(F.col("line")))).select(*_PLACE)
+def _candidates(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line numbers of every two successive lines with odd quotes."""
+    fragments = lines.where(has_odd_quotes(F.col("line"))).select("file_name", "line_no")
     return (
-        rank_within(materialize(fragments, "fragments"), "file_name", ["line_no"])
-        .groupBy("file_name", F.ceil(F.col("rank") / 2))
+        rank_within(fragments, "file_name", ["line_no"])
+        .select("file_name", "line_no", F.explode(F.array("rank", F.col("rank") - 1)).alias("pair"))
+        .groupBy("file_name", "pair")
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("first") < LONGEST_RECORD)
-        .select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"), "first")
+        .where("first < last")
+        .drop("pair")
     )
 
 
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+def _fitting(spans: DataFrame, lines: DataFrame, widths: DataFrame) -> DataFrame:
+    """The spans that make a record. Each line is judged where it is, with the quotes that others supply."""
+    before, after = (F.when(F.col("line_no") != F.col(end), '"') for end in ("first", "last"))
+    commas = F.array_size(split_fields(F.concat_ws("", before, without_return(F.col("line")), after))) - 1
+    judged = (
+        _with_spans(lines, spans, "inner")
+        .withColumn("commas", commas)
+        .groupBy(spans.columns)
+        .agg(F.when(F.count("commas") == F.count("*"), F.sum("commas") + 1).alias("width"))
+    )
+    return lookup(judged, widths, ["file_name", "width"], "semi").select(spans.columns)
+
+
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """A line that closes one record cannot open the next, so every second span of a chain goes."""
+    closed = spans.selectExpr("file_name", "last AS first")
+    chained = spans.join(closed, closed.columns, "semi")
+    if chained.isEmpty():
+        return spans
+    ends = spans.select("file_name", F.explode(F.array("first", "last")).alias("first")).distinct()
+    ranked = rank_within(spans, "file_name", ["first"]).withColumnRenamed("rank", "span")
+    # Along a chain, the ranks of the spans and those of their ends grow alike.
+    ranked = ranked.join(rank_within(ends, "file_name", ["first"]), ["file_name", "first"])
+    ranked = ranked.withColumn("chain", F.col("rank") - F.col("span"))
+    heads = ranked.groupBy("file_name", "chain").agg(F.min("span").alias("head"))
+    return lookup(ranked, heads, ["file_name", "chain"]).where("(span - head) % 2 = 0").select(spans.columns)
+
+
+def _with_spans(lines: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    stretches = f"explode(sequence(first DIV {_STRETCH_LINES}, last DIV {_STRETCH_LINES})) AS stretch"
+    same_stretch = F.expr(f"file_name = span_file AND line_no DIV {_STRETCH_LINES} = stretch")
+    spans = spans.selectExpr("file_name AS span_file", "first", "last", stretches)
+    return lines.join(spans, same_stretch & F.expr("line_no BETWEEN first AND last"), how)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.days import wall_clock
-from smeltery.schemas import LANDED_AT
+from smeltery.schemas import LANDED_AT, PURCHASE_TIME
 from smeltery.tables.scratch import materialize_by
 
 # Each delivery is a scan of all rows. Beyond this many, it pays to sort the rows into folders first.
@@ -49,3 +49,8 @@ def landed_before(moment: date | datetime) -> Column:
 def landed_after(moment: datetime | str | None) -> Column:
     """Whether a row is newer than a recorded landing time. Every row is, if none is recorded."""
     return F.lit(True) if moment is None else F.col(LANDED_AT) > wall_clock(moment)
+
+
+def landed_promptly() -> Column:
+    """Whether an order row landed at most one calendar day after its purchase day."""
+    return F.datediff(F.col(LANDED_AT).cast("date"), F.col(PURCHASE_TIME).cast("date")) <= 1

@@ -2,15 +2,15 @@
 
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from smeltery.functions.days import wall_clock
 from smeltery.functions.rows import quoted
-from smeltery.schemas import Source
-from smeltery.sources.inline import no_rows
+from smeltery.schemas import LANDED_AT, Source
 
 MALFORMED_RECORD = "_malformed_record"
+BAD_HEADER = "_bad_header"
 SOURCE_FILE = "_source_file"
 SOURCE_FILE_TIME = "_source_file_time"
 
@@ -22,9 +22,10 @@ class Landing(Protocol):
         """The source of that name."""
 
     def records(self, source: Source) -> DataFrame:
-        """Every landed record: the source's columns, ``MALFORMED_RECORD`` and the ``provenance`` columns.
+        """Every landed record: the source's columns, ``MALFORMED_RECORD``, ``BAD_HEADER`` and ``provenance``.
 
         ``MALFORMED_RECORD`` is the text of a record that doesn't fit the schema, and otherwise null.
+        ``BAD_HEADER`` tells whether the fault lies with its file's header.
         """
 
 
@@ -38,13 +39,20 @@ def provenance() -> list[Column]:
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Rows that were just read from typed files, as records of which none is malformed."""
-    return rows.select("*", F.lit(None).cast("string").alias(MALFORMED_RECORD), *provenance())
+    faults = F.lit(None).cast("string").alias(MALFORMED_RECORD), F.lit(False).alias(BAD_HEADER)
+    return rows.select("*", *faults, *provenance())
 
 
-def no_records(spark: SparkSession, source: Source) -> DataFrame:
-    """What ``Landing.records`` gives for files that hold nothing at all."""
-    added = f"{MALFORMED_RECORD} string, {SOURCE_FILE} string, {SOURCE_FILE_TIME} timestamp"
-    return no_rows(spark, StructType([*source.schema, *StructType.fromDDL(added)]))
+def in_newest_export(records: DataFrame) -> Column:
+    """Whether one of some records belongs to the export that landed last.
+
+    Files that don't say when they landed are one export, although their own times differ. A record without
+    a landing time cannot be shown to be older, and counts too.
+    """
+    landed_at = F.col(LANDED_AT)
+    by_file_time = landed_at == F.col(SOURCE_FILE_TIME).cast("timestamp_ntz")
+    newest, newest_file = records.agg(F.max(landed_at), F.max(F.when(by_file_time, landed_at))).first()
+    return landed_at.isNull() | (by_file_time if newest == newest_file else landed_at == wall_clock(newest))
 
 
 def well_formed(records: DataFrame, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.schemas import ORDER_ITEMS, ORDERS, STATUS_FEED, Source
+from smeltery.schemas import CSV_LINES, ORDER_ITEMS, ORDERS, STATUS_FEED, Source
 from smeltery.sources.inline import typed_rows
 
 
@@ -46,6 +46,11 @@ def feed(spark: SparkSession, *rows: tuple) -> DataFrame:
     return typed_rows(spark, rows, STATUS_FEED.schema)
 
 
+def csv_lines(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+    rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    return typed_rows(spark, rows, CSV_LINES)
+
+
 def land(folder: Path, source: Source, rows: Iterable[tuple | str], file: str | None = None) -> None:
     """Write a source's CSV file. A row that is given as text is written as it is."""
     lines = [

@@ -1,5 +1,6 @@
 """The damaged records here are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from smeltery.sources.inline import typed_rows
 from smeltery.sources.landing import MALFORMED_RECORD
 from smeltery.tables.lake import ORDER_LINES
 from tests.archives import ORDER_HEADER
-from tests.builders import customer, item, land, order
+from tests.builders import csv_lines, customer, item, land, order
 from tests.comparing import rows_of
 
 TWO_DAYS = [order("o1", "2017-05-01 00:00"), order(None, "2017-05-01 23:59:59"), order("o3", "2017-05-02")]
@@ -91,3 +92,34 @@ def test_every_data_line_is_either_loaded_or_counted_by_its_reason(spark, lake):
 
     assert ingest_order_lines(lake, rows.limit(0)) == (JobResult(SKIPPED), {})
     assert rows_of(lake.bronze(ORDER_LINES).read(), "line_no", "order_id") == [(2, "o1")]
+
+
+def test_a_full_load_takes_only_the_newest_export_even_if_that_is_unfit(lake, inbox, landing):
+    land(inbox, ORDER_ITEMS, [item("deleted"), item("o1")], file="order_items/june.csv")
+    land(inbox, ORDER_ITEMS, [item("o1", landed="2017-07-01")], file="order_items/july.csv")
+    ingest_full_load(lake, landing, "order_items")
+    land(inbox, ORDER_ITEMS, [item("o2", price="cheap", landed="2017-08-01")], file="order_items/august.csv")
+    assert ingest_full_load(lake, landing, "order_items") == JobResult(SKIPPED, quarantined_rows=1)
+    assert rows_of(lake.bronze("order_items").read(), "order_id") == [("o1",)]
+
+
+def test_files_without_a_landing_time_are_one_export(lake, inbox, landing):
+    (inbox / "sellers").mkdir()
+    for number in (1, 2):
+        (inbox / "sellers" / f"{number}.csv").write_text(f"id\n{number}\n")
+        os.utime(inbox / "sellers" / f"{number}.csv", (0, number * 86_400))
+    assert ingest_full_load(lake, landing, "sellers").rows == 2
+
+
+def test_a_file_with_a_bad_header_stops_no_load(lake, inbox, landing):
+    land(inbox, ORDERS, TWO_DAYS, file="orders/may.csv")
+    (inbox / "orders" / "june.csv").write_text("order_id,customer\no9,c9\n")
+    assert ingest_orders_day(lake, landing) == JobResult(WRITTEN, rows=2, version=0, quarantined_rows=1)
+    assert rows_of(lake.quarantine("orders").read(), "reason") == [("bad_header",)]
+
+
+def test_lines_can_be_read_by_name_and_keep_added_columns(spark, lake):
+    header = ",".join(["via", *reversed(ORDER_HEADER.split(",")), "note"])
+    files = {"a.csv": [header, "web,,,,,2017-05-01 10:00:00,created,c1,o1,"], "b.csv": [f"{header},via", "x"]}
+    assert ingest_order_lines(lake, csv_lines(spark, files), by_name=True)[1] == {"bad_header": 1}
+    assert rows_of(lake.bronze(ORDER_LINES).read(), "order_id", "added_columns") == [("o1", [("via", "web")])]

@@ -38,6 +38,17 @@ def test_a_failing_table_stops_no_other_but_leaves_the_day_undone(lake, inbox, l
     assert days_done(RunLog(lake).attempts(), DIMENSIONS) == []
 
 
+@pytest.mark.parametrize("second_export", [[], ["cut"]])
+def test_an_export_that_was_not_loaded_is_no_success(lake, inbox, landing, second_export):
+    land(inbox, ORDER_ITEMS, [item("o1")])
+    refresh_dimensions(lake, landing, DAY)
+    land(inbox, CUSTOMERS, second_export)
+    customers, *_ = refresh_dimensions(lake, landing, "2017-05-02")
+    assert (customers.bronze_rows, customers.silver_rows, customers.succeeded) == (0, 0, False)
+    assert lake.silver("customers").snapshot().version == 0
+    assert days_done(RunLog(lake).attempts(), DIMENSIONS) == [DAY]
+
+
 def test_gold_waits_for_both_flows_to_succeed_on_its_day(lake, inbox, landing):
     land(inbox, ORDER_ITEMS, [item("o1")])
     backfill_orders(lake, landing, DAY, "2017-05-02")

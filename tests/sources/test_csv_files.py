@@ -4,16 +4,14 @@ import math
 import os
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from smeltery import CsvLanding
 from smeltery.schemas import CUSTOMERS, LANDED_AT, ORDER_ITEMS
 from smeltery.session import setting
-from smeltery.sources import csv_files
 from smeltery.sources.csv_files import write_csv
 from smeltery.sources.inline import typed_rows
-from smeltery.sources.landing import MALFORMED_RECORD
+from smeltery.sources.landing import BAD_HEADER, MALFORMED_RECORD
 from tests.archives import ODD_TEXTS
 from tests.builders import customer, item, land
 from tests.comparing import rows_of, sort_rows
@@ -21,13 +19,6 @@ from tests.comparing import rows_of, sort_rows
 AWKWARD_TEXTS = ["a\r\nb", "a\rb", "\n", '"', '""', '\\"', "#1", "null", "\\N", "\t", "a\0b", "x" * 100_000]
 
 
-@pytest.fixture(autouse=True, params=["whole files", "split files"])
-def file_size(request, monkeypatch):
-    """Large files take another way through the reader, and must come out the same."""
-    if request.param == "split files":
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-
-
 def round_trip(spark, inbox, source, rows):
     write_csv(typed_rows(spark, rows, source.schema), str(inbox / source.name))
     records = CsvLanding(spark, inbox).records(source)
@@ -55,10 +46,19 @@ def test_a_record_that_does_not_fit_keeps_its_text(inbox, landing):
     assert [record[0] for record in records] == [None, *bad]
 
 
-def test_swapped_columns_fail_the_read_instead_of_filling_the_wrong_ones(inbox, landing):
-    (inbox / "customers.csv").write_text(",".join(reversed(CUSTOMERS.schema.names)) + "\n,a,b,c,d,e\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        landing.records(CUSTOMERS).collect()
+def test_each_file_is_read_by_its_own_header(inbox, landing):
+    land(inbox, CUSTOMERS, [customer("c1")], file="customers/usual.csv")
+    names = CUSTOMERS.schema.names
+    files = {
+        "reordered": [["note", *reversed(names)], ["x", *map(str, reversed(customer("c2")))]],
+        "lacking": [names[1:], "abcde"],
+        "repeating": [[*names, "customer_city"], "abcdefg"],
+    }
+    for name, lines in files.items():
+        (inbox / "customers" / f"{name}.csv").write_text("\n".join(map(",".join, lines)))
+    records = landing.records(CUSTOMERS)
+    assert rows_of(records.where(F.isnull(MALFORMED_RECORD)), *names) == [customer("c1"), customer("c2")]
+    assert rows_of(records.where(BAD_HEADER), MALFORMED_RECORD) == [("a,b,c,d,e",), ("a,b,c,d,e,f,g",)]
 
 
 def test_files_without_a_landing_time_landed_when_they_were_written(spark, inbox, landing):
@@ -74,10 +74,10 @@ def test_a_source_can_land_under_another_name(spark, inbox):
     assert rows_of(landing.records(CUSTOMERS), *CUSTOMERS.schema.names) == [customer("c1")]
 
 
-def test_one_large_file_is_split_over_many_tasks_if_no_field_breaks_lines(spark, inbox):
+def test_one_large_file_is_split_over_many_tasks(spark, inbox):
     land(inbox, CUSTOMERS, [customer(f"c{number}") for number in range(2000)])
     with setting(spark, "spark.sql.files.maxPartitionBytes", "16k"):
-        records = CsvLanding(spark, inbox, multiline=False).records(CUSTOMERS)
+        records = CsvLanding(spark, inbox).records(CUSTOMERS)
         tasks, customers = records.select(F.spark_partition_id().alias("task"), "customer_id").toArrow()
     assert len(set(tasks)) > 4
     assert len(set(customers)) == len(customers) == 2000

@@ -2,45 +2,82 @@
 
 import csv
 import random
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.schemas import CUSTOMERS
 from smeltery.session import setting
-from smeltery.sources import csv_files, csv_records
-from smeltery.sources.landing import MALFORMED_RECORD
+from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE
 from tests.comparing import rows_of, sort_rows
+from tests.functions.test_csv_text import split_by_hand
 
 COLUMNS = CUSTOMERS.schema.names[:-1]
 
 
 @pytest.fixture(autouse=True)
-def files_are_large(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+def files_are_split(spark, inbox):
+    (inbox / "customers").mkdir()
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
         yield
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_are_whole_again_wherever_the_file_was_split(inbox, landing, line_end):
+@pytest.fixture(params=["batch", "stream"])
+def read(request, spark, landing):
+    """A stream reads each file whole, and must find the same records."""
+
+    def streamed():
+        name, writer = f"records_{uuid4().hex}", landing.stream(CUSTOMERS).writeStream.format("memory")
+        writer.queryName(name).trigger(availableNow=True).start().awaitTermination()
+        return spark.table(name)
+
+    return streamed if request.param == "stream" else lambda: landing.records(CUSTOMERS)
+
+
+def land_lines(inbox, name, lines):
+    (inbox / "customers" / name).write_text("\n".join([",".join(COLUMNS), *lines]))
+
+
+def long_records_by_hand(lines):
+    odd = [number for number, line in enumerate(lines) if line.count('"') % 2]
+    while len(odd) > 1:
+        fields = split_by_hand("\n".join(lines[odd[0] : odd[1] + 1])) or []
+        if len(fields) == len(COLUMNS):
+            yield [field or None for field in fields]
+        odd = odd[2 if len(fields) == len(COLUMNS) else 1 :]
+
+
+def test_records_are_whole_again_wherever_the_file_was_split(inbox, read):
     chance = random.Random(1)
     texts = ["".join(chance.choices('a,"\n\r ', k=chance.randint(1, 6))) for _ in range(500)]
     rows = [chance.choices(texts, k=len(COLUMNS)) for _ in range(1000)]
-    rows.insert(500, ["across\nseveral\n\npieces" * 300, *"abcd"])
-    with open(inbox / "customers.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([COLUMNS, *rows])
+    rows.insert(500, ["across\nseveral\n\npieces" * 1200, *"abcd"])
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        with open(inbox / "customers" / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([COLUMNS, *rows])
+
+    assert rows_of(read(), MALFORMED_RECORD, *COLUMNS) == sort_rows([None, *row] for row in rows * 2)
+
 
-    expected = sort_rows([None, *row] for row in rows)
-    assert rows_of(landing.records(CUSTOMERS), MALFORMED_RECORD, *COLUMNS) == expected
+def test_a_quote_that_is_never_closed_swallows_no_good_line(inbox, read):
+    cut = 'c2,b,1,Varn,"Z'
+    land_lines(inbox, "a.csv", ['c1,b,1,5" disk,ZH', cut, "c3,b,1,Varn,ZH", 'c4,b,1,"Upper', 'Varn",ZH'])
+    land_lines(inbox, "b.csv", [cut, *["single,b,1,Varn,ZH"] * 1000])
+    land_lines(inbox, "c.csv", [cut, *['double,b,1,"Upper', 'Varn",ZH'] * 100])
+    land_lines(inbox, "d.csv", ['long,b,1,"', *["x,,,,"] * 11_000, '",ZH'])
 
+    records = read().groupBy(F.substring(SOURCE_FILE, -5, 1), "customer_id", MALFORMED_RECORD).count()
+    assert rows_of(records) == sort_rows(
+        [("a", "c1", None, 1), ("a", "c3", None, 1), ("a", "c4", None, 1)]
+        + [("b", "single", None, 1000), ("c", "double", None, 100), ("d", "long", None, 1)]
+        + [(file, None, cut, 1) for file in "abc"]
+    )
 
-@pytest.mark.parametrize("longest_record", [2, 100])
-def test_a_quote_that_is_never_closed_swallows_no_good_line(inbox, landing, monkeypatch, longest_record):
-    monkeypatch.setattr(csv_records, "LONGEST_RECORD", longest_record)
-    lines = ['c1,b,1,5" disk,ZH', 'c2,b,1,Varn,"Z', "c3,b,1,Varn,ZH", 'c4,b,1,"Upper', 'Varn",ZH']
-    (inbox / "customers.csv").write_text("\n".join([",".join(COLUMNS), *lines]))
 
-    records = landing.records(CUSTOMERS)
-    assert rows_of(records.where(F.isnull(MALFORMED_RECORD)), "customer_id") == [("c1",), ("c3",)]
-    assert records.where(F.isnotnull(MALFORMED_RECORD)).count() == 3
+def test_any_jumble_of_fragments_is_joined_as_by_reading_from_the_top(inbox, read):
+    kinds = ['a,b,"c', 'c",d,e', '",",",d,"', 'a,b,c,"', '"', '",e', "plain", '""', 'x","y', '"q",b,c,d,e']
+    lines = random.Random(1).choices(kinds, k=3000)
+    land_lines(inbox, "a.csv", lines)
+    long = read().where(F.isnull(MALFORMED_RECORD) & F.concat_ws("", *COLUMNS).contains("\n"))
+    assert rows_of(long, *COLUMNS) == sort_rows(long_records_by_hand(lines))
