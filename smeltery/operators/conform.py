@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from smeltery.errors import SchemaMismatchError
 from smeltery.functions.rows import quote, quoted
@@ -11,8 +11,8 @@ from smeltery.functions.rows import quote, quoted
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns by name, drop the extra ones and convert the values to the schema's types.
 
-    Raises ``SchemaMismatchError`` for a missing column or a value that doesn't convert. The values
-    are only examined, in a pass of their own, when a type differs.
+    Raises ``SchemaMismatchError`` for a missing column or a value that doesn't convert, or would lose
+    its fraction or time of day. The values are only examined, in a pass of their own, when a type differs.
     """
     given = dict(rows.dtypes)
     missing = [name for name in schema.names if name not in given]
@@ -35,7 +35,9 @@ def _refuse_unconvertible(rows: DataFrame, fields: list[StructField]) -> None:
     for field in fields:
         value = F.col(quote(field.name))
         prefix = F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds ")
-        lost = value.isNotNull() & _converted(field).isNull()
+        lost, given = value.isNotNull() & _converted(field).isNull(), rows.schema[field.name].dataType
+        if isinstance(field.dataType, IntegralType | DecimalType | DateType) and given != StringType():
+            lost |= _converted(field) != value
         complaints.append(F.when(lost, F.concat(prefix, value.cast("string"))))
     offender = rows.select(F.coalesce(*complaints).alias("complaint")).dropna().first()
     if offender is not None:

@@ -25,7 +25,7 @@ def write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str, file
     their number from the size of the data.
     """
     if int(files or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
-        files = _MAX_FILES
+        raise ValueError(f"a sorted folder holds at most {_MAX_FILES} files, one per shuffle partition")
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).parquet(path)
 

@@ -21,7 +21,11 @@ def test_a_missing_column_is_named(spark):
         conform(inline_rows(spark, [("a",)], ["name"]), SCHEMA)
 
 
-@pytest.mark.parametrize("weight", ["heavy", "", 2**31])
+@pytest.mark.parametrize("weight", ["heavy", "", 2**31, 1.9, "1.9"])
 def test_a_value_that_does_not_convert_is_refused(spark, weight):
     with pytest.raises(SchemaMismatchError, match="weight must be int"):
         conform(inline_rows(spark, [("a", weight)], ["name", "weight"]), SCHEMA)
+
+
+def test_a_number_without_a_fraction_is_a_whole_number(spark):
+    assert rows_of(conform(inline_rows(spark, [("a", 2.0)], ["name", "weight"]), SCHEMA)) == [("a", 2)]

@@ -43,3 +43,8 @@ def test_running_totals_run_on_across_files(spark):
     totals = with_running_total(rows, ["key"], "amount")
     expected = [(position, total, sum(amounts)) for position, total in enumerate(accumulate(amounts), 1)]
     assert rows_of(totals, "position", "running_total", "grand_total") == expected
+
+
+def test_more_files_than_can_be_ordered_by_name_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="at most 100000 files"):
+        write_sorted(spark.range(1), ["id"], str(tmp_path / "sorted"), files=100_001)
