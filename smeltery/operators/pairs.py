@@ -9,7 +9,8 @@ and Nishizeki, "Arboricity and subgraph listing algorithms" (1985):
 * The remaining members of a large group are followed to their other groups instead. Two of them are
   paired only if they meet there again, that is, only if the pair belongs to the result.
 
-Either way a membership costs the smaller of its group's size and its member's frequency.
+That second way finds a pair once for every other group that has it. So its cost is counted first, and a
+group that overlaps many others, such as a repeated bulk order, is paired directly after all.
 """
 
 from collections.abc import Sequence
@@ -26,11 +27,12 @@ MEMBERS_PER_BLOCK = 1024
 
 
 def repeated_pairs(
-    memberships: DataFrame, group: str, member: str, small_group: int = SMALL_GROUP
+    memberships: DataFrame, group: str, member: str, small_group: int = SMALL_GROUP, min_percent: int = 0
 ) -> DataFrame:
     """Pairs ``a < b`` that share two or more groups, from distinct, non-null (group, member) rows.
 
-    ``shared`` counts the groups that hold both, ``groups_a`` and ``groups_b`` those that hold each.
+    ``shared`` counts the groups that hold both, ``groups_a`` and ``groups_b`` those that hold each. Only
+    pairs that share at least ``min_percent`` of each one's groups are returned.
     """
     links = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
     frequencies = links.groupBy("member").agg(F.count("*").alias("groups")).where(F.col("groups") > 1)
@@ -38,21 +40,19 @@ def repeated_pairs(
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     direct = F.col("size") <= F.greatest(F.col("groups"), F.lit(small_group))
     links = materialize(lookup(links, sizes, "group", "inner").withColumn("direct", direct), "memberships")
+    costly = materialize(_costly_groups(links), "costly").withColumn("costly", F.lit(True))
+    links = lookup(links, costly, "group").withColumn("direct", F.coalesce("costly", "direct"))
 
-    ascending = F.col("left.member") < F.col("right.member")
+    # No pair shares more groups than its rarer member has, which rules out unequal pairs before the shuffle.
+    both = "left.groups", "right.groups"
+    comparable = F.least(*both) * 100 >= F.greatest(*both) * min_percent
+    ascending, meetings = F.col("left.member") < F.col("right.member"), _meetings(links)
     direct_pairs = _pair_up(links.where("direct"), links, ["group"]).where(ascending | ~F.col("right.direct"))
-
-    other_groups = links.select("member", F.col("group").alias("other"), F.col("size").alias("other_size"))
-    meetings = (
-        links.where("not direct")
-        .join(other_groups, "member")
-        .where(F.col("other") != F.col("group"))
-        .withColumn("size", F.least("size", "other_size"))
-    )
-    met_again = _pair_up(meetings, meetings, ["group", "other"]).where(ascending).distinct()
+    met_again = _pair_up(meetings, meetings, ["group", "other"]).where(ascending & comparable).distinct()
 
     return (
-        direct_pairs.unionByName(met_again)
+        direct_pairs.where(comparable)
+        .unionByName(met_again)
         .select(F.least("left", "right").alias("first"), F.greatest("left", "right").alias("second"))
         .groupBy(
             F.col("first.member").alias("a"),
@@ -61,10 +61,28 @@ def repeated_pairs(
             F.col("second.groups").alias("groups_b"),
         )
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") > 1)
+        .where(f"shared > 1 AND shared * 100 >= greatest(groups_a, groups_b) * {min_percent}")
+    )
+
+
+def _meetings(links: DataFrame) -> DataFrame:
+    """Each membership that is not direct, once for every ``other`` group of its member."""
+    other_groups = links.select("member", F.col("group").alias("other"), F.col("size").alias("other_size"))
+    return (
+        links.where("not direct")
+        .join(other_groups, "member")
+        .where(F.col("other") != F.col("group"))
+        .withColumn("size", F.least("size", "other_size"))
     )
 
 
+def _costly_groups(links: DataFrame) -> DataFrame:
+    overlaps = _meetings(links).groupBy("group", "other").count()
+    detours = overlaps.groupBy("group").agg(F.sum(F.pow("count", 2)).alias("detour"))
+    own_pairs = links.where("not direct").groupBy("group").agg(F.sum("size").alias("own"))
+    return detours.join(own_pairs, "group").where("detour >= own").select("group")
+
+
 def _pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join memberships, cutting a large group into blocks so that many tasks share its pairs."""
     blocks = F.ceil(F.col("size") / MEMBERS_PER_BLOCK)

@@ -67,12 +67,15 @@ def price_quantiles(items: DataFrame, dim_products: DataFrame) -> DataFrame:
     )
 
 
-def bought_together(items: DataFrame) -> DataFrame:
-    """The pairs of products that share two or more orders. ``lift`` is 1 where chance explains that."""
+def bought_together(items: DataFrame, min_percent: int = 0) -> DataFrame:
+    """The pairs of products that share two or more orders, and ``min_percent`` of each one's orders.
+
+    ``lift`` is 1 where chance explains that.
+    """
     baskets = items.where(F.isnotnull("product_id")).select("order_id", "product_id").distinct()
     baskets = materialize(baskets, "baskets")
     basket_count = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
-    return repeated_pairs(baskets, "order_id", "product_id").select(
+    return repeated_pairs(baskets, "order_id", "product_id", min_percent=min_percent).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("shared").alias("pair_orders"),
@@ -87,8 +90,7 @@ def product_families(items: DataFrame, min_percent: int = 5) -> DataFrame:
 
     Two products are linked if they share two or more orders and ``min_percent`` of each one's orders.
     """
-    strong = F.col("pair_orders") * 100 >= F.greatest("orders_a", "orders_b") * min_percent
-    return connected_components(bought_together(items).where(strong), "product_a", "product_b").select(
+    return connected_components(bought_together(items, min_percent), "product_a", "product_b").select(
         F.col("node").alias("product_id"),
         F.col("component").alias("family_id"),
         F.col("size").alias("family_size"),

@@ -38,3 +38,9 @@ def test_a_huge_group_is_not_expanded_into_its_five_billion_pairs(spark):
 
     found = pairs.repeated_pairs(huge.union(couples), "basket", "product")
     assert rows_of(found.groupBy(F.col("b") - F.col("a"), "shared").count()) == [(1, 2, 50_000)]
+
+
+def test_repeated_bulk_orders_are_not_paired_once_for_every_two_of_them(spark):
+    baskets = spark.range(100 * 240).selectExpr("id DIV 240 AS basket", "id % 240 AS product")
+    found = pairs.repeated_pairs(baskets, "basket", "product")
+    assert rows_of(found.groupBy("shared").count()) == [(100, 240 * 239 // 2)]
