@@ -1,12 +1,12 @@
 """Products for each buyer, learned from what others bought around the same products.
 
-A rule says which share of those who bought one product, its trigger, bought another shortly before or
-after. It applies to a buyer if the trigger is among their recent purchases. Overall popularity is the
-same kind of rule without a trigger, and applies to everybody. A product's score for a buyer is that of
-the strongest rule that applies to them.
+Each buyer's whole history is read as a Markov chain over products. A rule says which share of those who
+bought one product, its trigger, went on to another or came from it. It applies to everybody who has ever
+bought the trigger. Overall popularity is the same kind of rule without a trigger, and applies to all. A
+product's score for a buyer is that of the strongest rule that applies to them.
 
-Nearness in a buyer's history is what links two products. Someone who buys half the catalogue therefore
-doesn't tie all of it together, and the work is linear in the number of purchases.
+Every purchase teaches the model and triggers its rules, however old it is and however long its history.
+The chain has one step per purchase, so the work is linear in their number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,6 @@ from smeltery.schemas import PURCHASE_DATE
 from smeltery.star import FACT_KEYS
 from smeltery.tables.scratch import materialize
 
-# Purchases are near each other, or recent, within this many places of a buyer's history.
-_NEARNESS = 8
-
 # Taken from a rule's supporters and added to its trigger's buyers, so that thin evidence counts less.
 _DISCOUNT = 0.5
 _DOUBT = 10
@@ -40,12 +37,11 @@ def recommend_products(facts: DataFrame, customers: DataFrame, top: int = 10) ->
     rules = rank_within(_rules(history), "trigger", [F.desc("score"), "product_id"])
     rules = rules.select("trigger", _tier(F.col("rank")).alias("tier"), "product_id", "score")
 
-    recent_products = F.collect_list(F.when(F.col("rank") <= _NEARNESS, F.col("product_id")))
+    depths = history.groupBy(BUYER).agg(_tier(F.count("*") + top).alias("last_tier"))
     requests = (
-        history.groupBy(BUYER)
-        .agg(recent_products.alias("recent"), _tier(F.count("*") + top).alias("last_tier"))
-        .withColumn("product", F.explode(F.array_append("recent", F.lit(None).cast("string"))))
-        .select(BUYER, _trigger("product"), F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"))
+        lookup(history, depths, BUYER)
+        .unionByName(depths, allowMissingColumns=True)
+        .select(BUYER, _trigger("product_id"), F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"))
     )
     offers = lookup(requests, rules, ["trigger", "tier"], "inner").select(BUYER, "product_id", "score")
 
@@ -74,14 +70,13 @@ def _purchase_history(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _rules(history: DataFrame) -> DataFrame:
     rank = F.col("rank")
-    later_ranks = F.sequence(F.greatest(rank - _NEARNESS, F.lit(1)), rank - 1)
     both_ways = F.array(
         F.struct(_trigger("earlier"), "product_id"),
         F.struct(_trigger("product_id"), F.col("earlier").alias("product_id")),
     )
     supported = (
         history.where(rank > 1)
-        .select(BUYER, F.col("product_id").alias("earlier"), F.explode(later_ranks).alias("rank"))
+        .select(BUYER, F.col("product_id").alias("earlier"), (rank - 1).alias("rank"))
         .join(history, [BUYER, "rank"])
         .select(F.inline(both_ways))
         .groupBy("trigger", "product_id")
@@ -91,10 +86,12 @@ def _rules(history: DataFrame) -> DataFrame:
     products = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     confidence = (F.col("supporters") - _DISCOUNT) / (F.col("buyers") + _DOUBT)
     popularity = F.col("buyers") / history.agg(F.count_if(rank == 1)).scalar()
+    popular = products.select("product_id", popularity.alias("popularity"))
+    supported = lookup(supported, products.select(_trigger("product_id"), "buyers"), "trigger")
     return (
-        lookup(supported, products.select(_trigger("product_id"), "buyers"), "trigger")
-        .select("trigger", "product_id", confidence.alias("score"))
-        .union(products.select(_trigger(None), "product_id", popularity))
+        lookup(supported, popular, "product_id")
+        .select("trigger", "product_id", (confidence + F.col("popularity")).alias("score"))
+        .union(popular.select(_trigger(None), "product_id", "popularity"))
     )
 
 

@@ -109,6 +109,21 @@ def test_even_a_buyer_of_nearly_everything_is_offered_all_that_is_left(spark):
         assert list(offers[buyer].values()) == list(range(1, min(10, len(left)) + 1))
 
 
+def test_a_purchase_counts_however_many_came_after_it(spark):
+    later = [f"p{number}" for number in range(12)]
+    owned = {"one": ["tent", *later], "other": ["piano", *later]}
+    owned |= {f"camper {number}": ["tent", "stove"] for number in range(5)}
+    owned |= {f"player {number}": ["piano", "stool"] for number in range(5)}
+    facts = [
+        (f"{buyer} {day}", 1, buyer, product, date(2017, 5, day), None, None)
+        for buyer, products in owned.items()
+        for day, product in enumerate(products, 1)
+    ]
+    customers = typed_rows(spark, zip(owned, owned), "customer_id string, customer_unique_id string")
+    offers = rows_of(recommend_products(typed_rows(spark, facts, FACT_SCHEMA), customers, top=1))
+    assert {("one", 1, "stove"), ("other", 1, "stool")} <= set(offers)
+
+
 @pytest.mark.parametrize(
     "query",
     [
