@@ -25,14 +25,3 @@ def compare_by_key(
         .join(new.select(*quoted(keys), compared.alias("new")), list(keys), "full_outer")
         .withColumn("change_type", change_type)
     )
-
-
-def new_or_changed(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` that are not among the ``stored`` ones. Both have one row per key.
-
-    Columns that only ``stored`` has are added from the row that a changed one differs from.
-    """
-    values = F.struct(quoted(name for name in rows.columns if name not in keys))
-    extras = quoted(name for name in stored.columns if name not in rows.columns)
-    compared = rows.join(stored.select(*quoted(keys), *extras, values.alias("_stored")), list(keys), "left")
-    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*quoted(rows.columns), *extras)

@@ -27,8 +27,9 @@ CHANGED = "changed"  # a target row replaced by different values
 UNCHANGED = "unchanged"  # a matched target row whose values stay as they were
 INSERTED = "inserted"
 REJECTED = "rejected"  # an ambiguous source row, which is no part of the result
+DELETED = "deleted"  # a target row that is no part of the result
 
-ACTIONS = (KEPT, CHANGED, UNCHANGED, INSERTED, REJECTED)
+ACTIONS = (KEPT, CHANGED, UNCHANGED, INSERTED, REJECTED, DELETED)
 
 # A function of the target, the source and the keys.
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -76,9 +77,6 @@ def merge_unique_rows(
     ``latest_per_key``, so the result doesn't depend on the order in which sources are merged.
     """
     old, new = F.col("_old"), F.col("_new")
-    # The window shares the join's shuffle and sort, so checking the caller's promise is nearly free.
-    copy = F.row_number().over(Window.partitionBy(quoted(keys)).orderBy(quoted(keys)))
-    offers = _packed(source, keys, "_new").repartition(*quoted(keys)).withColumn("_copy", copy)
     if recency:
         ranking = precedence(target.columns, keys, recency)
         replaces = _fields("_new", ranking) > _fields("_old", ranking)
@@ -94,7 +92,7 @@ def merge_unique_rows(
     )
     merged = (
         _packed(target, keys, "_old")
-        .join(offers, list(keys), "full_outer")
+        .join(_offers(source, keys), list(keys), "full_outer")
         .withColumn(ACTION, action)
         .withColumn("_row", F.when(F.col(ACTION).isin(KEPT, UNCHANGED), old).otherwise(new))
     )
@@ -108,6 +106,29 @@ def merge_changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]
     )
 
 
+def find_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], delete_others: bool) -> DataFrame:
+    """Only the rows that ``merge_changed_rows`` would change, insert or reject.
+
+    With ``delete_others``, the target rows that take no source row come too, as deleted. Columns that only
+    the target has are kept, so that they can tell which of its rows is meant.
+    """
+    old, new = F.col("_old"), F.col("_new")
+    extras = [name for name in target.columns if name not in source.columns]
+    values = F.struct(quoted(name for name in source.columns if name not in keys))
+    action = (
+        F.when(new.isNull(), DELETED)
+        .when(old.isNull(), INSERTED)
+        .when(F.col("_copy") > 1, REJECTED)
+        .when(new != old, CHANGED)
+    )
+    changes = (
+        target.select(*quoted([*keys, *extras]), values.alias("_old"))
+        .join(_offers(source, keys), list(keys), "full_outer" if delete_others else "right")
+        .withColumns({ACTION: action, "_row": new})
+    )
+    return _unpacked(changes.where(F.isnotnull(ACTION)), [*source.columns, *extras])
+
+
 def merge_few_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], merge: Merge) -> DataFrame:
     """Apply one of the merges above to the matched target rows only. The others are never shuffled.
 
@@ -126,6 +147,12 @@ def ambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return lookup(source, ambiguous_keys, keys, "left_semi").select(quoted(source.columns))
 
 
+def _offers(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The window shares the join's shuffle and sort, so checking the caller's promise is nearly free.
+    copy = F.row_number().over(Window.partitionBy(quoted(keys)).orderBy(quoted(keys)))
+    return _packed(source, keys, "_new").repartition(*quoted(keys)).withColumn("_copy", copy)
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the other columns as one struct that is null only where a join finds no row."""
     others = quoted(other for other in rows.columns if other not in keys)

@@ -13,8 +13,9 @@ from smeltery.functions.rows import quoted
 from smeltery.sources.inline import no_rows
 from smeltery.tables.folders import Folder
 
-# The column in which ``scan_located`` tells where a row is stored.
+# The columns in which ``scan_located`` tells where a row is stored.
 FILE_URI = "_file_uri"
+ROW_IN_FILE = "_row_in_file"
 
 # Named like a partition column, so that one scan can read the files of many writes.
 _WRITE = "_write="
@@ -87,9 +88,10 @@ class DataFiles:
         return scan[2]
 
     def scan_located(self, files: Collection[str], schema: StructType) -> DataFrame:
-        """Like ``scan``, with the column ``FILE_URI``."""
-        uri = F.col("_metadata.file_path") if files else F.lit(None).cast("string")
-        return self.scan(files, schema).withColumn(FILE_URI, uri)
+        """Like ``scan``, with the columns ``FILE_URI`` and ``ROW_IN_FILE``."""
+        uri = "_metadata.file_path" if files else "string(NULL)"
+        row = "_metadata.row_index" if files else "bigint(NULL)"
+        return self.scan(files, schema).withColumns({FILE_URI: F.expr(uri), ROW_IN_FILE: F.expr(row)})
 
     def remove_own(self, file: str) -> bool:
         """Remove a file if this object wrote it, and return whether it did."""

@@ -8,31 +8,34 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.errors import AmbiguousMergeError
 from smeltery.functions.rows import quoted
-from smeltery.operators.diff import new_or_changed
+from smeltery.operators.conform import conform
 from smeltery.operators.joins import fits_broadcast, lookup
 from smeltery.operators.merge import (
     ACTION,
     ACTIONS,
+    CHANGED,
+    DELETED,
+    INSERTED,
     KEPT,
     REJECTED,
+    UNCHANGED,
     Merge,
     ambiguous_rows,
+    find_changes,
     merge_changed_rows,
     merge_few_rows,
     merge_rows,
     merge_unique_rows,
 )
 from smeltery.tables.commits import Commit
-from smeltery.tables.datafiles import FILE_URI, DataFiles, clustered, files_named_in
+from smeltery.tables.datafiles import FILE_URI, ROW_IN_FILE, DataFiles, clustered, files_named_in
 from smeltery.tables.scratch import pinned
 
-DELETED = "deleted"
-
 # Up to this size, shuffling a table costs less than the extra jobs that would avoid it.
 SMALL_TABLE_BYTES = 64 << 20
 
@@ -80,18 +83,48 @@ class Rewriter:
         """Merge on keys that may be null or repeat on both sides."""
         return self._merge_into_matched_files(source, merge_rows)
 
-    def upsert_changes(self, source: DataFrame, within: DataFrame | None) -> Rewrite:
-        """Upsert the source rows that differ from the stored ones. One join finds them and their files."""
-        if self._rewrites_all:
-            return self._merge_into(self._base.files, source, merge_changed_rows, few=False)
-        stored = self._data.scan_located(self._base.files, self._base.schema)
-        if within is not None:
-            stored = lookup(stored, within, within.columns, "left_semi")
-        with pinned(new_or_changed(source, stored, self._keys), "changes") as (changes, count):
-            if not count:
-                return _NO_CHANGE
-            files, source = files_named_in(changes), changes.drop(FILE_URI)
-            return self._merge_into(files, source, merge_unique_rows, self._has_few_keys(source))
+    def upsert_changes(
+        self, source: DataFrame, within: DataFrame | None, delete_others: bool = False
+    ) -> Rewrite:
+        """Upsert the source rows that differ from the stored ones. One join finds them and their places."""
+
+        def in_scope(rows: DataFrame) -> DataFrame:
+            if within is None:
+                return rows
+            return lookup(rows, within, within.columns, "left_semi").select(quoted(rows.columns))
+
+        if self._rewrites_all and not delete_others:
+            return self._merge_into(self._base.files, in_scope(source), merge_changed_rows, few=False)
+        changes = find_changes(in_scope(self._scan_located()), in_scope(source), self._keys, delete_others)
+        seen = Observation()
+        changes = changes.observe(seen, F.count_if(F.col(ACTION) == REJECTED).alias(REJECTED))
+        with pinned(changes, "changes") as (changes, count):
+            if seen.get[REJECTED]:
+                raise self._ambiguity_error(changes.where(F.col(ACTION) == REJECTED))
+            rewrite = self._apply(changes) if count else _NO_CHANGE
+            return replace(rewrite, source_rows=count - rewrite.counts[DELETED])
+
+    def merge_on(
+        self, source: DataFrame, condition: Column, fit: Callable[[DataFrame], DataFrame]
+    ) -> Rewrite:
+        """Merge on a condition over ``target`` and ``source``. ``fit`` gives rows the table's names."""
+        names, place = quoted(self._base.schema.names), [FILE_URI, ROW_IN_FILE]
+        # Numbers tell equal source rows apart. Writing them fixes them.
+        numbered = source.withColumn("_offer", F.monotonically_increasing_id())
+        with pinned(numbered, "source") as (source, count):
+            pairs = self._scan_located().alias("target").join(source.alias("source"), condition)
+            matches = pairs.groupBy(place).agg(
+                F.first(F.struct(*(f"target.{name}" for name in names))).alias("_old"),
+                F.min("_offer").alias("_offer"),
+                F.count("*").alias("_offers"),
+            )
+            with pinned(matches, "matches") as (matches, _):
+                if ambiguous := matches.where("_offers > 1").first():
+                    raise AmbiguousMergeError(f"several source rows match the stored {ambiguous['_old']}")
+                offers = conform(fit(source), self._base.schema[:].add(source.schema["_offer"]))
+                action = F.when(F.isnull("_old"), INSERTED).when(F.col("_old") == F.struct(names), UNCHANGED)
+                changes = offers.join(matches, "_offer", "left").withColumn(ACTION, action.otherwise(CHANGED))
+                return replace(self._apply(changes, replaced=matches), source_rows=count)
 
     def delete(self, keys: DataFrame) -> Rewrite:
         """Leave out the rows that have one of the keys."""
@@ -104,6 +137,23 @@ class Rewriter:
             rewrite = self._store(files, rows if few else self._clustered(rows)) if files else _NO_CHANGE
             return replace(rewrite, source_rows=count)
 
+    def _apply(self, changes: DataFrame, replaced: DataFrame | None = None) -> Rewrite:
+        """Write rows with an ``ACTION`` in place of the stored rows that they, or ``replaced``, locate."""
+
+        def places(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("_file", F.xxhash64(FILE_URI))
+
+        replaced = (changes if replaced is None else replaced).where(F.isnotnull(FILE_URI))
+        files, gone = files_named_in(replaced), places(replaced).select("_file", ROW_IN_FILE)
+        few = not self._is_small and fits_broadcast(gone)
+        columns = [*quoted(self._base.schema.names), ACTION]
+        stored = places(self._scan_located(files))
+        kept = stored.join(F.broadcast(gone) if few else gone, gone.columns, "left_anti")
+        kept, changes = kept.withColumn(ACTION, F.lit(KEPT)).select(columns), changes.select(columns)
+        # Kept rows that were not shuffled are still together with their partition.
+        rows = self._clustered(changes).union(kept) if few else self._clustered(changes.union(kept))
+        return self._store(files, rows)
+
     def _merge_into_matched_files(self, source: DataFrame, merge: Merge) -> Rewrite:
         # The source is read several times, and must give the same rows each time.
         with pinned(source, "source") as (source, count):
@@ -120,8 +170,7 @@ class Rewriter:
     def _files_holding(self, rows: DataFrame, few: bool) -> list[str]:
         """The files that hold a key of ``rows``. Only the key columns are read."""
         keys = F.broadcast(self._keys_of(rows)) if few else self._keys_of(rows).distinct()
-        stored = self._data.scan_located(self._base.files, self._base.schema)
-        return files_named_in(lookup(stored, keys, self._keys, "left_semi"))
+        return files_named_in(lookup(self._scan_located(), keys, self._keys, "left_semi"))
 
     def _merge_into(self, files: Collection[str], source: DataFrame, merge: Merge, few: bool) -> Rewrite:
         def merge_and_cluster(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,7 +193,7 @@ class Rewriter:
         base, action = self._base, F.col(ACTION)
         # Counted in the stage that writes, where Spark counts a retried task only once.
         seen = Observation()
-        rows = rows.observe(seen, *(F.count_if(action == name).alias(name) for name in (*ACTIONS, DELETED)))
+        rows = rows.observe(seen, *(F.count_if(action == name).alias(name) for name in ACTIONS))
         stored = rows.where(~action.isin(REJECTED, DELETED)).select(quoted(base.schema.names))
         added = self._data.write(stored, base.version + 1, base.partition_by)
         counts = Counter(seen.get)
@@ -156,6 +205,9 @@ class Rewriter:
     def _scan(self, files: Collection[str]) -> DataFrame:
         return self._data.scan(files, self._base.schema)
 
+    def _scan_located(self, files: Collection[str] | None = None) -> DataFrame:
+        return self._data.scan_located(self._base.files if files is None else files, self._base.schema)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return clustered(rows, self._base.partition_by)
 

@@ -7,12 +7,14 @@ planner its true size. Each application makes a subfolder of its own, which is r
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.errors import SmelteryError
 from smeltery.functions.rows import quoted
+from smeltery.operators.joins import fits_broadcast
 from smeltery.tables.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -27,8 +29,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not context.master.startswith("local"):
             raise SmelteryError(f"set {_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
-        path = context.getCheckpointDir()
+        # Under a local master, all tasks run on this machine and share its folders.
+        path = Path(tempfile.gettempdir()).as_uri()
     place = (context.applicationId, path)
     if place not in _own_subfolders:
         _own_subfolders[place] = Folder(spark, path).temporary_subfolder("smeltery-")
@@ -69,6 +71,13 @@ def pinned(rows: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, int]]:
         shared.remove_own(name)
 
 
+@contextmanager
+def pinned_keys(keys: DataFrame) -> Iterator[DataFrame]:
+    """Distinct keys to select rows by. If they measure small enough to be broadcast, no row is shuffled."""
+    with pinned(keys.distinct(), "keys") as (keys, _):
+        yield F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def _written(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     seen = Observation()
     rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)

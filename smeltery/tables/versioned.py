@@ -4,6 +4,7 @@ Spark does all the work on rows. This layer only remembers which files make up e
 
     <table>/data/_write=<version>_<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/<version>.json
+    <table>/versions/<version>-<id>.files
 
 A write adds files and then publishes the record that lists them, so readers see a version whole or
 not at all, and a job that dies half-way leaves only files that nobody reads. A table is meant to have
@@ -14,18 +15,19 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.errors import EmptyInputError, SchemaMismatchError, TableNotFoundError
-from smeltery.functions.rows import quoted
+from smeltery.functions.rows import quote, quoted
 from smeltery.operators.conform import conform
-from smeltery.operators.merge import CHANGED, INSERTED, KEPT, REJECTED, UNCHANGED
+from smeltery.operators.merge import CHANGED, DELETED, INSERTED, KEPT, REJECTED, UNCHANGED
 from smeltery.sources.inline import no_rows
 from smeltery.tables.commits import Commit, CommitLog
 from smeltery.tables.datafiles import DataFiles, clustered, partition_of
-from smeltery.tables.rewrites import DELETED, Rewrite, Rewriter
+from smeltery.tables.rewrites import Rewrite, Rewriter
 
 Progress = Mapping[str, str | int]
 
@@ -90,8 +92,7 @@ class VersionedTable:
 
     def progress(self, writer: str) -> str | int | None:
         """What was last stored under this name by a write's ``progress`` option."""
-        latest = self.log.latest()
-        return latest.progress.get(writer) if latest else None
+        return self.log.progress().get(writer)
 
     def overwrite(
         self, rows: DataFrame, *, allow_empty: bool = True, progress: Progress | None = None
@@ -123,16 +124,24 @@ class VersionedTable:
         keys: Sequence[str],
         *,
         recency: Sequence[str] = (),
+        add_columns: bool = False,
         progress: Progress | None = None,
     ) -> Commit:
         """Merge on keys that identify the rows of both the table and the source.
 
         Only the files that hold a matched key are rewritten. A row whose partition value changes
         leaves its old partition. With ``recency``, an older row never replaces a newer one.
+
+        Columns that only the source has are ignored, unless ``add_columns`` lets them join the table. They
+        come last, with the source's types and null in the other rows. Earlier versions stay without them.
         """
         base = self.log.latest()
         if base is None:
             return self.overwrite(source, progress=progress)
+        if add_columns:
+            known = {name.lower() for name in base.schema.names}
+            added = [field for field in source.schema.toNullable() if field.name.lower() not in known]
+            base = replace(base, schema=StructType([*base.schema, *added]))
         rewrite = Rewriter(self.data, base, keys).upsert(conform(source, base.schema), recency)
         return self._commit_rewrite(base, "MERGE", keys, rewrite, progress)
 
@@ -149,7 +158,7 @@ class VersionedTable:
 
         Only new and changed rows count as the source, so a file in which nothing changes is kept.
         If the source was recomputed for just some values of a key column, pass those as ``within``:
-        the table's other rows are then not shuffled to be compared.
+        all other rows, of the table and of the source, are then left out of the comparison.
         """
         base = self.log.latest()
         if base is None:
@@ -159,6 +168,15 @@ class VersionedTable:
             raise self._no_rows_error()
         return self._commit_rewrite(base, "MERGE", keys, rewrite, progress)
 
+    def replace_within(self, source: DataFrame, keys: Sequence[str], within: DataFrame) -> Commit:
+        """Like ``upsert_changes``, and in that version delete the rows ``within`` that the source lacks."""
+        base = self.log.latest()
+        if base is None:
+            return self.overwrite(source)
+        rewriter = Rewriter(self.data, base, keys)
+        rewrite = rewriter.upsert_changes(conform(source, base.schema), within, delete_others=True)
+        return self._commit_rewrite(base, "MERGE", keys, rewrite)
+
     def merge(
         self, source: DataFrame, keys: Sequence[str], *, quarantine: "VersionedTable | None" = None
     ) -> Commit:
@@ -174,6 +192,35 @@ class VersionedTable:
         rewriter = Rewriter(self.data, base, keys, set_aside=quarantine.append if quarantine else None)
         return self._commit_rewrite(base, "MERGE", keys, rewriter.merge(conform(source, base.schema)))
 
+    def merge_on(self, source: DataFrame, condition: str, columns: Mapping[str, str] | None = None) -> Commit:
+        """Merge on SQL over ``target`` and ``source``, such as ``target.id = source.key AND target.open``.
+
+        ``columns`` names the source column that fills each differently named column of the table. Rows match
+        only where the condition is true. An unknown column raises ``SchemaMismatchError``, and several source
+        rows for one stored row ``AmbiguousMergeError``. On large tables, the condition needs an equality
+        between both sides for Spark to join on.
+        """
+
+        def fit(rows: DataFrame) -> DataFrame:
+            filled = columns or {}
+            ordered = [
+                F.col(quote(name)).alias(stored)
+                for name in rows.columns
+                for stored in [each for each in filled if filled[each] == name] or {name} - filled.keys()
+            ]
+            return rows.select(ordered)
+
+        base, matching = self._base(fit(source)), F.expr(condition)
+        try:
+            no_rows(self.spark, base.schema).alias("target").join(source.alias("source"), matching)
+            source.select(quoted((columns or {}).values()))
+        except AnalysisException as error:
+            raise SchemaMismatchError(f"cannot merge on {condition}: {error.getMessage()}") from error
+        if base.version < 0:
+            return self.overwrite(fit(source))
+        rewrite = Rewriter(self.data, base, ()).merge_on(source, matching, fit)
+        return self._commit_rewrite(base, "MERGE", [condition], rewrite)
+
     def delete(self, keys: DataFrame) -> Commit:
         """Remove the rows that match a row of ``keys`` in all its columns. Earlier versions keep them."""
         base = self.snapshot()

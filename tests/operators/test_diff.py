@@ -2,7 +2,8 @@ import math
 
 import pytest
 
-from smeltery.operators.diff import compare_by_key, new_or_changed
+from smeltery.operators.diff import compare_by_key
+from smeltery.operators.merge import CHANGED, INSERTED, find_changes
 from smeltery.sources.inline import typed_rows
 from tests.comparing import rows_of
 
@@ -25,4 +26,5 @@ def test_null_and_nan_are_values_that_equal_themselves(old, new):
 
 
 def test_changed_rows_bring_along_the_extra_columns_of_the_stored_ones(old, new):
-    assert rows_of(new_or_changed(new.drop("stamp"), old, ["key"])) == [(1, None, "x"), (5, None, None)]
+    changes = find_changes(old, new.drop("stamp"), ["key"], delete_others=False)
+    assert rows_of(changes) == [(1, None, "x", CHANGED), (5, None, None, INSERTED)]

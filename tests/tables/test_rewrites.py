@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from smeltery import VersionedTable
-from smeltery.errors import AmbiguousMergeError, EmptyInputError
+from smeltery.errors import AmbiguousMergeError, EmptyInputError, SchemaMismatchError
 from smeltery.operators import joins
 from smeltery.sources.inline import inline_rows, typed_rows
 from smeltery.tables import rewrites
@@ -73,6 +73,58 @@ def test_an_ambiguous_source_is_refused_by_its_keys(spark, daily, write):
     assert daily.data.stored("day") == sorted(daily.snapshot().files)
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_second_source_row_is_refused_beside_an_unchanged_one(spark, tmp_path, sizes, partition_by):
+    table = VersionedTable(spark, tmp_path, partition_by)
+    table.overwrite(typed_rows(spark, STORED, SCHEMA))
+    for write in (table.upsert, table.upsert_changes, table.merge):
+        with pytest.raises(AmbiguousMergeError, match="'key': 1"):
+            write(typed_rows(spark, [(1, 1, "a"), (1, 1, "z")], SCHEMA), ["key"])
+    assert table.snapshot().version == 0
+
+
+def test_rows_outside_the_recomputed_keys_are_left_out(spark, table, sizes):
+    table.overwrite(typed_rows(spark, STORED, SCHEMA))
+    source = typed_rows(spark, [(1, 1, "x"), (2, 1, "outside")], SCHEMA)
+    table.upsert_changes(source, ["key"], within=typed_rows(spark, [(1,), (3,)], "key int"))
+    assert rows_of(table.read()) == [(1, 1, "x"), *STORED[1:]]
+
+
+def test_replacing_some_keys_inserts_updates_and_deletes_in_one_version(spark, daily):
+    source, within = typed_rows(spark, [(1, 1, "x"), (5, 1, "e")], SCHEMA), spark.range(1, 6, 2).toDF("key")
+    commit = daily.replace_within(source, ["key"], within)
+    assert rows_of(daily.read()) == [(1, 1, "x"), (2, 1, "b"), (4, 3, "d"), (5, 1, "e")]
+    assert (commit.version, commit.table_rows, untouched_days(daily)) == (1, 4, [3])
+    assert counts(commit, "inserted", "updated", "deleted") == [1, 1, 1]
+
+
+def test_rows_match_only_where_the_caller_s_condition_is_true(spark, daily):
+    source = typed_rows(spark, [("x", 1, 5), ("y", 2, 5), ("z", 3, 1)], "value string, id bigint, day int")
+    condition = "target.key = source.id AND target.day < source.day AND target.value <> 'b'"
+    commit = daily.merge_on(source, condition, {"key": "id"})
+    assert rows_of(daily.read()) == sorted([(1, 5, "x"), (2, 5, "y"), (3, 1, "z"), *STORED[1:]])
+    assert (untouched_days(daily), counts(commit, "updated", "inserted")) == ([2, 3], [1, 2])
+
+
+def test_a_condition_must_name_known_columns_and_match_one_source_row(spark, table):
+    rows = typed_rows(spark, STORED, SCHEMA)
+    with pytest.raises(SchemaMismatchError, match="nothing"):
+        table.merge_on(rows, "target.key = source.nothing")
+    table.merge_on(rows, "target.key = source.key")
+    with pytest.raises(AmbiguousMergeError):
+        table.merge_on(rows, "target.day = source.day")
+    assert table.snapshot().version == 0
+
+
+def test_a_new_column_joins_the_table_only_on_request(spark, daily):
+    source = typed_rows(spark, [(0.5, "1", 1, "x")], "weight double, key string, day int, value string")
+    assert daily.upsert(source, ["key"]).schema.names == ["key", "day", "value"]
+    daily.upsert(source, ["key"], add_columns=True)
+    assert daily.read().dtypes == [*daily.read(version=1).dtypes, ("weight", "double")]
+    assert rows_of(daily.read()) == [(1, 1, "x", 0.5), *((*row, None) for row in STORED[1:])]
+    assert untouched_days(daily) == [2, 3]
+
+
 def test_a_quarantine_takes_the_ambiguous_rows_and_the_rest_is_merged(spark, daily, table):
     source = typed_rows(spark, [(1, 1, "x"), (3, 2, "y"), (3, 2, "z"), (None, 1, "n")], SCHEMA)
     commit = daily.merge(source, ["key"], quarantine=table)
