@@ -4,14 +4,14 @@ Refreshes only ever upsert. New values overwrite old ones (type 1), and rows tha
 deleted stay, unless ``remove_deleted_facts`` is run.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.result import SKIPPED, JobResult
-from smeltery.operators.joins import fits_broadcast, lookup
+from smeltery.operators.joins import lookup
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS
 from smeltery.sources.deliveries import landed_after
 from smeltery.star import (
@@ -26,7 +26,9 @@ from smeltery.star import (
     sales_facts,
 )
 from smeltery.tables.lake import Lake
-from smeltery.tables.scratch import pinned
+from smeltery.tables.scratch import pinned, pinned_keys
+
+DELETED_ITEMS = "deleted_items"
 
 
 def refresh_fact(lake: Lake) -> JobResult:
@@ -44,10 +46,25 @@ def upsert_facts(lake: Lake, orders: DataFrame, items: DataFrame) -> JobResult:
 
 
 def remove_deleted_facts(lake: Lake) -> JobResult:
-    """Delete the facts of items that silver no longer has, so that they stop counting as revenue."""
-    fact = lake.gold(FACT_SALES)
-    items = lake.silver(ORDER_ITEMS.name).read()
-    return JobResult.of(fact.delete(fact.read().select(*FACT_KEYS).join(items, list(FACT_KEYS), "left_anti")))
+    """Delete the facts of items that silver no longer has, so that they stop counting as revenue.
+
+    Their keys are remembered with the time of silver's export, so only a newer export brings them back.
+    """
+    fact, items = lake.gold(FACT_SALES), lake.silver(ORDER_ITEMS.name).read()
+    gone = fact.read().select(*FACT_KEYS).join(items, list(FACT_KEYS), "left_anti")
+    with pinned(gone, "keys") as (gone, _):
+        lake.state(DELETED_ITEMS).append(gone.withColumn("deleted_at", items.agg(F.max(LANDED_AT)).scalar()))
+        return JobResult.of(fact.delete(gone))
+
+
+def without_deleted_items(lake: Lake, landed_items: DataFrame) -> DataFrame:
+    """The landed item rows, but for those that a later export has deleted from the fact."""
+    deleted = lake.state(DELETED_ITEMS)
+    if not deleted.exists():
+        return landed_items
+    times = deleted.read().groupBy(*FACT_KEYS).agg(F.max("deleted_at").alias("deleted_at"))
+    alive = F.isnull("deleted_at") | (F.col(LANDED_AT) > F.col("deleted_at"))
+    return lookup(landed_items, times, FACT_KEYS).where(alive).drop("deleted_at")
 
 
 def refresh_dimension(lake: Lake, dimension: Dimension) -> JobResult:
@@ -86,7 +103,7 @@ def advance_fact(lake: Lake, landed_orders: DataFrame, landed_items: DataFrame)
     brings in its older items, and a corrected order updates all of them. The fact records up to which
     landing time of each input it is current.
     """
-    fact = lake.gold(FACT_SALES)
+    fact, landed_items = lake.gold(FACT_SALES), without_deleted_items(lake, landed_items)
     inputs = {"orders_landed_through": landed_orders, "items_landed_through": landed_items}
     arrivals = {name: rows.where(landed_after(fact.progress(name))) for name, rows in inputs.items()}
     newest = {name: rows.agg(F.max(LANDED_AT)).first()[0] for name, rows in arrivals.items()}
@@ -101,15 +118,9 @@ def advance_fact(lake: Lake, landed_orders: DataFrame, landed_items: DataFrame)
         return JobResult.of(fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=progress))
 
 
-@contextmanager
-def mentioned_orders(orders: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
-    """The distinct order ids of some new orders and items.
-
-    If they measure small enough they are broadcast, and the rows that they select from are not shuffled.
-    """
-    mentioned = orders.select("order_id").union(items.select("order_id")).distinct()
-    with pinned(mentioned, "order-ids") as (ids, _):
-        yield F.broadcast(ids) if fits_broadcast(ids) else ids
+def mentioned_orders(*news: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The distinct order ids of some new orders and items, for ``of_orders``."""
+    return pinned_keys(reduce(DataFrame.union, (rows.select("order_id") for rows in news)))
 
 
 def of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.days import hour_start
-from smeltery.schemas import LANDED_AT, ORDERS, PURCHASE_TIME, STATUS_FEED
+from smeltery.schemas import ORDERS, PURCHASE_TIME, STATUS_FEED
 from smeltery.session import setting
 from smeltery.sources.landing import well_formed
 from smeltery.star import current_rows, is_usable_order
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
-from smeltery.tables.scratch import pinned
+from smeltery.tables.latest_rows import LatestRows
+from smeltery.tables.scratch import pinned, pinned_keys
 from smeltery.tables.versioned import VersionedTable
 
 HOURLY_ORDERS = "hourly_orders"
@@ -59,26 +60,29 @@ def stream_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = N
 
 def stream_status_counts(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Count the clients per current status. A client who changes status leaves the old count."""
-    clients = lake.state("client_states")
+    clients = LatestRows(lake.state("client_states"), STATUS_FEED)
 
     def write(batch: MicroBatch) -> None:
-        if batch.is_new_to(clients):
-            latest = current_rows(batch.rows, STATUS_FEED)
-            clients.upsert(latest, STATUS_FEED.keys, recency=[LANDED_AT], progress=batch.progress)
+        if batch.is_new_to(clients.table):
+            clients.add(batch.rows, batch.progress)
         _update_status_counts(lake.gold(STATUS_COUNTS), clients)
+        clients.tidy()
 
     return start_stream(lake, STATUS_COUNTS, well_formed(feed, STATUS_FEED), write, interval)
 
 
-def _update_status_counts(counts: VersionedTable, clients: VersionedTable) -> None:
-    """Adjust the counts by the client files that were replaced since they were last counted."""
-    counted, newest = counts.progress(_COUNTED_VERSION), clients.snapshot().version
+def _update_status_counts(counts: VersionedTable, clients: LatestRows) -> None:
+    """Adjust the counts for just the clients in the files that were added since the last count."""
+    counted, newest = counts.progress(_COUNTED_VERSION), clients.table.snapshot().version
     if counted == newest:
         return
-    removed, added = clients.read_differing_files(counted, newest)
-    changes = [removed.select("status", F.lit(-1)), added.select("status", F.lit(1))]
-    updated = _added_up(counts.read_or_empty(STATUS_COUNTS_SCHEMA), *changes)
-    counts.overwrite(updated, progress={_COUNTED_VERSION: newest})
+    _, added = clients.table.read_differing_files(counted, newest)
+    with pinned_keys(added.select(*STATUS_FEED.keys)) as ids:
+        before = added.limit(0) if counted is None else clients.of(ids, counted)
+        after = current_rows(before.union(added), STATUS_FEED)
+        changes = [before.select("status", F.lit(-1)), after.select("status", F.lit(1))]
+        updated = _added_up(counts.read_or_empty(STATUS_COUNTS_SCHEMA), *changes)
+        counts.overwrite(updated, progress={_COUNTED_VERSION: newest})
 
 
 def _added_up(*counts: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.errors import EmptyInputError
 from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp, with_quarantine_reason
-from smeltery.jobs.gold import mentioned_orders, of_orders
+from smeltery.jobs.gold import mentioned_orders, without_deleted_items
 from smeltery.jobs.silver import upsert_landed_orders
-from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, Source
+from smeltery.schemas import ORDER_ITEMS, ORDERS, Source
 from smeltery.session import run_side_by_side
 from smeltery.sources.landing import well_formed
-from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts
+from smeltery.star import FACT_KEYS, FACT_SALES, is_usable_order, sales_facts, with_purchase_date
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
+from smeltery.tables.latest_rows import LatestRows
+from smeltery.tables.scratch import pinned
 
 STREAMED_ORDERS = "streamed_orders"
 
@@ -56,31 +58,29 @@ def stream_fact_sales(
     """Keep the fact current from two streams, whichever side of a sale arrives first.
 
     An item waits for its order without a time limit, and either side can be corrected later. That is
-    all rows ever seen, too many for a stream-to-stream join's state. So the latest row of each key is
-    kept in a table, and a batch recomputes the facts of just the orders that it mentions.
+    all rows ever seen, too many for a stream-to-stream join's state. So a batch appends its rows
+    to two tables, and recomputes the facts of just the orders that it mentions.
     """
 
-    def remember(source: Source, latest: DataFrame) -> DataFrame:
-        table = lake.state(f"fact_{source.name}")
-        table.upsert(latest, source.keys, recency=[LANDED_AT])
-        return table.read()
+    def remember(source: Source, rows: DataFrame) -> LatestRows:
+        state = LatestRows(lake.state(f"fact_{source.name}"), source)
+        state.add(rows)
+        state.tidy()
+        return state
 
     def write(batch: MicroBatch) -> None:
         fact = lake.gold(FACT_SALES)
         if not batch.is_new_to(fact):
             return
-        new_orders = batch.rows.where(F.isnotnull("order")).select("order.*")
-        new_items = batch.rows.where(F.isnotnull("item")).select("item.*")
-        all_orders, all_items = run_side_by_side(
-            lake.spark,
-            [
-                lambda: remember(ORDERS, current_orders(new_orders)),
-                lambda: remember(ORDER_ITEMS, current_rows(new_items, ORDER_ITEMS)),
-            ],
-        )
-        with mentioned_orders(new_orders, new_items) as ids:
-            facts = sales_facts(of_orders(all_orders, ids), of_orders(all_items, ids))
-            fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=batch.progress)
+        with pinned(batch.rows, "batch") as (rows, _):
+            new_orders = rows.select("order.*").where(is_usable_order())
+            new_items = rows.where(F.isnotnull("item")).select("item.*")
+            tasks = [lambda: remember(ORDERS, new_orders), lambda: remember(ORDER_ITEMS, new_items)]
+            all_orders, all_items = run_side_by_side(lake.spark, tasks)
+            with mentioned_orders(new_orders, new_items) as ids:
+                sold = without_deleted_items(lake, all_items.of(ids))
+                facts = sales_facts(with_purchase_date(all_orders.of(ids)), sold)
+                fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=batch.progress)
 
     orders = well_formed(orders, ORDERS).select(F.struct("*").alias("order"))
     items = well_formed(items, ORDER_ITEMS).select(F.struct("*").alias("item"))

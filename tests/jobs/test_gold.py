@@ -94,3 +94,17 @@ def test_advancing_merges_only_what_changed_and_equals_a_rebuild(spark, lake):
     assert advance_fact(lake, all_orders, all_items) == JobResult(MERGED, rows=3, version=1)
     assert rows_of(lake.gold(FACT_SALES).read()) == rows_of(facts_from_landed(all_orders, all_items))
     assert advance_fact(lake, all_orders, all_items) == JobResult(SKIPPED)
+
+
+def test_a_deleted_fact_returns_with_a_newer_export_but_not_with_a_resent_order(spark, lake):
+    sent, sold = [order("o1")], [item("o1", 1), item("o1", 2), item("o1", 1, landed="2017-07-01")]
+    advance_fact(lake, orders(spark, *sent), items(spark, *sold))
+    lake.silver("order_items").overwrite(items(spark, sold[-1]))
+    remove_deleted_facts(lake)
+
+    sent.append(order("o1", landed="2017-07-05"))
+    advance_fact(lake, orders(spark, *sent), items(spark, *sold))
+    assert prices(lake) == [(1, 10.0)]
+    sold.append(item("o1", 2, price=3.0, landed="2017-08-01"))
+    advance_fact(lake, orders(spark, *sent), items(spark, *sold))
+    assert prices(lake) == [(1, 10.0), (2, 3.0)]

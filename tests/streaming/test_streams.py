@@ -11,6 +11,7 @@ from smeltery.schemas import ORDER_ITEMS, ORDERS, STATUS_FEED
 from smeltery.star import FACT_SALES
 from smeltery.streaming import counts, layers
 from smeltery.streaming.micro_batches import await_all, start_stream, watch_folder
+from smeltery.tables import latest_rows
 from smeltery.tables.maintenance import files_per_partition
 from tests.archives import odd_tables, write_table
 from tests.builders import order
@@ -27,7 +28,9 @@ BATCHES = 3
 
 
 @pytest.fixture
-def run_stream(spark, lake, inbox):
+def run_stream(spark, lake, inbox, monkeypatch):
+    monkeypatch.setattr(latest_rows, "COMPACT_EVERY", 2)
+
     def run(start, *sources):
         def process_what_has_arrived():
             streams = (watch_folder(spark, str(inbox / source.name), source) for source in sources)
