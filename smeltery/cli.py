@@ -8,24 +8,32 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
+from datetime import datetime
 from importlib import import_module
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery import star
 from smeltery.errors import SmelteryError
 from smeltery.functions.days import parse_day
 from smeltery.jobs import accounts, bronze, gold, silver
-from smeltery.jobs.exports import export_sorted_orders
+from smeltery.jobs.exports import export_sorted_orders, publish_table
+from smeltery.jobs.onboarding import onboard_source
+from smeltery.jobs.order_feed import apply_order_feed
 from smeltery.plans.dimensions import TableRefresh, refresh_dimensions
 from smeltery.plans.end_to_end import build_star
 from smeltery.plans.gold import refresh_star
 from smeltery.plans.orders import backfill_orders, catch_up_orders
-from smeltery.schemas import ORDERS, START_DAY, STATUS_FEED
+from smeltery.plans.star_runs import read_star_as_of, run_delivery
+from smeltery.schemas import ORDER_ITEMS, ORDERS, START_DAY, STATUS_FEED
 from smeltery.session import build_session
 from smeltery.sources.archive import Archive
 from smeltery.sources.csv_files import CsvLanding
 from smeltery.sources.csv_lines import read_lines
+from smeltery.sources.landing import well_formed
 from smeltery.streaming.layers import stream_bronze_orders, stream_silver_orders
 from smeltery.streaming.micro_batches import await_all
 from smeltery.tables.lake import Lake
@@ -62,6 +70,9 @@ _ARGUMENTS = {
     "version": {"help": "a version number", "type": int},
     "keep": {"help": "how many of the newest versions stay readable", "type": int},
     "last_day": {"help": "the last purchase day", "type": parse_day},
+    "as_of": {"help": "a landing time, such as '2017-10-01 03:00'", "type": datetime.fromisoformat},
+    "delete_if": {"help": "SQL that marks a row as a delete, such as \"order_status = 'canceled'\""},
+    "--by-name": {"help": "accept files that reorder or add columns", "action": "store_true"},
     "--day": {"help": "the day to run for (default: %(default)s)", "type": parse_day, "default": START_DAY},
     "--first-day": {"help": "default: %(default)s", "type": parse_day, "default": START_DAY},
     "--last-day": {"help": "default: the last day that has orders", "type": parse_day},
@@ -86,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(args.master)
     try:
         result = args.run(Lake(spark, args.lake) if args.lake else Lake.scratch(spark), args)
-    except (SmelteryError, ValueError) as error:
+    except (SmelteryError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -129,7 +140,20 @@ def _ingest_table(lake: Lake, args: Namespace) -> object:
 
 def _ingest_lines(lake: Lake, args: Namespace) -> object:
     """Load damaged order files line by line, and quarantine the bad lines."""
-    return bronze.ingest_order_lines(lake, read_lines(lake.spark, args.path))
+    return bronze.ingest_order_lines(lake, read_lines(lake.spark, args.path), args.by_name)
+
+
+def _onboard(lake: Lake, args: Namespace) -> object:
+    """Take a folder of CSV files without a declared schema through bronze to silver."""
+    lines = read_lines(lake.spark, f"{args.landing}/{args.source}")
+    in_folder = F.concat(F.lit(f"{args.source}/"), F.substring_index("file_name", "/", -1))
+    return onboard_source(lake, lines.withColumn("file_name", in_folder), args.source, args.keys, args.name)
+
+
+def _apply_order_feed(lake: Lake, args: Namespace) -> object:
+    """Apply the landed orders to silver and the fact, deleting those that a condition marks."""
+    orders, items = (well_formed(_landing(lake, args).records(each), each) for each in (ORDERS, ORDER_ITEMS))
+    return apply_order_feed(lake, orders, items, F.expr(args.delete_if))
 
 
 def _cleanse_orders(lake: Lake, args: Namespace) -> object:
@@ -209,6 +233,21 @@ def _run_all(lake: Lake, args: Namespace) -> object:
     return build_star(lake, _landing(lake, args), args.first_day, args.last_day, resume=not args.start_over)
 
 
+def _run_delivery(lake: Lake, args: Namespace) -> object:
+    """Run all three layers on what had landed by a time, and record the star's versions."""
+    return run_delivery(lake, _landing(lake, args), args.as_of)
+
+
+def _show_star(lake: Lake, args: Namespace) -> DataFrame:
+    """Print the first rows of the star as it stood at a time."""
+    return read_star_as_of(lake, args.as_of)
+
+
+def _publish(lake: Lake, args: Namespace) -> object:
+    """Copy a version of a table to a new folder of plain Parquet."""
+    return publish_table(_table(lake, args), args.path, args.version)
+
+
 def _export_orders(lake: Lake, args: Namespace) -> object:
     """Write silver orders to a new folder, sorted by their id."""
     orders = lake.silver(ORDERS.name)
@@ -247,7 +286,9 @@ def _expire(lake: Lake, args: Namespace) -> object:
 _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], object], *tuple[str, ...]]] = {
     "ingest-orders": (_ingest_orders, *_LANDING, "--day", "--append"),
     "ingest-table": (_ingest_table, *_LANDING, "source", "--name"),
-    "ingest-lines": (_ingest_lines, "path"),
+    "ingest-lines": (_ingest_lines, "path", "--by-name"),
+    "onboard": (_onboard, "landing", "source", "keys", "--name"),
+    "apply-order-feed": (_apply_order_feed, *_LANDING, "delete_if"),
     "cleanse-orders": (_cleanse_orders, "--day"),
     "cleanse-table": (_cleanse_table, "name", "keys"),
     "model-fact": (_model_fact,),
@@ -261,6 +302,9 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], object], *tuple[str, ...]
     "refresh-exports": (_refresh_exports, *_LANDING, "--day"),
     "refresh-star": (_refresh_star, "--day"),
     "run-all": (_run_all, *_LANDING, "--first-day", "--last-day", "--start-over"),
+    "run-delivery": (_run_delivery, *_LANDING, "as_of"),
+    "show-star": (_show_star, "as_of"),
+    "publish": (_publish, "table", "path", "--version"),
     "export-orders": (_export_orders, "path"),
     "show": (_show, "table", "--version", "--order-by"),
     "history": (_history, "table"),

@@ -37,5 +37,9 @@ class ConcurrentCommitError(SmelteryError):
     """Another writer committed first. The write can be run again."""
 
 
+class FolderNotEmptyError(SmelteryError):
+    """The folder that was to be written already holds data. It was left alone."""
+
+
 class UpstreamNotReadyError(SmelteryError):
     """A flow that this one depends on has not succeeded for the day."""

@@ -2,8 +2,26 @@
 
 from pyspark.sql import DataFrame
 
+from smeltery.errors import FolderNotEmptyError
+from smeltery.jobs.result import WRITTEN, JobResult
 from smeltery.operators.ranking import read_positions, write_sorted
 from smeltery.schemas import ORDERS, PURCHASE_DATE
+from smeltery.tables.folders import Folder
+from smeltery.tables.versioned import VersionedTable
+
+
+def publish_table(table: VersionedTable, path: str, version: int | None = None) -> JobResult:
+    """Copy a version, by default the newest, to a new folder that any Parquet reader can open by its path.
+
+    The folder is partitioned like the table, whose files already are, so nothing is shuffled. A version
+    without rows becomes one empty file, which still tells its columns.
+    """
+    commit, folder = table.snapshot(version), Folder(table.spark, path)
+    if folder.count("*"):
+        raise FolderNotEmptyError(f"{folder.path} is not empty")
+    partition_by = commit.partition_by if commit.table_rows else None
+    table.read(commit.version).write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    return JobResult(WRITTEN, commit.table_rows, commit.version)
 
 
 def export_sorted_orders(orders: DataFrame, path: str, files: int | None = None) -> DataFrame:

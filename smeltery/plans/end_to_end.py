@@ -21,17 +21,23 @@ from smeltery.tables.lake import Lake
 
 
 def build_star(
-    lake: Lake, landing: Landing, first_day: Day = START_DAY, last_day: Day | None = None, resume: bool = True
+    lake: Lake,
+    landing: Landing,
+    first_day: Day = START_DAY,
+    last_day: Day | None = None,
+    resume: bool = True,
+    results: dict[str, JobResult] | None = None,
 ) -> dict[str, JobResult]:
     """Load the orders of a range of days and the three full exports, and then refresh gold.
 
     The four sources go through bronze and silver side by side, and gold starts once all succeeded.
     Returns the result for each ``<layer>/<table>``. If a step fails, its error is raised, and the next
     call for the same days resumes at the steps that are unfinished. If files that were already loaded
-    have since been corrected, ``resume=False`` starts over.
+    have since been corrected, ``resume=False`` starts over. ``results`` is filled as the steps finish, so
+    that the caller has them even if a later one fails.
     """
     span, log = DayRange(first_day, last_day), RunLog(lake)
-    steps = _Steps(lake, span, resume)
+    steps = _Steps(lake, span, resume, {} if results is None else results)
 
     def load_orders() -> None:
         steps.run("bronze/orders", lambda: ingest_orders(lake, landing, span.condition()))
@@ -57,12 +63,12 @@ class _Steps:
     A stop between a step and its note repeats that step, which every job allows.
     """
 
-    def __init__(self, lake: Lake, span: DayRange, resume: bool):
+    def __init__(self, lake: Lake, span: DayRange, resume: bool, results: dict[str, JobResult]):
         runs = Folder(lake.spark, f"{lake.root}/runs/{span.first}_to_{span.last or 'newest'}")
         last = runs.count("*")
         is_open = last > 0 and not runs.has(f"{last}/finished")
         self._notes = Folder(lake.spark, runs.path_of(str(last if resume and is_open else last + 1)))
-        self._results: dict[str, JobResult] = {}
+        self._results = results
 
     def run(self, step: str, job: Callable[[], JobResult]) -> None:
         note = f"{step}.json"

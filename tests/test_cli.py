@@ -107,3 +107,23 @@ def test_a_job_that_fails_exits_with_1_and_says_why(status_of, inbox, capsys):
 def test_bad_arguments_exit_with_2(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments.split())
+
+
+def test_a_new_source_is_onboarded_and_published(inbox, tmp_path, result_of, status_of):
+    (inbox / "sellers").mkdir()
+    (inbox / "sellers" / "a.csv").write_text("id,zip\n1,01310\n1,99\n")
+    assert result_of("onboard", inbox, "sellers", "id")["silver"]["rows"] == 1
+    assert result_of("publish", "silver/sellers", tmp_path / "plain")["rows"] == 1
+    assert pq.read_table(tmp_path / "plain")["zip"].to_pylist() == ["99"]
+    assert status_of("publish", "silver/sellers", tmp_path / "plain") == 1
+    assert status_of("onboard", inbox, "missing", "id") == 1
+
+
+def test_a_later_delete_leaves_the_star_of_an_earlier_run_as_it_was(inbox, output_of, result_of):
+    land(inbox, ORDERS, [order("o1"), order("o1", landed="2017-07-01", status="canceled")])
+    for source, row in ((ORDER_ITEMS, item("o1")), (CUSTOMERS, customer("c1")), (PRODUCTS, product("p1"))):
+        land(inbox, source, [row])
+    assert result_of("run-delivery", inbox, "2017-06-01")["fact_sales"] == 0
+    changes = result_of("apply-order-feed", inbox, "order_status = 'canceled'")
+    assert changes["gold/fact_sales"]["deleted_rows"] == 1
+    assert "Varn" in output_of("show-star", "2017-08-01")
