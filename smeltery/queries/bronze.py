@@ -1,23 +1,40 @@
 """Bronze tables built from the archive: damaged CSV files, reruns, late rows and compaction."""
 
+from contextlib import suppress
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.errors import EmptyInputError
 from smeltery.functions.days import parse_day
-from smeltery.jobs.bronze import ingest_order_lines, store_orders
+from smeltery.jobs.bronze import as_bronze_orders, ingest_order_lines, store_orders
+from smeltery.jobs.exports import publish_table
+from smeltery.jobs.onboarding import describe_columns, onboard_source
+from smeltery.operators.joins import lookup
 from smeltery.plans.logged_runs import bronze_runs, last_runs, reload_late_days, replay_runs, rows_found
-from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDERS, PURCHASE_DATE, PURCHASE_TIME
+from smeltery.queries.defaults import SECOND_LOAD_FROM
+from smeltery.schemas import FULL_LOAD_SOURCES, INGESTED_AT, ORDERS, PURCHASE_DATE, Source
+from smeltery.session import run_side_by_side
 from smeltery.sources.archive import Archive
-from smeltery.sources.csv_lines import infer_column_types
-from smeltery.sources.inline import typed_rows
+from smeltery.sources.csv_lines import ADDED_COLUMNS, infer_column_types
+from smeltery.sources.deliveries import landed_before, landed_promptly
+from smeltery.sources.inline import no_rows, typed_rows
 from smeltery.tables.lake import ORDER_LINES, Lake
 from smeltery.tables.maintenance import compact, files_per_partition
+from smeltery.tables.scratch import scratch_path
 
 _INGESTED_ORDERS = """
     order_id string, customer_id string, order_status string, landed_at timestamp_ntz,
     purchase_date date, _ingested_at timestamp_ntz
 """
 
+_ONBOARDED_COLUMNS = """
+    table_name string, column_name string, stored_type string,
+    row_count bigint, value_count bigint, value_sum double
+"""
+
 
 def csv_orders_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the raw order files, as stored in bronze with their file and line."""
@@ -34,6 +51,45 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Archive(spark, data_dir).csv_lines())
 
 
+def csv_header_drift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good records of the raw order files, read by their own headers, with any ``order_channel``."""
+    stored = _lake_with_order_lines(spark, data_dir, by_name=True).bronze(ORDER_LINES).read()
+    channel = F.col(ADDED_COLUMNS)["order_channel"]
+    return stored.withColumn("order_channel", channel).drop(ADDED_COLUMNS, INGESTED_AT)
+
+
+def new_source_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver columns of the raw customer, product and item files, loaded without a declared schema."""
+    lines, lake = Archive(spark, data_dir).csv_lines(), Lake.scratch(spark)
+
+    def onboard(source: Source) -> DataFrame:
+        with suppress(EmptyInputError):
+            return describe_columns(lake, onboard_source(lake, lines, source.name, source.keys))
+        return no_rows(spark, _ONBOARDED_COLUMNS)
+
+    reports = run_side_by_side(spark, [partial(onboard, source) for source in FULL_LOAD_SOURCES])
+    return reduce(DataFrame.union, reports)
+
+
+def plain_parquet_publish(spark: SparkSession, data_dir: str, cutoff: date = SECOND_LOAD_FROM) -> DataFrame:
+    """What a plain reader finds in two published versions of bronze orders.
+
+    The first has the rows landed before ``cutoff``. The second has reloaded the days that got more.
+    """
+    orders = as_bronze_orders(Archive(spark, data_dir).rows(ORDERS))
+    table = Lake.scratch(spark).bronze(ORDERS.name)
+    later_days = orders.where(~landed_before(cutoff)).select(PURCHASE_DATE).distinct()
+    table.replace_partitions(orders.where(landed_before(cutoff)))
+    table.replace_partitions(lookup(orders, later_days, PURCHASE_DATE, "left_semi"))
+
+    def published(version: int) -> DataFrame:
+        publish_table(table, path := scratch_path(spark, "published"), version)
+        number = F.lit(version).cast("bigint").alias("version")
+        return spark.read.parquet(path).select(number, *ORDERS.schema.names, PURCHASE_DATE)
+
+    return reduce(DataFrame.union, run_side_by_side(spark, [partial(published, each) for each in (0, 1)]))
+
+
 def bronze_append_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders if every logged run appends: a day that ran twice holds its early rows twice."""
     return _replayed_orders(spark, data_dir, append=True)
@@ -59,9 +115,8 @@ def late_orders_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows and files once the appends of prompt and of later order rows are compacted."""
     landed, lake = Archive(spark, data_dir).rows(ORDERS), Lake.scratch(spark)
-    prompt = F.datediff(F.col(LANDED_AT).cast("date"), F.col(PURCHASE_TIME).cast("date")) <= 1
-    store_orders(lake, landed.where(prompt), append=True)
-    store_orders(lake, landed.where(~prompt), append=True)
+    store_orders(lake, landed.where(landed_promptly()), append=True)
+    store_orders(lake, landed.where(~landed_promptly()), append=True)
 
     bronze, file_counts = lake.bronze(ORDERS.name), []
     if bronze.exists():
@@ -77,9 +132,9 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lake_with_order_lines(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_with_order_lines(spark: SparkSession, data_dir: str, by_name: bool = False) -> Lake:
     lines, lake = Archive(spark, data_dir).csv_lines(), Lake.scratch(spark)
-    ingest_order_lines(lake, lines.where(F.col("file_name").startswith("orders/")))
+    ingest_order_lines(lake, lines.where(F.col("file_name").startswith("orders/")), by_name)
     return lake
 
 

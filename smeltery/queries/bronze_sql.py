@@ -1,5 +1,6 @@
 """What the queries in ``bronze`` return, in DuckDB SQL."""
 
+from smeltery.queries.defaults import SECOND_LOAD_FROM
 from smeltery.queries.landed_star_sql import WITH_STAR
 from smeltery.schemas import LANDED_AT, ORDERS
 
@@ -46,6 +47,65 @@ CSV_ORDERS_QUARANTINE = f"""{_WITH_LINES}
 SELECT file_name, line_no, line, reason FROM order_lines WHERE reason IS NOT NULL
 """
 
+_ORDER_NAMES = _ORDER_HEADER.split(",")
+
+CSV_HEADER_DRIFT_LOAD = f"""{_WITH_LINES},
+named AS (
+    SELECT file_name, line_no, string_split(header, ',') AS names,
+           [fields[list_position(names, name)] FOR name IN {[*_ORDER_NAMES, "order_channel"]}] AS texts
+    FROM data_lines
+    WHERE file_name LIKE 'orders/%' AND well_quoted AND len(fields) = len(names)
+      AND list_unique(names) = len(names) AND list_has_all(names, {_ORDER_NAMES}))
+SELECT file_name, line_no, texts[1] AS order_id, texts[2] AS customer_id, texts[3] AS order_status,
+       {", ".join(f"texts[{at}]::TIMESTAMP AS {name}" for at, name in enumerate(_ORDER_NAMES[3:], 4))},
+       texts[4]::TIMESTAMP::DATE AS purchase_date, texts[9] AS order_channel
+FROM named
+WHERE texts[4] IS NOT NULL
+  AND len([text FOR text IN texts[4:8] IF text IS NOT NULL AND NOT {_is_time("text")}]) = 0
+"""
+
+_NARROWEST_TYPE = f"""
+    CASE WHEN count(cell) = 0 THEN 'string'
+         WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS INT)) = count(cell)
+             THEN 'int'
+         WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS BIGINT)) = count(cell)
+             THEN 'bigint'
+         WHEN bool_and(regexp_full_match(cell, '-?[0-9]+([.][0-9]+)?')) THEN 'double'
+         WHEN bool_and(cell IS NULL OR {_is_time("cell")}) THEN 'timestamp'
+         ELSE 'string' END"""
+
+NEW_SOURCE_ONBOARDING = f"""{_WITH_LINES},
+sources(table_name, keys) AS (
+    VALUES ('customers', ['customer_id']), ('products', ['product_id']),
+           ('order_items', ['order_id', 'order_item_id'])),
+files AS (
+    SELECT *, string_split(header, ',') AS names
+    FROM headers JOIN sources ON starts_with(file_name, table_name || '/')
+    WHERE list_unique(names) = len(names) AND list_has_all(names, keys)),
+cells AS (
+    SELECT table_name, keys, file_name, line_no, unnest(names) AS column_name, unnest(fields) AS cell
+    FROM data_lines JOIN files USING (file_name) WHERE well_quoted AND len(fields) = len(names)),
+kinds AS (
+    SELECT table_name, column_name,
+           if(bool_or(regexp_full_match(cell, '-?0[0-9]+([.].*)?')), 'string', {_NARROWEST_TYPE})
+               AS stored_type
+    FROM (SELECT DISTINCT table_name, unnest(names) AS column_name FROM files)
+    LEFT JOIN cells USING (table_name, column_name) GROUP BY table_name, column_name),
+keyed AS (
+    SELECT table_name, file_name, line_no,
+           list(if(stored_type = 'double', try_cast(cell AS DOUBLE)::TEXT, cell) ORDER BY column_name) AS key
+    FROM cells JOIN kinds USING (table_name, column_name) WHERE list_contains(keys, column_name)
+    GROUP BY table_name, file_name, line_no HAVING count(cell) = count(*)),
+silver AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (PARTITION BY table_name, key ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT table_name, column_name, stored_type, row_count, count(cell) AS value_count,
+       sum(try_cast(cell AS DOUBLE)) FILTER (stored_type IN ('int', 'bigint', 'double')) AS value_sum
+FROM kinds JOIN (SELECT table_name, count(*) AS row_count FROM silver GROUP BY ALL) USING (table_name)
+LEFT JOIN (FROM cells SEMI JOIN silver USING (file_name, line_no)) USING (table_name, column_name)
+GROUP BY table_name, column_name, stored_type, row_count
+"""
+
 CSV_SCHEMA_INFERENCE = f"""{_WITH_LINES},
 header_columns AS (
     SELECT file_name, unnest(string_split(header, ',')) AS column_name,
@@ -55,14 +115,7 @@ cells AS (
     SELECT file_name, unnest(fields) AS cell, generate_subscripts(fields, 1)::INT AS column_position
     FROM data_lines WHERE line_no > 1 AND well_quoted AND len(fields) = len(string_split(header, ',')))
 SELECT file_name, column_position, column_name,
-       CASE WHEN count(cell) = 0 THEN 'string'
-            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(try_cast(cell AS INT)) = count(cell)
-                THEN 'int'
-            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+'))
-                 AND count(try_cast(cell AS BIGINT)) = count(cell) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+([.][0-9]+)?')) THEN 'double'
-            WHEN bool_and(cell IS NULL OR {_is_time("cell")}) THEN 'timestamp'
-            ELSE 'string' END AS inferred_type,
+       {_NARROWEST_TYPE} AS inferred_type,
        count(cell) AS value_count,
        inferred_type IN ('int', 'bigint', 'double')
            AND bool_or(regexp_matches(cell, '^0[0-9]')) AS loses_zeros
@@ -70,6 +123,12 @@ FROM header_columns LEFT JOIN cells USING (file_name, column_position)
 GROUP BY file_name, column_position, column_name
 """
 
+PLAIN_PARQUET_PUBLISH = f"""{WITH_STAR}
+SELECT 0::BIGINT AS version, * FROM dated_orders
+WHERE purchase_date IS NOT NULL AND landed_at < DATE '{SECOND_LOAD_FROM}'
+UNION ALL SELECT 1, * FROM dated_orders WHERE purchase_date IS NOT NULL
+"""
+
 _WITH_RUNS = f"""{WITH_STAR},
 runs AS (
     SELECT logical_date AS purchase_date, started_at FROM task_runs

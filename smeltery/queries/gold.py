@@ -1,14 +1,16 @@
 """The gold star, built from the archive by the modelling jobs."""
 
 from contextlib import suppress
-from datetime import date, timedelta
-from functools import partial
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.audits import history
 from smeltery.errors import EmptyInputError, TableNotFoundError
+from smeltery.functions.days import month_start, wall_clock
+from smeltery.functions.measures import total
 from smeltery.functions.rows import first_reason
 from smeltery.jobs.gold import (
     advance_fact,
@@ -17,16 +19,25 @@ from smeltery.jobs.gold import (
     refresh_fact,
     remove_deleted_facts,
 )
+from smeltery.jobs.order_feed import apply_order_feed
 from smeltery.jobs.silver import replace_with_cleansed, upsert_landed_orders
 from smeltery.operators.diff import compare_by_key
 from smeltery.plans.end_to_end import build_star
 from smeltery.plans.gold import ready_days, refresh_star
+from smeltery.plans.star_runs import read_star_as_of, run_delivery
 from smeltery.queries.defaults import SECOND_LOAD_FROM
 from smeltery.queries.landed_star import LandedStar
-from smeltery.schemas import FULL_LOAD_SOURCES, ORDER_ITEMS, ORDERS, PRODUCTS, Source
+from smeltery.schemas import FULL_LOAD_SOURCES, ORDER_ITEMS, ORDERS, PRODUCTS, PURCHASE_DATE, Source
 from smeltery.session import run_side_by_side
 from smeltery.sources.archive import Archive
-from smeltery.sources.deliveries import deliveries, landed_before, newest_delivery, oldest_delivery
+from smeltery.sources.deliveries import (
+    deliveries,
+    landed_before,
+    landed_promptly,
+    landing_times,
+    newest_delivery,
+    oldest_delivery,
+)
 from smeltery.sources.inline import typed_rows
 from smeltery.star import (
     DIM_CUSTOMERS,
@@ -87,6 +98,35 @@ def gold_fact_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(FACT_SALES).read()
 
 
+def order_feed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders left, with their number of facts, when cancellations delete and old rows are replayed.
+
+    The prompt rows are applied first, then the later ones, and then the prompt ones again.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    for part in (landed_promptly(), ~landed_promptly(), landed_promptly()):
+        batch, cancels = archive.rows(ORDERS).where(part), F.col("order_status") == "canceled"
+        apply_order_feed(lake, batch, archive.rows(ORDER_ITEMS), is_delete=cancels)
+    orders = lake.silver(ORDERS.name).read().select("order_id", "customer_id", "order_status", PURCHASE_DATE)
+    facts = lake.gold(FACT_SALES).read().groupBy("order_id").agg(F.count("*").alias("fact_rows"))
+    return orders.join(facts, "order_id", "full_outer").fillna({"fact_rows": 0})
+
+
+def star_reports_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, state and category as the star showed them after each export of items."""
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    times = landing_times(archive.rows(ORDER_ITEMS))
+    for as_of in times:
+        run_delivery(lake, archive, as_of)
+    nothing = read_star_as_of(lake, datetime.min).withColumn("as_of", wall_clock(datetime.min))
+    stars = (read_star_as_of(lake, as_of).withColumn("as_of", wall_clock(as_of)) for as_of in times)
+    return (
+        reduce(DataFrame.unionByName, stars, nothing)
+        .groupBy("as_of", month_start(PURCHASE_DATE).alias("purchase_month"), "state", "category")
+        .agg(F.count("*").alias("item_count"), total("product_value").alias("product_value"))
+    )
+
+
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after an upsert of each export: the latest place of everyone ever exported."""
     return _after_refreshes(spark, data_dir, DIM_CUSTOMERS)
@@ -111,13 +151,14 @@ def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each table of each layer got in an end-to-end run on the whole archive.
+    """The rows that each table of each layer got in an end-to-end run on all orders and the newest exports.
 
-    The counts are taken while the tables are written. A run that stops at an empty table reports none.
+    The counts are taken while the tables are written. A run that stops at an empty table reports the steps
+    that it finished.
     """
     results = {}
     with suppress(EmptyInputError, TableNotFoundError):
-        results = build_star(Lake.scratch(spark), Archive(spark, data_dir))
+        build_star(Lake.scratch(spark), Archive(spark, data_dir), results=results)
     report = [(*step.split("/"), result.rows, result.quarantined_rows) for step, result in results.items()]
     schema = "layer string, table_name string, row_count bigint, quarantined_rows bigint"
     return typed_rows(spark, report, schema)

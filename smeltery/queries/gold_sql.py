@@ -2,7 +2,7 @@
 
 from smeltery.queries.defaults import SECOND_LOAD_FROM
 from smeltery.queries.landed_star_sql import WITH_STAR, facts, latest, newest, oldest
-from smeltery.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, START_DAY
+from smeltery.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, START_DAY, Source
 
 GOLD_FACT_SALES = f"{WITH_STAR} SELECT * FROM facts"
 
@@ -65,21 +65,63 @@ WHERE (SELECT row_count FROM counts WHERE table_name = 'fact_sales') > 0
 
 LAYER_ROW_COUNTS = f"""{WITH_STAR},
 loaded_orders AS (SELECT DISTINCT order_id FROM usable_orders WHERE purchase_date >= DATE '{START_DAY}'),
-loaded_facts AS (SELECT * FROM current_items SEMI JOIN loaded_orders USING (order_id)),
-counts(layer, table_name, row_count, quarantined_rows) AS (
-    SELECT 'bronze', 'orders', count(*) FILTER (purchase_date >= DATE '{START_DAY}'),
-           count(*) FILTER (purchase_date IS NULL) FROM dated_orders
-    UNION ALL SELECT 'bronze', 'customers', count(*), 0 FROM landing_customers
-    UNION ALL SELECT 'bronze', 'products', count(*), 0 FROM landing_products
-    UNION ALL SELECT 'bronze', 'order_items', count(*), 0 FROM landing_order_items
-    UNION ALL SELECT 'silver', 'orders', count(*), 0 FROM loaded_orders
-    UNION ALL SELECT 'silver', 'customers', count(*), 0 FROM current_customers
-    UNION ALL SELECT 'silver', 'products', count(*), 0 FROM current_products
-    UNION ALL SELECT 'silver', 'order_items', count(*), 0 FROM current_items
-    UNION ALL SELECT 'gold', 'fact_sales', count(*), 0 FROM loaded_facts
-    UNION ALL SELECT 'gold', 'dim_customers', count(*), 0 FROM dim_customers
-    UNION ALL SELECT 'gold', 'dim_products', count(*), 0 FROM dim_products)
-SELECT * FROM counts WHERE (SELECT min(row_count) FROM counts) > 0
+loaded_facts AS (
+    FROM current_items SEMI JOIN loaded_orders USING (order_id) WHERE {newest("landing_order_items")}),
+exports(table_name, bronze_rows, silver_rows) AS (
+    SELECT 'customers', count(*), count(DISTINCT customer_id)
+    FROM landing_customers WHERE {newest("landing_customers")}
+    UNION ALL SELECT 'products', count(*), count(DISTINCT product_id)
+    FROM landing_products WHERE {newest("landing_products")}
+    UNION ALL SELECT 'order_items', count(*), count(DISTINCT order_item_id || ' ' || order_id)
+    FROM landing_order_items WHERE {newest("landing_order_items")})
+SELECT 'bronze' AS layer, 'orders' AS table_name,
+       count(*) FILTER (purchase_date >= DATE '{START_DAY}') AS row_count,
+       count(*) FILTER (purchase_date IS NULL) AS quarantined_rows FROM dated_orders
+UNION ALL SELECT 'bronze', table_name, bronze_rows, 0 FROM exports
+UNION ALL SELECT 'silver', 'orders', count(*), 0 FROM loaded_orders
+UNION ALL SELECT 'silver', table_name, silver_rows, 0 FROM exports WHERE silver_rows > 0
+UNION ALL SELECT 'gold', if(table_name = 'order_items', 'fact_sales', 'dim_' || table_name),
+                 if(table_name = 'order_items', (SELECT count(*) FROM loaded_facts), silver_rows), 0
+FROM exports WHERE EXISTS (FROM loaded_facts) AND (SELECT min(silver_rows) FROM exports) > 0
+"""
+
+ORDER_FEED_DELETES = f"""{WITH_STAR}
+SELECT order_id, customer_id, order_status, purchase_date, count(order_item_id) AS fact_rows
+FROM current_orders LEFT JOIN current_items USING (order_id)
+WHERE order_status IS DISTINCT FROM 'canceled' GROUP BY ALL
+"""
+
+
+def _seen(table: str) -> str:
+    return f"SELECT * FROM runs JOIN {table} ON landed_at <= as_of"
+
+
+def _silver_of_runs(source: Source) -> str:
+    seen = _seen(f"landing_{source.name}")
+    export = f"({seen} QUALIFY landed_at = max(landed_at) OVER (PARTITION BY as_of))"
+    return latest(export, source, within="as_of")
+
+
+def _gold_of_runs(merged: str, keys: str) -> str:
+    return f"""
+        SELECT runs.as_of, merged.* EXCLUDE (as_of)
+        FROM runs JOIN {merged} AS merged ON merged.as_of <= runs.as_of
+        WHERE merged.as_of IN (SELECT as_of FROM sold)
+        QUALIFY merged.as_of = max(merged.as_of) OVER (PARTITION BY runs.as_of, {keys})"""
+
+
+STAR_REPORTS_AS_OF = f"""{WITH_STAR},
+runs AS (SELECT DISTINCT landed_at AS as_of FROM landing_order_items),
+sold AS (
+    SELECT as_of, order_id, order_item_id, customer_id, product_id, purchase_date, price
+    FROM ({_silver_of_runs(ORDER_ITEMS)})
+    JOIN ({latest(f"({_seen('usable_orders')})", ORDERS, within="as_of")}) USING (as_of, order_id))
+SELECT as_of, date_trunc('month', purchase_date)::DATE AS purchase_month, customer_state AS state,
+       product_category_name AS category, count(*) AS item_count, coalesce(sum(price), 0) AS product_value
+FROM ({_gold_of_runs("sold", "order_id, order_item_id")})
+LEFT JOIN ({_gold_of_runs(f"({_silver_of_runs(CUSTOMERS)})", "customer_id")}) USING (as_of, customer_id)
+LEFT JOIN ({_gold_of_runs(f"({_silver_of_runs(PRODUCTS)})", "product_id")}) USING (as_of, product_id)
+GROUP BY ALL
 """
 
 CATEGORY_RESTATEMENT = f"""{WITH_STAR},

@@ -123,6 +123,11 @@ def _odd_csv_lines(chance: random.Random) -> list[tuple]:
         "orders/2.csv": [ORDER_HEADER + ",channel", order_line(), ""],
         "orders/3.csv": [ORDER_HEADER],
         "orders/4.csv": [ORDER_HEADER, '"' + 'x"",' * 20_000 + '",c,s,2017-05-01 10:00:00,,,,'],
+        "orders/5.csv": ["order_channel,," + ORDER_HEADER, *(f"{text},x,{order_line()}" for text in texts)],
+        "orders/6.csv": [ORDER_HEADER + ",order_id", order_line() + ",o2"],
+        "products/1.csv": ["product_id,size,Size,code", "p1,1,1.5,-01", '"p1",2,,7', ",3,,", "p2,4", 'p",,,'],
+        "products/2.csv": ["seen,product_id,line", "2017-05-01 10:00:00,p2,", '"",p4,'],
+        "customers/1.csv": ["customer_id,zip", ",1"],
         "numbers.csv": [
             "zip,small,wide,huge,decimal,signed,,time,text",
             '01310,2147483647,2147483648,9223372036854775808,1,-01,,"2017-05-01 10:00:00",1.',
