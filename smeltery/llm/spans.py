@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,8 +74,7 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in range(3):
             starts, ends = starts + mid_character[starts], ends - mid_character[ends]
         kept, _ = _without(data, offsets, starts[starts < ends], ends[starts < ends])
-        present = batch["text"].is_valid().buffers()[1]
-        text = pa.Array.from_buffers(pa.string(), len(kept), [present, *kept.buffers()[1:]])
+        text = pc.if_else(batch["text"].is_valid(), kept.view(pa.string()), None)
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "others": batch["others"]})
 
 
