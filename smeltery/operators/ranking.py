@@ -22,10 +22,12 @@ def write_sorted(rows: DataFrame, order: Sequence[Column | str], path: str, file
     """Write a new folder whose files, read in name order, give one sorted sequence.
 
     ``order`` should tell all rows apart, since tied rows share a file. Without ``files``, Spark picks
-    their number from the size of the data.
+    their number from the size of the data, up to the 100,000 that a caller may ask for.
     """
-    if int(files or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
-        raise ValueError(f"a sorted folder holds at most {_MAX_FILES} files, one per shuffle partition")
+    if files and files > _MAX_FILES:
+        raise ValueError(f"a sorted folder holds at most {_MAX_FILES} files, got {files}")
+    if not files and int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        files = _MAX_FILES
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).parquet(path)
 

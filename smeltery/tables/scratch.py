@@ -7,7 +7,6 @@ planner its true size. Each application makes a subfolder of its own, which is r
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
         if not context.master.startswith("local"):
             raise SmelteryError(f"set {_SETTING} to a folder that all executors share")
         # Under a local master, all tasks run on this machine and share its folders.
-        path = Path(tempfile.gettempdir()).as_uri()
+        path = f"file:{tempfile.gettempdir()}"
     place = (context.applicationId, path)
     if place not in _own_subfolders:
         _own_subfolders[place] = Folder(spark, path).temporary_subfolder("smeltery-")
