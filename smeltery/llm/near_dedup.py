@@ -7,8 +7,7 @@ united into a *star*, and every star is solved exactly:
    one another, so a group of any number of close copies takes linear work.
 2. The other members are compared with all members, in tiles of bounded size that return spanning links.
 3. A crowded star, which a widespread passage makes out of unrelated documents, is first broken up. Similar
-   bags must share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006), so grouping its
-   members by those loses no link.
+   bags must share one of their rarest shingles, so grouping its members by those loses no link.
 """
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import changed, flat_lists, owners
 from smeltery.llm.documents import texts_of, without
+from smeltery.llm.rare_shingles import rare_shingles
 from smeltery.llm.shingles import banded_signatures, numbered_bags
 from smeltery.llm.workspace import Workspace, stored
 from smeltery.operators.components import connected_components
@@ -74,11 +74,12 @@ def band_shape(threshold: float) -> tuple[int, int]:
     raise ValueError(f"expected a similarity threshold from 0.07 to 1, got {threshold}")
 
 
-def _stars(keyed: DataFrame, pivot: Column) -> DataFrame:
+def _stars(keyed: DataFrame, pivot: Column, worthwhile: Column | str = "true") -> DataFrame:
     """The ``pivot``, ``doc_id`` and ``size`` of all documents that share a key, pivots included."""
-    buckets = keyed.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("holders"))
-    shared = buckets.where("holders > 1")
-    return lookup(keyed, shared, "key", "inner").select("pivot", "doc_id", "size").distinct()
+    summary = pivot.alias("pivot"), F.count("*").alias("holders"), F.min("size").alias("smallest")
+    shared = keyed.groupBy("key").agg(*summary).where("holders > 1")
+    members = lookup(keyed, shared, "key", "inner").where(worthwhile)
+    return members.select("pivot", "doc_id", "size").distinct()
 
 
 def _blocks_filled() -> Column:
@@ -89,24 +90,11 @@ def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Worksp
     """Replace the stars of over one block by stars of rare shingles, around their most typical member."""
     crowded = stars.groupBy("pivot").agg(F.sum(_blocks_filled()).alias("blocks")).where("blocks > 1")
     crowded = work.store(crowded.select("pivot"), "crowded")
-    crowd = bags.join(lookup(stars, crowded, "pivot", "semi"), "doc_id", "semi")
-    shingles = crowd.select("doc_id", "size", F.explode("bag").alias("key"))
-    shared = shingles.groupBy("key").count().where("count > 1")
-    ranked = (
-        lookup(shingles, shared, "key", "inner")
-        .groupBy("doc_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, key))) AS shared"), F.sum("count").alias("seen"))
-    )
-    # A document's rarest shingles are those that no other has, and these lead nowhere.
-    rarest = F.floor(F.col("size") * (1 - threshold) + 1e-6) + 1 - (F.col("size") - F.size("shared"))
-    keyed = ranked.select(
-        "doc_id",
-        "size",
-        (-F.col("seen") / F.col("size")).alias("oddness"),
-        F.explode(F.slice("shared.key", F.lit(1), F.greatest(rarest, F.lit(0)).cast("int"))).alias("key"),
-    )
+    crowd = work.store(bags.join(lookup(stars, crowded, "pivot", "semi"), "doc_id", "semi"), "crowd")
+    # If a key is the first that two bags share, their overlap is at most what is left from it on.
+    reachable = F.col("left") * (1 + threshold) + 1e-6 >= (F.col("size") + F.col("smallest")) * threshold
     typical = F.min(F.struct("oddness", "doc_id")).getField("doc_id")
-    smaller = _stars(work.store(keyed, "rare"), typical)
+    smaller = _stars(work.store(rare_shingles(crowd, threshold), "rare"), typical, reachable)
     return lookup(stars, crowded, "pivot", "anti").union(smaller).distinct()
 
 
