@@ -32,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure some narrow rows and, if they fit, spare the wide rows that they are joined to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer knows them to be partitioned by."""
     return rows.withColumns({key: F.greatest(quote(key), quote(key)) for key in keys})

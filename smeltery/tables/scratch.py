@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import SmelteryError
 from smeltery.functions.rows import quoted
-from smeltery.operators.joins import fits_broadcast
+from smeltery.operators.joins import broadcast_if_small
 from smeltery.tables.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -74,7 +74,7 @@ def pinned(rows: DataFrame, purpose: str) -> Iterator[tuple[DataFrame, int]]:
 def pinned_keys(keys: DataFrame) -> Iterator[DataFrame]:
     """Distinct keys to select rows by. If they measure small enough to be broadcast, no row is shuffled."""
     with pinned(keys.distinct(), "keys") as (keys, _):
-        yield F.broadcast(keys) if fits_broadcast(keys) else keys
+        yield broadcast_if_small(keys)
 
 
 def _written(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
