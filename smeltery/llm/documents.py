@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.rows import quoted
 from smeltery.llm.shipping import with_library
-from smeltery.operators.joins import fits_broadcast, lookup
+from smeltery.operators.joins import broadcast_if_small, lookup
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -40,7 +40,7 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     If those ids measure small enough to be broadcast, no text is shuffled.
     """
     docs, ids = one_per_id(docs), unwanted.select("doc_id")
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, docs.doc_id == ids.doc_id, "anti")
+    return docs.join(broadcast_if_small(ids), docs.doc_id == ids.doc_id, "anti")
 
 
 def readable(column: str) -> Column:

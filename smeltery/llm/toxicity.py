@@ -18,7 +18,7 @@ from smeltery.llm.arrays import GOLDEN, changed, owners, slices
 from smeltery.llm.documents import texts_of
 from smeltery.llm.levenshtein import ANY_ENDING
 from smeltery.llm.workspace import Workspace
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import broadcast_if_small, lookup
 
 # A word's weight is the share of toxic examples among those that have it, with two clean ones added.
 LEAST_WEIGHT = 0.6
@@ -68,7 +68,7 @@ def train_toxicity_model(
     toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(toxic)
     with Workspace() as work:
-        examples = work.store(texts_of(docs).join(labels, "doc_id"), "examples")
+        examples = work.store(texts_of(docs).join(broadcast_if_small(labels), "doc_id"), "examples")
         weights = _learn_terms(examples, max_words, work)
         weights |= {term.lower(): weight for term, weight in (known_terms or {}).items()}
         found = find_terms(examples, Lexicon(weights)).join(examples.drop("text"), "doc_id")
