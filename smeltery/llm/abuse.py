@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.arrays import binary_column, list_column, owners_at, slices
 from smeltery.llm.levenshtein import FuzzyLexicon
-from smeltery.llm.words import Words, distinct_values, split_words
+from smeltery.llm.words import Words, split_words
 
 # How many words on each side of a term are its context.
 CONTEXT_WORDS = 5
@@ -69,7 +69,8 @@ def _find(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     terms, weights = pa.array(list(lexicon.weights), pa.string()), np.array(list(lexicon.weights.values()))
     for batch in slices(batches, _SLICE_BYTES):
         words, spellings = spelled_words(batch["text"])
-        different, which = distinct_values(spellings)
+        encoded = spellings.dictionary_encode()
+        different, which = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
         term, edits = lexicon.automaton.match(different)
         term[[word for word in np.flatnonzero(edits) if different[word] in lexicon.harmless]] = -1
 

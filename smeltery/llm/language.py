@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import binary_column, flat_bytes, offsets_of, owners, ranges, slices
 from smeltery.llm.documents import one_per_id, texts_of, without
 from smeltery.llm.lattice import PieceVocabulary
-from smeltery.llm.words import WordCache, distinct_values, split_words
+from smeltery.llm.words import WordCache, split_words
 from smeltery.llm.workspace import Workspace, stored
 
 UNDETERMINED = "und"
@@ -152,9 +152,9 @@ def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     cache = WordCache(partial(_log_likelihoods, model.vocabulary, chances))
     for batch in slices(batches, _SLICE_BYTES):
         words, doc = _words(batch["text"])
-        different, which = distinct_values(words)
-        by_word = np.frombuffer(b"".join(cache.results(different)), np.float32).reshape(-1, known + 1)
-        by_language = [np.bincount(doc, each.take(which), len(batch)) for each in by_word.T]
+        words = words.dictionary_encode()
+        by_word = flat_bytes(cache.results(words.dictionary))[0].view(np.float32).reshape(-1, known + 1)
+        by_language = [np.bincount(doc, each.take(words.indices), len(batch)) for each in by_word.T]
         evidence = priors + np.column_stack(by_language)
         posterior = np.exp(evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True))
 
@@ -169,9 +169,8 @@ def _predict(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _log_likelihoods(vocabulary: PieceVocabulary, chances: np.ndarray, words: list[bytes]) -> list[bytes]:
-    rows, step = [], _WORDS_TIMES_LANGUAGES // chances.shape[1]
-    for first in range(0, len(words), step):
-        found = vocabulary.likelihoods(*flat_bytes(pa.array(words[first : first + step])), chances)
-        rows += np.log(found).astype(np.float32).view(f"V{4 * chances.shape[1]}").ravel().tolist()
-    return rows
+def _log_likelihoods(vocabulary: PieceVocabulary, chances: np.ndarray, words: pa.Array) -> pa.Array:
+    step = _WORDS_TIMES_LANGUAGES // chances.shape[1]
+    parts = (flat_bytes(words[first : first + step]) for first in range(0, len(words), step))
+    found = np.log(np.vstack([vocabulary.likelihoods(*part, chances) for part in parts])).astype(np.float32)
+    return binary_column(found.ravel(), np.arange(len(words) + 1) * chances.shape[1])

@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from smeltery.llm.arrays import binary_column, flat_bytes
-from smeltery.llm.words import WordCache, distinct_values
+from smeltery.llm.words import WordCache
 
 # The byte before the last in the UTF-8 form of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -24,8 +24,6 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # A tokenizer is used word by word only if that gives the same ids on this text, which has every kind of cut.
 _PROBE = "It's 12 345, e.g. the end...\nOf  a line,\n\n in 'so' far as é \N{NO-BREAK SPACE} ß.\n\t日本 語 (x). "
 
-_WORDS_AT_ONCE = 2048
-
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a vocabulary file to the executors, which need not have it themselves."""
@@ -53,17 +51,14 @@ class Encoder:
         cuts = _word_ends(data) if by_word else np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
         edges = np.flatnonzero(cuts)
-        words, which = distinct_values(binary_column(data, edges))
-        ids, id_offsets = flat_bytes(pa.array(self._cache.results(words), pa.large_binary()).take(which))
+        words = binary_column(data, edges).dictionary_encode()
+        ids, id_offsets = flat_bytes(self._cache.results(words.dictionary).take(words.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            texts = [word.decode() for word in words[first : first + _WORDS_AT_ONCE]]
-            batch = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded += [array("I", each.ids).tobytes() for each in batch]
-        return encoded
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([array("I", each.ids).tobytes() for each in encoded])
 
 
 @lru_cache(maxsize=1)

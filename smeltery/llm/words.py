@@ -3,7 +3,6 @@
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,7 @@ from smeltery.llm.arrays import GOLDEN, covered, flat_bytes, lanes, mix, offsets
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-
-# What Python needs for a dictionary entry of two byte strings, besides their content.
-_ENTRY_BYTES = 140
+_WORDS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -75,33 +72,28 @@ def split_words(texts: pa.Array, categories: str = "LMN", inner: bytes = b"") ->
     return Words(data, offsets, starts.copy(), ends.copy())
 
 
-def distinct_values(values: pa.Array) -> tuple[list, np.ndarray]:
-    """The different values of a column, and which of them each row has."""
-    encoded = values.dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-
-
 class WordCache:
-    """Remembers a function of words within a fixed amount of memory.
+    """Remembers a function from words to bytes, within a fixed amount of memory.
 
     Frequent words come early, so a full cache forgets what it learned last.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], capacity: int = 80 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 24 << 20):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-        self._used = 0
+        self._known = pa.schema({"word": pa.binary(), "result": pa.binary()}).empty_table()
 
-    def results(self, words: list[bytes]) -> list[bytes]:
+    def results(self, words: pa.Array) -> pa.ChunkedArray:
         """The result for each of some different words."""
-        new = list(filterfalse(self._known.__contains__, words))
-        computed = self._compute(new)
-        self._known.update(zip(new, computed))
-        self._used += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, computed))
-        results = list(map(self._known.__getitem__, words))
-        if self._used > self._capacity:
-            while self._used > self._capacity * 3 // 4:
-                word, result = self._known.popitem()
-                self._used -= _ENTRY_BYTES + len(word) + len(result)
-        return results
+        asked = pc.index_in(self._known["word"], words)
+        found, places = self._known["result"].filter(asked.is_valid()), asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        new = words.take(missing)
+        computed = [self._compute(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
+
+        learned = pa.table({"word": new, "result": pa.chunked_array(computed, pa.binary())}).combine_chunks()
+        self._known = pa.concat_tables([self._known, learned]) if len(new) else self._known
+        while self._known.nbytes > self._capacity:
+            self._known = self._known[: len(self._known) * 3 // 4]
+        both = pa.chunked_array([*found.chunks, *computed], pa.binary())
+        return both.take(np.argsort(np.concatenate([places, missing])))

@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,10 +21,10 @@ def test_words_are_the_lower_case_runs_of_letters_and_digits(texts):
 
 
 def test_a_full_cache_still_answers_and_keeps_its_first_words():
-    asked = []
-    cache = WordCache(lambda words: asked.extend(words) or [word.upper() for word in words], capacity=2000)
-    words = [f"w{number}".encode() for number in range(100)]
-    assert cache.results(words) == cache.results(words) == [word.upper() for word in words]
+    asked, words = [], [f"w{number}".encode() for number in range(100)]
+    cache = WordCache(lambda new: asked.extend(new.to_pylist()) or pc.binary_reverse(new), capacity=500)
+    for some in (words, words[::-1]):
+        assert cache.results(pa.array(some)).to_pylist() == [word[::-1] for word in some]
     assert (asked.count(words[0]), asked.count(words[-1])) == (1, 2)
 
 
