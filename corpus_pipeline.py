@@ -6,17 +6,20 @@ follow the rules of ``smeltery.llm``: a row without an id goes, rows that share
 text counts as empty, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.decontamination import drop_contaminated
 from smeltery.llm.language import train_language_model
 from smeltery.llm.near_dedup import drop_near_duplicates
-from smeltery.llm.packing import pack_documents
+from smeltery.llm.packing import assemble_sequences, pack_documents
 from smeltery.llm.queries import END_ID, LANGUAGE_VOCABULARY, PACKING_TOKENIZER, read_table, vocabulary_path
 from smeltery.llm.spans import cut_texts
 from smeltery.llm.suffix_dedup import repeated_spans
 from smeltery.llm.workspace import stored
+from smeltery.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the documents and benchmark tables")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="default: %(default)s")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(args.master), args.data_dir), args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
