@@ -161,18 +161,13 @@ def _parse(texts: DataFrame, source: Source) -> DataFrame:
 
     names = source.schema.names
     converts = all_of(text.isNull() | values[name].isNotNull() for text, name in zip(given, names))
+    malformed = F.when(~(complete & converts), line).alias(MALFORMED_RECORD)
     return (
         texts.withColumn("line", without_return(line))
         .where((line != "") & (line != F.col("header")))
         .withColumn("fields", split_fields(line, stray_quotes=True))
         .withColumn("values", F.struct(*map(value, source.schema, places, given)))
-        .select(
-            "values.*",
-            F.when(~(complete & converts), line).alias(MALFORMED_RECORD),
-            BAD_HEADER,
-            F.col("file_name").alias(SOURCE_FILE),
-            SOURCE_FILE_TIME,
-        )
         # No filter is pushed below a generator, where each would parse the record once more.
-        .select(F.inline(F.array(F.struct("*"))))
+        .withColumn("record", F.explode(F.array(F.struct("values.*", malformed))))
+        .select("record.*", BAD_HEADER, F.col("file_name").alias(SOURCE_FILE), SOURCE_FILE_TIME)
     )
