@@ -21,7 +21,7 @@ from smeltery.llm.rare_shingles import rare_shingles
 from smeltery.llm.shingles import banded_signatures, numbered_bags
 from smeltery.llm.workspace import Workspace, stored
 from smeltery.operators.components import connected_components
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import broadcast_if_small, lookup
 
 SIGNATURE_SIZE = 160
 
@@ -48,13 +48,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
         copies = work.store(lookup(signed, firsts, "digest").select("doc_id", "node"), "copies")
 
-        different = signed.join(copies.where("doc_id != node"), "doc_id", "anti")
+        different = signed.join(broadcast_if_small(copies.where("doc_id != node")), "doc_id", "anti")
         banded = different.select("doc_id", "size", F.explode("bands").alias("key"))
         stars = work.store(_stars(banded, F.min("doc_id")), "stars")
-        candidates = texts.join(stars.select("doc_id").distinct(), "doc_id", "semi")
+        candidates = texts.join(broadcast_if_small(stars.select("doc_id")), "doc_id", "semi")
         bags = work.store(numbered_bags(candidates, words), "bags")
 
-        stars = _uncrowded(stars, bags, threshold, work)
+        stars = work.store(_uncrowded(stars, bags, threshold, work), "stars")
         members = work.store(_compared_with_pivots(stars, bags, threshold), "members")
         links = members.where("core").select("doc_id", "pivot").union(_tile_links(members, bags, threshold))
         classes = lookup(copies, connected_components(links, "doc_id", "pivot"), "node")
@@ -90,7 +90,8 @@ def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Worksp
     """Replace the stars of over one block by stars of rare shingles, around their most typical member."""
     crowded = stars.groupBy("pivot").agg(F.sum(_blocks_filled()).alias("blocks")).where("blocks > 1")
     crowded = work.store(crowded.select("pivot"), "crowded")
-    crowd = work.store(bags.join(lookup(stars, crowded, "pivot", "semi"), "doc_id", "semi"), "crowd")
+    in_crowd = broadcast_if_small(lookup(stars, crowded, "pivot", "semi").select("doc_id"))
+    crowd = work.store(bags.join(in_crowd, "doc_id", "semi"), "crowd")
     # If a key is the first that two bags share, their overlap is at most what is left from it on.
     reachable = F.col("left") * (1 + threshold) + 1e-6 >= (F.col("size") + F.col("smallest")) * threshold
     typical = F.min(F.struct("oddness", "doc_id")).getField("doc_id")
@@ -100,7 +101,7 @@ def _uncrowded(stars: DataFrame, bags: DataFrame, threshold: float, work: Worksp
 
 def _compared_with_pivots(stars: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The members but the pivots, each with whether it is in the ``core``."""
-    members = stars.where("doc_id != pivot").join(bags.drop("size"), "doc_id")
+    members = broadcast_if_small(stars.where("doc_id != pivot")).join(bags.drop("size"), "doc_id")
     pivots = bags.select(F.col("doc_id").alias("pivot"), F.col("bag").alias("pivot_bag"))
     overlap = F.size(F.array_intersect("bag", "pivot_bag"))
     core = overlap / (F.col("size") + F.size("pivot_bag") - overlap) >= threshold
@@ -118,8 +119,9 @@ def _tile_links(members: DataFrame, bags: DataFrame, threshold: float) -> DataFr
     outer, dice = F.col("outer_blocks"), F.xxhash64("doc_id")
     block = F.when(core, outer + F.pmod(dice, "core_blocks")).otherwise(F.pmod(dice, outer))
     partners = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + F.col("core_blocks")) - 1)
+    unsettled = lookup(members, shapes.where("outer_blocks > 0 AND members > 1"), "pivot", "inner")
     tiles = (
-        lookup(members, shapes.where("outer_blocks > 0 AND members > 1"), "pivot", "inner")
+        broadcast_if_small(unsettled)
         .join(bags.drop("size"), "doc_id")
         .select("pivot", "doc_id", "bag", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
