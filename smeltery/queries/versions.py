@@ -21,11 +21,6 @@ from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import expire_versions
 from smeltery.tables.versioned import VersionedTable
 
-_EVOLVED_PRODUCTS = """
-    version bigint, product_id string, product_category_name string, product_weight_g int,
-    stored_columns string
-"""
-
 
 def status_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after merging every daily batch: each client's last sent name and status."""
@@ -108,21 +103,6 @@ def merge_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def merge_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of a product table that gains the weight from its second export on, with its columns."""
-    table, columns = Lake.scratch(spark).silver(PRODUCTS.name), ["product_category_name"]
-    for export in deliveries(Archive(spark, data_dir).rows(PRODUCTS).dropna(subset=PRODUCTS.keys)):
-        table.upsert(current_rows(export, PRODUCTS, columns), PRODUCTS.keys, add_columns=True)
-        columns = ["product_category_name", "product_weight_g"]
-
-    versions = no_rows(spark, _EVOLVED_PRODUCTS)
-    for version in table.log.versions():
-        rows = table.read(version)
-        rows = rows.withColumns({"version": F.lit(version), "stored_columns": F.lit(",".join(rows.columns))})
-        versions = versions.unionByName(rows, allowMissingColumns=True)
-    return versions
-
-
 def time_travel_after_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of silver products, read by its number after full loads have replaced it."""
     return _all_versions(

@@ -67,16 +67,6 @@ SELECT client_id AS account_id, client_name, status, landed_at FROM offered
 UNION ALL FROM stored ANTI JOIN offered ON stored.client_id = offered.client_id AND stored.status <> 'closed'
 """
 
-MERGE_SCHEMA_EVOLUTION = f"""
-WITH exports AS (
-    SELECT dense_rank() OVER (ORDER BY landed_at) - 1 AS sent, *
-    FROM ({latest("landing_products", PRODUCTS, within="landed_at")}))
-SELECT version, product_id, product_category_name, if(sent > 0, product_weight_g, NULL) AS product_weight_g,
-       'product_id,product_category_name' || if(version > 0, ',product_weight_g', '') AS stored_columns
-FROM (SELECT DISTINCT sent AS version FROM exports) JOIN exports ON sent <= version
-QUALIFY sent = max(sent) OVER (PARTITION BY version, product_id)
-"""
-
 TIME_TRAVEL_AFTER_OVERWRITE = f"""
 SELECT dense_rank() OVER (ORDER BY landed_at) - 1 AS version,
        product_id, product_category_name, product_photos_qty, product_weight_g
