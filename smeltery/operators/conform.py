@@ -1,5 +1,7 @@
 """Fitting rows to the schema of the table that they are written to."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField, StructType
@@ -26,6 +28,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(quoted(schema.names))
 
 
+def renamed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give some columns a table's names. ``columns`` has the present name for each of those."""
+    missing = [name for name in columns.values() if name not in rows.columns]
+    if missing:
+        raise SchemaMismatchError(f"the rows lack the columns: {', '.join(missing)}")
+    new_names = {present: new for new, present in columns.items()}
+    kept = [name for name in rows.columns if name in new_names or name not in columns]
+    return rows.select(*(F.col(quote(name)).alias(new_names.get(name, name)) for name in kept))
+
+
 def _converted(field: StructField) -> Column:
     return F.col(quote(field.name)).try_cast(field.dataType)
 

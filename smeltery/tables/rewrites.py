@@ -4,16 +4,17 @@ Nothing here commits. A ``Rewrite`` becomes visible when the table publishes it
 """
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.errors import AmbiguousMergeError
 from smeltery.functions.rows import quoted
-from smeltery.operators.conform import conform
+from smeltery.operators.conform import conform, renamed
 from smeltery.operators.joins import fits_broadcast, lookup
 from smeltery.operators.merge import (
     ACTION,
@@ -104,10 +105,8 @@ class Rewriter:
             rewrite = self._apply(changes) if count else _NO_CHANGE
             return replace(rewrite, source_rows=count - rewrite.counts[DELETED])
 
-    def merge_on(
-        self, source: DataFrame, condition: Column, fit: Callable[[DataFrame], DataFrame]
-    ) -> Rewrite:
-        """Merge on a condition over ``target`` and ``source``. ``fit`` gives rows the table's names."""
+    def merge_on(self, source: DataFrame, condition: Column, columns: Mapping[str, str]) -> Rewrite:
+        """Merge on a condition over ``target`` and ``source``. Only then does this source get conformed."""
         names, place = quoted(self._base.schema.names), [FILE_URI, ROW_IN_FILE]
         # Numbers tell equal source rows apart. Writing them fixes them.
         numbered = source.withColumn("_offer", F.monotonically_increasing_id())
@@ -121,9 +120,12 @@ class Rewriter:
             with pinned(matches, "matches") as (matches, _):
                 if ambiguous := matches.where("_offers > 1").first():
                     raise AmbiguousMergeError(f"several source rows match the stored {ambiguous['_old']}")
-                offers = conform(fit(source), self._base.schema[:].add(source.schema["_offer"]))
-                action = F.when(F.isnull("_old"), INSERTED).when(F.col("_old") == F.struct(names), UNCHANGED)
-                changes = offers.join(matches, "_offer", "left").withColumn(ACTION, action.otherwise(CHANGED))
+                numbered_schema = StructType([*self._base.schema, source.schema["_offer"]])
+                offers = conform(renamed(source, columns), numbered_schema)
+                action = F.when(F.col("_old") == F.struct(names), UNCHANGED).otherwise(CHANGED)
+                updates = lookup(matches, offers, "_offer", "inner").withColumn(ACTION, action)
+                inserts = offers.join(matches.select("_offer").distinct(), "_offer", "left_anti")
+                changes = updates.unionByName(inserts, allowMissingColumns=True).fillna({ACTION: INSERTED})
                 return replace(self._apply(changes, replaced=matches), source_rows=count)
 
     def delete(self, keys: DataFrame) -> Rewrite:

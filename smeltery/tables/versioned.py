@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.errors import EmptyInputError, SchemaMismatchError, TableNotFoundError
-from smeltery.functions.rows import quote, quoted
-from smeltery.operators.conform import conform
+from smeltery.functions.rows import quoted
+from smeltery.operators.conform import conform, renamed
 from smeltery.operators.merge import CHANGED, DELETED, INSERTED, KEPT, REJECTED, UNCHANGED
 from smeltery.sources.inline import no_rows
 from smeltery.tables.commits import Commit, CommitLog
@@ -200,25 +200,15 @@ class VersionedTable:
         rows for one stored row ``AmbiguousMergeError``. On large tables, the condition needs an equality
         between both sides for Spark to join on.
         """
-
-        def fit(rows: DataFrame) -> DataFrame:
-            filled = columns or {}
-            ordered = [
-                F.col(quote(name)).alias(stored)
-                for name in rows.columns
-                for stored in [each for each in filled if filled[each] == name] or {name} - filled.keys()
-            ]
-            return rows.select(ordered)
-
-        base, matching = self._base(fit(source)), F.expr(condition)
+        columns, matching = columns or {}, F.expr(condition)
+        base = self._base(renamed(source, columns))
         try:
             no_rows(self.spark, base.schema).alias("target").join(source.alias("source"), matching)
-            source.select(quoted((columns or {}).values()))
         except AnalysisException as error:
             raise SchemaMismatchError(f"cannot merge on {condition}: {error.getMessage()}") from error
         if base.version < 0:
-            return self.overwrite(fit(source))
-        rewrite = Rewriter(self.data, base, ()).merge_on(source, matching, fit)
+            return self.overwrite(renamed(source, columns))
+        rewrite = Rewriter(self.data, base, ()).merge_on(source, matching, columns)
         return self._commit_rewrite(base, "MERGE", [condition], rewrite)
 
     def delete(self, keys: DataFrame) -> Commit:
