@@ -20,7 +20,7 @@ from smeltery.llm.arrays import changed, flat_bytes, mix, owners_at, ranges, sli
 from smeltery.llm.documents import bytes_of
 from smeltery.llm.spans import cut_bytes
 from smeltery.llm.workspace import Workspace, stored
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import broadcast_if_small, lookup
 
 # A byte has left the hash after as many steps as the hash has bits.
 _HASH_BITS = 16
@@ -39,7 +39,7 @@ def remove_repeated_chunks(docs: DataFrame, chunk_bytes: int = 48, min_bytes: in
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans`` and the ``text`` left.
     """
-    cut = cut_bytes(docs, repeated_chunk_spans(docs, chunk_bytes, min_bytes))
+    cut = cut_bytes(docs, broadcast_if_small(repeated_chunk_spans(docs, chunk_bytes, min_bytes)))
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
