@@ -5,15 +5,16 @@ between. So a line that opens a quote is joined to the next such line, provided
 quoted and has as many fields as the header. Otherwise it stays alone, and costs no other line.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.csv_text import has_odd_quotes, split_fields, without_return
 from smeltery.operators.joins import lookup
 from smeltery.operators.ranking import rank_within
-from smeltery.tables.scratch import materialize
+from smeltery.tables.scratch import materialize, pinned
 
-# Lines are joined to spans by stretches of this many. The number doesn't affect the result.
+# A task orders the broken lines of one block, and lines meet spans by stretches. Neither affects the result.
+BLOCK_LINES = 1 << 20
 _STRETCH_LINES = 128
 
 
@@ -23,7 +24,11 @@ def join_broken_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
     ``widths`` has the ``width`` of each ``file_name``. A record has the number of its first line. Lines
     that are no part of a longer record are returned as they are, so nothing is lost.
     """
-    spans = _without_overlaps(materialize(_fitting(_candidates(lines), lines, widths), "spans"))
+    # Once written, few spans are known to be few, and are sent to the lines instead of these being shuffled.
+    with pinned(_candidates(lines), "candidates") as (candidates, count):
+        if not count:
+            return lines
+        spans = _without_overlaps(materialize(_fitting(candidates, lines, widths), "spans"))
     placed = _with_spans(lines, spans, "left")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     joined = (
@@ -35,31 +40,43 @@ def join_broken_lines(lines: DataFrame, widths: DataFrame) -> DataFrame:
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line numbers of every two successive lines with odd quotes."""
-    fragments = lines.where(has_odd_quotes(F.col("line"))).select("file_name", "line_no")
-    return (
-        rank_within(fragments, "file_name", ["line_no"])
-        .select("file_name", "line_no", F.explode(F.array("rank", F.col("rank") - 1)).alias("pair"))
-        .groupBy("file_name", "pair")
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where("first < last")
-        .drop("pair")
+    """Successive lines with odd quotes, of which the ``first`` can open a record and the ``last`` close it.
+
+    A line's successor is sought in its own block, and failing that among the outermost lines of all blocks.
+    Judging both ends here drops nearly all of the long gaps between records, whose lines need no judging.
+    """
+    opens, closes = (F.isnotnull(_commas(F.lit(inside), F.lit(not inside))) for inside in (False, True))
+    fragment = F.struct("line_no", opens.alias("opens"), closes.alias("closes")).alias("fragment")
+    in_block = Window.partitionBy("file_name", F.expr(f"line_no DIV {BLOCK_LINES}")).orderBy("line_no")
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    fragments = (
+        lines.where(has_odd_quotes(F.col("line")))
+        .select("file_name", "line_no", fragment)
+        .withColumns({"next": F.lead("fragment").over(in_block), "place": F.row_number().over(in_block)})
     )
+    across_blocks = F.when(F.isnull("next"), F.lead("fragment").over(in_file))
+    outermost = fragments.where("place = 1 OR next IS NULL").withColumn("next", across_blocks)
+    pairs = fragments.union(outermost).where("fragment.opens AND next.closes")
+    return pairs.selectExpr("file_name", "line_no AS first", "next.line_no AS last")
 
 
 def _fitting(spans: DataFrame, lines: DataFrame, widths: DataFrame) -> DataFrame:
     """The spans that make a record. Each line is judged where it is, with the quotes that others supply."""
-    before, after = (F.when(F.col("line_no") != F.col(end), '"') for end in ("first", "last"))
-    commas = F.array_size(split_fields(F.concat_ws("", before, without_return(F.col("line")), after))) - 1
     judged = (
         _with_spans(lines, spans, "inner")
-        .withColumn("commas", commas)
+        .withColumn("commas", _commas(F.expr("line_no > first"), F.expr("line_no < last")))
         .groupBy(spans.columns)
         .agg(F.when(F.count("commas") == F.count("*"), F.sum("commas") + 1).alias("width"))
     )
     return lookup(judged, widths, ["file_name", "width"], "semi").select(spans.columns)
 
 
+def _commas(starts_quoted: Column, ends_quoted: Column) -> Column:
+    """How many commas part the fields of a line that may start or end within quotes, or null if it cannot."""
+    before, after = F.when(starts_quoted, '"'), F.when(ends_quoted, '"')
+    return F.array_size(split_fields(F.concat_ws("", before, without_return(F.col("line")), after))) - 1
+
+
 def _without_overlaps(spans: DataFrame) -> DataFrame:
     """A line that closes one record cannot open the next, so every second span of a chain goes."""
     closed = spans.selectExpr("file_name", "last AS first")

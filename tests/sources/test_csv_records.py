@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.schemas import CUSTOMERS
 from smeltery.session import setting
+from smeltery.sources import csv_records
 from smeltery.sources.landing import MALFORMED_RECORD, SOURCE_FILE
 from tests.comparing import rows_of, sort_rows
 from tests.functions.test_csv_text import split_by_hand
@@ -17,7 +18,8 @@ COLUMNS = CUSTOMERS.schema.names[:-1]
 
 
 @pytest.fixture(autouse=True)
-def files_are_split(spark, inbox):
+def files_are_split(spark, inbox, monkeypatch):
+    monkeypatch.setattr(csv_records, "BLOCK_LINES", 5)
     (inbox / "customers").mkdir()
     with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
         yield
@@ -75,6 +77,13 @@ def test_a_quote_that_is_never_closed_swallows_no_good_line(inbox, read):
     )
 
 
+def test_cut_lines_that_close_no_record_stay_apart(inbox, read):
+    cuts = ['c1,b,1,Varn,"Z', 'c3,b,1,"Va']
+    land_lines(inbox, "a.csv", [cuts[0], "c2,b,1,Varn,ZH", cuts[1]])
+    expected = [("c2", None), *((None, cut) for cut in cuts)]
+    assert rows_of(read(), "customer_id", MALFORMED_RECORD) == sort_rows(expected)
+
+
 def test_any_jumble_of_fragments_is_joined_as_by_reading_from_the_top(inbox, read):
     kinds = ['a,b,"c', 'c",d,e', '",",",d,"', 'a,b,c,"', '"', '",e', "plain", '""', 'x","y', '"q",b,c,d,e']
     lines = random.Random(1).choices(kinds, k=3000)
