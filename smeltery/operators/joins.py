@@ -12,6 +12,9 @@ BROADCAST_BYTES = 128 << 20
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 64
 
+# Keys are counted in this many buckets, which bounds what a task adds to the shuffle.
+_KEY_BUCKETS = 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has one or a few rows per key.
@@ -37,6 +40,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], most_rows: int) -> bool:
+    """Measure whether some key, null included, has more than about ``most_rows``. No key is shuffled."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*quoted(keys)), F.lit(_KEY_BUCKETS))).count()
+    excess = buckets.agg(F.max("count") - F.sum("count") / _KEY_BUCKETS).first()[0]
+    return (excess or 0) > most_rows
+
+
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer knows them to be partitioned by."""
     return rows.withColumns({key: F.greatest(quote(key), quote(key)) for key in keys})

@@ -35,11 +35,14 @@ ACTIONS = (KEPT, CHANGED, UNCHANGED, INSERTED, REJECTED, DELETED)
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
-def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_rows(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], recency: Sequence[str] = ()
+) -> DataFrame:
     """Merge any source into any target. Keys may be null or repeat any number of times on both sides.
 
     Both sides are first reduced to one summary per matched key, which each row then looks up. No step
-    pairs the rows of a repeated key with one another or gathers them in one task.
+    pairs the rows of a repeated key with one another or gathers them in one task. ``recency`` is as in
+    ``merge_unique_rows``.
     """
     row, offered = F.col("_row"), F.col("_offered")
     rows = _packed(target, keys, "_row").withColumn("_offered", F.lit(False))
@@ -58,10 +61,11 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
 
     offers, offer = F.col("_offers"), F.col("_offer")
     source_action = F.when(offers.isNull(), INSERTED).when(offers > 1, REJECTED)
-    target_action = F.when(offers == 1, F.when(row == offer, UNCHANGED).otherwise(CHANGED)).otherwise(KEPT)
+    changes = (offers == 1) & _replaces("_offer", "_row", target.columns, keys, recency)
+    target_action = F.when(changes, CHANGED).when(offers == 1, UNCHANGED).otherwise(KEPT)
     merged = lookup(rows, matches, keys).withColumns(
         {
-            "_row": F.when(offers == 1, offer).otherwise(row),
+            "_row": F.when(changes, offer).otherwise(row),
             ACTION: F.when(offered, source_action).otherwise(target_action),
         }
     )
@@ -77,17 +81,11 @@ def merge_unique_rows(
     ``latest_per_key``, so the result doesn't depend on the order in which sources are merged.
     """
     old, new = F.col("_old"), F.col("_new")
-    if recency:
-        ranking = precedence(target.columns, keys, recency)
-        replaces = _fields("_new", ranking) > _fields("_old", ranking)
-    else:
-        replaces = new != old
-
     action = (
         F.when(new.isNull(), KEPT)
         .when(old.isNull(), INSERTED)
         .when(F.col("_copy") > 1, REJECTED)
-        .when(replaces, CHANGED)
+        .when(_replaces("_new", "_old", target.columns, keys, recency), CHANGED)
         .otherwise(UNCHANGED)
     )
     merged = (
@@ -147,6 +145,16 @@ def ambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return lookup(source, ambiguous_keys, keys, "left_semi").select(quoted(source.columns))
 
 
+def _replaces(
+    new: str, old: str, columns: Sequence[str], keys: Sequence[str], recency: Sequence[str]
+) -> Column:
+    """Whether one packed row takes another's place: if it differs or, with ``recency``, outranks it."""
+    if not recency:
+        return F.col(new) != F.col(old)
+    ranking = precedence(columns, keys, recency)
+    return _fields(new, ranking) > _fields(old, ranking)
+
+
 def _offers(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The window shares the join's shuffle and sort, so checking the caller's promise is nearly free.
     copy = F.row_number().over(Window.partitionBy(quoted(keys)).orderBy(quoted(keys)))

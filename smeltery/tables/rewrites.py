@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from smeltery.errors import AmbiguousMergeError
 from smeltery.functions.rows import quoted
 from smeltery.operators.conform import conform, renamed
-from smeltery.operators.joins import fits_broadcast, lookup
+from smeltery.operators.joins import fits_broadcast, has_hot_key, lookup
 from smeltery.operators.merge import (
     ACTION,
     ACTIONS,
@@ -40,6 +40,9 @@ from smeltery.tables.scratch import pinned
 # Up to this size, shuffling a table costs less than the extra jobs that would avoid it.
 SMALL_TABLE_BYTES = 64 << 20
 
+# One task may be given this many source rows of one key.
+HOT_KEY_ROWS = 1 << 20
+
 _AMBIGUOUS_KEYS_SHOWN = 5
 
 
@@ -74,15 +77,22 @@ class Rewriter:
         self._rewrites_all = self._is_small and base.partition_by is None
 
     def upsert(self, source: DataFrame, recency: Sequence[str] = ()) -> Rewrite:
-        """Merge a source with one row per key into a table with one row per key."""
-        merge = partial(merge_unique_rows, recency=recency)
-        if self._rewrites_all:
-            return self._merge_into(self._base.files, source, merge, few=False)
-        return self._merge_into_matched_files(source, merge)
+        """Merge a source with one row per key into a table with one row per key.
+
+        A source that has a hot key after all gets the same result from a plan that spreads it.
+        """
+        in_one_join = partial(merge_unique_rows, recency=recency)
+        if self._rewrites_all and _estimated_bytes(source) <= SMALL_TABLE_BYTES:
+            return self._merge_into(self._base.files, source, in_one_join, few=False)
+        with pinned(source, "source") as (source, count):
+            hot = count > HOT_KEY_ROWS and has_hot_key(source, self._keys, HOT_KEY_ROWS)
+            merge = partial(merge_rows, recency=recency) if hot else in_one_join
+            return self._merge_into_matched_files(source, count, merge)
 
     def merge(self, source: DataFrame) -> Rewrite:
         """Merge on keys that may be null or repeat on both sides."""
-        return self._merge_into_matched_files(source, merge_rows)
+        with pinned(source, "source") as (source, count):
+            return self._merge_into_matched_files(source, count, merge_rows)
 
     def upsert_changes(
         self, source: DataFrame, within: DataFrame | None, delete_others: bool = False
@@ -156,14 +166,13 @@ class Rewriter:
         rows = self._clustered(changes).union(kept) if few else self._clustered(changes.union(kept))
         return self._store(files, rows)
 
-    def _merge_into_matched_files(self, source: DataFrame, merge: Merge) -> Rewrite:
-        # The source is read several times, and must give the same rows each time.
-        with pinned(source, "source") as (source, count):
-            if not count:
-                return _NO_CHANGE
-            few = self._has_few_keys(source)
-            files = self._base.files if self._rewrites_all else self._files_holding(source, few)
-            return replace(self._merge_into(files, source, merge, few), source_rows=count)
+    def _merge_into_matched_files(self, source: DataFrame, count: int, merge: Merge) -> Rewrite:
+        """The source is read several times, and must be pinned to give the same rows each time."""
+        if not count:
+            return _NO_CHANGE
+        few = self._has_few_keys(source)
+        files = self._base.files if self._rewrites_all else self._files_holding(source, few)
+        return replace(self._merge_into(files, source, merge, few), source_rows=count)
 
     def _has_few_keys(self, rows: DataFrame) -> bool:
         """Whether broadcasting the keys of ``rows`` is safe, and would spare a large table its shuffle."""
@@ -217,3 +226,8 @@ class Rewriter:
         keys = self._keys_of(rejected).distinct().orderBy(quoted(self._keys)).take(_AMBIGUOUS_KEYS_SHOWN)
         shown = "; ".join(str(key.asDict()) for key in keys)
         return AmbiguousMergeError(f"several source rows match the same stored row, for keys such as {shown}")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects, which costs no job. An unknown size is a very large one."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

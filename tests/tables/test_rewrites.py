@@ -9,7 +9,7 @@ from smeltery.operators import joins
 from smeltery.sources.inline import inline_rows, typed_rows
 from smeltery.tables import rewrites
 from smeltery.tables.datafiles import partition_of
-from tests.comparing import rows_of
+from tests.comparing import rows_of, sort_rows
 
 SCHEMA = "key int, day int, value string"
 STORED = [(1, 1, "a"), (2, 1, "b"), (3, 2, "c"), (4, 3, "d")]
@@ -47,6 +47,26 @@ def test_a_moved_row_leaves_its_old_day_and_unmatched_days_are_not_rewritten(spa
     assert counts(commit, "updated", "changed", "inserted", "kept", "copied") == [2, 1, 1, 2, 1]
 
 
+@pytest.mark.parametrize("hot_key", [9, None])
+def test_a_hot_source_key_is_upserted_without_meeting_in_one_task(spark, table, monkeypatch, hot_key):
+    monkeypatch.setattr(rewrites, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(rewrites, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(rewrites, "merge_unique_rows", lambda *_, **__: pytest.fail("the key was not spread"))
+    crowd = [(hot_key, day, "new") for day in range(100)]
+    table.overwrite(typed_rows(spark, STORED, SCHEMA))
+
+    source = typed_rows(spark, [(1, 0, "older"), (2, 5, "newer"), *crowd], SCHEMA)
+    commit = table.upsert(source, ["key"], recency=["day"])
+    assert rows_of(table.read()) == sort_rows([(1, 1, "a"), (2, 5, "newer"), *STORED[2:], *crowd])
+    assert counts(commit, "updated", "changed", "inserted") == [2, 1, 100]
+
+
+def test_a_source_of_unknown_size_is_upserted_into_a_small_table(spark, table):
+    table.overwrite(typed_rows(spark, STORED, SCHEMA))
+    table.upsert(spark.createDataFrame([(4, 3, "x"), (5, 3, "e")], SCHEMA), ["key"])
+    assert rows_of(table.read()) == [*STORED[:3], (4, 3, "x"), (5, 3, "e")]
+
+
 def test_an_empty_source_is_a_version_that_rewrites_nothing(spark, daily):
     commit = daily.upsert(typed_rows(spark, [], SCHEMA), ["key"])
     assert (commit.version, commit.source_rows, commit.table_rows) == (1, 0, 4)
