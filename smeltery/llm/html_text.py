@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from smeltery.functions.rows import quote
 from smeltery.llm.arrays import slices
 from smeltery.llm.documents import readable
+from smeltery.llm.html_styles import mark_hidden
 from smeltery.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, decoded, parse, tags
 from smeltery.llm.shipping import with_library
 
@@ -35,8 +36,8 @@ def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") ->
     """One row per row: its key, the page's ``title`` (null without one) and all its visible ``text``.
 
     Paragraphs are set off by an empty line, list items get markers and indents, and table cells are padded
-    into columns. Text is hidden by its tag, the ``hidden`` attribute, an inline style, or a closed dialog or
-    details element; style sheets and scripts are not evaluated.
+    into columns. Text is hidden by its tag, the ``hidden`` attribute, an inline style, a closed dialog or
+    details element, or a plain rule in the page's own style sheets. Linked sheets and scripts are not read.
 
     Any markup gives a result, however long, deep or broken. A null page has an empty text. Null and repeated
     keys pass through, and other columns are ignored.
@@ -49,6 +50,7 @@ def extract_text(pages: DataFrame, key: str = "page_id", html: str = "html") ->
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     body = parse(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    mark_hidden(body, html)
     titles = _children_named("title", body)
     title = next((" ".join("".join(each.children).split()) for each in titles), None)
     return title, "\n".join(_Flow().lines_of(body)).replace("\xa0", " ")
@@ -188,9 +190,9 @@ def _children_named(tag: str, element: Element) -> list[Element]:
 
 def _style(element: Element) -> dict[str, str]:
     if element.tag != "dialog" and not (element.source and _MAY_HIDE.search(element.source)):
-        return {}
+        return {"display": "none"} if element.hidden else {}
     attributes = element.attributes()
-    hidden = "hidden" in attributes or element.tag == "dialog" and "open" not in attributes
+    hidden = element.hidden or "hidden" in attributes or element.tag == "dialog" and "open" not in attributes
     declared = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
     return {"display": "none"} | declared if hidden else declared
 

@@ -56,6 +56,7 @@ class Element:
     tag: str
     source: str = ""
     children: list["Element | str"] = field(default_factory=list)
+    hidden: bool = False
 
     def attributes(self) -> dict[str, str]:
         """The attributes by lower-case name. Of repeated ones, the first counts."""

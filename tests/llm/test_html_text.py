@@ -44,6 +44,31 @@ def test_pages_are_laid_out(page):
     assert render(page)[1] == LAYOUTS[page]
 
 
+@pytest.mark.parametrize(
+    ("sheets", "shown"),
+    [
+        ("<style>@import 'x'; /* } */ .ad, #top { color: red; DISPLAY: none !important }</style>", "cd"),
+        ("<style>I{display:none}</style>", "abd"),
+        ("<style>.ad{display:none} .ad.open{display:inline}</style>", "abcd"),
+        (r"<style>.ad{display:none} @media (min-width:9em){.wide\:on{display:inline}}</style>", "abcd"),
+        ("<style>.ad{display:none} p > :not(i){display:inline}</style>", "abcd"),
+        ("<style>.ad{display:none}</style><style>p i:hover{display:block}</style>", "bcd"),
+        ("<style>@media print{.ad{display:none}} nav #top, .AD, body, :empty{display:none}</style>", "abcd"),
+        ("<style media=print>.ad{display:none}</style>", "abcd"),
+        ("<template><style>.ad{display:none}</style></template>", "abcd"),
+    ],
+)
+def test_style_sheets_hide_only_what_is_surely_hidden(sheets, shown):
+    body = '<p><b class="ad open wide:on">a</b><b id=top>b</b><i>c</i><b class=ad style="display:inline">d'
+    assert render(sheets + body)[1] == shown
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([*"{}();,:.#*>[]\\ ", "a", "/*", "display:none", "display:x"]), max_size=30))
+def test_no_broken_style_sheet_hides_what_it_does_not_name(parts):
+    assert render(f"<style>{''.join(parts)}</style><p>text")[1] == "text"
+
+
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]), max_size=40))
 def test_no_tangle_of_tags_loses_or_repeats_a_word(tags):
