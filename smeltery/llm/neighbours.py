@@ -27,10 +27,13 @@ from smeltery.operators.joins import lookup
 # This bounds all that is collected and broadcast: the pivots, and k + 1 distances for each.
 MOST_PIVOTS = 1024
 
-# A tile's scores take 16 MB.
-GROUP_QUERIES = 256
+# A vector is sent once per group and a query once per tile, so square tiles keep the shuffle smallest.
+GROUP_QUERIES = 8192
 TILE_VECTORS = 8192
 
+# Their scores against a tile take 16 MB.
+_QUERIES_AT_ONCE = 256
+
 # The bounds are widened by this share, which is far more than floating point can be off.
 _SLACK = 1e-9
 
@@ -57,9 +60,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     null, a component is null, or its squared length exceeds 63 bits. Of rows that share an id, the one with
     the greatest vector counts. Other columns are ignored.
     """
-    groups, needed, tiles = route(queries, candidates, k)
-    tiled_queries = groups.withColumn("tile", F.expr(f"explode(sequence(0L, {tiles - 1}))"))
-    tiled_vectors = needed.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)))
+    tiled_queries, tiled_vectors = route(queries, candidates, k)
     best = (
         tiled_queries.groupBy("group", "tile")
         .cogroup(tiled_vectors.groupBy("group", "tile"))
@@ -69,8 +70,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10) -
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def route(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[DataFrame, DataFrame, int]:
-    """The queries by ``group``, the candidates that each group needs, and the tiles to cut a group into."""
+def route(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the candidates of each ``group`` and ``tile``.
+
+    The candidates that a group needs are dealt over as few tiles as hold them. Its queries go to each.
+    """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     context = candidates.sparkSession.sparkContext
@@ -88,8 +92,13 @@ def route(queries: DataFrame, candidates: DataFrame, k: int) -> tuple[DataFrame,
         lambda group: _needs(group, pivots.value, *summaries.value),
         "group long, cell long, from_distance double",
     )
-    needed = lookup(vectors, needs, "cell", "inner").where("distance >= from_distance")
-    return groups, needed.select("group", "vec_id", "vector"), 1 + total // TILE_VECTORS
+    needed = lookup(vectors, stored(needs, "needs"), "cell", "inner").where("distance >= from_distance")
+    tiles = stored(needed.groupBy("group").agg(F.ceil(F.count("*") / TILE_VECTORS).alias("tiles")), "tiles")
+    asking, needed = lookup(groups, tiles, "group", "inner"), lookup(needed, tiles, "group", "inner")
+    return (
+        asking.selectExpr("group", "explode(sequence(0L, tiles - 1)) AS tile", "vec_id", "vector"),
+        needed.selectExpr("group", "pmod(xxhash64(vec_id), tiles) AS tile", "vec_id", "vector"),
+    )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -99,10 +108,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _grouped(queries: DataFrame) -> DataFrame:
-    """Line the queries up by cell and cut the line into groups, so that a crowded cell makes several."""
+    """Line the queries up by cell and cut the line into groups, so that a crowded cell makes several.
+
+    Small groups have tight bounds and large ones share their vectors, so size and number grow together.
+    """
+    size = min(isqrt(_QUERIES_AT_ONCE * queries.count()) + 1, GROUP_QUERIES)
     before = F.sum("count").over(Window.orderBy("cell")) - F.col("count")
     cells = queries.groupBy("cell").count().withColumn("before", before)
-    group = F.expr(f"(before + pmod(xxhash64(vec_id), count)) DIV {GROUP_QUERIES}")
+    group = F.expr(f"(before + pmod(xxhash64(vec_id), count)) DIV {size}")
     return queries.join(F.broadcast(cells), "cell").select(group.alias("group"), "vec_id", "vector")
 
 
@@ -128,21 +141,33 @@ def _assign(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _needs(group: pa.Table, pivots: np.ndarray, nearest: np.ndarray, radii: np.ndarray) -> pa.Table:
     """The cells that a group needs, each with the distance from its pivot at which the need starts."""
-    queries, pivots = (each.astype(float) for each in _widened(_matrix(group["vector"]), pivots))
+    parts = group.to_batches(_QUERIES_AT_ONCE)
+    start = np.min([_need_starts(_matrix(part["vector"]), pivots, nearest) for part in parts], axis=0)
+    cells = np.flatnonzero(start <= radii)
+    number = pa.repeat(group["group"][0], len(cells))
+    return pa.table({"group": number, "cell": cells, "from_distance": start[cells]})
+
+
+def _need_starts(queries: np.ndarray, pivots: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    queries, pivots = (each.astype(float) for each in _widened(queries, pivots))
     lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1) * (1 + _SLACK)
     at_pivots, k = queries @ pivots.T, nearest.shape[1] - 1
     promised = (at_pivots[:, :, None] - lengths[:, :, None] * nearest).reshape(len(queries), -1)
     floors = -np.partition(-promised, k, axis=1)[:, k : k + 1]
-    start = ((floors - at_pivots) / lengths).min(axis=0) - _SLACK * (1 + np.linalg.norm(pivots, axis=1).max())
-    cells = np.flatnonzero(start <= radii)
-    number = pa.repeat(group["group"][0], len(cells))
-    return pa.table({"group": number, "cell": cells, "from_distance": start[cells]})
+    return ((floors - at_pivots) / lengths).min(axis=0) - _SLACK * (1 + np.linalg.norm(pivots, axis=1).max())
 
 
 def _best_of_tile(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     vectors = vectors.sort_by("vec_id")
-    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
-    scores = _inner_products(*_widened(_matrix(queries["vector"]), _matrix(vectors["vector"])))
+    ids, matrix = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"])
+    parts = (queries.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(queries), _QUERIES_AT_ONCE))
+    return pa.concat_tables(_best(part, ids, matrix, k) for part in parts)
+
+
+def _best(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
+    """Each query's ``k`` best of some vectors, which are in the order of their ids."""
+    query_ids = queries["vec_id"].to_numpy()
+    scores = _inner_products(*_widened(_matrix(queries["vector"]), vectors))
     scores[query_ids[:, None] == ids] = _LOWEST
     chosen = scores > _LOWEST
     if len(ids) > k:

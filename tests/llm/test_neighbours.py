@@ -45,8 +45,17 @@ def test_the_best_scores_are_those_of_comparing_all(spark, small_tiles, vectors)
 
 def test_a_group_is_sent_only_the_clusters_near_it(spark, small_tiles):
     vectors = table(spark, clustered().items())
-    groups, needed, _ = route(vectors.where("vec_id % 7 = 0"), vectors, 5)
-    assert needed.count() < 0.5 * 900 * groups.select("group").distinct().count()
+    asking, needed = route(vectors.where("vec_id % 7 = 0"), vectors, 5)
+    assert needed.count() < 0.5 * 900 * asking.select("group").distinct().count()
+    tiles_of_all = 900 / neighbours.TILE_VECTORS
+    assert asking.count() < 0.6 * tiles_of_all * asking.select("vec_id").distinct().count()
+
+
+def test_many_queries_share_few_groups_and_are_all_answered(spark):
+    vectors = clustered()
+    rows = table(spark, vectors.items())
+    assert route(rows, rows, 3)[0].select("group").distinct().count() == 2
+    assert rows_of(top_inner_products(rows, rows, 3)) == list(brute_force(vectors, vectors, 3))
 
 
 def test_odd_vectors_have_defined_results(spark):
