@@ -9,7 +9,7 @@ Each shared minimizer gets a *home*: the least label among the places that have
 the same places all along, so it travels to its home in one *stretch* and not window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -51,21 +51,22 @@ class _Runs(NamedTuple):
     names: np.ndarray
 
 
-def shared_stretches(texts: DataFrame, length: int, work: Workspace) -> DataFrame:
+def shared_stretches(texts: DataFrame, length: int, seed_bytes: int, work: Workspace) -> DataFrame:
     """The ``home``, ``doc_id``, ``start``, ``size`` and bytes (``text``) of each stretch.
 
     Each occurrence of a window that two documents have lies in exactly one stretch, and all these
-    stretches have the same home.
+    stretches have the same home. Minimizers are hashes of ``seed_bytes``, a multiple of eight.
     """
     blocks = work.store(texts.mapInArrow(_pack, _BLOCKS), "blocks")
     buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    reports = blocks.mapInArrow(partial(_report, length, buckets), "bucket long, block long, entries binary")
+    runs_of = partial(_runs, length=length, seed_bytes=seed_bytes, buckets=buckets)
+    reports = blocks.mapInArrow(partial(_report, runs_of), "bucket long, block long, entries binary")
     answers = reports.groupBy("bucket").applyInArrow(_choose_homes, "asker long, answers binary")
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("asker"))
         .applyInArrow(
-            lambda block, told: _cut_stretches(_runs(block, length, buckets), told, length),
+            lambda block, told: _cut_stretches(runs_of(block), told, length),
             "home long, doc_id long, start long, size long, text binary",
         )
     )
@@ -80,11 +81,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _runs(block: pa.RecordBatch | pa.Table, length: int, buckets: int) -> _Runs:
+def _runs(block: pa.RecordBatch | pa.Table, length: int, seed_bytes: int, buckets: int) -> _Runs:
     """A minimizer's name is its bucket, followed by 32 more bits of its hash."""
     data = np.frombuffer(zstandard.decompress(block["packed"][0].as_py()), np.uint8)
     ids, offsets = flat_lists(block["doc_ids"])[0], flat_lists(block["offsets"])[0]
-    seed_bytes = length // 16 * 8
     opens = np.zeros(len(data) + 1, bool)
     opens[offsets] = True
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
@@ -104,10 +104,10 @@ def _runs(block: pa.RecordBatch | pa.Table, length: int, buckets: int) -> _Runs:
     return _Runs(data, starts, stops[whole], ids[doc], starts - offsets[doc], names)
 
 
-def _report(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _report(runs_of: Callable[..., _Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An entry has 32 bits of a minimizer, 31 of its least label, and one that says two documents have it."""
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        runs = _runs(block, length, buckets)
+        runs = runs_of(block)
         order = np.argsort(runs.names)
         names, ids = runs.names[order], runs.doc_ids[order]
         sections = runs.places_in_doc[order] // _LABEL_BYTES

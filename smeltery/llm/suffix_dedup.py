@@ -5,7 +5,9 @@ so the text that could repeat is dealt into shards (see ``minimizers``) and each
 its own. There, the suffixes that start with the same string are neighbours with a long common prefix.
 
 A passage that very many documents have would overflow its shard, and is spread over several. Each of these
-settles all occurrences but those of its own first document, and an aggregation merges these few.
+settles all occurrences but those of its own first document, and passes these on as pieces of text. Most of
+that is the passage's varying surroundings. So the pieces are searched again, by minimizers of nearly the
+whole length, which tell those apart. An aggregation merges the few strings that overflow a shard even then.
 """
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import binary_column, flat_bytes, owners, true_runs
+from smeltery.llm.arrays import binary_column, flat_bytes, offsets_of, owners, ranges, true_runs
 from smeltery.llm.documents import bytes_of
 from smeltery.llm.minimizers import shared_stretches
 from smeltery.llm.spans import cut_bytes
@@ -45,14 +47,35 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"repeats must be at least 16 bytes long, got {length}")
     with Workspace() as work:
         with Workspace() as routing:
-            stretches = work.store(shared_stretches(bytes_of(docs), length, routing), "stretches")
-        shards = _dealt(stretches).groupBy("shard")
-        found = shards.applyInArrow(
-            lambda shard: _search(shard, length), "doc_id long, start long, end long, unsettled binary"
-        )
-        found = work.store(found, "repeats")
-        settled = found.where(F.isnull("unsettled")).drop("unsettled")
-        return stored(settled.unionByName(_merged(found.where(F.isnotnull("unsettled")))), "spans")
+            stretches = shared_stretches(bytes_of(docs), length, length // 16 * 8, routing)
+            stretches = work.store(stretches, "stretches")
+        spans, pieces = _searched(stretches, length, work)
+        if not pieces.isEmpty():
+            more, pieces = _searched(_rerouted(pieces, length, work), length, work)
+            spans = spans.unionByName(more).unionByName(_merged(pieces, length))
+        return stored(spans, "spans")
+
+
+def _searched(stretches: DataFrame, length: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The spans that are known to repeat, and the numbered pieces of text that are still ``unsettled``."""
+    shards = _dealt(stretches).groupBy("shard")
+    found = shards.applyInArrow(
+        lambda shard: _search(shard, length), "doc_id long, start long, end long, unsettled binary"
+    )
+    found = work.store(found.withColumn("piece", F.monotonically_increasing_id()), "repeats")
+    settled = F.isnull("unsettled")
+    return found.where(settled).select("doc_id", "start", "end"), found.where(~settled)
+
+
+def _rerouted(pieces: DataFrame, length: int, work: Workspace) -> DataFrame:
+    """The stretches that two pieces may share, placed in their documents."""
+    texts = pieces.selectExpr("piece AS doc_id", "unsettled AS text")
+    with Workspace() as routing:
+        stretches = shared_stretches(texts, length, length // 8 * 8, routing)
+        stretches = stretches.withColumnsRenamed({"doc_id": "piece", "start": "offset"})
+        placed = lookup(stretches, pieces.select("piece", "doc_id", "start"), "piece", "inner")
+        placed = placed.selectExpr("home", "doc_id", "start + offset AS start", "size", "text")
+        return work.store(placed, "stretches")
 
 
 def _dealt(stretches: DataFrame) -> DataFrame:
@@ -70,7 +93,7 @@ def _dealt(stretches: DataFrame) -> DataFrame:
 
 
 def _search(shard: pa.Table, length: int) -> pa.Table:
-    """The spans that repeat within a shard, and the strings that another shard may have earlier."""
+    """The spans that repeat within a shard, and the pieces whose strings another may have earlier."""
     data, offsets = flat_bytes(shard["text"])
     stretch = owners(offsets)
     whole = np.arange(length, len(data) + length) <= offsets[1:][stretch]
@@ -88,17 +111,20 @@ def _search(shard: pa.Table, length: int) -> pa.Table:
         return pa.table(dict(doc_id=ids[starts], start=starts + shift, end=ends + shift, unsettled=unsettled))
 
     starts, stops = true_runs(whole & repeats)
-    doubtful = np.flatnonzero(whole & ~repeats & shard["spread"].to_numpy()[stretch])
-    strings = np.lib.stride_tricks.sliding_window_view(data, length)[doubtful].ravel()
+    opens, closes = true_runs(whole & ~repeats & shard["spread"].to_numpy()[stretch])
+    sizes = closes - opens + length - 1
     return pa.concat_tables(
         [
             spans(starts, stops + length - 1, pa.nulls(len(starts), pa.binary())),
-            spans(doubtful, doubtful + length, binary_column(strings, np.arange(len(doubtful) + 1) * length)),
+            spans(opens, opens + sizes, binary_column(data[ranges(opens, sizes)], offsets_of(sizes))),
         ]
     )
 
 
-def _merged(strings: DataFrame) -> DataFrame:
+def _merged(pieces: DataFrame, length: int) -> DataFrame:
+    strings = f"transform(sequence(1, int(end - start) - {length - 1}), i -> substr(unsettled, i, {length}))"
+    strings = pieces.selectExpr("doc_id", "start", f"posexplode({strings}) AS (offset, unsettled)")
+    strings = strings.withColumn("start", F.expr("start + offset")).withColumn("end", F.col("start") + length)
     firsts = strings.groupBy("unsettled").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = lookup(strings, firsts.where("first < last"), "unsettled", "inner").where("doc_id > first")
     return later.select("doc_id", "start", "end")

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +65,20 @@ def test_exactly_the_repeated_bytes_go_however_the_work_is_split(spark, monkeypa
     assert [tuple(row.values()) for row in found] == list(brute_force(by_the_rules(rows), length))
 
 
+def test_a_spread_shard_passes_on_whole_pieces_and_not_a_row_for_each_byte():
+    texts = [random.Random(seed).randbytes(200) for seed in (1, 2, 1)]
+    shard = pa.table({"spread": [True] * 3, "doc_id": [1, 2, 3], "start": [7, 0, 0], "text": texts})
+    found = rows_of(suffix_dedup._search(shard, 50))
+    assert found == [(1, 7, 207, texts[0]), (2, 0, 200, texts[1]), (3, 0, 200, None)]
+
+
+def test_a_common_phrase_in_varying_surroundings_is_cut_exactly(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 400)
+    rows = [f"{n * 7 % 53:04}, and then a phrase that all of them have: {n * 11 % 47:04}" for n in range(150)]
+    found = remove_repeats(documents(spark, rows), 32).orderBy("doc_id").toArrow().to_pylist()
+    assert [tuple(row.values()) for row in found] == list(brute_force(by_the_rules(rows), 32))
+
+
 def test_a_string_never_crosses_documents(spark):
     text = prose(5, 40)[:60]
     found = remove_repeats(documents(spark, [text[:30], text[30:], text]).coalesce(1))
