@@ -25,6 +25,12 @@ _DOUBT = 10
 
 _FIRST_TIER_RANKS = 16
 
+# Everybody asks for the most popular products, so this many of their tiers (1,024 rules) are broadcast.
+_BROADCAST_TIERS = 7
+
+# A task compares about this many offers, however many there are.
+OFFERS_PER_TASK = 1 << 19
+
 
 def recommend_products(facts: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """For every buyer in ``facts``, exactly the ``top`` best-scoring products that they haven't bought.
@@ -35,28 +41,47 @@ def recommend_products(facts: DataFrame, customers: DataFrame, top: int = 10) ->
     """
     history = _purchase_history(facts, customers)
     rules = rank_within(_rules(history), "trigger", [F.desc("score"), "product_id"])
-    rules = rules.select("trigger", _tier(F.col("rank")).alias("tier"), "product_id", "score")
-
-    depths = history.groupBy(BUYER).agg(_tier(F.count("*") + top).alias("last_tier"))
-    requests = (
-        lookup(history, depths, BUYER)
-        .unionByName(depths, allowMissingColumns=True)
-        .select(BUYER, _trigger("product_id"), F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"))
+    offers = _offers(history, materialize(rules, "rules"), top)
+
+    # Spark would size these tasks before the join has multiplied their rows.
+    tasks = max(offers.count() // OFFERS_PER_TASK + 1, facts.sparkSession.sparkContext.defaultParallelism)
+    # A long history's offers are split by product into shares, of which only the leaders meet.
+    shares = F.least(F.ceil(F.col("depth") / _FIRST_TIER_RANKS), F.lit(tasks))
+    unowned = (
+        offers.select(BUYER, F.pmod(F.xxhash64("product_id"), shares).alias("share"), "product_id", "score")
+        .repartition(tasks, BUYER, "share")
+        .groupBy(BUYER, "share", "product_id")
+        .agg(F.bool_or(F.isnull("score")).alias("is_owned"), F.max("score").alias("score"))
+        .where(~F.col("is_owned"))
     )
-    offers = lookup(requests, rules, ["trigger", "tier"], "inner").select(BUYER, "product_id", "score")
+    leaders = _best(unowned, [BUYER, "share"], top).repartition(tasks, BUYER)
+    return _best(leaders, [BUYER], top).select(BUYER, "recommendation_rank", "product_id")
+
 
-    # An owned product is the only kind of row without a score.
-    best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
+def _offers(history: DataFrame, rules: DataFrame, top: int) -> DataFrame:
+    """What the rules within a buyer's ``depth`` offer them and, without a ``score``, what they own."""
+    depths = history.groupBy(BUYER).agg((F.count("*") + top).alias("depth"))
+    owned = lookup(history.drop("rank"), depths, BUYER)
+    tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("depth")))).alias("tier")
+    requests = owned.unionByName(depths, allowMissingColumns=True)
+    requests = requests.select(BUYER, "depth", _trigger("product_id"), tiers)
+
+    rules, keys = rules.withColumn("tier", _tier(F.col("rank"))), ["trigger", "tier"]
+    for_all = F.isnull("trigger.product") & (F.col("tier") < _BROADCAST_TIERS)
     return (
-        offers.unionByName(history.drop("rank"), allowMissingColumns=True)
-        .groupBy(BUYER, "product_id")
-        .agg(F.bool_or(F.isnull("score")).alias("is_owned"), F.max("score").alias("score"))
-        .where(~F.col("is_owned"))
-        .select(BUYER, F.row_number().over(best_first).alias("recommendation_rank"), "product_id")
-        .where(F.col("recommendation_rank") <= top)
+        lookup(requests.where(~for_all), rules, keys, "inner")
+        .unionByName(requests.where(for_all).join(F.broadcast(rules.where(for_all)), keys))
+        .where(F.col("rank") <= F.col("depth"))
+        .select(BUYER, "depth", "product_id", "score")
+        .unionByName(owned, allowMissingColumns=True)
     )
 
 
+def _best(offers: DataFrame, group: list[str], top: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("score"), "product_id"))
+    return offers.withColumn("recommendation_rank", rank).where(F.col("recommendation_rank") <= top)
+
+
 def _purchase_history(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """The distinct products of each buyer, with ``rank`` 1 for the one bought last."""
     purchases = (
