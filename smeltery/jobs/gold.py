@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.result import SKIPPED, JobResult
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import has_hot_key, lookup
 from smeltery.schemas import LANDED_AT, ORDER_ITEMS, ORDERS
 from smeltery.sources.deliveries import landed_after
 from smeltery.star import (
@@ -21,6 +21,7 @@ from smeltery.star import (
     FACT_SALES,
     FACT_SCHEMA,
     Dimension,
+    current_rows,
     facts_from_landed,
     join_star,
     sales_facts,
@@ -30,6 +31,9 @@ from smeltery.tables.scratch import pinned, pinned_keys
 
 DELETED_ITEMS = "deleted_items"
 
+# One task may be given this many items and facts of one order.
+HUGE_ORDER_ROWS = 1 << 14
+
 
 def refresh_fact(lake: Lake) -> JobResult:
     """Upsert the facts of all silver orders and items. Raises ``EmptyInputError`` if there are none."""
@@ -126,3 +130,21 @@ def mentioned_orders(*news: DataFrame) -> AbstractContextManager[DataFrame]:
 def of_orders(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that belong to one of some orders."""
     return lookup(rows, ids, "order_id", "left_semi")
+
+
+def has_huge_order(lake: Lake, items: DataFrame) -> bool:
+    """Measure whether the items and stored facts of some order have to be spread over many tasks."""
+    stored = lake.gold(FACT_SALES).read_or_empty("order_id string")
+    return has_hot_key(items.select("order_id").union(stored), ["order_id"], HUGE_ORDER_ROWS)
+
+
+def recomputed_facts(
+    lake: Lake, orders: DataFrame, landed_items: DataFrame, ids: DataFrame, spread: bool
+) -> DataFrame:
+    """The facts of some order ids, from their current orders and all landed items.
+
+    Without ``spread``, one shuffle by order serves to select, reduce and join the items, and to merge them.
+    """
+    items = without_deleted_items(lake, lookup(landed_items, ids, "order_id", "left_semi", spread))
+    items = current_rows(items if spread else items.repartition("order_id"), ORDER_ITEMS)
+    return sales_facts(orders, items, spread)

@@ -3,16 +3,19 @@
 Deleting rows are remembered, so no replay of an older row brings an order back. A newer row does.
 """
 
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.bronze import stamp
-from smeltery.jobs.gold import mentioned_orders, of_orders, without_deleted_items
-from smeltery.operators.dedup import latest_per_key
+from smeltery.jobs.gold import has_huge_order, recomputed_facts
+from smeltery.operators.dedup import precedence
+from smeltery.operators.joins import broadcast_if_small, fits_broadcast
 from smeltery.schemas import INGESTED_AT, LANDED_AT, ORDER_ITEMS, ORDERS
-from smeltery.star import FACT_KEYS, FACT_SALES, current_orders, current_rows, sales_facts, with_purchase_date
+from smeltery.star import FACT_KEYS, FACT_SALES, current_rows, is_usable_order, with_purchase_date
 from smeltery.tables.commits import Commit
 from smeltery.tables.lake import Lake
 from smeltery.tables.latest_rows import LatestRows
@@ -21,7 +24,7 @@ from smeltery.tables.scratch import pinned
 DELETED_ORDERS = "deleted_orders"
 
 # Where a row comes from. Of rows with equal values, the one from the greatest origin decides.
-_FEED, _SILVER, _DELETES = range(3)
+_FEED, _SILVER, _FEED_DELETES, _DELETES = range(4)
 
 
 @dataclass(frozen=True)
@@ -48,19 +51,52 @@ def apply_order_feed(
     with it. Deleting an unknown order is no error. After a stop, apply the same batch again.
     """
     silver, deletes = lake.silver(ORDERS.name), LatestRows(lake.state(DELETED_ORDERS), ORDERS)
-    with pinned(stamp(current_orders(batch)), "orders") as (sent, _), mentioned_orders(sent) as ids:
-        deletes.add(sent.where(is_delete))
+    sent, origin = stamp(with_purchase_date(batch.where(is_usable_order()))), F.col("_origin")
+    stored = silver.read_or_empty(sent.schema).withColumn("_origin", F.lit(_SILVER))
+    deleted = stamp(with_purchase_date(deletes.table.read_or_empty(ORDERS.schema)))
+    known = stored.union(deleted.withColumn("_origin", F.lit(_DELETES)))
+    sent = sent.withColumn("_origin", F.when(is_delete, _FEED_DELETES).otherwise(_FEED))
+    with _deciding_rows(sent, known) as rows:
+        deletes.add(rows.where(origin == _FEED_DELETES))
         deletes.tidy()
-        contenders = (
-            sent.withColumn("_origin", F.lit(_FEED))
-            .union(of_orders(silver.read_or_empty(sent.schema), ids).withColumn("_origin", F.lit(_SILVER)))
-            .union(stamp(with_purchase_date(deletes.of(ids))).withColumn("_origin", F.lit(_DELETES)))
-        )
-        ranking = [LANDED_AT, *ORDERS.schema.names, "_origin", INGESTED_AT]
-        alive = latest_per_key(contenders, ORDERS.keys, ranking).where(F.col("_origin") != _DELETES)
-        orders = silver.replace_within(alive.drop("_origin"), ORDERS.keys, ids)
+        overruled = broadcast_if_small(rows.where(origin != _SILVER).select("order_id"))
+        news = rows.where(origin == _FEED).drop("_origin")
+        orders = silver.replace_within(news, ORDERS.keys, overruled, spread=False)
 
-        items = current_rows(without_deleted_items(lake, of_orders(landed_items, ids)), ORDER_ITEMS)
-        sold = sales_facts(of_orders(silver.read(), ids), items)
-        facts = lake.gold(FACT_SALES).replace_within(sold, FACT_KEYS, ids)
+        ids, spread = broadcast_if_small(rows.select("order_id")), has_huge_order(lake, landed_items)
+        sold = recomputed_facts(lake, rows.where(origin.isin(_FEED, _SILVER)), landed_items, ids, spread)
+        facts = lake.gold(FACT_SALES).replace_within(sold, FACT_KEYS, ids, spread=spread)
     return {f"silver/{ORDERS.name}": RowChanges.of(orders), f"gold/{FACT_SALES}": RowChanges.of(facts)}
+
+
+def apply_order_batches(
+    lake: Lake, batches: Iterable[DataFrame], landed_items: DataFrame, is_delete: Column
+) -> list[dict[str, RowChanges]]:
+    """``apply_order_feed`` for each batch in turn. The items' history is reduced once for all of them."""
+    items = current_rows(landed_items, ORDER_ITEMS, ["product_id", "price", "freight_value", LANDED_AT])
+    with pinned(items, "items") as (items, _):
+        return [apply_order_feed(lake, batch, items, is_delete) for batch in batches]
+
+
+@contextmanager
+def _deciding_rows(sent: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+    """The latest of all rows of each order that was sent, found in one shuffle.
+
+    A batch whose ids can be broadcast keeps the known rows of other orders out of it.
+    """
+    ranking = precedence(sent.columns, ORDERS.keys, [LANDED_AT, *ORDERS.schema.names, "_origin", INGESTED_AT])
+    with ExitStack() as copies:
+        if fits_broadcast(sent.select("order_id")):
+            sent, _ = copies.enter_context(pinned(sent, "batch"))
+            known = known.join(F.broadcast(sent.select("order_id")), "order_id", "left_semi")
+        latest = (
+            sent.unionByName(known)
+            .groupBy("order_id")
+            .agg(
+                F.max(F.struct(ranking)).alias("latest"),
+                F.bool_or(F.col("_origin").isin(_FEED, _FEED_DELETES)).alias("was_sent"),
+            )
+            .where("was_sent")
+            .select("order_id", "latest.*")
+        )
+        yield copies.enter_context(pinned(latest.select(sent.columns), "orders"))[0]

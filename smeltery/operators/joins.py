@@ -16,15 +16,21 @@ _ROW_OVERHEAD_BYTES = 64
 _KEY_BUCKETS = 4096
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", spread: bool = True
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has one or a few rows per key.
 
     Spark broadcasts the table if it measures it to be small, and otherwise splits a hot key of
     ``rows`` over many tasks. It only splits a join whose inputs come straight from a shuffle and whose
     partitioning no later step relies on, and a neighbouring aggregation on the same key silently rules
     that out. So the join is cut off from the partitioning before and after it.
+
+    That costs shuffles. A caller who knows that no key is hot saves them with ``spread=False``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if not spread:
+        return rows.join(table, keys, how)
     return _forget_partitioning(rows.join(_forget_partitioning(table, keys), keys, how), keys)
 
 

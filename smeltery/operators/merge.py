@@ -104,11 +104,14 @@ def merge_changed_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]
     )
 
 
-def find_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], delete_others: bool) -> DataFrame:
+def find_changes(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], delete_others: bool, spread: bool = True
+) -> DataFrame:
     """Only the rows that ``merge_changed_rows`` would change, insert or reject.
 
     With ``delete_others``, the target rows that take no source row come too, as deleted. Columns that only
-    the target has are kept, so that they can tell which of its rows is meant.
+    the target has are kept, so that they can tell which of its rows is meant. Without ``spread``, a source
+    that is already partitioned by some of the keys is left so.
     """
     old, new = F.col("_old"), F.col("_new")
     extras = [name for name in target.columns if name not in source.columns]
@@ -121,7 +124,7 @@ def find_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], dele
     )
     changes = (
         target.select(*quoted([*keys, *extras]), values.alias("_old"))
-        .join(_offers(source, keys), list(keys), "full_outer" if delete_others else "right")
+        .join(_offers(source, keys, spread), list(keys), "full_outer" if delete_others else "right")
         .withColumns({ACTION: action, "_row": new})
     )
     return _unpacked(changes.where(F.isnotnull(ACTION)), [*source.columns, *extras])
@@ -155,10 +158,11 @@ def _replaces(
     return _fields(new, ranking) > _fields(old, ranking)
 
 
-def _offers(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _offers(source: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
     # The window shares the join's shuffle and sort, so checking the caller's promise is nearly free.
     copy = F.row_number().over(Window.partitionBy(quoted(keys)).orderBy(quoted(keys)))
-    return _packed(source, keys, "_new").repartition(*quoted(keys)).withColumn("_copy", copy)
+    offers = _packed(source, keys, "_new")
+    return (offers.repartition(*quoted(keys)) if spread else offers).withColumn("_copy", copy)
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

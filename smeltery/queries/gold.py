@@ -19,7 +19,7 @@ from smeltery.jobs.gold import (
     refresh_fact,
     remove_deleted_facts,
 )
-from smeltery.jobs.order_feed import apply_order_feed
+from smeltery.jobs.order_feed import apply_order_batches
 from smeltery.jobs.silver import replace_with_cleansed, upsert_landed_orders
 from smeltery.operators.diff import compare_by_key
 from smeltery.plans.end_to_end import build_star
@@ -104,9 +104,9 @@ def order_feed_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     The prompt rows are applied first, then the later ones, and then the prompt ones again.
     """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    for part in (landed_promptly(), ~landed_promptly(), landed_promptly()):
-        batch, cancels = archive.rows(ORDERS).where(part), F.col("order_status") == "canceled"
-        apply_order_feed(lake, batch, archive.rows(ORDER_ITEMS), is_delete=cancels)
+    landed, prompt = archive.rows(ORDERS), landed_promptly()
+    batches, cancels = map(landed.where, (prompt, ~prompt, prompt)), F.col("order_status") == "canceled"
+    apply_order_batches(lake, batches, archive.rows(ORDER_ITEMS), is_delete=cancels)
     orders = lake.silver(ORDERS.name).read().select("order_id", "customer_id", "order_status", PURCHASE_DATE)
     facts = lake.gold(FACT_SALES).read().groupBy("order_id").agg(F.count("*").alias("fact_rows"))
     return orders.join(facts, "order_id", "full_outer").fillna({"fact_rows": 0})

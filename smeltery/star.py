@@ -84,10 +84,10 @@ def current_orders(landed: DataFrame, columns: Sequence[str] | None = None) -> D
     return with_purchase_date(current_rows(landed.where(is_usable_order()), ORDERS, wanted))
 
 
-def sales_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
+def sales_facts(orders: DataFrame, items: DataFrame, spread: bool = True) -> DataFrame:
     """One row per item whose order is known, from orders and items that each have one row per key."""
     purchases = orders.select("order_id", "customer_id", PURCHASE_DATE)
-    return lookup(items, purchases, "order_id", "inner").select(
+    return lookup(items, purchases, "order_id", "inner", spread).select(
         *FACT_KEYS,
         "customer_id",
         "product_id",

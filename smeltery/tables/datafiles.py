@@ -26,6 +26,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Up to this many files of a folder are opened by name.
 OPENED_BY_NAME = 32
 
+# Spark's default, Snappy, only finds repeats, and so leaves ids and other short texts at their full size.
+COMPRESSION = "zstd"
+
 
 def files_named_in(located: DataFrame) -> list[str]:
     """The files that some rows from ``scan_located`` are stored in, named as in a version's record."""
@@ -69,7 +72,7 @@ class DataFiles:
     def write(self, rows: DataFrame, version: int, partition_by: str | None) -> dict[str, int]:
         """Write rows for a coming version and return the sizes of the new files."""
         name = self._folder.new_subfolder(f"{_WRITE}{version}_")
-        rows.write.parquet(self._folder.path_of(name), partitionBy=partition_by)
+        rows.write.parquet(self._folder.path_of(name), partitionBy=partition_by, compression=COMPRESSION)
         return self._folder.sizes(name, "*.parquet", partitioned=bool(partition_by))
 
     def stored(self, partition_by: str | None) -> list[str]:

@@ -5,6 +5,7 @@ Nothing here commits. A ``Rewrite`` becomes visible when the table publishes it
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -33,6 +34,7 @@ from smeltery.operators.merge import (
     merge_rows,
     merge_unique_rows,
 )
+from smeltery.session import setting
 from smeltery.tables.commits import Commit
 from smeltery.tables.datafiles import FILE_URI, ROW_IN_FILE, DataFiles, clustered, files_named_in
 from smeltery.tables.scratch import pinned
@@ -45,6 +47,9 @@ HOT_KEY_ROWS = 1 << 20
 
 _AMBIGUOUS_KEYS_SHOWN = 5
 
+# While this is on, Spark shuffles a join's sides again although they are partitioned by some of its keys.
+_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 @dataclass(frozen=True)
 class Rewrite:
@@ -95,21 +100,23 @@ class Rewriter:
             return self._merge_into_matched_files(source, count, merge_rows)
 
     def upsert_changes(
-        self, source: DataFrame, within: DataFrame | None, delete_others: bool = False
+        self, source: DataFrame, within: DataFrame | None, delete_others: bool = False, spread: bool = True
     ) -> Rewrite:
         """Upsert the source rows that differ from the stored ones. One join finds them and their places."""
 
         def in_scope(rows: DataFrame) -> DataFrame:
             if within is None:
                 return rows
-            return lookup(rows, within, within.columns, "left_semi").select(quoted(rows.columns))
+            return lookup(rows, within, within.columns, "left_semi", spread).select(quoted(rows.columns))
 
         if self._rewrites_all and not delete_others:
             return self._merge_into(self._base.files, in_scope(source), merge_changed_rows, few=False)
-        changes = find_changes(in_scope(self._scan_located()), in_scope(source), self._keys, delete_others)
+        stored = in_scope(self._scan_located())
+        changes = find_changes(stored, in_scope(source), self._keys, delete_others, spread)
         seen = Observation()
         changes = changes.observe(seen, F.count_if(F.col(ACTION) == REJECTED).alias(REJECTED))
-        with pinned(changes, "changes") as (changes, count):
+        in_place = nullcontext() if spread else setting(changes.sparkSession, _JOINS_NEED_ALL_KEYS, "false")
+        with in_place, pinned(changes, "changes") as (changes, count):
             if seen.get[REJECTED]:
                 raise self._ambiguity_error(changes.where(F.col(ACTION) == REJECTED))
             rewrite = self._apply(changes) if count else _NO_CHANGE
@@ -153,14 +160,18 @@ class Rewriter:
         """Write rows with an ``ACTION`` in place of the stored rows that they, or ``replaced``, locate."""
 
         def places(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_file", F.xxhash64(FILE_URI))
+            """A place is one bit of a word, so that those of very many rows can still be broadcast."""
+            word, bit = F.expr(f"{ROW_IN_FILE} DIV 64"), F.expr(f"shiftleft(1L, int({ROW_IN_FILE} % 64))")
+            return rows.withColumns({"_file": F.xxhash64(FILE_URI), "_word": word, "_bit": bit})
 
         replaced = (changes if replaced is None else replaced).where(F.isnotnull(FILE_URI))
-        files, gone = files_named_in(replaced), places(replaced).select("_file", ROW_IN_FILE)
+        files = files_named_in(replaced)
+        gone = places(replaced).groupBy("_file", "_word").agg(F.bit_or("_bit").alias("_gone"))
         few = not self._is_small and fits_broadcast(gone)
         columns = [*quoted(self._base.schema.names), ACTION]
         stored = places(self._scan_located(files))
-        kept = stored.join(F.broadcast(gone) if few else gone, gone.columns, "left_anti")
+        kept = stored.join(F.broadcast(gone) if few else gone, ["_file", "_word"], "left")
+        kept = kept.where("(coalesce(_gone, 0) & _bit) = 0")
         kept, changes = kept.withColumn(ACTION, F.lit(KEPT)).select(columns), changes.select(columns)
         # Kept rows that were not shuffled are still together with their partition.
         rows = self._clustered(changes).union(kept) if few else self._clustered(changes.union(kept))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.errors import SmelteryError
 from smeltery.functions.rows import quoted
 from smeltery.operators.joins import broadcast_if_small
+from smeltery.tables.datafiles import COMPRESSION
 from smeltery.tables.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -55,7 +56,7 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 def materialize_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
     """Like ``materialize``, so that a filter on one value of ``column`` reads only the rows that have it."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.hint("rebalance", column).write.parquet(path, partitionBy=column)
+    rows.hint("rebalance", column).write.parquet(path, partitionBy=column, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(quoted(rows.columns))
 
 
@@ -79,5 +80,5 @@ def pinned_keys(keys: DataFrame) -> Iterator[DataFrame]:
 
 def _written(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path)
+    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), seen.get["rows"]

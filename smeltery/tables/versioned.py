@@ -151,6 +151,7 @@ class VersionedTable:
         keys: Sequence[str],
         *,
         within: DataFrame | None = None,
+        spread: bool = True,
         allow_empty: bool = True,
         progress: Progress | None = None,
     ) -> Commit:
@@ -159,22 +160,28 @@ class VersionedTable:
         Only new and changed rows count as the source, so a file in which nothing changes is kept.
         If the source was recomputed for just some values of a key column, pass those as ``within``:
         all other rows, of the table and of the source, are then left out of the comparison.
+
+        If the source is partitioned by a key column of which no value is hot, there or in the table,
+        ``spread=False`` compares it where it is instead of shuffling it again.
         """
         base = self.log.latest()
         if base is None:
             return self.overwrite(source, allow_empty=allow_empty, progress=progress)
-        rewrite = Rewriter(self.data, base, keys).upsert_changes(conform(source, base.schema), within)
+        rewriter = Rewriter(self.data, base, keys)
+        rewrite = rewriter.upsert_changes(conform(source, base.schema), within, spread=spread)
         if not allow_empty and not rewrite.source_rows and source.isEmpty():
             raise self._no_rows_error()
         return self._commit_rewrite(base, "MERGE", keys, rewrite, progress)
 
-    def replace_within(self, source: DataFrame, keys: Sequence[str], within: DataFrame) -> Commit:
+    def replace_within(
+        self, source: DataFrame, keys: Sequence[str], within: DataFrame, *, spread: bool = True
+    ) -> Commit:
         """Like ``upsert_changes``, and in that version delete the rows ``within`` that the source lacks."""
         base = self.log.latest()
         if base is None:
             return self.overwrite(source)
         rewriter = Rewriter(self.data, base, keys)
-        rewrite = rewriter.upsert_changes(conform(source, base.schema), within, delete_others=True)
+        rewrite = rewriter.upsert_changes(conform(source, base.schema), within, delete_others=True, spread=spread)
         return self._commit_rewrite(base, "MERGE", keys, rewrite)
 
     def merge(

@@ -34,6 +34,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_each_input_once(plan: str) -> bool:
+    """Whether a plan has no more shuffles than scans."""
+    return plan.count("Exchange hashpartitioning") <= plan.count("Scan ")
+
+
 def sort_rows(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 

@@ -5,8 +5,12 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from smeltery import CsvLanding, Lake, VersionedTable, build_session
-from smeltery.session import run_side_by_side
+from smeltery.operators import joins
+from smeltery.session import run_side_by_side, setting
+from smeltery.tables import rewrites
+from smeltery.tables.scratch import pinned
 from tests.archives import odd_tables, write_archive
+from tests.comparing import plan_of
 
 # Each example runs Spark jobs, so there are few of them, with many rows each.
 settings.register_profile(
@@ -38,6 +42,22 @@ def table(spark, tmp_path):
     return VersionedTable(spark, tmp_path / "table")
 
 
+@pytest.fixture
+def comparisons(spark, monkeypatch):
+    """The plans by which merges find their changes, as if nothing were small enough to be broadcast."""
+    plans = []
+
+    def note_plan(rows, purpose):
+        if purpose == "changes":
+            plans.append(plan_of(rows))
+        return pinned(rows, purpose)
+
+    monkeypatch.setattr(rewrites, "pinned", note_plan)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield plans
+
+
 @pytest.fixture
 def inbox(tmp_path):
     """The folder that files land in."""

@@ -1,11 +1,14 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery import Lake
-from smeltery.jobs.order_feed import RowChanges, apply_order_feed
+from smeltery.jobs import gold
+from smeltery.jobs.order_feed import RowChanges, apply_order_batches, apply_order_feed
 from smeltery.star import FACT_SALES
 from tests.builders import item, items, order, orders
-from tests.comparing import rows_of
+from tests.comparing import rows_of, shuffles_each_input_once
 
 FIRST = [order("kept"), order("moved"), order("gone")]
 SECOND = [
@@ -42,3 +45,19 @@ def test_deletes_hold_against_older_rows_and_yield_to_newer_ones(lake, apply):
         RowChanges(3, 1, 0, 0),
         RowChanges(3, 2, 0, 0),
     ]
+
+
+def test_a_large_batch_shuffles_no_row_twice_to_find_its_changes(apply, comparisons):
+    apply(*FIRST)
+    assert apply(*SECOND) == [RowChanges(1, 1, 1, 1), RowChanges(1, 1, 1, 2)]
+    assert list(map(shuffles_each_input_once, comparisons)) == [True, True]
+
+
+def test_a_huge_order_is_spread_over_many_tasks(spark, lake, comparisons, monkeypatch):
+    monkeypatch.setattr(gold, "HUGE_ORDER_ROWS", 5)
+    sold = [item("moved", number) for number in range(9)] + [item("moved", 0, price=2.0, landed="2017-07-01")]
+    batches = [orders(spark, *FIRST), orders(spark, *SECOND)]
+    apply_order_batches(lake, batches, items(spark, *sold), F.col("order_status") == "void")
+    facts = lake.gold(FACT_SALES).read(partitions=["2017-05-09"])
+    assert rows_of(facts, "product_value") == [(2.0,)] + [(10.0,)] * 8
+    assert re.search(r"hashpartitioning\(order_id#\d+, order_item_id", comparisons[-1])

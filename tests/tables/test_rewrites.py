@@ -118,6 +118,13 @@ def test_replacing_some_keys_inserts_updates_and_deletes_in_one_version(spark, d
     assert counts(commit, "inserted", "updated", "deleted") == [1, 1, 1]
 
 
+def test_changes_replace_exactly_their_rows_anywhere_in_a_long_file(spark, table, sizes):
+    table.overwrite(spark.range(200, numPartitions=1).selectExpr("id", "false AS changed"))
+    source = spark.range(200).where("id % 9 = 0").selectExpr("id", "true AS changed")
+    table.replace_within(source, ["id"], source.select("id"))
+    assert rows_of(table.read()) == [(number, number % 9 == 0) for number in range(200)]
+
+
 def test_rows_match_only_where_the_caller_s_condition_is_true(spark, daily):
     source = typed_rows(spark, [("x", 1, 5), ("y", 2, 5), ("z", 3, 1)], "value string, id bigint, day int")
     condition = "target.key = source.id AND target.day < source.day AND target.value <> 'b'"
