@@ -45,7 +45,10 @@ def upsert_facts(lake: Lake, orders: DataFrame, items: DataFrame) -> JobResult:
 
     Only new and changed facts are written, so the days in which nothing changed are not rewritten.
     """
-    commit = lake.gold(FACT_SALES).upsert_changes(sales_facts(orders, items), FACT_KEYS, allow_empty=False)
+    fact = lake.gold(FACT_SALES)
+    spread = not fact.exists() or has_huge_order(lake, items)
+    facts = sales_facts(orders, items, spread)
+    commit = fact.upsert_changes(facts, FACT_KEYS, spread=spread, allow_empty=False)
     return JobResult.of(commit)
 
 

@@ -1,6 +1,7 @@
 """Bronze to silver: rows without a key are dropped, and one row is kept per key."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from smeltery.errors import SchemaMismatchError
 from smeltery.functions.days import Day, parse_day
-from smeltery.functions.rows import first_reason
+from smeltery.functions.rows import first_reason, quoted
 from smeltery.jobs.bronze import stamp
 from smeltery.jobs.result import SKIPPED, JobResult
-from smeltery.operators.dedup import latest_per_key
-from smeltery.operators.joins import lookup
+from smeltery.operators.dedup import drop_null_keys, latest_per_key
+from smeltery.operators.joins import fits_broadcast, lookup
 from smeltery.schemas import LANDED_AT, ORDERS, PURCHASE_DATE, PURCHASE_TIME, START_DAY
 from smeltery.star import current_orders, is_usable_order
 from smeltery.tables.lake import Lake
@@ -81,14 +82,40 @@ def cleanse_full_load(lake: Lake, table_name: str, keys: Sequence[str]) -> JobRe
     """
     if not keys or isinstance(keys, str):
         raise ValueError(f"expected a list of key columns, got {keys!r}")
-    return replace_with_cleansed(lake, table_name, lake.bronze(table_name).read(), keys)
+    rows = lake.bronze(table_name).read()
+    with deduplicated_export(rows, keys, _recency(table_name, rows, keys)) as cleansed:
+        return JobResult.of(lake.silver(table_name).overwrite(cleansed, allow_empty=False))
 
 
 def replace_with_cleansed(lake: Lake, table_name: str, rows: DataFrame, keys: Sequence[str]) -> JobResult:
     """Like ``cleanse_full_load``, for a full export that the caller has read."""
+    cleansed = latest_per_key(rows, keys, _recency(table_name, rows, keys))
+    return JobResult.of(lake.silver(table_name).overwrite(cleansed, allow_empty=False))
+
+
+@contextmanager
+def deduplicated_export(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> Iterator[DataFrame]:
+    """``latest_per_key`` for stored rows, which can be read several times, and of which few share a key.
+
+    A row that is alone with its key's hash is alone with its key, and is not shuffled. The others are
+    compared by their real keys. All rows are, if the shared hashes are too many to broadcast.
+    """
+    hashed = drop_null_keys(rows, keys).withColumn("_key_hash", F.xxhash64(*quoted(keys)))
+    shared = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
+    with pinned(shared, "hashes") as (shared, _):
+        if fits_broadcast(shared):
+            alone, rivals = (
+                hashed.join(F.broadcast(shared), "_key_hash", how).select(quoted(rows.columns))
+                for how in ("left_anti", "left_semi")
+            )
+            yield alone.union(latest_per_key(rivals, keys, recency))
+        else:
+            yield latest_per_key(rows, keys, recency)
+
+
+def _recency(table_name: str, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """What ranks an export's rows first. An export that lacks a key column is refused."""
     unknown = [key for key in keys if key not in rows.columns]
     if unknown:
         raise SchemaMismatchError(f"{table_name} lacks the key columns: {', '.join(unknown)}")
-    recency = [LANDED_AT] if LANDED_AT in rows.columns else []
-    cleansed = latest_per_key(rows, keys, recency)
-    return JobResult.of(lake.silver(table_name).overwrite(cleansed, allow_empty=False))
+    return [LANDED_AT] if LANDED_AT in rows.columns else []

@@ -16,8 +16,8 @@ from smeltery.errors import EmptyInputError, TableNotFoundError
 from smeltery.functions.days import on_days, wall_clock
 from smeltery.jobs.bronze import ingest_full_load, ingest_orders, stamp
 from smeltery.jobs.gold import refresh_dimension, refresh_fact
-from smeltery.jobs.silver import upsert_landed_orders
-from smeltery.schemas import FULL_LOAD_SOURCES, ORDERS, PURCHASE_DATE, Source
+from smeltery.jobs.silver import deduplicated_export, upsert_landed_orders
+from smeltery.schemas import FULL_LOAD_SOURCES, LANDED_AT, ORDERS, PURCHASE_DATE, Source
 from smeltery.session import run_side_by_side
 from smeltery.sources.deliveries import landed_after
 from smeltery.sources.inline import no_rows, typed_rows
@@ -28,7 +28,6 @@ from smeltery.star import (
     DIMENSIONS,
     FACT_SALES,
     FACT_SCHEMA,
-    current_rows,
     join_star,
     with_purchase_date,
 )
@@ -116,4 +115,5 @@ def _load_orders(lake: Lake, landing: Landing, since: datetime | None) -> None:
 def _load_export(lake: Lake, landing: Landing, source: Source) -> None:
     ingest_full_load(lake, landing, source.name)
     export = lake.bronze(source.name).read_or_empty(stamp(no_rows(lake.spark, source.schema)).schema)
-    lake.silver(source.name).overwrite(current_rows(export, source))
+    with deduplicated_export(export, source.keys, [LANDED_AT]) as cleansed:
+        lake.silver(source.name).overwrite(cleansed)
