@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.errors import EmptyInputError
 from smeltery.jobs.bronze import REASON, as_bronze_orders, stamp, with_quarantine_reason
-from smeltery.jobs.gold import mentioned_orders, without_deleted_items
+from smeltery.jobs.gold import has_huge_order, mentioned_orders, recomputed_facts
 from smeltery.jobs.silver import upsert_landed_orders
 from smeltery.schemas import ORDER_ITEMS, ORDERS, Source
 from smeltery.session import run_side_by_side
 from smeltery.sources.landing import well_formed
-from smeltery.star import FACT_KEYS, FACT_SALES, is_usable_order, sales_facts, with_purchase_date
+from smeltery.star import FACT_KEYS, FACT_SALES, is_usable_order, with_purchase_date
 from smeltery.streaming.micro_batches import MicroBatch, start_stream
 from smeltery.tables.lake import Lake
 from smeltery.tables.latest_rows import LatestRows
@@ -78,9 +78,10 @@ def stream_fact_sales(
             tasks = [lambda: remember(ORDERS, new_orders), lambda: remember(ORDER_ITEMS, new_items)]
             all_orders, all_items = run_side_by_side(lake.spark, tasks)
             with mentioned_orders(new_orders, new_items) as ids:
-                sold = without_deleted_items(lake, all_items.of(ids))
-                facts = sales_facts(with_purchase_date(all_orders.of(ids)), sold)
-                fact.upsert_changes(facts, FACT_KEYS, within=ids, progress=batch.progress)
+                sold = all_items.table.read()
+                spread = has_huge_order(lake, sold)
+                facts = recomputed_facts(lake, with_purchase_date(all_orders.of(ids)), sold, ids, spread)
+                fact.upsert_changes(facts, FACT_KEYS, within=ids, spread=spread, progress=batch.progress)
 
     orders = well_formed(orders, ORDERS).select(F.struct("*").alias("order"))
     items = well_formed(items, ORDER_ITEMS).select(F.struct("*").alias("item"))

@@ -34,7 +34,9 @@ class LatestRows:
     def of(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The latest rows that match a row of ``keys`` in all its columns."""
         stored = self.table.read_or_empty(self._source.schema, version)
-        return current_rows(lookup(stored, keys, keys.columns, "left_semi"), self._source)
+        # A whole key gets one row per batch, so only a part of one can be hot.
+        spread = not set(self._source.keys) <= set(keys.columns)
+        return current_rows(lookup(stored, keys, keys.columns, "left_semi", spread), self._source)
 
     def tidy(self) -> None:
         """Drop outdated rows or merge small files, if either is due."""

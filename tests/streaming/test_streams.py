@@ -14,8 +14,8 @@ from smeltery.streaming.micro_batches import await_all, start_stream, watch_fold
 from smeltery.tables import latest_rows
 from smeltery.tables.maintenance import files_per_partition
 from tests.archives import odd_tables, write_table
-from tests.builders import order
-from tests.comparing import rows_of, sort_rows
+from tests.builders import item, order
+from tests.comparing import rows_of, shuffles_each_input_once, sort_rows
 
 TABLES = odd_tables(seed=2)
 ROWS = {
@@ -83,6 +83,17 @@ def test_the_fact_joins_the_latest_rows_whichever_side_came_first(lake, run_stre
     assert rows_of(lake.gold(FACT_SALES).read(), *columns) == sort_rows(expected)
 
 
+def test_a_large_batch_shuffles_no_row_twice_to_find_the_changed_facts(spark, lake, inbox, comparisons):
+    for batch, price in enumerate((1.0, 2.0)):
+        arrivals = [(ORDERS, [order("o1")]), (ORDER_ITEMS, [item("o1", price=price)])]
+        for source, rows in arrivals:
+            write_table(inbox / source.name / f"{batch}.parquet", source.schema, rows)
+        streams = (watch_folder(spark, str(inbox / source.name), source) for source, _ in arrivals)
+        layers.stream_fact_sales(lake, *streams).awaitTermination()
+    assert rows_of(lake.gold(FACT_SALES).read(), "product_value") == [(2.0,)]
+    assert list(map(shuffles_each_input_once, comparisons)) == [True]
+
+
 def test_an_order_counts_once_in_each_hour_that_it_was_sent_with(lake, run_stream):
     run_stream(counts.stream_hourly_orders, ORDERS)
     sendings = {(row[0], row[3].replace(minute=0, second=0, microsecond=0)) for row in USABLE_ORDERS}
