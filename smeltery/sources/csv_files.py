@@ -33,10 +33,14 @@ from smeltery.sources.landing import (
 from smeltery.tables.folders import Folder
 from smeltery.tables.scratch import materialize
 
+# A compressed file cannot be shared among tasks, so it is kept short.
+COMPRESSED_FILE_ROWS = 1 << 15
 
-def write_csv(rows: DataFrame, path: str) -> None:
+
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a new folder of files that ``CsvLanding`` reads back unchanged, but for empty text."""
-    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(
+    options = {"compression": "gzip", "maxRecordsPerFile": COMPRESSED_FILE_ROWS} if compressed else {}
+    rows.write.options(**options).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(
         path,
         header=True,
         quoteAll=True,
