@@ -45,6 +45,10 @@ SMALL_TABLE_BYTES = 64 << 20
 # One task may be given this many source rows of one key.
 HOT_KEY_ROWS = 1 << 20
 
+# More keys than this are worth a broadcast only while they are a small share of the table's rows.
+FEW_KEYS = 1 << 14
+_FEW_KEYS_SHARE = 0.125
+
 _AMBIGUOUS_KEYS_SHOWN = 5
 
 # While this is on, Spark shuffles a join's sides again although they are partitioned by some of its keys.
@@ -148,7 +152,7 @@ class Rewriter:
     def delete(self, keys: DataFrame) -> Rewrite:
         """Leave out the rows that have one of the keys."""
         with pinned(keys.distinct(), "keys") as (keys, count):
-            few = self._has_few_keys(keys)
+            few = self._has_few_keys(keys, count)
             files = self._files_holding(keys, few)
             marks = keys.withColumn(ACTION, F.lit(DELETED))
             rows = lookup(self._scan(files), F.broadcast(marks) if few else marks, self._keys)
@@ -181,13 +185,14 @@ class Rewriter:
         """The source is read several times, and must be pinned to give the same rows each time."""
         if not count:
             return _NO_CHANGE
-        few = self._has_few_keys(source)
+        few = self._has_few_keys(source, count)
         files = self._base.files if self._rewrites_all else self._files_holding(source, few)
         return replace(self._merge_into(files, source, merge, few), source_rows=count)
 
-    def _has_few_keys(self, rows: DataFrame) -> bool:
-        """Whether broadcasting the keys of ``rows`` is safe, and would spare a large table its shuffle."""
-        return not self._is_small and fits_broadcast(self._keys_of(rows))
+    def _has_few_keys(self, rows: DataFrame, count: int) -> bool:
+        """Whether broadcasting the rows' keys is safe, and would spare a much larger table its shuffle."""
+        pays = count <= max(FEW_KEYS, self._base.table_rows * _FEW_KEYS_SHARE)
+        return pays and not self._is_small and fits_broadcast(self._keys_of(rows))
 
     def _files_holding(self, rows: DataFrame, few: bool) -> list[str]:
         """The files that hold a key of ``rows``. Only the key columns are read."""

@@ -176,6 +176,14 @@ def test_one_corrected_row_rewrites_one_file_of_a_large_table(spark, table, monk
     assert counts(commit, "changed", "copied", "kept") == [1, 99, 799]
 
 
+def test_the_keys_of_a_source_as_large_as_the_table_are_not_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(rewrites, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(rewrites.F, "broadcast", lambda _: pytest.fail("the keys were broadcast"))
+    table.overwrite(spark.range(40_000).selectExpr("id", "'old' AS value"))
+    commit = table.upsert(spark.range(30_000, 70_000).selectExpr("id", "'new' AS value"), ["id"])
+    assert counts(commit, "changed", "inserted", "kept") == [10_000, 30_000, 30_000]
+
+
 def test_tasks_that_die_half_way_neither_double_rows_nor_counts(spark, table):
     def die_on_first_attempt(batches):
         yield from batches
